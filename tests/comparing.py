@@ -29,7 +29,7 @@ def answer(sql: str, folder: str) -> pa.Table:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _plain(table: pa.Table) -> list[tuple]:

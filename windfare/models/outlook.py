@@ -24,7 +24,7 @@ from windfare.session import pinned
 
 COVERAGES = (80, 95)
 
-# A zone's own mean and variance are blended with those of all zones, which count as this many days.
+# A zone's own variance is blended with that of all zones, which counts as this many days.
 _POOLED_DAYS = 10
 # A quote this far from the median of its neighbours, in logarithms, is a slipped decimal point.
 _SLIP = 0.7
@@ -44,6 +44,23 @@ class Market:
         return self.price * self.rate if self.price and self.rate else 0.0
 
 
+@dataclass(frozen=True)
+class Climate:
+    """What all zones have in common.
+
+    ``memory`` is the share of a day's anomaly left the next day, and ``covariance`` that between an
+    anomaly and the day's step in fuel cost. True zone means scatter by ``variance_of_means``, and a
+    mean over n days misses the true one by a variance of ``noise_of_mean / n``.
+    """
+
+    mean: float
+    variance: float
+    memory: float
+    covariance: float
+    variance_of_means: float
+    noise_of_mean: float
+
+
 def fit_market(star: Star, history: Costing) -> Market:
     """Fitted to at most one price and one rate per day of the history."""
     prices = calendar_prices(star.prices, history).select("date", F.lit("price").alias("kind"), F.col("price").alias("value"))
@@ -80,20 +97,15 @@ def cost_outlook(
     market = fit_market(star, history)
     climates = pinned(_zone_climates(observed_days(zones.select("zone_id"), star.weather, history), history, market))
 
-    days = F.coalesce("days", F.lit(0))
-    pooled = climates.agg(
-        F.try_divide(F.sum(F.col("mean") * days), F.sum(days)).alias("mean"),
-        F.try_divide(F.sum("squares"), F.sum(days - 1)).alias("variance"),
-        F.var_pop("mean").alias("variance_of_means"),
-        F.try_divide(F.sum("lag_products"), F.sum("lag_squares")).alias("memory"),
-        F.try_divide(F.sum("fuel_products"), F.sum(days)).alias("covariance"),
-    ).na.fill(0.0).first()
-    memory = min(max(pooled.memory, 0.0), 0.98)
+    pooled = _pooled_climate(climates)
+    memory = pooled.memory
 
-    weight = days + _POOLED_DAYS
-    usual = (F.coalesce(F.col("mean") * days, F.lit(0.0)) + pooled.mean * _POOLED_DAYS) / weight
-    spread = (F.coalesce("squares", F.lit(0.0)) + pooled.variance * _POOLED_DAYS) / weight
-    doubt = pooled.variance_of_means * _POOLED_DAYS / weight
+    # A zone's own mean counts for more, the more independent days it rests on.
+    days = F.coalesce("days", F.lit(0))
+    trust = days * pooled.variance_of_means / (days * pooled.variance_of_means + pooled.noise_of_mean)
+    usual = pooled.mean + F.coalesce(trust * (F.col("mean") - pooled.mean), F.lit(0.0))
+    doubt = pooled.variance_of_means * (1 - trust)
+    spread = (F.coalesce("squares", F.lit(0.0)) + pooled.variance * _POOLED_DAYS) / (days + _POOLED_DAYS)
     ahead = zones.select("zone_id").join(climates, "zone_id", "left").select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("days_ahead")
     )
@@ -125,6 +137,24 @@ def cost_outlook(
     return moments.withColumns(bands).drop("variance")
 
 
+def _pooled_climate(climates: DataFrame) -> Climate:
+    """Method-of-moments estimates, in which each zone counts by its days."""
+    days, mean = F.col("days"), F.col("mean")
+    sums = climates.agg(
+        F.try_divide(F.sum(mean * days), F.sum(days)).alias("mean"),
+        F.try_divide(F.sum(mean * mean * days), F.sum(days)).alias("mean_square"),
+        F.try_divide(F.count("*"), F.sum(days)).alias("zones_per_day"),
+        F.try_divide(F.sum("squares"), F.sum(days - 1)).alias("variance"),
+        F.try_divide(F.sum("lag_products"), F.sum("lag_squares")).alias("memory"),
+        F.try_divide(F.sum("fuel_products"), F.sum(days)).alias("covariance"),
+    )
+    found = sums.na.fill(0.0).first()
+    memory = min(max(found.memory, 0.0), 0.98)
+    noise = max(found.variance, 1e-9) * (1 + memory) / (1 - memory)
+    scatter = found.mean_square - found.mean**2 - noise * found.zones_per_day
+    return Climate(found.mean, found.variance, memory, found.covariance, max(scatter, 0.0), noise)
+
+
 def _zone_climates(days: DataFrame, history: Costing, market: Market) -> DataFrame:
     """Per zone, the sums from which its mean, variance, memory and link to fuel are estimated."""
     in_order = Window.partitionBy("zone_id").orderBy("date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from windfare.schemas import Table
 
@@ -46,6 +46,16 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where("false")
 
 
+def day_folder_writer(rows: DataFrame, day: str, spread_by: str) -> DataFrameWriter:
+    """A writer of one folder per day, in which each task takes an equal run of days.
+
+    Many small days are written in parallel, and a large day is cut along ``spread_by``.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionByRange(tasks, day, spread_by).write.partitionBy(day)
+
+
 def save(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table in ``folder`` and return what was written."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)

@@ -80,9 +80,9 @@ class JsonLanding:
 
     def land(self, feed: Feed, fetches: DataFrame) -> None:
         """Replace the folders of the run dates in ``fetches`` and leave all others alone."""
-        lines = fetches.select(*feed.table.columns).hint("rebalance", "run_date")
-        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("run_date").json(self.folder(feed), ignoreNullFields=False, timestampFormat=_INSTANT)
+        writer = files.day_folder_writer(fetches.select(*feed.table.columns), "run_date", "fetch_id")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.json(self.folder(feed), ignoreNullFields=False, timestampFormat=_INSTANT)
 
     def payloads(self, feed: Feed) -> DataFrame:
         if not files.exists(self.spark, self.folder(feed)):

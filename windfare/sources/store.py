@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from windfare.costing import Span
@@ -20,6 +21,7 @@ from windfare.sources import files
 from windfare.sources.tables import Tables
 
 _MONTH = "month_start"
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 class Store(Protocol):
@@ -76,7 +78,10 @@ class ParquetStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         folder = self.folder(table)
-        self._writer(table, rows, self._has_day_folders(table, folder)).mode("append").parquet(folder)
+        writer = self._writer(table, rows, self._has_day_folders(table, folder))
+        # Hadoop commits whatever finished task output it finds under the attempt's number. A number
+        # of its own keeps this append from publishing what a killed application left behind.
+        writer.option(_ATTEMPT_SETTING, secrets.randbelow(2**31)).mode("append").parquet(folder)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         if table.name in self.opening:
@@ -130,14 +135,15 @@ class ParquetStore:
         return rows.select(*table.columns)
 
     @staticmethod
-    def _writer(table: Table, rows: DataFrame, by_day: bool):
-        """Rebalancing gathers each folder's rows into few files but still splits a large folder."""
+    def _writer(table: Table, rows: DataFrame, by_day: bool) -> DataFrameWriter:
+        """Rebalancing gathers a month's rows into few files but still splits a large month."""
         rows = rows.select(*table.columns)
         if table.dated_by is None:
             return rows.write
-        folders = table.dated_by if by_day else _MONTH
-        rows = rows if by_day else rows.withColumn(_MONTH, month_start(table.dated_by))
-        return rows.hint("rebalance", folders).sortWithinPartitions(folders, table.dated_by).write.partitionBy(folders)
+        if by_day:
+            return files.day_folder_writer(rows, table.dated_by, table.columns[0])
+        months = rows.withColumn(_MONTH, month_start(table.dated_by)).hint("rebalance", _MONTH)
+        return months.sortWithinPartitions(_MONTH, table.dated_by).write.partitionBy(_MONTH)
 
 
 def trial_store(tables: Tables) -> ParquetStore:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windfare import schemas
 from windfare.costing import STANDARD, Costing
 from windfare.functions.costs import key_or_missing, weather_impact_score
 from windfare.functions.dates import during, utc_date, within
@@ -49,6 +50,8 @@ class LiveCostFact(StreamJob):
     A fact row carries the count and sum of its readings, so it can be recosted without them.
     """
 
+    inputs = (schemas.STORED_WEATHER, schemas.STORED_PRICES, schemas.STORED_RATES)
+
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.zones, self.costing = zones, costing

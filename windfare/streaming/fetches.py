@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windfare import schemas
 from windfare.costing import STANDARD, Costing
 from windfare.functions.dates import HOUR, MICROS
 from windfare.operators.documents import succeeded
@@ -44,6 +45,7 @@ def _earliest(*columns: str) -> list[Column]:
 class RateBoard(StreamJob):
     """Each currency's newest snapshot, which a stale one cannot overwrite. State is a row per currency."""
 
+    inputs = (schemas.RATE_PAYLOADS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -68,6 +70,8 @@ class RunReadiness(StreamJob):
     them updates the rows of that date.
     """
 
+    inputs = (schemas.WIND_PAYLOADS, schemas.PRICE_PAYLOADS, schemas.RATE_PAYLOADS)
+
     def __init__(self, spark: SparkSession, folder: str, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.costing = costing
@@ -107,6 +111,8 @@ class FeedSilences(StreamJob):
     and it is still open if the feed as a whole has since moved on by more than the limit.
     """
 
+    inputs = (schemas.WIND_PAYLOADS,)
+
     def __init__(self, spark: SparkSession, folder: str, limit_hours: int = 36) -> None:
         super().__init__(spark, folder)
         self.limit = limit_hours * HOUR

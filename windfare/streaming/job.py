@@ -25,7 +25,9 @@ class StreamJob(ABC):
     folder neither loses nor repeats a row.
     """
 
+    inputs: tuple[Table, ...]
     output_mode = "append"
+    snapshot_every = 32
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -33,7 +35,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job, from its input streams."""
+        """The streaming part of the job, from one stream for each of its ``inputs``."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +57,7 @@ class StreamJob(ABC):
         return self.result()
 
     def keyed(self, layout: Table, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, layout, key)
+        return KeyedTable(self.spark, self.folder, layout, key, self.snapshot_every)
 
     def distinct(self, layout: Table, key: Sequence[str]) -> DistinctTable:
         return DistinctTable(ParquetStore(self.spark, self.folder), layout, key)

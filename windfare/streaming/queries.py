@@ -1,14 +1,14 @@
 """The streaming jobs, run on a folder of input tables until they have caught up.
 
-Each starts in a fresh part of the shared folder. To keep one running or to resume it, create its
-job on a folder of your own and call ``start`` or ``catch_up``.
+``folder`` holds a job's checkpoint and tables. Called again with the same folder, a job resumes
+where it stopped and takes in only the files that are new; without one it starts afresh in the
+shared folder. To keep a job running, create it yourself and call ``start``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windfare import schemas
 from windfare.session import scratch_folder
 from windfare.sources.tables import Tables
 from windfare.streaming.costs import LiveCostFact
@@ -17,57 +17,56 @@ from windfare.streaming.job import StreamJob
 from windfare.streaming.wind import BandChanges, BasinWindows, ClosingDays, DailyWind, GaleEpisodes, WindIngest
 
 
-def _catch_up(spark: SparkSession, data_dir: str, job: type[StreamJob], *inputs: schemas.Table, **settings) -> DataFrame:
-    streams = map(Tables(spark, data_dir).stream, inputs)
-    return job(spark, scratch_folder(spark, "stream"), **settings).catch_up(*streams)
+def _catch_up(spark: SparkSession, data_dir: str, folder: str | None, job: type[StreamJob], **settings) -> DataFrame:
+    streams = map(Tables(spark, data_dir).stream, job.inputs)
+    return job(spark, folder or scratch_folder(spark, "stream"), **settings).catch_up(*streams)
 
 
-def stream_wind_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wind_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load wind documents as they land, storing each distinct reading once."""
-    return _catch_up(spark, data_dir, WindIngest, schemas.WIND_PAYLOADS)
+    return _catch_up(spark, data_dir, folder, WindIngest)
 
 
-def stream_cost_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cost_fact(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep daily zone costs current while wind, prices and rates arrive in any order."""
-    inputs = schemas.STORED_WEATHER, schemas.STORED_PRICES, schemas.STORED_RATES
-    return _catch_up(spark, data_dir, LiveCostFact, *inputs, zones=Tables(spark, data_dir).zones)
+    return _catch_up(spark, data_dir, folder, LiveCostFact, zones=Tables(spark, data_dir).zones)
 
 
-def stream_daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_wind(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each zone's daily wind from messages that come twice, late or out of order."""
-    return _catch_up(spark, data_dir, DailyWind, schemas.WIND_HOURS)
+    return _catch_up(spark, data_dir, folder, DailyWind)
 
 
-def stream_basin_wind_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_basin_wind_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch the wind per basin over sliding six-hour windows."""
-    return _catch_up(spark, data_dir, BasinWindows, schemas.STORED_WEATHER, zones=Tables(spark, data_dir).zones)
+    return _catch_up(spark, data_dir, folder, BasinWindows, zones=Tables(spark, data_dir).zones)
 
 
-def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_rates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a board of each currency's newest dollar and euro rate."""
-    return _catch_up(spark, data_dir, RateBoard, schemas.RATE_PAYLOADS)
+    return _catch_up(spark, data_dir, folder, RateBoard)
 
 
-def stream_gale_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gale_episodes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Group each zone's severe readings into episodes as they arrive."""
-    return _catch_up(spark, data_dir, GaleEpisodes, schemas.STORED_WEATHER)
+    return _catch_up(spark, data_dir, folder, GaleEpisodes)
 
 
-def stream_forecast_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_band_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raise an alert whenever a newer forecast moves an hour into another impact band."""
-    return _catch_up(spark, data_dir, BandChanges, schemas.WIND_HOURS)
+    return _catch_up(spark, data_dir, folder, BandChanges)
 
 
-def stream_run_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_readiness(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Tell when each zone's daily run has all three of its fetches."""
-    return _catch_up(spark, data_dir, RunReadiness, schemas.WIND_PAYLOADS, schemas.PRICE_PAYLOADS, schemas.RATE_PAYLOADS)
+    return _catch_up(spark, data_dir, folder, RunReadiness)
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_silences(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Detect zones whose wind fetch has gone quiet, and when it came back."""
-    return _catch_up(spark, data_dir, FeedSilences, schemas.WIND_PAYLOADS)
+    return _catch_up(spark, data_dir, folder, FeedSilences)
 
 
-def stream_close_wind_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_close_wind_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish each zone's daily wind as final after two days, and set later messages aside."""
-    return _catch_up(spark, data_dir, ClosingDays, schemas.WIND_HOURS)
+    return _catch_up(spark, data_dir, folder, ClosingDays)

@@ -55,7 +55,7 @@ class KeyedTable:
     root: str
     table: Table
     key: Sequence[str]
-    snapshot_every: int = 32
+    snapshot_every: int
 
     @property
     def _changes(self) -> BatchFolders:

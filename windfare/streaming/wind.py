@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windfare import schemas
 from windfare.costing import STANDARD, Costing
 from windfare.functions.costs import weather_impact_score
 from windfare.functions.dates import DAY, HOUR, MICROS, epoch_of_date, period_number, utc_date
@@ -75,6 +76,8 @@ def _speed_summary(count: str) -> list[Column]:
 class WindIngest(StreamJob):
     """Appends each distinct reading in the arriving wind documents once."""
 
+    inputs = (schemas.WIND_PAYLOADS,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.readings = self.distinct(READINGS, READINGS.columns)
@@ -93,6 +96,8 @@ class WindIngest(StreamJob):
 class DailyWind(StreamJob):
     """Keeps each zone's wind per UTC day; a message counts once, however late it comes again."""
 
+    inputs = (schemas.WIND_HOURS,)
+
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self.late_after = late_after_hours * HOUR * MICROS
@@ -116,6 +121,8 @@ class DailyWind(StreamJob):
 class BandChanges(StreamJob):
     """Alerts when a newer forecast moves an hour to another impact band; a late one may withdraw an alert."""
 
+    inputs = (schemas.WIND_HOURS,)
+
     def __init__(self, spark: SparkSession, folder: str, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.costing = costing
@@ -146,6 +153,7 @@ class BasinWindows(StreamJob):
     and slide, which does not depend on the number of zones or readings.
     """
 
+    inputs = (schemas.STORED_WEATHER,)
     output_mode = "update"
 
     def __init__(
@@ -180,6 +188,8 @@ class GaleEpisodes(StreamJob):
     episodes themselves are the state, and a batch merges into those of its own zones.
     """
 
+    inputs = (schemas.STORED_WEATHER,)
+
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 3, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.gap, self.costing = gap_hours * HOUR, costing
@@ -209,6 +219,8 @@ class ClosingDays(StreamJob):
     ``late_messages``; a watermark would drop it unseen.
     """
 
+    inputs = (schemas.WIND_HOURS,)
+
     def __init__(self, spark: SparkSession, folder: str, wait_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self.wait = wait_hours * HOUR
