@@ -30,7 +30,7 @@ def check(spark, function, cases: dict, *kinds: str) -> None:
 
 def test_numbers_are_finite_decimals_only(spark):
     good = {"64.5": 64.5, " -0.25 ": -0.25, "+3": 3.0, ".5": 0.5, "5.": 5.0, "1e2": 100.0}
-    bad = [None, "", " ", "n/a", "NaN", "Infinity", "4,5", "1d", "1f", "0x1p3", "1e999", "1 2", "true", "1\n", "٣"]
+    bad = [None, "", " ", "n/a", "NaN", "Infinity", "4,5", "1d", "1f", "0x1p3", "1e999", "1 2", "1.2.3", "--", "e", ".", "true", "1\n", "٣"]
     check(spark, numbers.parse_number, {**good, **dict.fromkeys(bad)}, "string")
 
 

@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+# Spark's cast checks a number's form, but also takes the likes of NaN, 1d and 0x1p3.
+_NOT_DECIMAL = "[^-+.0-9eE ]"
 
 # Relative spread below which computed values differ only by floating-point noise.
 _NOISE = 1e-13
@@ -26,17 +27,17 @@ def is_finite(value: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """The finite decimal number in the text, spaces around it allowed, else null."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(value), value)
+    return F.when(~text.rlike(_NOT_DECIMAL) & is_finite(value), value)
 
 
 def parse_numbers(texts: Column) -> Column:
-    """The numbers among an array of texts. One too large for a double comes out infinite."""
-    return F.transform(F.filter(texts, lambda text: text.rlike(_NUMBER)), lambda text: text.try_cast("double"))
+    """An array of texts as numbers: null for what is none, infinite for what a double cannot hold."""
+    return F.transform(texts, lambda text: F.when(~text.rlike(_NOT_DECIMAL), text.try_cast("double")))
 
 
 def parse_whole_number(text: Column) -> Column:
     """The text's number as a bigint if it has no fraction, else null."""
-    value = F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,18)"))
+    value = F.when(~text.rlike(_NOT_DECIMAL), text.try_cast("decimal(38,18)"))
     return F.when(value == F.floor(value), value.try_cast("bigint"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from windfare.functions.numbers import is_finite
+from windfare.functions.values import with_value
 
 _MILLION = 1e6
 _WIDE = "decimal(34,20)"
@@ -42,8 +43,7 @@ def provider_mean(speeds: Column) -> Column:
         )
         return F.when(count > 0, rounded)
 
-    # The one-element array gives the filtered speeds a name, so they are computed once.
-    return F.transform(F.array(finite_speeds(speeds)), mean)[0]
+    return with_value(finite_speeds(speeds), mean)
 
 
 def _whole_millionths(speed: Column) -> Column:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "windfare: end of document"
+from windfare.functions.values import with_value
+
+_END = "windfare_end_of_document"
+_DAMAGED = "windfare_damaged"
 
 
 def succeeded() -> Column:
@@ -16,19 +19,36 @@ def succeeded() -> Column:
 def with_document(payloads: DataFrame, schema: str) -> DataFrame:
     """Add ``document``: the body read as ``schema``, or null unless it is exactly one JSON object.
 
-    The text is parsed as a variant and then cast, because that cast turns a part of the wrong type
-    into null and keeps its neighbours, whereas ``from_json`` gives up on the whole list. Spark's
-    parsers ignore whatever follows the first value, so the body is parsed as the first element of
-    a list whose second element must turn out to be the end mark.
+    Spark's parsers ignore whatever follows the first value, so the body is parsed as the first
+    element of a list whose second element must turn out to be an end mark.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
+    listed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END}": true}}]'))
+    document = _leniently(listed, schema)
+    if schema.startswith("struct<"):
+        document = F.coalesce(_strictly(listed, schema), document)
+    # As a generator, the parse cannot be copied into later filters and run again.
+    return payloads.select("*", F.explode(F.array(document)).alias("document"))
 
-    def only_value(values: Column) -> Column:
-        complete = F.try_variant_get(values, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(values, "$[0]", schema))
 
-    # As a generator, the parse cannot be copied into later filters and run again.
-    return payloads.select("*", F.explode(F.transform(F.array(listed), only_value)).alias("document"))
+def _strictly(listed: Column, schema: str) -> Column:
+    """The fast way, for the usual document in which every part has its declared type."""
+    layout = f"parts array<{schema.removesuffix('>')}, {_END}: boolean>>, {_DAMAGED} string"
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGED}
+
+    def first_part(parsed: Column) -> Column:
+        whole = parsed[_DAMAGED].isNull() & F.get(parsed.parts, 1)[_END]
+        return F.when(whole, F.get(parsed.parts, 0).dropFields(_END))
+
+    return with_value(F.from_json(F.concat(F.lit('{"parts":'), listed, F.lit("}")), layout, options), first_part)
+
+
+def _leniently(listed: Column, schema: str) -> Column:
+    """Through a variant, whose cast turns a part of the wrong type into null and keeps its neighbours."""
+
+    def first_part(parts: Column) -> Column:
+        return F.when(F.try_variant_get(parts, f"$[1].{_END}", "boolean"), F.try_variant_get(parts, "$[0]", schema))
+
+    return with_value(F.try_parse_json(listed), first_part)
 
 
 def documents(payloads: DataFrame, schema: str) -> DataFrame:

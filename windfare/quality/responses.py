@@ -16,11 +16,11 @@ from windfare.sources.landing import FEEDS, PRICE_FEED, RATE_FEED, WIND_FEED, Fe
 
 WIND_CALLS_PER_DAY = 10
 
-# Where each feed keeps its data. The element type is the cheapest to cast to; only the shape counts.
+# Where each feed keeps its data. Only the shape counts, so the parser may skip nearly everything.
 _OUTLINES = {
-    WIND_FEED.name: ("struct<hours: array<boolean>>", "document.hours"),
-    PRICE_FEED.name: ("struct<response: struct<data: array<boolean>>>", "document.response.data"),
-    RATE_FEED.name: ("struct<conversion_rates: struct<USD: boolean>>", "document.conversion_rates"),
+    WIND_FEED.name: ("struct<hours: array<struct<time: string>>>", "document.hours"),
+    PRICE_FEED.name: ("struct<response: struct<data: array<struct<period: string>>>>", "document.response.data"),
+    RATE_FEED.name: ("struct<conversion_rates: struct<USD: string>>", "document.conversion_rates"),
 }
 
 
