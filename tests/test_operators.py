@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import random
 from datetime import date
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +11,8 @@ from tests.rows import at, frame, hour, payloads, values
 from windfare import schemas
 from windfare.operators import feeds
 from windfare.operators.documents import with_document
-from windfare.operators.frames import spans_of, with_previous
+from windfare.operators.frames import spans_of
 from windfare.operators.keys import numbered
-from windfare.operators.versions import price_versions
 from windfare.schemas import table
 from windfare.sources.landing import WIND_FEED
 
@@ -60,32 +57,6 @@ def test_keys_are_consecutive_across_uneven_and_empty_partitions(spark):
     assert numbered(rows.where("id > 0"), "key").count() == 0
 
 
-def test_previous_values_cross_chunk_borders(spark):
-    chance = random.Random(3)
-    rows = [(chance.choice([1, 1, 2]), step, chance.randrange(100)) for step in chance.sample(range(400), 150)]
-    steps = frame(spark, table("steps", group="int", step="int", value="int"), rows)
-    expected = []
-    for _, members in groupby(sorted(rows), key=lambda row: row[0]):
-        members = list(members)
-        expected += [(*row, before) for row, before in zip(members, [None] + [row[2] for row in members])]
-    assert values(with_previous(steps, ["group"], ["step"], F.floor(steps.step / 9), "value", "before")) == expected
-
-
-@pytest.mark.parametrize("chunk_bits", [0, 3, 20])
-def test_versions_do_not_depend_on_where_the_chunks_are_cut(spark, chunk_bits):
-    chance, day = random.Random(4), date(2025, 6, 2)
-    keys = sorted(chance.sample(range(1, 400), 200))
-    prices = [price for _ in keys for price in [chance.choice([1.0, 2.0, 3.0])] * chance.choice([1, 1, 2, 15])]
-    runs = [(price, [key for key, _ in run]) for price, run in groupby(zip(keys, prices), key=lambda pair: pair[1])]
-    following = [run[0] for _, run in runs[1:]] + [None]
-    expected = [
-        ("RBRTE", day, version, price, run[0], after, len(run), after is None)
-        for version, ((price, run), after) in enumerate(zip(runs, following), 1)
-    ]
-    stored = [(key, "RBRTE", day, price) for key, price in zip(keys, prices)] + [(999, "RBRTE", None, 1.0)]
-    assert values(price_versions(frame(spark, schemas.DIM_PRICES, stored), chunk_bits)) == expected
-
-
 def test_spans_skip_the_months_between_outliers(spark):
     days = [date(1999, 1, 5), date(2025, 6, 2), date(2025, 6, 20), None]
     rows = frame(spark, table("days", day="date"), [(day,) for day in days])

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. Only key assignment touches storage."""
+"""DataFrame-to-DataFrame building blocks. They write nothing but checkpoints."""

@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windfare.operators.dimensions import PRICES
+from windfare.operators.skew import split_hot_groups
 
 _DAY = PRICES.natural_key
 _CHUNK = [*_DAY, "chunk"]
 
 
-def price_versions(prices: DataFrame, chunk_bits: int = 20) -> DataFrame:
-    """One row per run of equal prices among a series' rows for one date, in key order.
+def price_versions(prices: DataFrame) -> DataFrame:
+    """One row per run of equal prices among a series' rows for one date, in key order."""
+    ordinary, hot = split_hot_groups(prices.where(F.col("price_date").isNotNull()), _DAY, ["brent_key"])
+    versions = _whole_versions(ordinary)
+    return versions if hot is None else versions.unionByName(_chunked_versions(hot))
 
-    One date of one series may hold a large share of the table. Its rows are therefore cut into
-    chunks of at most ``2**chunk_bits`` keys, runs are found per chunk, and only one summary row per
-    chunk is needed to join runs across the cuts and to number them.
-    """
-    inside = Window.partitionBy(*_CHUNK).orderBy("brent_key")
-    rows = prices.where(F.col("price_date").isNotNull()).withColumn("chunk", F.shiftright("brent_key", chunk_bits))
+
+def _runs(rows: DataFrame, group: list[str]) -> DataFrame:
+    """The first row of each ``run`` in a group, with its ``place`` among the group's ``size`` rows."""
+    inside = Window.partitionBy(*group).orderBy("brent_key")
     placed = rows.withColumns(
         {
             "place": F.row_number().over(inside),
@@ -27,7 +29,30 @@ def price_versions(prices: DataFrame, chunk_bits: int = 20) -> DataFrame:
             "starts": ~F.lag("price").over(inside).eqNullSafe(F.col("price")),
         }
     )
-    runs = placed.where("starts").withColumn("run", F.row_number().over(inside))
+    return placed.where("starts").withColumn("run", F.row_number().over(inside))
+
+
+def _whole_versions(rows: DataFrame) -> DataFrame:
+    onwards = Window.partitionBy(*_DAY).orderBy("brent_key")
+    next_key = F.lead("brent_key").over(onwards)
+    return _runs(rows, _DAY).select(
+        *_DAY,
+        F.col("run").alias("version"),
+        "price",
+        F.col("brent_key").alias("from_key"),
+        next_key.alias("next_key"),
+        (F.coalesce(F.lead("place").over(onwards), F.col("size") + 1) - F.col("place")).alias("copies"),
+        next_key.isNull().alias("is_current"),
+    )
+
+
+def _chunked_versions(rows: DataFrame) -> DataFrame:
+    """The same for dates too large for one task.
+
+    Runs are found per chunk, and one summary row per chunk is enough to join runs across the cuts
+    and to number them.
+    """
+    runs = _runs(rows, _CHUNK)
 
     def start(key: str, place: str) -> Column:
         return F.struct(F.col(key).alias("key"), (F.col("rows_before") + F.col(place)).alias("row"))
@@ -66,6 +91,7 @@ def price_versions(prices: DataFrame, chunk_bits: int = 20) -> DataFrame:
     )
 
     versions = runs.join(seams, _CHUNK).where(F.col("run") > continued)
+    inside = Window.partitionBy(*_CHUNK).orderBy("brent_key")
     following = F.coalesce(F.lead(start("brent_key", "place")).over(inside), "later_start")
     return versions.withColumn("following", following).select(
         *_DAY,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windfare.operators.skew import salted_join
+
 UNKNOWN_BASIN = "unknown"
 CELL = ["cell_lat", "cell_lng"]
 
@@ -13,13 +15,14 @@ def basin_or_unknown() -> Column:
     return F.coalesce("basin", F.lit(UNKNOWN_BASIN))
 
 
-def with_basin(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the zone's basin; unlisted zones stay, in the unknown basin.
+def with_basin(weather: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add each reading's basin; unlisted zones stay, in the unknown basin.
 
-    The list of zones grows with the data, so it carries no broadcast hint: Spark broadcasts it
-    while its measured size allows, and otherwise splits the partitions of hot zones.
+    The list of zones grows with the data, so it carries no broadcast hint: Spark broadcasts it only
+    while its size allows.
     """
-    return rows.join(zones.select("zone_id", "basin"), "zone_id", "left").withColumn("basin", basin_or_unknown())
+    placed = salted_join(weather, zones.select("zone_id", "basin"), ["zone_id"], "weather_key", "left")
+    return placed.withColumn("basin", basin_or_unknown())
 
 
 def zone_cells(zones: DataFrame) -> DataFrame:

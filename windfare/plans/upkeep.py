@@ -12,6 +12,7 @@ from windfare.operators.fact import ZONE_DAY, daily_wind, fact_columns, with_quo
 from windfare.operators.feeds import daily_prices, usable_messages
 from windfare.operators.frames import spans_of, top_row
 from windfare.operators.keys import numbered
+from windfare.operators.skew import salted_join
 from windfare.plans.appends import append_rows, last_key, rewrite_dimension, with_new_keys
 from windfare.schemas import DIM_WEATHER, WEATHER_KEY_MAP, ZONE_FACT
 from windfare.session import pinned
@@ -77,7 +78,7 @@ def compact_weather(store: Store) -> DataFrame:
     kept = pinned(first_stored(weather, WEATHER, F.count("*").alias("copies"), conflicting))
     repeated = kept.where("copies > 1").select(*WEATHER.natural_key, F.col("weather_key").alias("kept_key"))
     removed = (
-        weather.join(repeated, WEATHER.natural_key)
+        salted_join(weather, repeated, WEATHER.natural_key, "weather_key")
         .where("weather_key != kept_key")
         .select(F.col("weather_key").alias("removed_key"), "kept_key")
     )

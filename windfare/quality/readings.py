@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windfare.functions.dates import HOUR, period_number
 from windfare.functions.numbers import hundredths
+from windfare.operators.skew import salted_join
 
 _HOURS_PER_MASK = 64
 
@@ -58,7 +59,7 @@ def spikes(weather: DataFrame, least_distance: float = 5, mad_multiple: float =
         .withColumn("mad", F.percentile(distance, 0.5, F.col("count")).over(whole_day))
         .where((distance > least_distance * 100) & (distance > mad_multiple * F.col("mad")))
     )
-    return weather.join(spiking, [*day, "avg_wind_speed"]).select(
+    return salted_join(weather, spiking, [*day, "avg_wind_speed"], "weather_key").select(
         "weather_key",
         "zone_id",
         "reading_time",

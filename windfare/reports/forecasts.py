@@ -11,6 +11,7 @@ from windfare.functions.wind import speed_sum
 from windfare.operators.dimensions import WEATHER
 from windfare.operators.feeds import usable_messages
 from windfare.operators.frames import top_row
+from windfare.operators.skew import salted_join
 
 
 def comparable_entries(wind_hours: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def error_by_lead(wind_hours: DataFrame) -> DataFrame:
     error = F.col("avg_wind_speed") - F.col("final_speed")
     lead_days = F.call_function("div", described - fetched, F.lit(DAY * MICROS)).cast("int")
     return (
-        messages.join(finals, WEATHER.natural_key)
+        salted_join(messages, finals, WEATHER.natural_key, "record_id", like=wind_hours)
         .where(is_forecast)
         .groupBy(lead_days.alias("lead_days"))
         .agg(

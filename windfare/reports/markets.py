@@ -60,7 +60,7 @@ def benchmark_correlation(prices: DataFrame, benchmark: str = STANDARD.series, f
     """Correlation and beta of each series' returns against the benchmark's, over their common dates."""
     is_benchmark = F.col("series") == benchmark
     marks = _positive_prices(prices.where(is_benchmark)).select("price_date", F.col("price").alias("mark"))
-    common = _positive_prices(prices.where(~is_benchmark)).join(marks, "price_date")
+    common = _positive_prices(prices.where(~is_benchmark)).join(F.broadcast(marks), "price_date")
     # Growth factors give the same statistics as returns, and keep the test for constancy relative.
     own, marked = (F.col(name) / F.lag(name).over(_in_date_order()) for name in ("price", "mark"))
     growth = common.select("series", own.alias("own"), marked.alias("marked")).where(F.col("own").isNotNull())

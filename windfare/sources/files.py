@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from windfare.schemas import Table
+from windfare.session import task_count
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,9 +52,7 @@ def day_folder_writer(rows: DataFrame, day: str, spread_by: str) -> DataFrameWri
 
     Many small days are written in parallel, and a large day is cut along ``spread_by``.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionByRange(tasks, day, spread_by).write.partitionBy(day)
+    return rows.repartitionByRange(task_count(rows.sparkSession), day, spread_by).write.partitionBy(day)
 
 
 def save(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

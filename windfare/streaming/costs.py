@@ -85,7 +85,8 @@ class LiveCostFact(StreamJob):
             self.quotes.upsert(winners.subtract(self.quotes.read(batch_id)), batch_id)
 
             observed = arrived.join(self.zones, "zone_id", "left_semi").select(*ZONE_DAY, "readings", "wind_hundredths")
-            days = self.fact.touched(observed, self.quotes.changed_in(batch_id), batch_id, *_wind_totals())
+            requoted = F.broadcast(self.quotes.changed_in(batch_id))
+            days = self.fact.touched(observed, requoted, batch_id, *_wind_totals())
             self.fact.upsert(self._costed(days, self.quotes.read(batch_id + 1)), batch_id)
 
     def _costed(self, days: DataFrame, quotes: DataFrame) -> DataFrame:

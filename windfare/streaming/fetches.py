@@ -95,9 +95,9 @@ class RunReadiness(StreamJob):
             self.market.upsert(self.market.accumulate(shared, batch_id, *_earliest("price_at", "rates_at")), batch_id)
 
             fetched = arrived.where("zone_id IS NOT NULL").select(*run, "wind_at")
-            changed = self.runs.touched(fetched, shared.select("run_date"), batch_id, *_earliest("wind_at"))
+            changed = self.runs.touched(fetched, F.broadcast(shared.select("run_date")), batch_id, *_earliest("wind_at"))
             complete = F.col("wind_at").isNotNull() & F.col("price_at").isNotNull() & F.col("rates_at").isNotNull()
-            rows = changed.join(self.market.read(batch_id + 1), "run_date", "left")
+            rows = changed.join(F.broadcast(self.market.read(batch_id + 1)), "run_date", "left")
             self.runs.upsert(rows.withColumn("ready_at", F.when(complete, F.greatest(*times))), batch_id)
 
     def result(self) -> DataFrame:

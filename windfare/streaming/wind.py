@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from windfare import schemas
 from windfare.costing import STANDARD, Costing
 from windfare.functions.costs import weather_impact_score
-from windfare.functions.dates import DAY, HOUR, MICROS, epoch_of_date, period_number, utc_date
-from windfare.functions.numbers import exact_mean
+from windfare.functions.dates import DAY, HOUR, MICROS, epoch_of_date, utc_date
+from windfare.functions.numbers import exact_mean, hundredths
 from windfare.operators.dimensions import WEATHER
 from windfare.operators.feeds import usable_messages, wind_readings
-from windfare.operators.frames import with_previous
 from windfare.operators.intervals import merged_intervals, short_intervals
+from windfare.operators.skew import salted_join, with_previous
 from windfare.operators.zones import with_basin
 from windfare.schemas import table
 from windfare.sources.files import no_rows
@@ -45,7 +45,7 @@ BASIN_WINDOWS = table(
     basin="string",
     window_start="timestamp",
     readings="bigint",
-    avg_wind="double",
+    wind_hundredths="double",
     max_wind="double",
     severe_readings="bigint",
 )
@@ -69,8 +69,9 @@ def _messages(wind_hours: DataFrame) -> DataFrame:
     return usable_messages(wind_hours).withColumn("utc_date", utc_date("reading_time")).select(*MESSAGES.columns)
 
 
-def _speed_summary(count: str) -> list[Column]:
-    return [F.count("*").alias(count), exact_mean("avg_wind_speed").alias("avg_wind"), F.max("avg_wind_speed").alias("max_wind")]
+def _day_summary() -> list[Column]:
+    speed = "avg_wind_speed"
+    return [F.count("*").alias("records"), exact_mean(speed).alias("avg_wind"), F.max(speed).alias("max_wind")]
 
 
 class WindIngest(StreamJob):
@@ -110,9 +111,9 @@ class DailyWind(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.unix_micros("fetched_at") - F.unix_micros("reading_time") > self.late_after
         with reused(batch) as arrived:
-            touched = self.messages.add(arrived).join(arrived.select(*_ZONE_DAY).distinct(), _ZONE_DAY, "left_semi")
-            days = touched.groupBy(*_ZONE_DAY).agg(*_speed_summary("records"), F.count_if(is_late).alias("late_records"))
-            self.days.upsert(days, batch_id)
+            stored = self.messages.add(arrived).groupBy(*_ZONE_DAY)
+            days = stored.agg(*_day_summary(), F.count_if(is_late).alias("late_records"))
+            self.days.upsert(days.join(arrived.select(*_ZONE_DAY).distinct(), _ZONE_DAY, "left_semi"), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -127,7 +128,7 @@ class BandChanges(StreamJob):
         super().__init__(spark, folder)
         self.costing = costing
         self.messages = self.distinct(MESSAGES, ["record_id"])
-        self.alerts = self.keyed(ALERTS, [*WEATHER.natural_key, "record_id"])
+        self.alerts = self.keyed(ALERTS, ["record_id"])
 
     def plan(self, wind_hours: DataFrame) -> DataFrame:
         return _messages(wind_hours)
@@ -136,25 +137,24 @@ class BandChanges(StreamJob):
         hour = WEATHER.natural_key
         with reused(batch) as arrived:
             touched = arrived.select(*hour).distinct()
-            forecasts = self.messages.add(arrived).join(touched, hour, "left_semi")
-            scored = forecasts.withColumn("new_score", weather_impact_score(F.col("avg_wind_speed"), self.costing))
-            chunk = period_number("fetched_at", HOUR)
-            paired = with_previous(scored, hour, ["fetched_at", "record_id"], chunk, "new_score", "old_score")
-            self.alerts.replace_groups(touched, paired.where("old_score != new_score"), batch_id)
+            forecasts = salted_join(self.messages.add(arrived), touched, hour, "record_id", "left_semi")
+            score = weather_impact_score(F.col("avg_wind_speed"), self.costing)
+            with reused(forecasts.select(*hour, "fetched_at", "record_id", score.alias("new_score"))) as scored:
+                paired = with_previous(scored, hour, ["fetched_at", "record_id"], "new_score", "old_score")
+                self.alerts.replace_groups(scored.select("record_id"), paired.where("old_score != new_score"), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
 class BasinWindows(StreamJob):
-    """Wind per basin over sliding windows.
+    """Wind per basin over sliding windows, in which late readings still count.
 
-    There is no watermark, so that late readings count. Spark's state then gains a row per basin
-    and slide, which does not depend on the number of zones or readings.
+    Each batch is summed per basin and window and added to the totals held. Zones are joined inside
+    the batch, where a hot zone can be seen and spread; a stream's own join would send it to one task.
     """
 
     inputs = (schemas.STORED_WEATHER,)
-    output_mode = "update"
 
     def __init__(
         self,
@@ -170,15 +170,24 @@ class BasinWindows(StreamJob):
         self.windows = self.keyed(BASIN_WINDOWS, ["basin", "window_start"])
 
     def plan(self, weather: DataFrame) -> DataFrame:
-        severe = F.count_if(F.col("avg_wind_speed") > self.costing.severe_wind).alias("severe_readings")
-        windows = with_basin(weather, self.zones).groupBy("basin", F.window("reading_time", self.length, self.slide))
-        return windows.agg(*_speed_summary("readings"), severe).withColumn("window_start", F.col("window.start"))
+        return weather.select("weather_key", "zone_id", "reading_time", "avg_wind_speed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, batch_id)
+        windows = with_basin(batch, self.zones).groupBy("basin", F.window("reading_time", self.length, self.slide))
+        arrived = windows.agg(
+            F.count("*").alias("readings"),
+            F.sum(hundredths("avg_wind_speed")).alias("wind_hundredths"),
+            F.max("avg_wind_speed").alias("max_wind"),
+            F.count_if(F.col("avg_wind_speed") > self.costing.severe_wind).alias("severe_readings"),
+        ).withColumn("window_start", F.col("window.start"))
+        sums = (F.sum(column).alias(column) for column in ("readings", "wind_hundredths", "severe_readings"))
+        with reused(arrived.select(*BASIN_WINDOWS.columns)) as deltas:
+            totals = self.windows.accumulate(deltas, batch_id, *sums, F.max("max_wind").alias("max_wind"))
+            self.windows.upsert(totals, batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        mean = (F.col("wind_hundredths") / (F.col("readings") * 100.0)).alias("avg_wind")
+        return self.windows.read().select("basin", "window_start", "readings", mean, "max_wind", "severe_readings")
 
 
 class GaleEpisodes(StreamJob):
@@ -246,7 +255,7 @@ class ClosingDays(StreamJob):
                 waiting = waiting.union(self.held.read([(batch_id - 1) % 2])).distinct()
             self.late.write(arrived.where(is_late), batch_id)
             self.held.write(waiting.where(~closed_by(now)), batch_id % 2)
-            self.closed.write(waiting.where(closed_by(now)).groupBy(*_ZONE_DAY).agg(*_speed_summary("records")), batch_id)
+            self.closed.write(waiting.where(closed_by(now)).groupBy(*_ZONE_DAY).agg(*_day_summary()), batch_id)
 
     def result(self) -> DataFrame:
         batches = self.closed.committed()
