@@ -1,7 +1,8 @@
-"""Naming an intermediate value inside one expression."""
+"""Naming an intermediate value inside one expression, and passing a list in as one."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,3 +12,8 @@ from pyspark.sql import functions as F
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
+
+
+def constant_array(values: list, element_type: str) -> Column:
+    """A list as a single constant; ``lit`` would build and analyse an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

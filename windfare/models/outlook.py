@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD, Costing
+from windfare.functions.values import constant_array
 from windfare.operators.dimensions import Star
 from windfare.operators.fact import calendar_prices, calendar_rates, observed_days
 from windfare.session import pinned
@@ -161,7 +162,7 @@ def _zone_climates(days: DataFrame, history: Costing, market: Market) -> DataFra
     centred = days.withColumn("anomaly", F.col("wind") - F.avg("wind").over(Window.partitionBy("zone_id")))
     follows_on = F.date_diff("date", F.lag("date").over(in_order)) == 1
     paired = centred.withColumn("before", F.when(follows_on, F.lag("anomaly").over(in_order)))
-    steps = F.expr(f"array({', '.join(f'{step!r}D' for step in market.steps)})")
+    steps = constant_array(market.steps, "double")
     anomaly, before = F.col("anomaly"), F.col("before")
     return paired.groupBy("zone_id").agg(
         F.count("*").alias("days"),

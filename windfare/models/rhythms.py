@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from windfare.functions.dates import HOUR, period_number
 from windfare.functions.numbers import exact_mean
+from windfare.functions.values import constant_array
 from windfare.functions.wind import speed_sum
 from windfare.session import pinned
 
@@ -72,7 +72,7 @@ def _mean_profile() -> Column:
 
 
 def _literal(centres: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return constant_array(centres.tolist(), "array<double>")
 
 
 def _squared_distance(centre: Column) -> Column:

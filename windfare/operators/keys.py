@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windfare.functions.values import constant_array
 from windfare.session import pinned
 
 # monotonically_increasing_id keeps a row's place in its partition in the low 33 bits.
@@ -21,7 +22,8 @@ def numbered(rows: DataFrame, name: str, after: int = 0, order_by: Sequence[str]
     same numbers. Only one count per partition is collected.
     """
     fixed = pinned(rows.orderBy(*order_by) if order_by else rows)
-    sizes = dict(fixed.groupBy(F.spark_partition_id()).count().collect())
-    firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=after + 1)
-    first_of_partition = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.spark_partition_id()]
-    return fixed.withColumn(name, first_of_partition + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION))
+    counted = dict(fixed.groupBy(F.spark_partition_id()).count().collect())
+    sizes = [counted.get(partition, 0) for partition in range(max(counted, default=0))]
+    first_of_partition = constant_array(list(accumulate(sizes, initial=after + 1)), "bigint")[F.spark_partition_id()]
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+    return fixed.withColumn(name, first_of_partition + place)

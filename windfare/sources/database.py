@@ -8,13 +8,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from windfare.costing import Span
 from windfare.functions.dates import within
 from windfare.schemas import Table
-from windfare.session import pinned, runs_in_one_process
+from windfare.session import runs_in_one_process
 from windfare.sources.files import no_rows
 
 URL_SETTING = "spark.windfare.jdbc.url"
@@ -66,29 +66,33 @@ class DatabaseStore:
         self._write(table, rows, "overwrite")
 
     def rewrite(self, table: Table, rows: DataFrame, by_day: bool = False) -> None:
-        """Fill a second table, then move its rows over in one transaction."""
-        staged = table.named(f"{table.name}_{uuid.uuid4().hex[:12]}")
-        if not self._exists(table.name):
-            self._write(table, no_rows(self.spark, table), "append")
-        self._write(staged, rows, "errorifexists")
+        self._swap_in(table, rows)
+
+    def replace_rows(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+        self._swap_in(table, rows, key)
+
+    def _swap_in(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        """Fill a second table, then in one transaction put its rows in place of those with their key, or of all."""
+        name, staged = table.name, f"{table.name}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(map(self.database.quoted, table.columns))
+        same_key = " AND ".join(f"{staged}.{column} = {name}.{column}" for column in map(self.database.quoted, key))
+        replaced = f" WHERE EXISTS (SELECT 1 FROM {staged} WHERE {same_key})" if key else ""
+        if not self._exists(name):
+            self._write(table, no_rows(self.spark, table), "append")
+        self._write(table.named(staged), rows, "errorifexists")
         with self._connection() as connection:
             connection.setAutoCommit(False)
             statement = connection.createStatement()
             try:
-                statement.executeUpdate(f"DELETE FROM {table.name}")
-                statement.executeUpdate(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staged.name}")
+                statement.executeUpdate(f"DELETE FROM {name}{replaced}")
+                statement.executeUpdate(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staged}")
                 connection.commit()
             finally:
                 connection.rollback()
-                statement.executeUpdate(f"DROP TABLE {staged.name}")
+                statement.executeUpdate(f"DROP TABLE {staged}")
                 connection.commit()
 
-    def replace_rows(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        others = self.read(table).join(rows.select(*key), list(key), "left_anti")
-        self.overwrite(table, pinned(others.unionByName(rows.select(*table.columns))))
-
-    def _reader(self, **options: object):
+    def _reader(self, **options: object) -> DataFrameReader:
         settings = {"fetchsize": _ROWS_PER_TRIP, **self.database.options, **options}
         return self.spark.read.format("jdbc").options(url=self.database.url, **settings)
 
@@ -102,10 +106,11 @@ class DatabaseStore:
         lowest, highest = self._reader(query=query).load().first()
         if lowest is None or highest - lowest < self.database.readers:
             return {}
-        return {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.database.readers}
+        bounds = {"lowerBound": lowest, "upperBound": highest}
+        return {"partitionColumn": key, "numPartitions": self.database.readers, **bounds}
 
     @staticmethod
-    def _typed(column: str, kind: str):
+    def _typed(column: str, kind: str) -> Column:
         # Databases may ignore case or trailing spaces, so filters on text must stay with Spark.
         return (F.concat(column, F.lit("")) if kind == "string" else F.col(column).cast(kind)).alias(column)
 
@@ -121,9 +126,10 @@ class DatabaseStore:
     def _connection(self) -> Iterator:
         """A connection opened by Spark's own JDBC source, so that it honours the same options."""
         jvm = self.spark._jvm
+        sql = jvm.org.apache.spark.sql
         settings = {**self.database.options, "url": self.database.url, "dbtable": "none"}
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.database.url).createConnectionFactory(options).apply(-1)
+        options = sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
+        connection = sql.jdbc.JdbcDialects.get(self.database.url).createConnectionFactory(options).apply(-1)
         try:
             yield connection
         finally:

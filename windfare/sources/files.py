@@ -36,9 +36,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files and how many bytes lie at the path."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

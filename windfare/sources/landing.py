@@ -61,11 +61,10 @@ class TableLanding:
         tables = Tables(self.spark, self.folder)
         rows = tables.read(feed.table)
         cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        size = files.size_in_bytes(self.spark, tables.path(feed.table))
+        file_count, size = files.extent(self.spark, tables.path(feed.table))
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks, "fetch_id") if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+        has_few_splits = max(file_count, size // _BYTES_PER_SPLIT) < cores
+        return rows.repartition(tasks, "fetch_id") if has_few_splits and tasks > 1 else rows
 
 
 @dataclass(frozen=True)
