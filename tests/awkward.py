@@ -25,7 +25,8 @@ ZONES = [
     (5, "No Data", "Amber Sea", -90.0, 180.0, None, "EUR"),
 ]
 UNLISTED_ZONE = 99
-DAYS = [date(2024, 12, 30) + timedelta(days=n) for n in range(5)] + [date(2025, 5, 27) + timedelta(days=n) for n in range(15)]
+DAYS = [date(2024, 12, 30) + timedelta(days=n) for n in range(5)]
+DAYS += [date(2025, 5, 27) + timedelta(days=n) for n in range(15)]
 
 _ZONE_IDS = [1, 1, 2, 3, -4, UNLISTED_ZONE]
 _BROKEN = [
@@ -87,7 +88,8 @@ def _rates(chance: random.Random) -> list[tuple]:
         for _ in range(chance.choice([0, 2, 4, 6])):
             moment = at(f"{day}T{chance.choice(['00:00:00', '12:00:01', '23:59:59.999999'])}")
             usd = chance.choice([0.33456, 0.33455, 0.34, 0.5, 0.0, 3.3])
-            rows.append((chance.choice(["TND", "TND", "TND", "EUR", "tnd"]), "USD", usd, chance.choice([0.3, 0.0]), moment))
+            home_code = chance.choice(["TND", "TND", "TND", "EUR", "tnd"])
+            rows.append((home_code, "USD", usd, chance.choice([0.3, 0.0]), moment))
     return [(n + 1, *row) for n, row in enumerate(rows)]
 
 
@@ -115,24 +117,26 @@ def _number(chance: random.Random, value: float):
 
 
 def _wind_body(chance: random.Random, day: date) -> dict:
-    hours = [
-        hour(
-            f"{day + timedelta(days=n // 4)}T{chance.choice(['00', '06', '23'])}:00:00{chance.choice(['Z', '+00:00', '-02:00'])}",
-            **{name: _number(chance, round(chance.uniform(3, 25), 2)) for name in chance.sample(["a", "b", "A", "sjø"], 2)},
-        )
-        for n in range(8)
-    ]
-    odd = [None, 7, [], {}, hour(f"{day}T25:00:00Z", a=1), hour(f"{day} 01:00:00", a=1), hour("2025-02-30T00:00:00Z", a=1)]
-    odd += [hour(f"{day}T02:00:00Z"), {"time": f"{day}T03:00:00Z", "windSpeed": [4]}, {"time": 5, "windSpeed": {"a": 1}}]
+    def forecast(described: date) -> dict:
+        time = f"{described}T{chance.choice(['00', '06', '23'])}:00:00{chance.choice(['Z', '+00:00', '-02:00'])}"
+        providers = chance.sample(["a", "b", "A", "sjø"], 2)
+        return hour(time, **{name: _number(chance, round(chance.uniform(3, 25), 2)) for name in providers})
+
+    hours = [forecast(day + timedelta(days=n // 4)) for n in range(8)]
+    odd = [None, 7, [], {}]
+    odd += [hour(time, a=1) for time in (f"{day}T25:00:00Z", f"{day} 01:00:00", "2025-02-30T00:00:00Z")]
+    odd += [hour(f"{day}T02:00:00Z"), {"time": f"{day}T03:00:00Z", "windSpeed": [4]}]
+    odd += [{"time": 5, "windSpeed": {"a": 1}}]
     hours += chance.sample(odd, 2) + hours[:1]
     chance.shuffle(hours)
     return {"hours": hours, "meta": {"edition": 2}}
 
 
 def _price_body(chance: random.Random, day: date) -> dict:
+    bad_periods = ["2025-6-8", "2025-02-30", None, f"{day}T00:00:00Z"]
     data = [
         {
-            "period": chance.choice([str(day - timedelta(days=n))] * 8 + ["2025-6-8", "2025-02-30", None, f"{day}T00:00:00Z"]),
+            "period": chance.choice([str(day - timedelta(days=n))] * 8 + bad_periods),
             "series": chance.choice(["RBRTE", "RBRTE", "GAS", None]),
             "value": _number(chance, chance.choice([64.5, 100.004, 0, -2.5, 71.25])),
         }
@@ -143,10 +147,12 @@ def _price_body(chance: random.Random, day: date) -> dict:
 
 def _rate_body(chance: random.Random, day: date) -> dict:
     clock = chance.choice(["00:00:01 +0000"] * 3 + ["23:30:00 -0200", "00:30:00 +0530", "25:00:00 +0000"])
-    written = chance.choice([f"Mon, {day:%d %b %Y} {clock}"] * 5 + [f"Fri, {day.day} {day:%b %Y} {clock}", "unknown", None])
+    unusual = [f"Fri, {day.day} {day:%b %Y} {clock}", "unknown", None]
+    written = chance.choice([f"Mon, {day:%d %b %Y} {clock}"] * 5 + unusual)
     quotes = {code: _number(chance, chance.choice([0.34, 0.33456, 2, 0])) for code in ("USD", "EUR", "usd", "QBA")}
     stated = int(at(f"{day}T00:00:01").timestamp())
-    return {**snapshot(written, **quotes), "time_last_update_unix": chance.choice([stated, str(stated), stated + 0.5, None])}
+    epoch = chance.choice([stated, str(stated), stated + 0.5, None])
+    return {**snapshot(written, **quotes), "time_last_update_unix": epoch}
 
 
 def _payloads(chance: random.Random, sources: list, body) -> list[tuple]:

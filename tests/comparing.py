@@ -28,7 +28,8 @@ def answer(sql: str, folder: str) -> pa.Table:
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+                pattern = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
         return database.sql(sql).to_arrow_table()
 
 

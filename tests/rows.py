@@ -22,7 +22,9 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<double>": pa.list_(pa.float64()),
-    "array<struct<provider: string, speed: double>>": pa.list_(pa.struct({"provider": pa.string(), "speed": pa.float64()})),
+    "array<struct<provider: string, speed: double>>": pa.list_(
+        pa.struct({"provider": pa.string(), "speed": pa.float64()})
+    ),
 }
 
 
@@ -50,13 +52,17 @@ def evaluate(spark: SparkSession, function, inputs: list, *kinds: str) -> list:
     """A column function's result for each input, or tuple of inputs."""
     layout = table("inputs", place="int", **{f"input_{n}": kind for n, kind in enumerate(kinds)})
     rows = frame(spark, layout, [(n, *(row if len(kinds) > 1 else [row])) for n, row in enumerate(inputs)])
-    return [result for _, result in values(rows.select("place", function(*map(F.col, layout.columns[1:])).alias("result")))]
+    outcome = function(*map(F.col, layout.columns[1:])).alias("result")
+    return [result for _, result in values(rows.select("place", outcome))]
 
 
-def payloads(spark: SparkSession, feed: Feed, bodies: Iterable, run_date: date = date(2025, 6, 2), first_id: int = 1) -> DataFrame:
+def payloads(
+    spark: SparkSession, feed: Feed, bodies: Iterable, run_date: date = date(2025, 6, 2), first_id: int = 1
+) -> DataFrame:
     """Successful fetches of the feed's default source; a body that is not text is written as JSON."""
     texts = (body if body is None or isinstance(body, str) else json.dumps(body) for body in bodies)
-    rows = [(n, feed.default_source, run_date, at(f"{run_date}T00:05"), 200, text) for n, text in enumerate(texts, first_id)]
+    fetched_at = at(f"{run_date}T00:05")
+    rows = [(n, feed.default_source, run_date, fetched_at, 200, text) for n, text in enumerate(texts, first_id)]
     return frame(spark, feed.table, rows)
 
 

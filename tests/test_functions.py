@@ -30,7 +30,8 @@ def check(spark, function, cases: dict, *kinds: str) -> None:
 
 def test_numbers_are_finite_decimals_only(spark):
     good = {"64.5": 64.5, " -0.25 ": -0.25, "+3": 3.0, ".5": 0.5, "5.": 5.0, "1e2": 100.0}
-    bad = [None, "", " ", "n/a", "NaN", "Infinity", "4,5", "1d", "1f", "0x1p3", "1e999", "1 2", "1.2.3", "--", "e", ".", "true", "1\n", "٣"]
+    bad = [None, "", " ", "n/a", "NaN", "Infinity", "4,5", "1d", "1f", "0x1p3", "1e999"]
+    bad += ["1 2", "1.2.3", "--", "e", ".", "true", "1\n", "٣"]
     check(spark, numbers.parse_number, {**good, **dict.fromkeys(bad)}, "string")
 
 
@@ -40,7 +41,8 @@ def test_whole_numbers_keep_every_digit(spark):
 
 
 def test_dates_must_be_real_and_written_in_full(spark):
-    bad = [None, "", "2025-6-8", "2025-02-30", "2025-06", " 2025-06-08", "2025-06-08\n", "2025-06-08T00:00:00Z", "0000-01-01"]
+    bad = [None, "", "2025-6-8", "2025-02-30", "2025-06", "0000-01-01"]
+    bad += [" 2025-06-08", "2025-06-08\n", "2025-06-08T00:00:00Z"]
     check(spark, dates.parse_date, {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(bad)}, "string")
 
 
@@ -58,7 +60,8 @@ def test_mail_moments_ignore_the_weekday(spark):
         "Fri, 2 Jun 2025 00:30:00 +0530": at("2025-06-01T19:00"),
         "Tue, 31 Dec 2024 23:00:00 -0200": at("2025-01-01T01:00"),
     }
-    bad = [None, "unknown", "Mon, 31 Jun 2025 00:00:01 +0000", "Mon, 02 Jux 2025 00:00:01 +0000", "02 Jun 2025 00:00:01 +0000"]
+    bad = [None, "unknown", "02 Jun 2025 00:00:01 +0000"]
+    bad += ["Mon, 31 Jun 2025 00:00:01 +0000", "Mon, 02 Jux 2025 00:00:01 +0000"]
     check(spark, dates.parse_mail_moment, {**good, **dict.fromkeys(bad)}, "string")
 
 
@@ -70,7 +73,10 @@ def test_utc_days_ignore_the_session_zone(spark):
 
 def test_provider_mean_equals_exact_arithmetic(spark):
     chance = random.Random(1)
-    lists = [[round(chance.uniform(-5, 40), chance.choice([1, 2, 2, 3, 7, 15])) for _ in range(chance.randint(1, 7))] for _ in range(2000)]
+    lists = [
+        [round(chance.uniform(-5, 40), chance.choice([1, 2, 2, 3, 7, 15])) for _ in range(chance.randint(1, 7))]
+        for _ in range(2000)
+    ]
     lists += [[1.005], [1.0, 1.01], [-1.0, -1.01], [1.0049999999999997], [1e7, 0.01], [1e13, 0.03, -1e13]]
     expected = [to_cents(sum(map(exactly, speeds)) / len(speeds)) for speeds in lists]
     assert evaluate(spark, provider_mean, lists, "array<double>") == expected
@@ -84,11 +90,19 @@ def test_provider_mean_skips_what_is_no_speed(spark):
 def test_total_cost_equals_exact_arithmetic(spark):
     chance = random.Random(2)
     days = [
-        (round(chance.uniform(-40, 140), chance.choice([0, 1, 3])), chance.choice([0.5, 0.35, 0.33456]), chance.randrange(90000), n)
+        (
+            round(chance.uniform(-40, 140), chance.choice([0, 1, 3])),
+            chance.choice([0.5, 0.35, 0.33456]),
+            chance.randrange(90000),
+            n,
+        )
         for n in chance.choices([1, 2, 3, 8, 24, 40], k=3000)
     ]
     inputs = [(price, rate, total / (100 * count)) for price, rate, total, count in days]
-    expected = [to_cents(exactly(price) * exactly(rate) + Fraction(5 * total, 100 * count)) for price, rate, total, count in days]
+    expected = [
+        to_cents(exactly(price) * exactly(rate) + Fraction(5 * total, 100 * count))
+        for price, rate, total, count in days
+    ]
     assert evaluate(spark, costs.total_cost, inputs, "double", "double", "double") == expected
 
 

@@ -54,14 +54,17 @@ def test_storms_equal_a_flood_fill_across_many_blocks(spark):
         dated = [(START.date() + timedelta(days=day), lat, lng) for day, lat, lng in members]
         expected += [(*member, *dated[0], len(members)) for member in dated]
 
-    zones = frame(spark, schemas.SEA_ZONES, [(n, None, None, lat + 0.5, lng + 0.5, None, None) for n, (lat, lng) in enumerate(cells)])
-    weather = readings(spark, [(cells.index((lat, lng)), 24 * day, 20.01) for day, lat, lng in stormy] + [(0, 24 * 40, 20.0)])
+    centres = [(n, None, None, lat + 0.5, lng + 0.5, None, None) for n, (lat, lng) in enumerate(cells)]
+    zones = frame(spark, schemas.SEA_ZONES, centres)
+    gales = [(cells.index((lat, lng)), 24 * day, 20.01) for day, lat, lng in stormy]
+    weather = readings(spark, [*gales, (0, 24 * 40, 20.0)])
     assert values(storm_cells(weather, zones, block_days=4)) == sorted(expected)
 
 
 def test_weibull_fits_maximise_the_likelihood(spark):
     draws = np.random.default_rng(7)
-    speeds = {zone: np.round(scale * draws.weibull(shape, 400), 2) for zone, (shape, scale) in enumerate([(2, 9), (0.6, 3), (300, 50)])}
+    climates = [(2, 9), (0.6, 3), (300, 50)]
+    speeds = {zone: np.round(scale * draws.weibull(shape, 400), 2) for zone, (shape, scale) in enumerate(climates)}
     speeds[3] = np.append(speeds[0], [0.0, -3.0, 9999.99])
     speeds[4] = np.arange(1.0, 24.0).repeat(3)
     rows = [(zone, n, float(speed)) for zone, drawn in speeds.items() for n, speed in enumerate(drawn)]
@@ -79,11 +82,12 @@ def test_weibull_fits_maximise_the_likelihood(spark):
 def test_rhythms_are_found_whatever_the_partitioning(spark, monkeypatch):
     monkeypatch.setattr(rhythms, "_SEED_ZONES", 20)
     chance = random.Random(8)
-    rows = [
-        (zone, hour, round((1 + zone / 10) * (8 + 3 * math.cos((hour - 6 * zone) * math.pi / 12) + chance.gauss(0, 0.3)), 2))
-        for zone in range(40)
-        for hour in range(24)
-    ]
+
+    def speed_at(zone: int, hour: int) -> float:
+        rhythm = 8 + 3 * math.cos((hour - 6 * zone) * math.pi / 12)
+        return round((1 + zone / 10) * (rhythm + chance.gauss(0, 0.3)), 2)
+
+    rows = [(zone, hour, speed_at(zone, hour)) for zone in range(40) for hour in range(24)]
     rows += [(50, hour, 5.0) for hour in range(23)] + [(51, hour, 0.0) for hour in range(24)]
     weather = readings(spark, rows)
     grouping = rhythms.group_profiles(rhythms.hourly_profiles(weather))
@@ -94,7 +98,8 @@ def test_rhythms_are_found_whatever_the_partitioning(spark, monkeypatch):
     speeds = np.array([speed for _, _, speed in rows[:960]]).reshape(40, 24)
     profiles = speeds / speeds.mean(axis=1, keepdims=True)
     means = [profiles[kind::4].mean(axis=0) for kind in range(4)]
-    assert [row[2] for row in found] == pytest.approx([np.linalg.norm(profiles[zone] - means[zone % 4]) for zone in range(40)])
+    distances = [np.linalg.norm(profiles[zone] - means[zone % 4]) for zone in range(40)]
+    assert [row[2] for row in found] == pytest.approx(distances)
     typical = values(grouping.typical_days.where(F.col("cluster") == found[0][1]), "utc_hour", "relative_wind")
     assert [wind for _, wind in typical] == pytest.approx(means[0])
     again = rhythms.group_profiles(rhythms.hourly_profiles(weather).repartition(5)).zones
@@ -104,14 +109,16 @@ def test_rhythms_are_found_whatever_the_partitioning(spark, monkeypatch):
 def test_next_day_wind_beats_both_naive_forecasts_on_held_out_days(spark, medium_tables):
     rows = queries.predict_next_day_wind(spark, medium_tables).toArrow().to_pandas()
     usual = answer(f"SELECT avg(wind) FROM ({wind_days()}) WHERE date < DATE '2025-10-01'", medium_tables)[0][0].as_py()
-    model, yesterday, mean = (np.sqrt(((rows.actual_wind - guess) ** 2).mean()) for guess in (rows.predicted_wind, rows.previous_wind, usual))
+    guesses = rows.predicted_wind, rows.previous_wind, usual
+    model, yesterday, mean = (np.sqrt(((rows.actual_wind - guess) ** 2).mean()) for guess in guesses)
     assert len(rows) >= 300 and rows.date.min() >= queries.HELD_OUT_FROM and rows.predicted_wind.min() >= 0
     assert model <= 0.8 * mean and model <= 0.98 * yesterday
 
 
 def test_rough_day_chances_beat_the_base_rate_on_held_out_days(spark, medium_tables):
     rows = queries.predict_rough_day(spark, medium_tables).toArrow().to_pandas()
-    share = answer(f"SELECT avg((wind > 10)::INT) FROM ({wind_days()}) WHERE date < DATE '2025-10-01'", medium_tables)[0][0].as_py()
+    base_rate = f"SELECT avg((wind > 10)::INT) FROM ({wind_days()}) WHERE date < DATE '2025-10-01'"
+    share = answer(base_rate, medium_tables)[0][0].as_py()
     assert rows.probability.between(0, 1).all()
     assert ((rows.probability - rows.is_rough) ** 2).mean() <= 0.8 * ((share - rows.is_rough) ** 2).mean()
 
@@ -142,7 +149,8 @@ def backtest(spark, folder: str):
     actual = with_carried_quotes(tables.zones, tables.star).toArrow().to_pandas().sort_values("date")
     for origin in (date(2025, month, 15) for month in (5, 8, 11)):
         known = actual[actual.date <= origin]
-        rows = cost_outlook(tables.zones, tables.star, origin).toArrow().to_pandas().merge(actual, on=["zone_id", "date"])
+        outlook = cost_outlook(tables.zones, tables.star, origin).toArrow().to_pandas()
+        rows = outlook.merge(actual, on=["zone_id", "date"])
         naive = {kind: rows.zone_id.map(known.groupby("zone_id").cost.agg(kind)) for kind in ("mean", "last")}
         parts.append(rows.assign(**{f"{kind}_cost": guess.fillna(known.cost.mean()) for kind, guess in naive.items()}))
     return pd.concat(parts)
@@ -154,7 +162,8 @@ def test_outlook_bands_cover_held_out_costs(spark, request, size):
     assert len(rows) > 400
     assert 0.7 <= rows.cost.between(rows.low_80, rows.high_80).mean() <= 0.92
     assert rows.cost.between(rows.low_95, rows.high_95).mean() >= 0.88
-    model, usual, last = (((rows.cost - rows[guess]) ** 2).mean() for guess in ("expected_cost", "mean_cost", "last_cost"))
+    guesses = "expected_cost", "mean_cost", "last_cost"
+    model, usual, last = (((rows.cost - rows[guess]) ** 2).mean() for guess in guesses)
     assert model < min(usual, last)
     # With hundreds of zones it also beats the held-out days' own mean, which no forecast can know.
     assert size == "medium_tables" or model < rows.cost.var()

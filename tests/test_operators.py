@@ -22,8 +22,9 @@ GOOD = '{"hours": [{"time": "2025-06-02T00:00:00Z", "windSpeed": {"a": 1}}]}'
 @pytest.mark.parametrize("schema", [schemas.WIND_DOCUMENT, schemas.ANY_DOCUMENT])
 def test_only_one_whole_object_is_a_document(spark, schema):
     # Damaged JSON, made up for the test.
-    damaged = [None, "", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD + "x", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + "]", GOOD + "]}"]
-    damaged += [GOOD.replace('"', "'"), '{"hours": [], "a": NaN}', '{"hours": [],}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}']
+    damaged = [None, "", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'")]
+    damaged += [GOOD + "x", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + "]", GOOD + "]}"]
+    damaged += ['{"hours": [], "a": NaN}', '{"hours": [],}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}']
     whole = [GOOD, f" \n{GOOD}\r\n", "{}", '{"hours": 5}', '{"hours": [1, {"windSpeed": []}]}']
     parsed = with_document(payloads(spark, WIND_FEED, damaged + whole), schema)
     assert values(parsed.where(parsed.document.isNotNull()), "body") == sorted((body,) for body in whole)

@@ -89,8 +89,9 @@ def test_a_day_is_published_once_and_later_messages_are_set_aside(spark, tmp_pat
     assert job.catch_up(tables.stream(schemas.WIND_HOURS)).count() == 0
 
     deliver(tmp_path / "in", schemas.WIND_HOURS, "b", [first, message(3, "2025-06-03", "2025-06-03T01:00", 9.0)])
+    failing = failing_after_its_writes(ClosingDays)(spark, job.folder, wait_hours=24)
     with pytest.raises(StreamingQueryException, match="lost"):
-        failing_after_its_writes(ClosingDays)(spark, job.folder, wait_hours=24).catch_up(tables.stream(schemas.WIND_HOURS))
+        failing.catch_up(tables.stream(schemas.WIND_HOURS))
     deliver(tmp_path / "in", schemas.WIND_HOURS, "c", [message(4, "2025-06-01", "2025-06-01T07:00", 50.0)])
     assert values(job.catch_up(tables.stream(schemas.WIND_HOURS))) == [(1, date(2025, 6, 1), 2, 5.0, 6.0)]
     assert values(job.late_messages(), "record_id") == [(4,)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from windfare.costing import STANDARD, Costing
 
 MISSING_KEY = -1
+FUEL_CATEGORIES = ("Low", "Medium", "High")
 
 # The widest types whose product and sum Spark still keeps without dropping digits.
 _PRICE = "decimal(18,9)"

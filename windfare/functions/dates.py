@@ -45,7 +45,8 @@ def written_date(text: Column) -> Column:
 def parse_mail_moment(text: Column) -> Column:
     """The instant named by RFC 2822 text, else null. The weekday's name is not checked."""
     month = F.find_in_set(F.regexp_extract(text, _MAIL_MOMENT, 2), F.lit(",".join(_MONTHS)))
-    iso = F.regexp_replace(text, F.lit(_MAIL_MOMENT), F.concat(F.lit("$3-"), month.cast("string"), F.lit("-$1T$4$5:$6")))
+    iso_order = F.concat(F.lit("$3-"), month.cast("string"), F.lit("-$1T$4$5:$6"))
+    iso = F.regexp_replace(text, F.lit(_MAIL_MOMENT), iso_order)
     return F.when(text.rlike(_MAIL_MOMENT), iso.try_cast("timestamp"))
 
 

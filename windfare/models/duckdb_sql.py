@@ -35,7 +35,8 @@ WITH entries AS MATERIALIZED (
     WHERE provider IS NOT NULL AND isfinite(speed) QUALIFY count(*) OVER (PARTITION BY record_id) >= 2
 ),
 offsets_0 AS (SELECT DISTINCT provider, 0.0::DOUBLE AS shift FROM entries), {_PASSES}
-SELECT provider, count(*) AS entries, min(shift) AS provider_offset, sqrt(avg((speed - level - shift) ^ 2)) AS residual_rmse
+SELECT provider, count(*) AS entries, min(shift) AS provider_offset,
+       sqrt(avg((speed - level - shift) ^ 2)) AS residual_rmse
 FROM entries JOIN levels_10 USING (record_id) JOIN offsets_10 USING (provider) GROUP BY provider"""
 
 SMOOTH_PRICES = f"""

@@ -64,9 +64,10 @@ class Climate:
 
 def fit_market(star: Star, history: Costing) -> Market:
     """Fitted to at most one price and one rate per day of the history."""
-    prices = calendar_prices(star.prices, history).select("date", F.lit("price").alias("kind"), F.col("price").alias("value"))
-    rates = calendar_rates(star.rates, history).select("date", F.lit("rate").alias("kind"), "rate")
-    quotes = prices.union(rates).where("value > 0").select("kind", F.date_diff("date", F.lit(history.start)), F.log("value"))
+    day = F.date_diff("date", F.lit(history.start))
+    prices = calendar_prices(star.prices, history).where("price > 0").select(F.lit("price"), day, F.log("price"))
+    rates = calendar_rates(star.rates, history).where("rate > 0").select(F.lit("rate"), day, F.log("rate"))
+    quotes = prices.union(rates)
     known = pd.DataFrame(quotes.collect(), columns=["kind", "day", "log"])
     days = range((history.end - history.start).days + 1)
 
@@ -130,11 +131,11 @@ def cost_outlook(
     )
     mean = F.col("expected_cost")
     log_variance = F.coalesce(F.log1p(F.try_divide("variance", mean * mean)), F.lit(0.0))
-    bands = {
-        f"{side}_{coverage}": mean * F.exp(sign * NormalDist().inv_cdf(0.5 + coverage / 200) * F.sqrt(log_variance) - log_variance / 2)
-        for coverage in COVERAGES
-        for side, sign in (("low", -1), ("high", 1))
-    }
+    bands = {}
+    for coverage in COVERAGES:
+        reach = NormalDist().inv_cdf(0.5 + coverage / 200) * F.sqrt(log_variance)
+        bands[f"low_{coverage}"] = mean * F.exp(-reach - log_variance / 2)
+        bands[f"high_{coverage}"] = mean * F.exp(reach - log_variance / 2)
     return moments.withColumns(bands).drop("variance")
 
 

@@ -33,12 +33,18 @@ class Grouping:
 def hourly_profiles(weather: DataFrame) -> DataFrame:
     """Per zone with readings in all 24 UTC hours, its mean wind by hour relative to their mean."""
     hour = F.pmod(period_number("reading_time", HOUR), F.lit(HOURS)).alias("hour")
-    hours = weather.groupBy("zone_id", hour).agg(exact_mean("avg_wind_speed").alias("wind"), F.count("*").alias("readings"))
+    hours = weather.groupBy("zone_id", hour).agg(
+        exact_mean("avg_wind_speed").alias("wind"), F.count("*").alias("readings")
+    )
     zones = hours.groupBy("zone_id").agg(
         F.sum("readings").alias("readings"), F.sort_array(F.collect_list(F.struct("hour", "wind"))).wind.alias("means")
     )
-    usable = zones.withColumn("level", speed_sum(F.col("means")) / HOURS).where((F.size("means") == HOURS) & (F.col("level") > 0))
-    return usable.select("zone_id", "readings", F.transform("means", lambda mean: mean / F.col("level")).alias("profile"))
+    level = F.col("level")
+    return (
+        zones.withColumn("level", speed_sum(F.col("means")) / HOURS)
+        .where((F.size("means") == HOURS) & (level > 0))
+        .select("zone_id", "readings", F.transform("means", lambda mean: mean / level).alias("profile"))
+    )
 
 
 def group_profiles(profiles: DataFrame, groups: int = 4) -> Grouping:
@@ -80,7 +86,9 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = F.transform(_literal(centres), lambda centre, n: F.struct(_squared_distance(centre), n.alias("cluster")))
+    distances = F.transform(
+        _literal(centres), lambda centre, number: F.struct(_squared_distance(centre), number.alias("cluster"))
+    )
     return F.array_min(distances).cluster
 
 

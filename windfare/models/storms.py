@@ -45,7 +45,7 @@ def storm_cells(weather: DataFrame, zones: DataFrame, costing: Costing = STANDAR
         + (F.col("cell_lng") + _MARGIN)
     )
     nodes = pinned(stormy.select(node.alias("node")).distinct())
-    first_day, last_day = nodes.agg(F.coalesce(F.min(_day("node")), F.lit(0)), F.coalesce(F.max(_day("node")), F.lit(0))).first()
+    first_day, last_day = nodes.agg(F.min(_day("node")), F.max(_day("node"))).na.fill(0).first()
 
     forwards = F.explode(F.lit([step for step in _STEPS if step > 0]))
     links = (

@@ -44,5 +44,6 @@ def weibull_fits(weather: DataFrame, fewest_speeds: int = 24) -> DataFrame:
         return pd.DataFrame([(counts["zone_id"].iat[0], repeats.sum(), shape, scale)], columns=columns)
 
     histograms = first_stored(weather, WEATHER).where("avg_wind_speed > 0").groupBy("zone_id", "avg_wind_speed").count()
-    fits = histograms.groupBy("zone_id").applyInPandas(fit, "zone_id bigint, readings bigint, shape double, scale double")
+    layout = "zone_id bigint, readings bigint, shape double, scale double"
+    fits = histograms.groupBy("zone_id").applyInPandas(fit, layout)
     return fits.withColumn("p99_wind", F.col("scale") * F.pow(F.lit(math.log(100)), 1 / F.col("shape")))

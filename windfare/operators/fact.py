@@ -81,7 +81,7 @@ def with_every_price(days: DataFrame, prices: DataFrame, costing: Costing) -> Da
     Refetched history puts many rows on few dates. They stay where they were scanned, and the
     days that have none are added afterwards.
     """
-    rows = prices_of(prices, costing.series, costing.span).select(F.col("price_date").alias("date"), "brent_key", "price")
+    rows = prices_of(prices, costing.series, costing.span).drop("series").withColumnRenamed("price_date", "date")
     unpriced = days.join(F.broadcast(rows.select("date").distinct()), "date", "left_anti")
     return rows.join(F.broadcast(days), "date").unionByName(unpriced, allowMissingColumns=True)
 

@@ -25,4 +25,5 @@ def merged_intervals(intervals: DataFrame, gap: int, *summaries: Column) -> Data
     opens = F.coalesce(F.unix_micros("first_time") - reached > gap * MICROS, F.lit(True))
     chained = intervals.withColumn("opens", opens.cast("int")).withColumn("chain", F.sum("opens").over(in_order))
     merged = chained.groupBy("zone_id", "chain")
-    return merged.agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *summaries).drop("chain")
+    ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    return merged.agg(*ends, *summaries).drop("chain")

@@ -23,21 +23,35 @@ from windfare.sources.duckdb_sql import (
 _DIMENSIONS = {
     "weather": ("stored_weather", "weather_key", "zone_id, reading_time, avg_wind_speed, reading_date", LANDED_WIND),
     "prices": ("stored_prices", "brent_key", "series, price_date, price", LANDED_PRICES),
-    "rates": ("stored_rates", "currency_key", "home_code, base_code, usd_rate, eur_rate, time_last_update_utc", LANDED_RATES),
+    "rates": (
+        "stored_rates",
+        "currency_key",
+        "home_code, base_code, usd_rate, eur_rate, time_last_update_utc",
+        LANDED_RATES,
+    ),
+}
+_NATURAL_KEYS = {
+    "weather": "zone_id, reading_time",
+    "prices": "series, price_date",
+    "rates": "home_code, time_last_update_utc",
 }
-_NATURAL_KEYS = {"weather": "zone_id, reading_time", "prices": "series, price_date", "rates": "home_code, time_last_update_utc"}
 _TIE_BREAKS = {"weather": "avg_wind_speed, reading_date", "prices": "price", "rates": "usd_rate, eur_rate"}
 _DAYS = {"weather": "reading_date", "prices": "price_date", "rates": utc_day("time_last_update_utc")}
 
 _HISTORY = {"weather": "true", "prices": "series = 'RBRTE' AND price_date >= DATE '2025-01-01'", "rates": "true"}
-_RUN_DAY = {"weather": "reading_date = run_date", "prices": "series = 'RBRTE' AND price_date = run_date", "rates": "true"}
+_RUN_DAY = {
+    "weather": "reading_date = run_date",
+    "prices": "series = 'RBRTE' AND price_date = run_date",
+    "rates": "true",
+}
 
 
 def keyed(dimension: str, rows: str | None = None, after_stored: bool = False) -> str:
     """Records with consecutive keys in fetch order."""
     stored, key, columns, landed = _DIMENSIONS[dimension]
     last = f"(SELECT coalesce(max({key}), 0) FROM {stored})" if after_stored else "0"
-    return f"SELECT {last} + row_number() OVER (ORDER BY fetch_id, position) AS {key}, {columns} FROM ({rows or landed})"
+    new_key = f"{last} + row_number() OVER (ORDER BY fetch_id, position)"
+    return f"SELECT {new_key} AS {key}, {columns} FROM ({rows or landed})"
 
 
 def _enlarged(dimension: str, rows: str | None = None) -> str:
@@ -49,7 +63,8 @@ def _unseen(dimension: str, condition: str) -> str:
     natural = _NATURAL_KEYS[dimension]
     return f"""
     SELECT * FROM (SELECT * FROM ({landed}) WHERE {condition}) ANTI JOIN {stored} USING ({natural})
-    QUALIFY row_number() OVER (PARTITION BY {natural} ORDER BY run_date, {_TIE_BREAKS[dimension]}, fetch_id, position) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY {natural} ORDER BY run_date, {_TIE_BREAKS[dimension]}, fetch_id, position) = 1"""
 
 
 def pooled_fact(weather: str, prices: str, rates: str) -> str:
@@ -81,7 +96,8 @@ def run_day_hours(documents: str) -> str:
 
 def stamped_rates(documents: str) -> str:
     return f"""
-    SELECT home_code, run_date::VARCHAR AS fetched_date, fetch_id, doc->>'$.time_last_update_utc' AS time_last_update_utc,
+    SELECT home_code, run_date::VARCHAR AS fetched_date, fetch_id,
+           doc->>'$.time_last_update_utc' AS time_last_update_utc,
            coalesce(len(json_keys(doc, '$.conversion_rates')), 0)::INT AS quote_count
     FROM ({documents})"""
 
@@ -104,11 +120,14 @@ LOAD_DAY = _zone_fact(
 
 BACKFILL_DAILY_LOADS = " UNION ALL ".join(
     f"""
-    SELECT '{feed}' AS feed, run_date, payloads, coalesce(candidates, 0) AS candidates, coalesce(appended, 0) AS appended
+    SELECT '{feed}' AS feed, run_date, payloads, coalesce(candidates, 0) AS candidates,
+           coalesce(appended, 0) AS appended
     FROM (SELECT run_date, count(*) AS payloads FROM {table} GROUP BY ALL)
-    LEFT JOIN (SELECT run_date, count(*) AS candidates FROM ({_DIMENSIONS[name][3]}) WHERE {_RUN_DAY[name]} GROUP BY ALL)
+    LEFT JOIN (SELECT run_date, count(*) AS candidates FROM ({_DIMENSIONS[name][3]})
+               WHERE {_RUN_DAY[name]} GROUP BY ALL)
         USING (run_date)
-    LEFT JOIN (SELECT run_date, count(*) AS appended FROM ({_unseen(name, _RUN_DAY[name])}) GROUP BY ALL) USING (run_date)"""
+    LEFT JOIN (SELECT run_date, count(*) AS appended FROM ({_unseen(name, _RUN_DAY[name])}) GROUP BY ALL)
+        USING (run_date)"""
     for feed, table, name in (
         ("wind", "wind_payloads", "weather"),
         ("price", "price_payloads", "prices"),
@@ -153,7 +172,8 @@ SYNC_STAR_WITH_DATABASE = " UNION ALL ".join(
 
 APPEND_KEYED_READINGS = f"""
 SELECT record_id,
-       (SELECT coalesce(max(weather_key), 0) FROM stored_weather) + row_number() OVER (ORDER BY record_id) AS weather_key,
+       (SELECT coalesce(max(weather_key), 0) FROM stored_weather)
+           + row_number() OVER (ORDER BY record_id) AS weather_key,
        zone_id, reading_time, avg_wind_speed, {utc_day("reading_time")} AS reading_date
 FROM ({MESSAGES})"""
 
@@ -168,7 +188,8 @@ FULL JOIN (
 ) s USING (zone_id, reading_time)"""
 
 UPSERT_REVISED_PRICES = f"""
-SELECT series, price_date, coalesce(s.price, t.price) AS price, t.price AS previous_price, {_action("s.price", "t.price")}
+SELECT series, price_date, coalesce(s.price, t.price) AS price, t.price AS previous_price,
+       {_action("s.price", "t.price")}
 FROM (SELECT series, date AS price_date, price FROM ({price_days()})) t
 FULL JOIN (
     SELECT series, price_date, price FROM ({LANDED_PRICES})
@@ -205,7 +226,8 @@ WITH marked AS (
 ),
 versions AS (
     SELECT series, price_date, version, min(price) AS price, min(brent_key) AS from_key, count(*) AS copies
-    FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY series, price_date ORDER BY brent_key)::INT AS version FROM marked)
+    FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY series, price_date ORDER BY brent_key)::INT AS version
+          FROM marked)
     GROUP BY ALL
 )
 SELECT series, price_date, version, price, from_key, lead(from_key) OVER later AS next_key, copies,

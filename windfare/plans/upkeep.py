@@ -52,7 +52,8 @@ def _merge(store: Store, dimension: Dimension, source: DataFrame) -> DataFrame:
     """
     measure, *others = dimension.attributes
     target = first_stored(store.read(dimension.table), dimension).withColumnRenamed(measure, "previous")
-    offered = source.select(*dimension.natural_key, *(F.col(name).alias(f"new_{name}") for name in dimension.attributes))
+    new_values = (F.col(name).alias(f"new_{name}") for name in dimension.attributes)
+    offered = source.select(*dimension.natural_key, *new_values)
     previous, new = F.col("previous"), F.col(f"new_{measure}")
     merged = target.join(offered, dimension.natural_key, "full").select(
         dimension.key,

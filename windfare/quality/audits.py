@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from windfare.costing import STANDARD, Costing
 from windfare.functions.dates import month_start, utc_date, within
 from windfare.operators.calendar import date_spine
-from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Dimension, Star, first_offered, first_stored
+from windfare.operators.dimensions import (
+    DIMENSIONS,
+    PRICES,
+    RATES,
+    WEATHER,
+    Dimension,
+    Star,
+    first_offered,
+    first_stored,
+)
 from windfare.operators.fact import with_quotes
 from windfare.operators.feeds import wind_readings
 from windfare.operators.frames import stacked
@@ -22,7 +31,9 @@ def repeated_appends(star: Star) -> DataFrame:
 
     def per_natural_key(dimension: Dimension) -> DataFrame:
         differs = reduce(or_, (F.min(measure) != F.max(measure) for measure in dimension.measures))
-        groups = star[dimension].groupBy(*dimension.natural_key).agg(F.count("*").alias("copies"), differs.alias("differs"))
+        groups = star[dimension].groupBy(*dimension.natural_key).agg(
+            F.count("*").alias("copies"), differs.alias("differs")
+        )
         return groups.select(
             F.lit(dimension.label).alias("dimension"),
             F.col(dimension.source).cast("string").alias("source"),

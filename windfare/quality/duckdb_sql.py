@@ -16,7 +16,11 @@ from windfare.sources.duckdb_sql import (
     zone_inputs,
 )
 
-_FEEDS = (("wind", "wind_payloads", "zone_id"), ("price", "price_payloads", "series"), ("rates", "rate_payloads", "home_code"))
+_FEEDS = (
+    ("wind", "wind_payloads", "zone_id"),
+    ("price", "price_payloads", "series"),
+    ("rates", "rate_payloads", "home_code"),
+)
 _DATA = {"wind": ("$.hours", "ARRAY"), "price": ("$.response.data", "ARRAY"), "rates": ("$.conversion_rates", "OBJECT")}
 
 QUARANTINE_BAD_PAYLOADS = " UNION ALL ".join(
@@ -35,7 +39,8 @@ QUARANTINE_BAD_PAYLOADS = " UNION ALL ".join(
 
 QUARANTINE_BAD_RECORDS = " UNION ALL ".join(
     f"""
-    SELECT '{feed}' AS feed, fetch_id, position, CASE WHEN {moment} IS NULL THEN 'bad_time' ELSE 'bad_value' END AS reason
+    SELECT '{feed}' AS feed, fetch_id, position,
+           CASE WHEN {moment} IS NULL THEN 'bad_time' ELSE 'bad_value' END AS reason
     FROM ({records}) WHERE {moment} IS NULL OR {value} IS NULL"""
     for feed, records, moment, value in (
         ("wind", WIND_RECORDS, "reading_time", "avg_wind_speed"),
@@ -57,7 +62,8 @@ PAYLOAD_SCHEMA_DRIFT = " UNION ALL ".join(
                 ELSE lower(kind) END AS json_type,
            count(*) AS documents, count(*) / (SELECT count(*) FROM ({objects(table)})) AS share,
            min(run_date) AS first_run_date, max(run_date) AS last_run_date
-    FROM (SELECT run_date, unnest(json_keys(doc)) AS field, unnest(json_type(doc, '$.*')) AS kind FROM ({objects(table)}))
+    FROM (SELECT run_date, unnest(json_keys(doc)) AS field, unnest(json_type(doc, '$.*')) AS kind
+          FROM ({objects(table)}))
     GROUP BY 2, 3"""
     for feed, table, _ in _FEEDS
 )
@@ -94,7 +100,8 @@ AUDIT_REPEATED_APPENDS = " UNION ALL ".join(
            row_count - undated_rows - natural_keys AS surplus_rows,
            count(moment) FILTER (variants > 1) AS conflicting_keys,
            coalesce(max(copies) FILTER (moment IS NOT NULL), 0) AS max_copies
-    FROM (SELECT {source}::VARCHAR AS source, {moment} AS moment, count(*) AS copies, count(DISTINCT ({values})) AS variants
+    FROM (SELECT {source}::VARCHAR AS source, {moment} AS moment, count(*) AS copies,
+                 count(DISTINCT ({values})) AS variants
           FROM stored_{name} GROUP BY ALL)
     GROUP BY source"""
     for name, source, moment, values in (
@@ -107,7 +114,8 @@ AUDIT_REPEATED_APPENDS = " UNION ALL ".join(
 AUDIT_FACT_COVERAGE = f"""
 SELECT zone_id, month(date)::INT AS month, count(*)::INT AS days, count(wind)::INT AS wind_days,
        count(price)::INT AS price_days, count(rate)::INT AS rate_days, count(wind + price + rate)::INT AS full_days,
-       (count(wind) FILTER (price + rate IS NULL))::INT AS wind_only_days, (count(*) FILTER (wind IS NULL))::INT AS default_days
+       (count(wind) FILTER (price + rate IS NULL))::INT AS wind_only_days,
+       (count(*) FILTER (wind IS NULL))::INT AS default_days
 FROM ({zone_inputs()}) GROUP BY ALL"""
 
 AUDIT_ROWS_MISSING_FROM_FACT = f"""
@@ -116,10 +124,12 @@ SELECT dimension,
             WHEN NOT wanted THEN 'other_source' WHEN NOT picked THEN 'superseded' ELSE 'used' END AS fate,
        count(*) AS row_count, min(date) AS first_date, max(date) AS last_date
 FROM (
-    SELECT 'weather' AS dimension, reading_date AS date, zone_id IN (SELECT zone_id FROM sea_zones) AS wanted, true AS picked
+    SELECT 'weather' AS dimension, reading_date AS date, zone_id IN (SELECT zone_id FROM sea_zones) AS wanted,
+           true AS picked
     FROM stored_weather
     UNION ALL
-    SELECT 'prices', price_date, series = 'RBRTE', brent_key IN (SELECT brent_key FROM ({price_days()})) FROM stored_prices
+    SELECT 'prices', price_date, series = 'RBRTE', brent_key IN (SELECT brent_key FROM ({price_days()}))
+    FROM stored_prices
     UNION ALL
     SELECT 'rates', {utc_day("time_last_update_utc")}, home_code = 'TND',
            currency_key IN (SELECT currency_key FROM ({rate_days()}))

@@ -69,7 +69,11 @@ def bad_records(landing: Landing) -> DataFrame:
             rejected(WIND_FEED, wind, "reading_time", ["avg_wind_speed"], ["time_text", "speed_texts"]),
             rejected(PRICE_FEED, prices, "price_date", ["price"], ["series", "period_text", "value_text"]),
             rejected(
-                RATE_FEED, rates, "time_last_update_utc", ["usd_rate", "eur_rate"], ["time_text", "usd_text", "eur_text"]
+                RATE_FEED,
+                rates,
+                "time_last_update_utc",
+                ["usd_rate", "eur_rate"],
+                ["time_text", "usd_text", "eur_text"],
             ),
         ]
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD, Costing, Span
-from windfare.functions.costs import fuel_cost_category, weather_impact_score
+from windfare.functions.costs import FUEL_CATEGORIES, fuel_cost_category, weather_impact_score
 from windfare.functions.dates import month_start, utc_date, weekday_name, weekend_flag
 from windfare.functions.numbers import exact_mean, exact_sum, hundredths
 from windfare.operators import fact
@@ -69,11 +69,13 @@ def by_weekday(days: DataFrame) -> DataFrame:
 def band_matrix(days: DataFrame, costing: Costing = STANDARD) -> DataFrame:
     """Days and costs per month, with impact scores down and fuel categories across."""
     category = fuel_cost_category(F.col("price"), costing)
-    cells = {name.lower(): category == name for name in ("Low", "Medium", "High")}
-    return days.groupBy(_month(), weather_impact_score(F.col("wind"), costing).alias("weather_impact_score")).agg(
-        *(F.count_if(inside).alias(f"{name}_days") for name, inside in cells.items()),
-        *(exact_sum(F.when(inside, F.col("cost")).otherwise(0.0)).alias(f"{name}_cost") for name, inside in cells.items()),
+    cells = {name.lower(): category == name for name in FUEL_CATEGORIES}
+    day_counts = (F.count_if(inside).alias(f"{name}_days") for name, inside in cells.items())
+    cost_sums = (
+        exact_sum(F.when(inside, F.col("cost")).otherwise(0.0)).alias(f"{name}_cost") for name, inside in cells.items()
     )
+    score = weather_impact_score(F.col("wind"), costing).alias("weather_impact_score")
+    return days.groupBy(_month(), score).agg(*day_counts, *cost_sums)
 
 
 def costliest(days: DataFrame, zones: DataFrame, count: int = 5, costing: Costing = STANDARD) -> DataFrame:
@@ -143,7 +145,8 @@ def with_carried_quotes(zones: DataFrame, star: Star, costing: Costing = STANDAR
         fact.observed_days(zones, star.weather, costing)
         .join(F.broadcast(_carried(prices, "series", "price", costing.span)), "date", "left")
         .join(F.broadcast(_carried(rates, "home_code", "rate", costing.span)), "date", "left")
-        .select(*fact.ZONE_DAY, "price", "price_age_days", "rate", "rate_age_days", fact.day_cost(costing).alias("cost"))
+        .withColumn("cost", fact.day_cost(costing))
+        .select(*fact.ZONE_DAY, "price", "price_age_days", "rate", "rate_age_days", "cost")
     )
 
 

@@ -21,7 +21,8 @@ COST_CALENDAR_ROLLUP = f"""
 SELECT (3 - grouping(basin) - grouping(quarter) - grouping(month))::INT AS level, basin, quarter, month,
        count(*) AS zone_days, count(DISTINCT zone_id) AS zones, sum(cost) AS total_cost, avg(cost) AS avg_cost,
        max(cost) AS max_cost
-FROM (SELECT zone_id, cost, coalesce(basin, 'unknown') AS basin, quarter(date)::INT AS quarter, month(date)::INT AS month
+FROM (SELECT zone_id, cost, coalesce(basin, 'unknown') AS basin, quarter(date)::INT AS quarter,
+             month(date)::INT AS month
       FROM ({ZONE_DAYS}))
 GROUP BY ROLLUP (basin, quarter, month) HAVING count(*) > 0"""
 
@@ -35,12 +36,13 @@ COST_BAND_MATRIX = f"""
 SELECT month(date)::INT AS month, {score("wind")} AS weather_impact_score,
        count(*) FILTER (band = 'Low') AS low_days, count(*) FILTER (band = 'Medium') AS medium_days,
        count(*) FILTER (band = 'High') AS high_days, coalesce(sum(cost) FILTER (band = 'Low'), 0) AS low_cost,
-       coalesce(sum(cost) FILTER (band = 'Medium'), 0) AS medium_cost, coalesce(sum(cost) FILTER (band = 'High'), 0) AS high_cost
+       coalesce(sum(cost) FILTER (band = 'Medium'), 0) AS medium_cost,
+       coalesce(sum(cost) FILTER (band = 'High'), 0) AS high_cost
 FROM (SELECT *, {category("price")} AS band FROM ({ZONE_DAYS})) GROUP BY ALL"""
 
 COSTLIEST_DAYS = f"""
-SELECT zone_id, (row_number() OVER (PARTITION BY zone_id ORDER BY cost DESC, date))::INT AS cost_rank, zone_name, date, cost,
-       5 * wind AS wind_cost
+SELECT zone_id, (row_number() OVER (PARTITION BY zone_id ORDER BY cost DESC, date))::INT AS cost_rank,
+       zone_name, date, cost, 5 * wind AS wind_cost
 FROM ({ZONE_DAYS}) QUALIFY cost_rank <= 5"""
 
 COST_MOVING_AVERAGES = f"""
@@ -71,7 +73,8 @@ ASOF LEFT JOIN (SELECT date, rate FROM ({rate_days()}) WHERE home_code = 'TND')
 
 COST_WITH_ZONE_SETTINGS = f"""
 SELECT zone_id, date, series, home_code, price, rate, {COST} AS cost
-FROM (SELECT * REPLACE (coalesce(series, 'RBRTE') AS series, coalesce(home_code, 'TND') AS home_code) FROM ({_OBSERVED}))
+FROM (SELECT * REPLACE (coalesce(series, 'RBRTE') AS series, coalesce(home_code, 'TND') AS home_code)
+      FROM ({_OBSERVED}))
 LEFT JOIN ({price_days()}) USING (series, date)
 LEFT JOIN ({rate_days()}) USING (home_code, date)"""
 
@@ -79,7 +82,8 @@ COST_SCENARIOS = f"""
 SELECT price_change_pct, wind_factor, month(date)::INT AS month, count(*) AS zone_days,
        sum(wind_factor * wind + coalesce(price * (100 + price_change_pct) / 100 * rate, 0)) AS total_cost,
        count(*) FILTER ({billionths("price")} * (100 + price_change_pct) > 10000000000000) AS high_days
-FROM ({ZONE_DAYS}), (VALUES (-20), (0), (20)) AS shocks(price_change_pct), (VALUES (4), (5), (6)) AS factors(wind_factor)
+FROM ({ZONE_DAYS}), (VALUES (-20), (0), (20)) AS shocks(price_change_pct),
+     (VALUES (4), (5), (6)) AS factors(wind_factor)
 GROUP BY ALL"""
 
 CHEAPEST_SAILING_WINDOW = f"""
@@ -145,7 +149,11 @@ DISTINCT_READINGS = " UNION ALL ".join(
     SELECT '{grain}' AS grain, {start} AS period_start, count(*) AS readings, count(DISTINCT zone_id) AS distinct_zones,
            count(DISTINCT (zone_id, reading_time)) AS distinct_hours
     FROM stored_weather GROUP BY period_start"""
-    for grain, start in (("day", "reading_date"), ("month", "date_trunc('month', reading_date)::DATE"), ("all", "NULL::DATE"))
+    for grain, start in (
+        ("day", "reading_date"),
+        ("month", "date_trunc('month', reading_date)::DATE"),
+        ("all", "NULL::DATE"),
+    )
 )
 
 PROVIDER_AGREEMENT = """
@@ -154,23 +162,26 @@ WITH entries AS (
     FROM (SELECT record_id, unnest(speeds, recursive := true) FROM (SELECT DISTINCT * FROM wind_hours))
     WHERE provider IS NOT NULL AND isfinite(speed) GROUP BY ALL
 )
-SELECT a.provider AS provider_a, b.provider AS provider_b, count(*) AS records, avg(a.speed - b.speed) AS mean_difference,
-       avg(abs(a.speed - b.speed)) AS mean_abs_difference,
-       CASE WHEN min(a.speed) < max(a.speed) AND min(b.speed) < max(b.speed) THEN corr(a.speed, b.speed) END AS correlation
+SELECT a.provider AS provider_a, b.provider AS provider_b, count(*) AS records,
+       avg(a.speed - b.speed) AS mean_difference, avg(abs(a.speed - b.speed)) AS mean_abs_difference,
+       CASE WHEN min(a.speed) < max(a.speed) AND min(b.speed) < max(b.speed)
+            THEN corr(a.speed, b.speed) END AS correlation
 FROM entries a JOIN entries b ON a.record_id = b.record_id AND a.provider < b.provider GROUP BY 1, 2"""
 
 FORECAST_ERROR_BY_LEAD = f"""
 SELECT ((epoch_us(reading_time) - epoch_us(fetched_at)) // 86400000000)::INT AS lead_days, count(*) AS forecasts,
        avg(error) AS bias, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse
 FROM (
-    SELECT *, first_value(fetched_at) OVER newest AS final_at, avg_wind_speed - first_value(avg_wind_speed) OVER newest AS error
+    SELECT *, first_value(fetched_at) OVER newest AS final_at,
+           avg_wind_speed - first_value(avg_wind_speed) OVER newest AS error
     FROM ({MESSAGES}) WINDOW newest AS (PARTITION BY zone_id, reading_time ORDER BY fetched_at DESC, record_id DESC))
 WHERE fetched_at < final_at AND fetched_at <= reading_time GROUP BY 1"""
 
 PRICE_MONTHLY_BARS = f"""
 SELECT series, date_trunc('month', date)::DATE AS month_start, first(price ORDER BY date) AS open_price,
-       max(price) AS high_price, min(price) AS low_price, last(price ORDER BY date) AS close_price, avg(price) AS avg_price,
-       (count(*) FILTER (price <= 50))::INT AS low_days, (count(*) FILTER (price > 50 AND price <= 100))::INT AS medium_days,
+       max(price) AS high_price, min(price) AS low_price, last(price ORDER BY date) AS close_price,
+       avg(price) AS avg_price, (count(*) FILTER (price <= 50))::INT AS low_days,
+       (count(*) FILTER (price > 50 AND price <= 100))::INT AS medium_days,
        (count(*) FILTER (price > 100))::INT AS high_days
 FROM ({price_days()}) GROUP BY ALL"""
 
@@ -195,7 +206,8 @@ SELECT series, count(*) AS pairs,
 FROM returns WHERE y IS NOT NULL GROUP BY series HAVING count(*) >= 3"""
 
 DAILY_RATE_MOVES = f"""
-SELECT home_code, date AS rate_date, currency_key, rate AS usd_rate, snapshots, rate / nullif(eur_rate, 0) AS usd_per_eur,
+SELECT home_code, date AS rate_date, currency_key, rate AS usd_rate, snapshots,
+       rate / nullif(eur_rate, 0) AS usd_per_eur,
        lag(date) OVER own AS previous_date, rate / nullif(lag(rate) OVER own, 0) - 1 AS change
 FROM ({rate_days()})
 JOIN (SELECT home_code, {utc_day("time_last_update_utc")} AS date, count(DISTINCT time_last_update_utc) AS snapshots

@@ -33,7 +33,8 @@ def provider_pairs(wind_hours: DataFrame) -> DataFrame:
         return F.struct(name.alias("provider"), (speed_sum(speeds) / F.array_size(speeds)).alias("speed"))
 
     names = F.array_distinct("entries.provider")
-    one_each = F.when(F.array_size(names) == F.array_size("entries"), F.col("entries")).otherwise(F.transform(names, mean_of))
+    no_repeats = F.array_size(names) == F.array_size("entries")
+    one_each = F.when(no_repeats, F.col("entries")).otherwise(F.transform(names, mean_of))
     pairs = (
         comparable_entries(wind_hours)
         .select(one_each.alias("entries"))

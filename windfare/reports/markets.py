@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from windfare import schemas
 from windfare.costing import STANDARD, Costing
-from windfare.functions.costs import fuel_cost_category
+from windfare.functions.costs import FUEL_CATEGORIES, fuel_cost_category
 from windfare.functions.dates import month_start, parse_mail_moment, utc_date
 from windfare.functions.numbers import correlation, parse_number, varies
 from windfare.operators.dimensions import PRICES, RATES, first_stored
@@ -39,7 +39,7 @@ def monthly_bars(prices: DataFrame, costing: Costing = STANDARD) -> DataFrame:
             F.min("price").alias("low_price"),
             F.max_by("price", "price_date").alias("close_price"),
             F.avg("price").alias("avg_price"),
-            *(F.count_if(category == name).cast("int").alias(f"{name.lower()}_days") for name in ("Low", "Medium", "High")),
+            *(F.count_if(category == name).cast("int").alias(f"{name.lower()}_days") for name in FUEL_CATEGORIES),
         )
     )
 
@@ -52,7 +52,10 @@ def volatility(prices: DataFrame, length: int = 20) -> DataFrame:
     enough = F.row_number().over(_in_date_order()) > length
     peak = F.max(price).over(_in_date_order().rowsBetween(Window.unboundedPreceding, 0))
     return returns.withColumns(
-        {f"volatility_{length}": F.when(enough, F.stddev_samp("daily_return").over(trailing)), "drawdown": price / peak - 1}
+        {
+            f"volatility_{length}": F.when(enough, F.stddev_samp("daily_return").over(trailing)),
+            "drawdown": price / peak - 1,
+        }
     )
 
 

@@ -84,7 +84,8 @@ def filled_series(weather: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
     at, next_at, speed = F.col("at"), F.col("next_at"), F.col("speed")
     next_hour = at - F.pmod(at, F.lit(hour)) + hour
     bridged = (next_at - at <= reach * MICROS) & (next_hour < next_at)
-    moments = F.when(bridged, F.array_prepend(F.sequence(next_hour, next_at - 1, F.lit(hour)), at)).otherwise(F.array(at))
+    hours_between = F.sequence(next_hour, next_at - 1, F.lit(hour))
+    moments = F.when(bridged, F.array_prepend(hours_between, at)).otherwise(F.array(at))
     added = F.col("moment") != at
     on_the_line = speed + (F.col("next_speed") - speed) * ((F.col("moment") - at) / (next_at - at))
     return (
@@ -170,7 +171,9 @@ def daily_sketches(weather: DataFrame) -> DataFrame:
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct zones and zone-hours per day, per month and overall, from daily sketches alone."""
     starts = {"day": F.col("reading_date"), "month": month_start("reading_date"), "all": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), day.alias("period_start")) for grain, day in starts.items()))
+    periods = F.array(
+        *(F.struct(F.lit(grain).alias("grain"), day.alias("period_start")) for grain, day in starts.items())
+    )
     merged = sketches.select("*", F.inline(periods)).groupBy("grain", "period_start")
     return merged.agg(
         F.sum("readings").alias("readings"),

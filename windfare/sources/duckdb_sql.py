@@ -104,11 +104,13 @@ FROM (
     FROM ({objects("rate_payloads")}) WHERE json_type(doc, '$.conversion_rates') = 'OBJECT')"""
 
 LANDED_RATES = f"""
-SELECT * FROM ({RATE_RECORDS}) WHERE usd_rate IS NOT NULL AND eur_rate IS NOT NULL AND time_last_update_utc IS NOT NULL"""
+SELECT * FROM ({RATE_RECORDS})
+WHERE usd_rate IS NOT NULL AND eur_rate IS NOT NULL AND time_last_update_utc IS NOT NULL"""
 
 MESSAGE_SPEEDS = f"""
 SELECT *, {mean_to_cents("finite")} AS avg_wind_speed
-FROM (SELECT *, list_filter(list_transform(speeds, lambda e: e.speed), lambda s: isfinite(s)) AS finite FROM wind_hours)"""
+FROM (SELECT *, list_filter(list_transform(speeds, lambda e: e.speed), lambda s: isfinite(s)) AS finite
+      FROM wind_hours)"""
 
 MESSAGES = f"""
 SELECT DISTINCT record_id, zone_id, fetched_at, reading_time, avg_wind_speed
@@ -121,7 +123,8 @@ CALENDAR = "SELECT (DATE '2025-01-01' + n::INT) AS date FROM range(365) AS days(
 
 # The cost of a row that has cents, readings, price and rate.
 _FUEL = f"coalesce({billionths('price')} * {billionths('rate')}, 0)"
-COST = f"({half_up(f'{_FUEL} * readings + 5 * cents * {10**16}::HUGEINT', f'readings * {10**16}::HUGEINT')}::DOUBLE / 100)"
+_CENT = f"{10**16}::HUGEINT"
+COST = f"({half_up(f'{_FUEL} * readings + 5 * cents * {_CENT}', f'readings * {_CENT}')}::DOUBLE / 100)"
 
 
 def wind_days(weather: str = "stored_weather", zone: str = "zone_id,") -> str:
@@ -142,7 +145,8 @@ def rate_days(rates: str = "stored_rates") -> str:
     return f"""
     SELECT home_code, date, currency_key, usd_rate AS rate, eur_rate
     FROM (SELECT *, {utc_day("time_last_update_utc")} AS date FROM {rates}) WHERE date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY home_code, date ORDER BY time_last_update_utc DESC, currency_key DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY home_code, date ORDER BY time_last_update_utc DESC, currency_key DESC) = 1"""
 
 
 def zone_inputs(weather: str = "stored_weather", prices: str = "stored_prices", rates: str = "stored_rates") -> str:

@@ -110,7 +110,8 @@ class ParquetStore:
             .join(rows.select(*key), list(key), "left_anti")
         )
         merged = stacked(part.select(*table.columns) for part in (rows, neighbours))
-        self._writer(table, merged, by_day).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+        writer = self._writer(table, merged, by_day).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(folder)
 
     def _edition_folder(self, table: Table, edition: int) -> str:
         return f"{self.root}/{table.name}_v{edition}" if edition else f"{self.root}/{table.name}"

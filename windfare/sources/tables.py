@@ -29,7 +29,8 @@ class Tables:
         """The table's files as they arrive, those already there included."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # A file stream takes a plain path for a folder; a pattern also matches a single file.
-        return self.spark.readStream.schema(table.ddl).options(**limit).parquet(f"{self.folder}/{{{table.name}}}.parquet")
+        pattern = f"{self.folder}/{{{table.name}}}.parquet"
+        return self.spark.readStream.schema(table.ddl).options(**limit).parquet(pattern)
 
     @property
     def zones(self) -> DataFrame:

@@ -56,7 +56,8 @@ def discover_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast hour's speeds in the order of their providers' names, null where one is no number."""
     speeds = F.transform(F.sort_array(F.map_entries("speed_texts")), lambda entry: parse_number(entry.value))
-    return feeds.wind_elements(_payloads(spark, data_dir, WIND_FEED)).select("fetch_id", "position", speeds.alias("speeds"))
+    hours = feeds.wind_elements(_payloads(spark, data_dir, WIND_FEED))
+    return hours.select("fetch_id", "position", speeds.alias("speeds"))
 
 
 def array_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +88,14 @@ def project_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed price as a number, with the text that was given where it is none."""
     records = feeds.price_records(_payloads(spark, data_dir, PRICE_FEED))
-    return records.select("fetch_id", "position", "price", F.when(records.price.isNull(), records.value_text).alias("junk"))
+    junk = F.when(records.price.isNull(), records.value_text)
+    return records.select("fetch_id", "position", "price", junk.alias("junk"))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed prices that have both a date and a number."""
-    return feeds.daily_prices(_payloads(spark, data_dir, PRICE_FEED)).select("fetch_id", "position", "price_date", "price")
+    prices = feeds.daily_prices(_payloads(spark, data_dir, PRICE_FEED))
+    return prices.select("fetch_id", "position", "price_date", "price")
 
 
 def tag_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +106,8 @@ def tag_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings under the plain names a dashboard uses."""
     weather = Tables(spark, data_dir).weather
-    return weather.select("zone_id", weather.reading_time.alias("time"), "avg_wind_speed", weather.reading_date.alias("date"))
+    renamed = weather.withColumnsRenamed({"reading_time": "time", "reading_date": "date"})
+    return renamed.select("zone_id", "time", "avg_wind_speed", "date")
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

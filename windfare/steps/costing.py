@@ -59,7 +59,8 @@ def join_calendar_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_half_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored price beside the figure the fact shows for it."""
-    return Tables(spark, data_dir).prices.select("brent_key", "price", costs.brent_cost(F.col("price")).alias("rounded"))
+    rounded = costs.brent_cost(F.col("price")).alias("rounded")
+    return Tables(spark, data_dir).prices.select("brent_key", "price", rounded)
 
 
 def default_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:

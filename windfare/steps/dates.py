@@ -50,7 +50,8 @@ def weekend_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast hour's time text and the instant it names, offset applied."""
     hours = feeds.wind_elements(TableLanding(spark, data_dir).payloads(WIND_FEED))
-    return hours.select("fetch_id", "position", "time_text", dates.parse_iso_moment(hours.time_text).alias("reading_time"))
+    instant = dates.parse_iso_moment(hours.time_text).alias("reading_time")
+    return hours.select("fetch_id", "position", "time_text", instant)
 
 
 def parse_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:

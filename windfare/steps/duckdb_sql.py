@@ -28,16 +28,18 @@ def _attributes(day: str) -> str:
 
 
 def _dated_readings(columns: str) -> str:
-    return f"SELECT weather_key, reading_date, {columns} FROM (SELECT *, {_attributes('reading_date')} FROM stored_weather)"
+    dated = f"SELECT *, {_attributes('reading_date')} FROM stored_weather"
+    return f"SELECT weather_key, reading_date, {columns} FROM ({dated})"
 
 
 def _traced(columns: str) -> str:
-    return f"SELECT zone_id, date, {columns} FROM (SELECT zone_id, date, wind, price, rate, {FACT_COLUMNS} FROM ({zone_inputs()}))"
+    traced = f"SELECT zone_id, date, wind, price, rate, {FACT_COLUMNS} FROM ({zone_inputs()})"
+    return f"SELECT zone_id, date, {columns} FROM ({traced})"
 
 
 DATE_SPINE = """
-SELECT unnest(generate_series(coalesce(min(reading_date), DATE '2025-01-01'), coalesce(max(reading_date), DATE '2025-12-31'),
-                              INTERVAL 1 DAY))::DATE AS date_key
+SELECT unnest(generate_series(coalesce(min(reading_date), DATE '2025-01-01'),
+                              coalesce(max(reading_date), DATE '2025-12-31'), INTERVAL 1 DAY))::DATE AS date_key
 FROM stored_weather"""
 DIM_DATE = f"SELECT date_key, {_attributes('date_key')} FROM ({DATE_SPINE})"
 DATE_PARTS = _dated_readings("year, month, day, quarter")
@@ -47,7 +49,8 @@ PARSE_ISO_TIMESTAMP = f"SELECT fetch_id, position, time_text, reading_time FROM
 PARSE_ISO_DATE = f"SELECT fetch_id, position, time_text, reading_date FROM ({WIND_RECORDS})"
 PARSE_PERIOD_DATE = f"SELECT fetch_id, position, period_text, price_date FROM ({PRICE_RECORDS})"
 EPOCH_DATE_CONVERT = f"""
-SELECT fetch_id, position, period_text, epoch(price_date)::BIGINT AS epoch_seconds, price_date AS date FROM ({PRICE_RECORDS})"""
+SELECT fetch_id, position, period_text, epoch(price_date)::BIGINT AS epoch_seconds, price_date AS date
+FROM ({PRICE_RECORDS})"""
 PARSE_RFC2822_TIMESTAMP = f"SELECT fetch_id, time_text, time_last_update_utc FROM ({RATE_RECORDS})"
 TIMESTAMP_TO_DATE = f"""
 SELECT currency_key, time_last_update_utc, {utc_day("time_last_update_utc")} AS update_date FROM stored_rates"""
@@ -67,14 +70,16 @@ SELECT record_id, CASE WHEN len(finite) = 0 THEN 0 ELSE list_sum(finite) END AS
 ARRAY_COUNT = f"SELECT record_id, len(finite)::INT AS speed_count FROM ({MESSAGE_SPEEDS})"
 PROVIDER_MEAN = f"SELECT record_id, avg_wind_speed FROM ({MESSAGE_SPEEDS})"
 PROJECT_NESTED = f"SELECT fetch_id, usd_rate, eur_rate FROM ({RATE_RECORDS})"
-CAST_LENIENT = f"SELECT fetch_id, position, price, CASE WHEN price IS NULL THEN value_text END AS junk FROM ({PRICE_RECORDS})"
+CAST_LENIENT = f"""
+SELECT fetch_id, position, price, CASE WHEN price IS NULL THEN value_text END AS junk FROM ({PRICE_RECORDS})"""
 DROP_INCOMPLETE = f"SELECT fetch_id, position, price_date, price FROM ({LANDED_PRICES})"
 TAG_BASE_CURRENCY = f"SELECT fetch_id, home_code, base_code FROM ({LANDED_RATES})"
 PROJECT_COLUMNS = "SELECT zone_id, reading_time AS time, avg_wind_speed, reading_date AS date FROM stored_weather"
 DISTINCT_ROWS = MESSAGES
 ASSIGN_SURROGATE_KEY = f"""
 SELECT fetch_id, position,
-       (SELECT coalesce(max(brent_key), 0) FROM stored_prices) + row_number() OVER (ORDER BY fetch_id, position) AS brent_key
+       (SELECT coalesce(max(brent_key), 0) FROM stored_prices)
+           + row_number() OVER (ORDER BY fetch_id, position) AS brent_key
 FROM ({LANDED_PRICES})"""
 DIM_WEATHER = jobs.keyed("weather")
 DIM_BRENT_PRICES = jobs.keyed("prices")
@@ -83,11 +88,13 @@ DIM_CURRENCY_RATES = jobs.keyed("rates")
 DAILY_WIND_MEAN = f"SELECT zone_id, date, wind FROM ({wind_days()})"
 DAILY_WEATHER_KEY = f"SELECT zone_id, date, weather_key FROM ({wind_days()})"
 DAILY_RATE_PICK = f"SELECT home_code, date, currency_key, rate FROM ({rate_days()})"
-JOIN_CALENDAR_WEATHER = f"SELECT date, wind, weather_key FROM ({CALENDAR}) LEFT JOIN ({wind_days(zone='')}) USING (date)"
+JOIN_CALENDAR_WEATHER = f"""
+SELECT date, wind, weather_key FROM ({CALENDAR}) LEFT JOIN ({wind_days(zone="")}) USING (date)"""
 JOIN_CALENDAR_PRICES = f"""
 SELECT date, brent_key, price FROM ({CALENDAR}) LEFT JOIN stored_prices ON date = price_date AND series = 'RBRTE'"""
 JOIN_CALENDAR_RATES = f"""
-SELECT date, currency_key, rate FROM ({CALENDAR}) LEFT JOIN (SELECT * FROM ({rate_days()}) WHERE home_code = 'TND') USING (date)"""
+SELECT date, currency_key, rate FROM ({CALENDAR})
+LEFT JOIN (SELECT * FROM ({rate_days()}) WHERE home_code = 'TND') USING (date)"""
 ROUND_HALF_UP = f"SELECT brent_key, price, {rounded('price', 2)} AS rounded FROM stored_prices"
 DEFAULT_MISSING_KEYS = _traced("weather_key, brent_key, currency_key")
 TOTAL_COST = _traced("wind, price, rate, total_cost_usd")

@@ -69,7 +69,8 @@ class LiveCostFact(StreamJob):
         price_rows = prices_of(prices, costing.series, costing.span).select(
             F.col("price_date").alias("date"), F.struct("brent_key", "price").alias("price")
         )
-        rate_rows = rates.where((F.col("home_code") == costing.home_code) & during("time_last_update_utc", costing.span)).select(
+        wanted = (F.col("home_code") == costing.home_code) & during("time_last_update_utc", costing.span)
+        rate_rows = rates.where(wanted).select(
             utc_date("time_last_update_utc").alias("date"),
             F.struct("time_last_update_utc", "currency_key", "usd_rate").alias("rate"),
         )

@@ -18,19 +18,22 @@ SELECT zone_id, {utc_day("reading_time")} AS utc_date, count(*) AS records, avg(
 FROM ({MESSAGES}) GROUP BY ALL"""
 
 STREAM_BASIN_WIND_WINDOWS = """
-SELECT coalesce(basin, 'unknown') AS basin, to_timestamp((floor(epoch(reading_time) / 10800) - back) * 10800) AS window_start,
+SELECT coalesce(basin, 'unknown') AS basin,
+       to_timestamp((floor(epoch(reading_time) / 10800) - back) * 10800) AS window_start,
        count(*) AS readings, avg(avg_wind_speed) AS avg_wind, max(avg_wind_speed) AS max_wind,
        count(*) FILTER (avg_wind_speed > 20) AS severe_readings
 FROM (SELECT *, unnest([0, 1]) AS back FROM stored_weather) LEFT JOIN sea_zones USING (zone_id) GROUP BY 1, 2"""
 
 STREAM_LATEST_RATES = f"""
-SELECT home_code, fetch_id, usd_rate, eur_rate, time_last_update_utc, count(*) OVER (PARTITION BY home_code) AS snapshots
+SELECT home_code, fetch_id, usd_rate, eur_rate, time_last_update_utc,
+       count(*) OVER (PARTITION BY home_code) AS snapshots
 FROM ({LANDED_RATES})
 QUALIFY row_number() OVER (PARTITION BY home_code ORDER BY time_last_update_utc DESC, fetch_id DESC) = 1"""
 
 STREAM_GALE_EPISODES = f"""
 WITH severe AS (
-    SELECT *, coalesce(epoch_us(reading_time) - lag(epoch_us(reading_time)) OVER zone > {3 * _HOUR}, true)::INT AS starts
+    SELECT *,
+           coalesce(epoch_us(reading_time) - lag(epoch_us(reading_time)) OVER zone > {3 * _HOUR}, true)::INT AS starts
     FROM stored_weather WHERE avg_wind_speed > 20 WINDOW zone AS (PARTITION BY zone_id ORDER BY reading_time)
 )
 SELECT zone_id, min(reading_time) AS first_time, max(reading_time) AS last_time, count(*) AS readings,
@@ -40,7 +43,8 @@ GROUP BY zone_id, episode"""
 
 STREAM_FORECAST_BAND_CHANGES = f"""
 SELECT record_id, zone_id, reading_time, fetched_at,
-       lag({score("avg_wind_speed")}) OVER (PARTITION BY zone_id, reading_time ORDER BY fetched_at, record_id) AS old_score,
+       lag({score("avg_wind_speed")}) OVER (
+           PARTITION BY zone_id, reading_time ORDER BY fetched_at, record_id) AS old_score,
        {score("avg_wind_speed")} AS new_score
 FROM ({MESSAGES}) QUALIFY old_score <> new_score"""
 
@@ -51,19 +55,24 @@ SELECT zone_id, run_date, wind_at, price_at, rates_at,
        CASE WHEN wind_at IS NOT NULL AND price_at IS NOT NULL AND rates_at IS NOT NULL
             THEN greatest(wind_at, price_at, rates_at) END AS ready_at
 FROM (SELECT zone_id, run_date, {_FIRST_SUCCESS} AS wind_at FROM wind_payloads GROUP BY ALL)
-LEFT JOIN (SELECT run_date, {_FIRST_SUCCESS} AS price_at FROM price_payloads WHERE series = 'RBRTE' GROUP BY ALL) USING (run_date)
-LEFT JOIN (SELECT run_date, {_FIRST_SUCCESS} AS rates_at FROM rate_payloads WHERE home_code = 'TND' GROUP BY ALL) USING (run_date)"""
+LEFT JOIN (SELECT run_date, {_FIRST_SUCCESS} AS price_at FROM price_payloads WHERE series = 'RBRTE' GROUP BY ALL)
+    USING (run_date)
+LEFT JOIN (SELECT run_date, {_FIRST_SUCCESS} AS rates_at FROM rate_payloads WHERE home_code = 'TND' GROUP BY ALL)
+    USING (run_date)"""
 
 STREAM_FEED_SILENCES = f"""
 SELECT * FROM (
-    SELECT zone_id, fetched_at AS last_heard, lead(fetched_at) OVER (PARTITION BY zone_id ORDER BY fetched_at) AS heard_again
+    SELECT zone_id, fetched_at AS last_heard,
+           lead(fetched_at) OVER (PARTITION BY zone_id ORDER BY fetched_at) AS heard_again
     FROM (SELECT DISTINCT zone_id, fetched_at FROM wind_payloads WHERE http_status < 400))
-WHERE epoch_us(coalesce(heard_again, (SELECT max(fetched_at) FROM wind_payloads))) - epoch_us(last_heard) > {36 * _HOUR}"""
+WHERE epoch_us(coalesce(heard_again, (SELECT max(fetched_at) FROM wind_payloads))) - epoch_us(last_heard)
+    > {36 * _HOUR}"""
 
 # Holds when the messages arrive in the order they were fetched, or all in one batch.
 STREAM_CLOSE_WIND_DAYS = f"""
 WITH messages AS (
-    SELECT *, {utc_day("reading_time")} AS utc_date, epoch_us(utc_date::TIMESTAMP) + {72 * _HOUR} AS closes_at FROM ({MESSAGES})
+    SELECT *, {utc_day("reading_time")} AS utc_date, epoch_us(utc_date::TIMESTAMP) + {72 * _HOUR} AS closes_at
+    FROM ({MESSAGES})
 )
 SELECT zone_id, utc_date, count(*) AS records, avg(avg_wind_speed) AS avg_wind, max(avg_wind_speed) AS max_wind
 FROM messages WHERE epoch_us(fetched_at) < closes_at AND closes_at <= (SELECT epoch_us(max(fetched_at)) FROM messages)

@@ -54,7 +54,8 @@ class RateBoard(StreamJob):
 
     def plan(self, rate_payloads: DataFrame) -> DataFrame:
         newest_last = ["time_last_update_utc", "fetch_id", "usd_rate", "eur_rate"]
-        return top_row(rate_snapshots(rate_payloads), ["home_code"], newest_last, F.count("*").alias("snapshots"), highest=True)
+        snapshots = F.count("*").alias("snapshots")
+        return top_row(rate_snapshots(rate_payloads), ["home_code"], newest_last, snapshots, highest=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.board.upsert(batch, batch_id)
@@ -95,7 +96,8 @@ class RunReadiness(StreamJob):
             self.market.upsert(self.market.accumulate(shared, batch_id, *_earliest("price_at", "rates_at")), batch_id)
 
             fetched = arrived.where("zone_id IS NOT NULL").select(*run, "wind_at")
-            changed = self.runs.touched(fetched, F.broadcast(shared.select("run_date")), batch_id, *_earliest("wind_at"))
+            run_dates = F.broadcast(shared.select("run_date"))
+            changed = self.runs.touched(fetched, run_dates, batch_id, *_earliest("wind_at"))
             complete = F.col("wind_at").isNotNull() & F.col("price_at").isNotNull() & F.col("rates_at").isNotNull()
             rows = changed.join(F.broadcast(self.market.read(batch_id + 1)), "run_date", "left")
             self.runs.upsert(rows.withColumn("ready_at", F.when(complete, F.greatest(*times))), batch_id)

@@ -151,5 +151,6 @@ class DistinctTable:
             self.store.append(self.table, rows.distinct())
             return self.read()
         spans = spans_of(rows, self.table.dated_by)
-        self.store.append(self.table, rows.distinct().join(self.store.read(self.table, spans), list(self.key), "left_anti"))
+        unseen = rows.distinct().join(self.store.read(self.table, spans), list(self.key), "left_anti")
+        self.store.append(self.table, unseen)
         return self.store.read(self.table, spans)

@@ -38,7 +38,9 @@ MESSAGES = table(
     avg_wind_speed="double",
     utc_date="date",
 )
-CLOSED_DAYS = table("closed_days", zone_id="bigint", utc_date="date", records="bigint", avg_wind="double", max_wind="double")
+CLOSED_DAYS = table(
+    "closed_days", zone_id="bigint", utc_date="date", records="bigint", avg_wind="double", max_wind="double"
+)
 DAILY_WIND = table("daily_wind", **CLOSED_DAYS.types, late_records="bigint")
 BASIN_WINDOWS = table(
     "basin_windows",
