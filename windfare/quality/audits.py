@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD, Costing
 from windfare.functions.dates import month_start, utc_date, within
-from windfare.operators.calendar import date_spine
+from windfare.operators.calendar import calendar, date_spine
 from windfare.operators.dimensions import (
     DIMENSIONS,
     PRICES,
@@ -21,9 +21,10 @@ from windfare.operators.dimensions import (
     first_offered,
     first_stored,
 )
-from windfare.operators.fact import with_quotes
+from windfare.operators.fact import ZONE_DAY, with_quotes, zone_fact
 from windfare.operators.feeds import wind_readings
 from windfare.operators.frames import stacked
+from windfare.schemas import ZONE_FACT
 
 
 def repeated_appends(star: Star) -> DataFrame:
@@ -134,6 +135,26 @@ def row_fates(zones: DataFrame, star: Star, costing: Costing = STANDARD) -> Data
     )
 
 
+def stale_fact_rows(stored: DataFrame, zones: DataFrame, star: Star, costing: Costing = STANDARD) -> DataFrame:
+    """The zone-days on which a stored fact differs from what its dimensions now give, and how."""
+    contents = F.struct(*(column for column in ZONE_FACT.columns if column not in ZONE_DAY))
+    rebuilt = zone_fact(calendar(zones.sparkSession, costing.span), zones, star, costing)
+    held = stored.groupBy(*ZONE_DAY).agg(F.count("*").alias("copies"), F.min(contents).alias("held"))
+    problem = (
+        F.when(F.col("held").isNull(), "missing")
+        .when(F.col("due").isNull(), "surplus")
+        .when(F.col("copies") > 1, "repeated")
+        .when(F.col("held") != F.col("due"), "outdated")
+    )
+    compared = held.join(rebuilt.select(*ZONE_DAY, contents.alias("due")), ZONE_DAY, "full")
+    return compared.where(problem.isNotNull()).select(
+        *ZONE_DAY,
+        problem.alias("problem"),
+        F.col("held.total_cost_usd").alias("stored_total_usd"),
+        F.col("due.total_cost_usd").alias("due_total_usd"),
+    )
+
+
 def reconcile_wind(wind_payloads: DataFrame, weather: DataFrame) -> DataFrame:
     """Per zone and UTC day, the instants a load would add and the revisions it would ignore."""
     key = WEATHER.natural_key

@@ -1,7 +1,10 @@
 """DuckDB statements of what the quality checks return, for the tests to compare with."""
 
+from windfare.plans.duckdb_sql import BUILD_ZONE_COST_FACT, UPSERT_REVISED_PRICES
 from windfare.sources.duckdb_sql import (
+    FACT_COLUMNS,
     FIRST_READINGS,
+    LANDED_RATES,
     LANDED_WIND,
     PRICE_RECORDS,
     RATE_RECORDS,
@@ -161,3 +164,41 @@ centred AS (SELECT *, median(speed) OVER (PARTITION BY zone_id, reading_date) AS
 spread AS (SELECT *, median(abs(speed - middle)) OVER (PARTITION BY zone_id, reading_date) AS mad FROM centred)
 SELECT weather_key, zone_id, reading_time, avg_wind_speed, middle / 100 AS day_median, mad / 100 AS day_mad
 FROM spread WHERE abs(speed - middle) > 500 AND abs(speed - middle) > 6 * mad"""
+
+WIND_STUCK_DAYS = """
+SELECT zone_id, reading_date, count(*) AS readings,
+       count(DISTINCT hour(reading_time AT TIME ZONE 'UTC'))::INT AS hours, min(avg_wind_speed) AS stuck_at
+FROM stored_weather GROUP BY zone_id, reading_date HAVING count(DISTINCT avg_wind_speed) = 1 AND hours >= 6"""
+
+QUOTE_GAP_RANGES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dimension, source, date + 1 AS gap_start, resumed - 1 AS gap_end,
+           len(list_filter(range(1, resumed - date), lambda n: isodow(date + n::INT) <= {last_due}))::INT
+               AS missing_days
+    FROM (SELECT {source} AS source, date, lead(date) OVER (PARTITION BY {source} ORDER BY date) AS resumed
+          FROM ({days}))
+    WHERE missing_days > 0"""
+    for name, source, days, last_due in (("prices", "series", price_days(), 5), ("rates", "home_code", rate_days(), 7))
+)
+
+SLIPPED_RATE_SNAPSHOTS = f"""
+WITH recent AS (
+    SELECT * FROM ({rate_days()}) WHERE rate > 0
+    QUALIFY row_number() OVER (PARTITION BY home_code ORDER BY date DESC) <= 30
+)
+SELECT fetch_id, home_code, time_last_update_utc, usd_rate, usual_rate
+FROM ({LANDED_RATES}) JOIN (SELECT home_code, median(rate) AS usual_rate FROM recent GROUP BY ALL) USING (home_code)
+WHERE usd_rate / usual_rate NOT BETWEEN 1 / 3 AND 3"""
+
+# A newly inserted price has some new key; 0 stands in for it.
+AUDIT_STALE_FACT_DAYS = f"""
+WITH merged AS (
+    SELECT series, price_date, m.price, coalesce(brent_key, 0) AS brent_key
+    FROM ({UPSERT_REVISED_PRICES}) m
+    LEFT JOIN (SELECT series, date AS price_date, brent_key FROM ({price_days()})) USING (series, price_date)
+),
+held AS ({BUILD_ZONE_COST_FACT}),
+due AS (SELECT zone_id, date, {FACT_COLUMNS} FROM ({zone_inputs(prices="merged")}))
+SELECT zone_id, date, 'outdated' AS problem, held.total_cost_usd AS stored_total_usd,
+       changed.total_cost_usd AS due_total_usd
+FROM (FROM due EXCEPT FROM held) changed JOIN held USING (zone_id, date)"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windfare.quality import audits, readings, responses
+from windfare.plans import loads, upkeep
+from windfare.quality import audits, quotes, readings, responses
 from windfare.session import scratch_folder
 from windfare.sources.files import save
-from windfare.sources.landing import RATE_FEED, WIND_FEED, TableLanding
+from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, TableLanding
+from windfare.sources.store import read_star, trial_store
 from windfare.sources.tables import Tables
 
 
@@ -73,3 +75,28 @@ def wind_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def wind_spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag implausible readings that would distort a day's mean and cost."""
     return readings.spikes(Tables(spark, data_dir).weather)
+
+
+def wind_stuck_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which a zone's wind is frozen at one value, so its cost rests on no real reading."""
+    return readings.stuck_days(Tables(spark, data_dir).weather)
+
+
+def quote_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches of days without a price or a rate, on which costs lose their fuel term."""
+    return quotes.gap_ranges(Tables(spark, data_dir).star)
+
+
+def slipped_rate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag landed snapshots whose dollar rate is far from the stored ones, before a load takes them in."""
+    return quotes.slipped_snapshots(TableLanding(spark, data_dir).payloads(RATE_FEED), Tables(spark, data_dir).rates)
+
+
+def audit_stale_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the zone fact, merge the revised prices, and list the days that are out of date as a result."""
+    tables = Tables(spark, data_dir)
+    store = trial_store(tables)
+    loads.write_calendar(store)
+    published = loads.rebuild_zone_fact(store, tables.zones)
+    upkeep.merge_revised_prices(store, TableLanding(spark, data_dir).payloads(PRICE_FEED))
+    return audits.stale_fact_rows(published, tables.zones, read_star(store))

@@ -1,4 +1,4 @@
-"""Holes and outliers in the stored wind."""
+"""Holes, outliers and frozen values in the stored wind."""
 
 from __future__ import annotations
 
@@ -67,3 +67,15 @@ def spikes(weather: DataFrame, least_distance: float = 5, mad_multiple: float =
         (F.col("median") / 100).alias("day_median"),
         (F.col("mad") / 100).alias("day_mad"),
     )
+
+
+def stuck_days(weather: DataFrame, fewest_hours: int = 6) -> DataFrame:
+    """Days on which every reading of a zone has the same speed, over too many UTC clock hours to be chance."""
+    hours = weather.withColumn("hour", period_number("reading_time", HOUR))
+    days = hours.groupBy("zone_id", "reading_date").agg(
+        F.count("*").alias("readings"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, CAST(pmod(hour, 24) AS INT))"))).alias("hours"),
+        F.min("avg_wind_speed").alias("stuck_at"),
+        F.max("avg_wind_speed").alias("highest"),
+    )
+    return days.where((F.col("stuck_at") == F.col("highest")) & (F.col("hours") >= fewest_hours)).drop("highest")

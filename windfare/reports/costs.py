@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD, Costing, Span
@@ -18,9 +18,10 @@ from windfare.functions.costs import FUEL_CATEGORIES, fuel_cost_category, weathe
 from windfare.functions.dates import month_start, utc_date, weekday_name, weekend_flag
 from windfare.functions.numbers import exact_mean, exact_sum, hundredths
 from windfare.operators import fact
+from windfare.operators.calendar import each_day
 from windfare.operators.dimensions import Star
 from windfare.operators.frames import top_row
-from windfare.operators.zones import basin_or_unknown
+from windfare.operators.zones import CELL, basin_or_unknown, zone_cells
 
 
 def _has_fuel() -> Column:
@@ -31,7 +32,7 @@ def _month() -> Column:
     return F.month("date").alias("month")
 
 
-def _by_day():
+def _by_day() -> WindowSpec:
     return Window.partitionBy("zone_id").orderBy(F.unix_date("date"))
 
 
@@ -163,6 +164,35 @@ def with_zone_settings(zones: DataFrame, star: Star, costing: Costing = STANDARD
     )
 
 
+def with_neighbour_wind(zones: DataFrame, star: Star, costing: Costing = STANDARD) -> DataFrame:
+    """Costs for the days a zone has no readings, from the mean wind of the zones in its own and the 8 cells around.
+
+    Zones are summed per cell and day first, so no zone is ever paired with another. Longitudes wrap.
+    """
+    cells = zone_cells(zones).withColumn("cell_lng", F.pmod("cell_lng", F.lit(360)))
+    observed = fact.observed_days(cells, star.weather, costing)
+    cell_days = observed.groupBy(*CELL, "date").agg(F.count("*").alias("neighbours"), F.sum("wind").alias("winds"))
+    reached = F.array(
+        *(
+            F.struct(
+                (F.col("cell_lat") + north).alias("cell_lat"),
+                F.pmod(F.col("cell_lng") + east, F.lit(360)).alias("cell_lng"),
+            )
+            for north, east in product((-1, 0, 1), repeat=2)
+        )
+    )
+    around = cell_days.select(F.inline(reached), "date", "neighbours", "winds").groupBy(*CELL, "date").agg(
+        F.sum("neighbours").alias("neighbours"), (F.sum("winds") / F.sum("neighbours")).alias("wind")
+    )
+    grid = cells.withColumn("date", each_day(costing.span))
+    unobserved = grid.join(fact.calendar_wind(star.weather, costing), fact.ZONE_DAY, "left_anti")
+    estimated = fact.with_quotes(unobserved.join(around, [*CELL, "date"]), star, costing)
+    cost = F.coalesce(F.col("price") * F.col("rate"), F.lit(0.0)) + costing.wind_factor * F.col("wind")
+    return estimated.select(
+        *fact.ZONE_DAY, "neighbours", F.col("wind").alias("estimated_wind"), cost.alias("estimated_cost")
+    )
+
+
 def scenarios(
     zones: DataFrame,
     star: Star,

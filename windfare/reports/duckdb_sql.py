@@ -15,6 +15,7 @@ from windfare.sources.duckdb_sql import (
     score,
     utc_day,
     wind_days,
+    zone_inputs,
 )
 
 COST_CALENDAR_ROLLUP = f"""
@@ -78,6 +79,17 @@ FROM (SELECT * REPLACE (coalesce(series, 'RBRTE') AS series, coalesce(home_code,
 LEFT JOIN ({price_days()}) USING (series, date)
 LEFT JOIN ({rate_days()}) USING (home_code, date)"""
 
+COST_WITH_NEIGHBOUR_WIND = f"""
+WITH days AS (
+    SELECT *, floor(lat)::INT AS north, floor(lng)::INT AS east
+    FROM ({zone_inputs()}) JOIN (SELECT zone_id, lat, lng FROM sea_zones) USING (zone_id)
+)
+SELECT a.zone_id, a.date, count(*) AS neighbours, avg(b.wind) AS estimated_wind,
+       coalesce(min(a.price * a.rate), 0) + 5 * estimated_wind AS estimated_cost
+FROM days a JOIN days b ON a.date = b.date AND abs(a.north - b.north) <= 1
+WHERE a.wind IS NULL AND b.wind IS NOT NULL AND abs(a.east - b.east) IN (0, 1, 359, 360)
+GROUP BY a.zone_id, a.date"""
+
 COST_SCENARIOS = f"""
 SELECT price_change_pct, wind_factor, month(date)::INT AS month, count(*) AS zone_days,
        sum(wind_factor * wind + coalesce(price * (100 + price_change_pct) / 100 * rate, 0)) AS total_cost,

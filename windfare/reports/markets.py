@@ -6,7 +6,7 @@ length of the history and not by how often that history was appended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windfare import schemas
@@ -19,7 +19,7 @@ from windfare.operators.documents import documents
 from windfare.operators.frames import top_row, with_costly_columns
 
 
-def _in_date_order():
+def _in_date_order() -> WindowSpec:
     return Window.partitionBy("series").orderBy("price_date")
 
 

@@ -59,6 +59,12 @@ def cost_with_zone_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.with_zone_settings(tables.zones, tables.star)
 
 
+def cost_with_neighbour_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the days that the fact costs at 0 for lack of readings, from the wind of nearby zones."""
+    tables = Tables(spark, data_dir)
+    return costs.with_neighbour_wind(tables.zones, tables.star)
+
+
 def cost_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute monthly costs under a grid of price shocks and wind factors."""
     tables = Tables(spark, data_dir)
