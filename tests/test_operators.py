@@ -58,6 +58,17 @@ def test_keys_are_consecutive_across_uneven_and_empty_partitions(spark):
     assert numbered(rows.where("id > 0"), "key").count() == 0
 
 
+def test_keys_stay_with_their_rows_when_shuffle_output_is_lost(spark):
+    # Each evaluation draws other partitions, as the retry of an order-dependent stage would.
+    rows = spark.range(0, 2000, numPartitions=4).repartition(6, F.expr("reflect('java.lang.Math', 'random')"))
+    keyed = numbered(rows, "key")
+    before = values(keyed)
+    jvm_env = spark.sparkContext._jsc.sc().env()
+    jvm_env.mapOutputTracker().removeOutputsOnExecutor(jvm_env.executorId())
+    assert values(keyed.where("id >= 0")) == before
+    assert sorted(key for _, key in before) == list(range(1, 2001))
+
+
 def test_spans_skip_the_months_between_outliers(spark):
     days = [date(1999, 1, 5), date(2025, 6, 2), date(2025, 6, 20), None]
     rows = frame(spark, table("days", day="date"), [(day,) for day in days])

@@ -121,16 +121,17 @@ def grid_climate(weather: DataFrame, zones: DataFrame, costing: Costing = STANDA
     """Typical and extreme wind per one-degree cell and month.
 
     Speeds have two decimals, so exact percentiles need only a count per distinct speed. The same
-    pass notes each cell's zones, as rows without a speed.
+    pass counts each cell's zones, into one row without a speed.
     """
     group = [*CELL, "month_start"]
     readings = first_stored(weather, WEATHER).join(zone_cells(zones), "zone_id").select(
         *CELL, month_start("reading_date").alias("month_start"), "zone_id", F.col("avg_wind_speed").alias("speed")
     )
-    counts = readings.groupingSets([[*group, "speed"], [*group, "zone_id"]], *group, "speed", "zone_id").count()
+    seen = readings.groupingSets([[*group, "speed"], [*group, "zone_id"]], *group, "speed", "zone_id").count()
+    counts = seen.groupBy(*group, "speed").agg(F.sum("count").alias("count"), F.count("zone_id").alias("zones"))
     total = F.max("total")
     return _with_ranks(counts, group).groupBy(*group).agg(
-        F.count("zone_id").alias("zones"),
+        F.sum("zones").alias("zones"),
         total.alias("readings"),
         (F.sum(hundredths("speed") * F.col("count")) / (total * 100.0)).alias("mean_wind"),
         _percentile(50).alias("median_wind"),

@@ -35,6 +35,10 @@ LIVE_FACT = table(
 )
 
 
+def _quote(*fields: str) -> Column:
+    return F.when(F.col(fields[0]).isNotNull(), F.struct(*fields))
+
+
 def _winning_quotes() -> list[Column]:
     """The first stored price and the latest rate: each struct leads with what decides between them."""
     return [F.min("price").alias("price"), F.max("rate").alias("rate")]
@@ -67,20 +71,30 @@ class LiveCostFact(StreamJob):
             hundredths("avg_wind_speed").alias("wind_hundredths"),
         )
         price_rows = prices_of(prices, costing.series, costing.span).select(
-            F.col("price_date").alias("date"), F.struct("brent_key", "price").alias("price")
+            F.col("price_date").alias("date"), "brent_key", "price"
         )
         wanted = (F.col("home_code") == costing.home_code) & during("time_last_update_utc", costing.span)
         rate_rows = rates.where(wanted).select(
-            utc_date("time_last_update_utc").alias("date"),
-            F.struct("time_last_update_utc", "currency_key", "usd_rate").alias("rate"),
+            utc_date("time_last_update_utc").alias("date"), "time_last_update_utc", "currency_key", "usd_rate"
         )
         return stacked([wind_rows, price_rows, rate_rows])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        offers = batch.where("zone_id IS NULL").groupBy("date").agg(*_winning_quotes())
-        wind = batch.where("zone_id IS NOT NULL").groupBy(*ZONE_DAY).agg(*_wind_totals())
-        with reused(stacked([offers, wind])) as arrived:
-            quoted = arrived.where("zone_id IS NULL").select(*QUOTES.columns)
+        # One scan reduces all three feeds. Only wind has a zone, and only rates have an instant.
+        reduced = batch.groupBy(*ZONE_DAY, "time_last_update_utc").agg(
+            *_wind_totals(),
+            F.min("brent_key").alias("brent_key"),
+            F.min_by("price", "brent_key").alias("price"),
+            F.max("currency_key").alias("currency_key"),
+            F.max_by("usd_rate", "currency_key").alias("usd_rate"),
+        )
+        with reused(reduced) as arrived:
+            offers = arrived.where("zone_id IS NULL").select(
+                "date",
+                _quote("brent_key", "price").alias("price"),
+                _quote("time_last_update_utc", "currency_key", "usd_rate").alias("rate"),
+            )
+            quoted = offers.groupBy("date").agg(*_winning_quotes())
             # Refetched history repeats old quotes; only dates whose winner changed are recosted.
             winners = self.quotes.accumulate(quoted, batch_id, *_winning_quotes())
             self.quotes.upsert(winners.subtract(self.quotes.read(batch_id)), batch_id)
