@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windfare.functions.dates import HOUR, period_number
 from windfare.functions.numbers import hundredths
-from windfare.operators.skew import salted_join
+from windfare.operators.skew import hot_keys, salted_join
 
 _HOURS_PER_MASK = 64
 
@@ -45,21 +45,31 @@ def gap_ranges(weather: DataFrame) -> DataFrame:
 def spikes(weather: DataFrame, least_distance: float = 5, mad_multiple: float = 6) -> DataFrame:
     """Readings far from their day's median, both in m/s and in median absolute deviations.
 
-    The medians come from counts per distinct speed, so a day with any number of copies stays small.
-    Work is in hundredths, where medians are halves and quarters that doubles hold exactly.
+    An ordinary day is judged in one task. A hot day is first reduced to a count per distinct speed,
+    and its readings then look their speed up. Work is in hundredths, where medians are halves and
+    quarters that doubles hold exactly.
     """
     day = ["zone_id", "reading_date"]
     whole_day = Window.partitionBy(*day)
-    counts = weather.groupBy(*day, "avg_wind_speed").count().withColumn("speed", hundredths("avg_wind_speed"))
-    distance = F.abs(F.col("speed") - F.col("median"))
-    spiking = (
-        counts.withColumn("spread", F.max("speed").over(whole_day) - F.min("speed").over(whole_day))
-        .where(F.col("spread") > least_distance * 100)
-        .withColumn("median", F.percentile("speed", 0.5, F.col("count")).over(whole_day))
-        .withColumn("mad", F.percentile(distance, 0.5, F.col("count")).over(whole_day))
-        .where((distance > least_distance * 100) & (distance > mad_multiple * F.col("mad")))
-    )
-    return salted_join(weather, spiking, [*day, "avg_wind_speed"], "weather_key").select(
+    speed = hundredths("avg_wind_speed")
+    distance = F.abs(speed - F.col("median"))
+
+    def outlying(rows: DataFrame, copies: Column) -> DataFrame:
+        return (
+            rows.withColumn("spread", F.max(speed).over(whole_day) - F.min(speed).over(whole_day))
+            .where(F.col("spread") > least_distance * 100)
+            .withColumn("median", F.percentile(speed, 0.5, copies).over(whole_day))
+            .withColumn("mad", F.percentile(distance, 0.5, copies).over(whole_day))
+            .where((distance > least_distance * 100) & (distance > mad_multiple * F.col("mad")))
+        )
+
+    is_hot = hot_keys(weather, day)
+    found = outlying(weather if is_hot is None else weather.where(~is_hot), F.lit(1))
+    if is_hot is not None:
+        hot, key = weather.where(is_hot), [*day, "avg_wind_speed"]
+        speeds = outlying(hot.groupBy(*key).count(), F.col("count")).drop("count")
+        found = found.unionByName(salted_join(hot, speeds, key, "weather_key"))
+    return found.select(
         "weather_key",
         "zone_id",
         "reading_time",

@@ -60,7 +60,10 @@ def volatility(prices: DataFrame, length: int = 20) -> DataFrame:
 
 
 def benchmark_correlation(prices: DataFrame, benchmark: str = STANDARD.series, fewest_pairs: int = 3) -> DataFrame:
-    """Correlation and beta of each series' returns against the benchmark's, over their common dates."""
+    """Correlation and beta of each series' returns against the benchmark's, over their common dates.
+
+    The benchmark has one row per date, so it is broadcast.
+    """
     is_benchmark = F.col("series") == benchmark
     marks = _positive_prices(prices.where(is_benchmark)).select("price_date", F.col("price").alias("mark"))
     common = _positive_prices(prices.where(~is_benchmark)).join(F.broadcast(marks), "price_date")

@@ -51,7 +51,8 @@ def _wind_totals() -> list[Column]:
 class LiveCostFact(StreamJob):
     """Costs per zone and observed day; a late row of any feed corrects the days it belongs to.
 
-    A fact row carries the count and sum of its readings, so it can be recosted without them.
+    A fact row carries the count and sum of its readings, so it can be recosted without them. The
+    quotes have one row per calendar day, and are broadcast.
     """
 
     inputs = (schemas.STORED_WEATHER, schemas.STORED_PRICES, schemas.STORED_RATES)

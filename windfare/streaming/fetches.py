@@ -67,8 +67,8 @@ class RateBoard(StreamJob):
 class RunReadiness(StreamJob):
     """When each zone's daily run first had its wind, its price and its rates.
 
-    Price and rates are shared by all zones, so they are kept once per run date, and a change to
-    them updates the rows of that date.
+    Price and rates are shared by all zones, so they are kept once per run date, few enough rows to
+    broadcast, and a change to them updates the rows of that date.
     """
 
     inputs = (schemas.WIND_PAYLOADS, schemas.PRICE_PAYLOADS, schemas.RATE_PAYLOADS)
