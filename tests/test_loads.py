@@ -123,6 +123,23 @@ def test_a_load_that_failed_midway_is_finished_by_running_it_again(spark, week,
     assert [len(rows) for rows in after] == [len({row[0] for row in rows}) for rows in after] == [6, 5, 6]
 
 
+def test_keys_continue_after_rows_that_were_stored_without_a_mark(spark, week, store):
+    loads.append_feed(week, store, PRICES)
+    store.append(PRICES.table, frame(spark, PRICES.table, [(40, "GAS", date(2025, 6, 2), 2.0)]))
+    assert values(loads.append_feed(week, store, PRICES), "brent_key") == [(key,) for key in range(41, 47)]
+
+
+def test_a_repeated_daily_load_adds_no_file_to_the_dimensions(week, zones, store):
+    def dimension_files() -> set[Path]:
+        folders = (store.folder(table) for item in DIMENSIONS for table in (item.table, item.marks))
+        return {path for folder in folders for path in Path(folder).rglob("*.parquet")}
+
+    first = values(loads.run_daily_load(week, store, zones, date(2025, 6, 2), WEEK))
+    written = dimension_files()
+    assert values(loads.run_daily_load(week, store, zones, date(2025, 6, 2), WEEK)) == first
+    assert written and dimension_files() == written
+
+
 def test_output_left_by_a_killed_application_is_never_published(week, store, tmp_path):
     loads.append_feed(week, ParquetStore(store.spark, str(tmp_path / "other")), PRICES)
     leftovers = Path(store.folder(PRICES.table), "_temporary", "0", "task_202501010000_0001_m_000000")

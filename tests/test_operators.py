@@ -53,15 +53,17 @@ def test_a_long_document_is_read_to_its_end(spark):
 
 def test_keys_are_consecutive_across_uneven_and_empty_partitions(spark):
     rows = spark.range(0, 3000, numPartitions=12).where("id % 1000 < 300").select((-F.col("id") * 10**12).alias("id"))
-    assert values(numbered(rows, "key", after=2**40), "key") == [(2**40 + n,) for n in range(1, 901)]
-    assert [key for _, key in values(numbered(rows, "key", order_by=["id"]))] == list(range(1, 901))
-    assert numbered(rows.where("id > 0"), "key").count() == 0
+    keyed, keys = numbered(rows, "key", after=2**40)
+    assert values(keyed, "key") == [(2**40 + n,) for n in range(1, 901)] == [(key,) for key in keys]
+    assert [key for _, key in values(numbered(rows, "key", order_by=["id"]).rows)] == list(range(1, 901))
+    nothing = numbered(rows.where("id > 0"), "key")
+    assert nothing.rows.count() == len(nothing.keys) == 0
 
 
 def test_keys_stay_with_their_rows_when_shuffle_output_is_lost(spark):
     # Each evaluation draws other partitions, as the retry of an order-dependent stage would.
     rows = spark.range(0, 2000, numPartitions=4).repartition(6, F.expr("reflect('java.lang.Math', 'random')"))
-    keyed = numbered(rows, "key")
+    keyed = numbered(rows, "key").rows
     before = values(keyed)
     jvm_env = spark.sparkContext._jsc.sc().env()
     jvm_env.mapOutputTracker().removeOutputsOnExecutor(jvm_env.executorId())

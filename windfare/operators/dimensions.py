@@ -33,6 +33,11 @@ class Dimension:
         named = {self.key, *self.natural_key, *self.measures}
         return [*self.measures, *(column for column in self.table.columns if column not in named)]
 
+    @property
+    def marks(self) -> schemas.Table:
+        """The table that records which of this dimension's keys are spent."""
+        return schemas.KEY_MARKS.named(f"{self.key}_marks")
+
     def day(self) -> Column:
         """The calendar day a row belongs to, null if it is undated."""
         column = self.table.dated_by or self.moment

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windfare.costing import Span
-from windfare.functions.dates import month_start
+from windfare.functions.dates import during, month_start, utc_date
 
 _MOST_SPANS = 48
 
@@ -47,3 +48,8 @@ def spans_of(rows: DataFrame, day: Column | str) -> list[Span]:
     months = rows.groupBy(month_start(day)).agg(F.min(day).alias("first"), F.max(day).alias("last"))
     spans = sorted(Span(month.first, month.last) for month in months.where("first IS NOT NULL").collect())
     return spans if len(spans) <= _MOST_SPANS else [Span(spans[0].first, spans[-1].last)]
+
+
+def on_days_of(rows: DataFrame, moment: str) -> Column:
+    """A filter that reaches the scan and passes at least the instants that ``rows`` has in that column."""
+    return reduce(or_, (during(moment, span) for span in spans_of(rows, utc_date(moment))), F.lit(False))

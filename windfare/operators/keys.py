@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,14 @@ from windfare.session import pinned
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
-def numbered(rows: DataFrame, name: str, after: int = 0, order_by: Sequence[str] = ()) -> DataFrame:
+class Numbered(NamedTuple):
+    """Rows with their new key column, and the keys that it holds."""
+
+    rows: DataFrame
+    keys: range
+
+
+def numbered(rows: DataFrame, name: str, after: int = 0, order_by: Sequence[str] = ()) -> Numbered:
     """Add ``after + 1``, ``after + 2``, ... without gaps, in the order of ``order_by`` if given.
 
     The rows are pinned first, so a retried task sees them in the same places and gives out the
@@ -23,7 +31,8 @@ def numbered(rows: DataFrame, name: str, after: int = 0, order_by: Sequence[str]
     """
     fixed = pinned(rows.orderBy(*order_by) if order_by else rows)
     counted = dict(fixed.groupBy(F.spark_partition_id()).count().collect())
-    sizes = [counted.get(partition, 0) for partition in range(max(counted, default=0))]
-    first_of_partition = constant_array(list(accumulate(sizes, initial=after + 1)), "bigint")[F.spark_partition_id()]
+    sizes = (counted.get(partition, 0) for partition in range(max(counted, default=0) + 1))
+    firsts = list(accumulate(sizes, initial=after + 1))
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    return fixed.withColumn(name, first_of_partition + place)
+    key = constant_array(firsts, "bigint")[F.spark_partition_id()] + place
+    return Numbered(fixed.withColumn(name, key), range(firsts[0], firsts[-1]))

@@ -1,4 +1,8 @@
-"""Adding rows to a dimension under fresh surrogate keys."""
+"""Adding rows to a dimension under fresh surrogate keys.
+
+Beside each dimension lies a small table of marks: keys up to a mark are spent. Marks keep keys that
+a rewrite removed from being given out again, and spare a load the scan of every stored key.
+"""
 
 from __future__ import annotations
 
@@ -8,32 +12,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windfare.operators.dimensions import Dimension
-from windfare.operators.keys import numbered
-from windfare.schemas import KEY_MARKS
+from windfare.operators.keys import Numbered, numbered
 from windfare.sources.store import Store
 
 
 def last_key(store: Store, dimension: Dimension) -> int:
-    """The largest key ever given out, 0 if none; keys that a rewrite removed are not reused."""
-    marks = store.read(KEY_MARKS).where(F.col("dimension") == dimension.label).select("last_key")
-    return marks.union(store.read(dimension.table).select(dimension.key)).agg(F.max("last_key")).first()[0] or 0
+    """The largest key ever given out, 0 if none.
+
+    Rows above the mark, such as those of a load that stopped before marking them, still count. The
+    files' own statistics let the scan skip all others.
+    """
+    (marked,) = store.read(dimension.marks).agg(F.max("last_key")).na.fill(0).first()
+    unmarked = store.read(dimension.table).where(F.col(dimension.key) > marked)
+    return unmarked.agg(F.max(dimension.key)).first()[0] or marked
 
 
-def with_new_keys(store: Store, dimension: Dimension, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+def with_new_keys(store: Store, dimension: Dimension, rows: DataFrame, order_by: Sequence[str] = ()) -> Numbered:
     return numbered(rows, dimension.key, last_key(store, dimension), order_by)
 
 
+def append_keyed(store: Store, dimension: Dimension, keyed: Numbered) -> None:
+    """Store rows that have their keys. Without any, nothing is written."""
+    if keyed.keys:
+        store.append(dimension.table, keyed.rows)
+        _mark(store, dimension, keyed.keys[-1])
+
+
 def append_rows(store: Store, dimension: Dimension, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows with consecutive keys, unchecked, and return them with their keys."""
     keyed = with_new_keys(store, dimension, rows, order_by)
-    store.append(dimension.table, keyed)
-    return keyed
+    append_keyed(store, dimension, keyed)
+    return keyed.rows
 
 
 def rewrite_dimension(store: Store, dimension: Dimension, rows: DataFrame, highest: int, by_day: bool = False) -> None:
     """Replace the dimension, first noting that keys up to ``highest`` are spent."""
-    mark = store.spark.range(1, numPartitions=1).select(
-        F.lit(dimension.label).alias("dimension"), F.lit(highest).cast("bigint").alias("last_key")
-    )
-    store.append(KEY_MARKS, mark)
+    _mark(store, dimension, highest)
     store.rewrite(dimension.table, rows, by_day)
+
+
+def _mark(store: Store, dimension: Dimension, key: int) -> None:
+    mark = store.spark.range(1, numPartitions=1).select(F.lit(key).cast("bigint").alias("last_key"))
+    store.append(dimension.marks, mark)

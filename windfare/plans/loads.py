@@ -18,7 +18,7 @@ from windfare.operators import feeds
 from windfare.operators.calendar import calendar
 from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Dimension, first_offered, unseen
 from windfare.operators.fact import daily_fact, zone_fact
-from windfare.operators.frames import stacked
+from windfare.operators.frames import on_days_of, stacked
 from windfare.plans.appends import append_rows
 from windfare.plans.landing import stamped
 from windfare.schemas import DAILY_FACT, DIM_DATE, LOAD_LOG, ZONE_FACT
@@ -96,16 +96,20 @@ def run_daily_load(
     landing: Landing, store: Store, zones: DataFrame, run_date: date, costing: Costing = STANDARD
 ) -> DataFrame:
     """Add what the run of one date fetched about that date, and rebuild the zone fact from all history."""
-    one_day = timedelta(days=1)
-    # A reading is dated in its own offset, so its instant may fall on a neighbouring UTC day.
-    scopes = {
-        WEATHER: during("reading_time", Span(run_date - one_day, run_date + one_day)),
-        PRICES: _priced_in(costing, Span(run_date, run_date)),
-    }
 
     def append_day(dimension: Dimension) -> None:
         payloads = landing.payloads(FEED_OF[dimension]).where(F.col("run_date") == run_date)
-        _append_unseen(store, dimension, _run_day_records(payloads, dimension, costing), scopes.get(dimension))
+        records = _run_day_records(payloads, dimension, costing)
+        if dimension is WEATHER:
+            # A reading is dated in its own offset, so its instant may fall on a neighbouring UTC day.
+            scope = during(WEATHER.moment, Span(run_date - timedelta(days=1), run_date + timedelta(days=1)))
+        elif dimension is PRICES:
+            scope = _priced_in(costing, Span(run_date, run_date))
+        else:
+            # A snapshot may be of any age, so the records themselves say which days to look at.
+            records = pinned(records)
+            scope = on_days_of(records, RATES.moment)
+        _append_unseen(store, dimension, records, scope)
 
     write_calendar(store, costing)
     side_by_side(store.spark, append_day, DIMENSIONS)

@@ -10,10 +10,10 @@ from windfare.functions.dates import utc_date, within
 from windfare.operators.dimensions import PRICES, WEATHER, Dimension, first_stored, unseen
 from windfare.operators.fact import ZONE_DAY, daily_wind, fact_columns, with_quotes
 from windfare.operators.feeds import daily_prices, usable_messages
-from windfare.operators.frames import spans_of, top_row
+from windfare.operators.frames import on_days_of, spans_of, top_row
 from windfare.operators.keys import numbered
 from windfare.operators.skew import salted_join
-from windfare.plans.appends import append_rows, last_key, rewrite_dimension, with_new_keys
+from windfare.plans.appends import append_keyed, append_rows, last_key, rewrite_dimension, with_new_keys
 from windfare.schemas import DIM_WEATHER, WEATHER_KEY_MAP, ZONE_FACT
 from windfare.session import pinned
 from windfare.sources.store import Store, read_star
@@ -64,7 +64,7 @@ def _merge(store: Store, dimension: Dimension, source: DataFrame) -> DataFrame:
         F.when(previous.isNull(), "inserted").when(new != previous, "updated").otherwise("unchanged").alias("action"),
     )
     spent = last_key(store, dimension)
-    keyed = numbered(merged, "spare_key", spent).withColumn(dimension.key, F.coalesce(dimension.key, "spare_key"))
+    keyed = numbered(merged, "spare_key", spent).rows.withColumn(dimension.key, F.coalesce(dimension.key, "spare_key"))
     rewrite_dimension(store, dimension, keyed, spent)
     return keyed.drop("spare_key")
 
@@ -95,8 +95,9 @@ def refresh_fact(store: Store, wind_hours: DataFrame, costing: Costing = STANDAR
     the readings new and repeats the work, whereas the other order would leave the fact stale.
     """
     earliest = top_row(usable_messages(wind_hours), WEATHER.natural_key, _FETCH_ORDER, highest=False)
-    added = with_new_keys(store, WEATHER, _dated(unseen(earliest, store.read(DIM_WEATHER), WEATHER)))
-    added = added.select(*DIM_WEATHER.columns)
+    known = store.read(DIM_WEATHER).where(on_days_of(wind_hours, "reading_time"))
+    keyed = with_new_keys(store, WEATHER, _dated(unseen(earliest, known, WEATHER)))
+    added = keyed.rows.select(*DIM_WEATHER.columns)
     spans = spans_of(added.where(within("reading_date", [costing.span])), "reading_date")
 
     star = read_star(store, spans)
@@ -111,7 +112,7 @@ def refresh_fact(store: Store, wind_hours: DataFrame, costing: Costing = STANDAR
         )
     )
     store.replace_rows(ZONE_FACT, recosted, ZONE_DAY)
-    store.append(DIM_WEATHER, added)
+    append_keyed(store, WEATHER, keyed)
     return recosted.select(
         *ZONE_DAY,
         "new_readings",

@@ -118,5 +118,5 @@ DAILY_FACT = table("fact_daily_cost", **_FACT_TYPES)
 ZONE_FACT = table("fact_zone_cost", dated_by="date", zone_id="bigint", **_FACT_TYPES)
 
 LOAD_LOG = table("load_log", feed="string", run_date="date", payloads="bigint", candidates="bigint", appended="bigint")
-KEY_MARKS = table("key_marks", dimension="string", last_key="bigint")
+KEY_MARKS = table("key_marks", last_key="bigint")
 WEATHER_KEY_MAP = table("weather_key_map", removed_key="bigint", kept_key="bigint")
