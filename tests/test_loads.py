@@ -13,7 +13,7 @@ from tests.rows import HandLanding, at, frame, hour, payloads, price_list, snaps
 from windfare import schemas
 from windfare.costing import Costing
 from windfare.operators.dimensions import DIMENSIONS, PRICES, WEATHER
-from windfare.plans import loads, upkeep
+from windfare.plans import loads, single_site, upkeep
 from windfare.sources.database import open_database
 from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED
 from windfare.sources.store import ParquetStore
@@ -209,3 +209,15 @@ def test_compaction_maps_every_removed_key_and_never_frees_it(week, store):
     assert values(store.read(schemas.WEATHER_KEY_MAP)) == [(key + 6, key) for key in range(1, 7)]
     loads.append_feed(week, store, WEATHER)
     assert values(store.read(WEATHER.table), "weather_key") == [(key,) for key in (*range(1, 7), *range(13, 19))]
+
+
+def test_single_site_tables_in_a_database_are_adopted_as_they_were_published(spark, week, store, tmp_path):
+    loads.run_transformation(week, store, WEEK)
+    adopted = ParquetStore(spark, str(tmp_path / "adopted"))
+    with open_database(spark) as site:
+        assert costs_in(single_site.publish(store, site, WEEK)) == COSTS
+        assert values(site.read(schemas.SITE_PRICES), "period", "value")[0] == (date(2024, 12, 31), 74.0)
+        single_site.adopt(site, adopted, zone_id=1, costing=WEEK)
+        with pytest.raises(ValueError, match="collide"):
+            single_site.adopt(site, adopted, zone_id=2, costing=WEEK)
+    assert contents(adopted) == contents(store)

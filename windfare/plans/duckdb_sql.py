@@ -170,6 +170,10 @@ SYNC_STAR_WITH_DATABASE = " UNION ALL ".join(
     for name, (stored, key, *_) in _DIMENSIONS.items()
 )
 
+PUBLISH_SINGLE_SITE = f"""
+SELECT fact.*, price_date AS period, price AS value
+FROM ({BUILD_DAILY_COST_FACT}) fact LEFT JOIN stored_prices USING (brent_key)"""
+
 APPEND_KEYED_READINGS = f"""
 SELECT record_id,
        (SELECT coalesce(max(weather_key), 0) FROM stored_weather)

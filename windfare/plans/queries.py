@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from windfare.costing import STANDARD
 from windfare.operators.dimensions import PRICES, RATES, WEATHER, Dimension
 from windfare.operators.versions import price_versions
-from windfare.plans import landing, loads, sync, upkeep
+from windfare.plans import landing, loads, single_site, sync, upkeep
+from windfare.schemas import SITE_PRICES
 from windfare.session import pinned, scratch_folder
 from windfare.sources.database import Database, open_database
 from windfare.sources.files import save
@@ -126,6 +127,13 @@ def sync_star_with_database(spark: SparkSession, data_dir: str, database: Databa
         return pinned(sync.control_totals(read_star(target)))
 
 
+def publish_single_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star in the form a one-site dashboard reads, and look each fact row's price up there."""
+    target = ParquetStore(spark, scratch_folder(spark, "site"))
+    fact = single_site.publish(trial_store(Tables(spark, data_dir)), target)
+    return fact.join(target.read(SITE_PRICES), "brent_key", "left").select(*fact.columns, "period", "value")
+
+
 def append_keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the hourly messages under keys that continue the stored ones without a gap."""
     tables = Tables(spark, data_dir)

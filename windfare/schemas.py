@@ -117,6 +117,21 @@ _FACT_TYPES = {
 DAILY_FACT = table("fact_daily_cost", **_FACT_TYPES)
 ZONE_FACT = table("fact_zone_cost", dated_by="date", zone_id="bigint", **_FACT_TYPES)
 
+# The same star for a single site, under the table and column names that its dashboards read.
+SITE_WEATHER = table(
+    "dim_weather", dated_by="date", weather_key="bigint", time="timestamp", avg_wind_speed="double", date="date"
+)
+SITE_PRICES = table("dim_brent_prices", brent_key="bigint", period="date", value="double")
+SITE_RATES = table(
+    "dim_currency_rates",
+    currency_key="bigint",
+    base_code="string",
+    usd_rate="double",
+    eur_rate="double",
+    time_last_update_utc="timestamp",
+)
+SITE_FACT = DAILY_FACT.named("fact_shipping_costs")
+
 LOAD_LOG = table("load_log", feed="string", run_date="date", payloads="bigint", candidates="bigint", appended="bigint")
 KEY_MARKS = table("key_marks", last_key="bigint")
 WEATHER_KEY_MAP = table("weather_key_map", removed_key="bigint", kept_key="bigint")
