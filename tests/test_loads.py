@@ -129,6 +129,13 @@ def test_keys_continue_after_rows_that_were_stored_without_a_mark(spark, week, s
     assert values(loads.append_feed(week, store, PRICES), "brent_key") == [(key,) for key in range(41, 47)]
 
 
+def test_readings_at_the_ends_of_time_are_loaded_once(spark, store):
+    # Placeholder times, made up for the test, whose UTC years are 0 and 10000.
+    hours = [hour("0001-01-01T00:00:00+01:00", a=1), hour("9999-12-31T23:59:59-05:00", a=2)]
+    landing = HandLanding(spark, {WIND_FEED.name: payloads(spark, WIND_FEED, [{"hours": hours}])})
+    assert [loads.append_history(landing, store, WEATHER).count() for _ in range(2)] == [2, 0]
+
+
 def test_a_repeated_daily_load_adds_no_file_to_the_dimensions(week, zones, store):
     def dimension_files() -> set[Path]:
         folders = (store.folder(table) for item in DIMENSIONS for table in (item.table, item.marks))

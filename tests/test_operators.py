@@ -11,7 +11,7 @@ from tests.rows import at, frame, hour, payloads, values
 from windfare import schemas
 from windfare.operators import feeds
 from windfare.operators.documents import with_document
-from windfare.operators.frames import spans_of
+from windfare.operators.frames import on_days_of, spans_of
 from windfare.operators.keys import numbered
 from windfare.schemas import table
 from windfare.sources.landing import WIND_FEED
@@ -71,7 +71,8 @@ def test_keys_stay_with_their_rows_when_shuffle_output_is_lost(spark):
     assert sorted(key for _, key in before) == list(range(1, 2001))
 
 
-def test_spans_skip_the_months_between_outliers(spark):
-    days = [date(1999, 1, 5), date(2025, 6, 2), date(2025, 6, 20), None]
+def test_spans_join_touching_months_and_skip_those_between_outliers(spark):
+    days = [date(1999, 1, 5), date(2025, 6, 2), date(2025, 6, 30), date(2025, 7, 1), date(2025, 7, 4), None]
     rows = frame(spark, table("days", day="date"), [(day,) for day in days])
-    assert spans_of(rows, "day") == [(days[0], days[0]), (days[1], days[2])]
+    assert spans_of(rows, "day") == [(days[0], days[0]), (days[1], days[4])]
+    assert values(rows.where(on_days_of(rows.where("day < '2000-01-01'"), "day"))) == [(days[0],)]

@@ -15,8 +15,8 @@ from windfare.costing import Span
 HOUR = 3600
 DAY = 24 * HOUR
 MICROS = 1_000_000
+EPOCH = date(1970, 1, 1)
 
-_EPOCH = date(1970, 1, 1)
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 # The forms in which the feeds write time: 2025-06-02, 2025-06-02T00:00:00+00:00 and
@@ -62,7 +62,7 @@ def utc_date(moment: Column | str) -> Column:
 def date_of_epoch(seconds: Column) -> Column:
     """The UTC day of epoch seconds; null outside the years 1 to 9999."""
     day = F.floor(seconds / DAY)
-    in_range = day.between((date.min - _EPOCH).days, (date.max - _EPOCH).days)
+    in_range = day.between((date.min - EPOCH).days, (date.max - EPOCH).days)
     return F.when(in_range, F.date_from_unix_date(day.try_cast("int")))
 
 
@@ -96,6 +96,6 @@ def within(day: Column | str, spans: Sequence[Span]) -> Column:
 
 def during(moment: str, span: Span) -> Column:
     """Whether the instant's UTC day lies in the span, as comparisons that reach the scan."""
-    opens = F.timestamp_seconds(F.lit((span.first - _EPOCH).days * DAY))
-    closes = F.timestamp_seconds(F.lit(((span.last - _EPOCH).days + 1) * DAY))
+    opens = F.timestamp_seconds(F.lit((span.first - EPOCH).days * DAY))
+    closes = F.timestamp_seconds(F.lit(((span.last - EPOCH).days + 1) * DAY))
     return (F.col(moment) >= opens) & (F.col(moment) < closes)

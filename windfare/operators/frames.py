@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windfare.costing import Span
-from windfare.functions.dates import during, month_start, utc_date
+from windfare.functions.dates import DAY, EPOCH, month_start, utc_date
 
 _MOST_SPANS = 48
 
@@ -45,11 +46,27 @@ def top_row(
 
 def spans_of(rows: DataFrame, day: Column | str) -> list[Span]:
     """A short list of spans that covers every date in ``rows``, for pruning another table's scan."""
-    months = rows.groupBy(month_start(day)).agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    spans = sorted(Span(month.first, month.last) for month in months.where("first IS NOT NULL").collect())
-    return spans if len(spans) <= _MOST_SPANS else [Span(spans[0].first, spans[-1].last)]
+    return [Span(EPOCH + timedelta(first), EPOCH + timedelta(last)) for first, last in _day_ranges(rows, day)]
 
 
 def on_days_of(rows: DataFrame, moment: str) -> Column:
-    """A filter that reaches the scan and passes at least the instants that ``rows`` has in that column."""
-    return reduce(or_, (during(moment, span) for span in spans_of(rows, utc_date(moment))), F.lit(False))
+    """A filter that reaches the scan and passes at least the dates or instants ``rows`` has in that column."""
+    is_date = dict(rows.dtypes)[moment] == "date"
+
+    def start_of(day: int) -> Column:
+        return F.date_from_unix_date(F.lit(day)) if is_date else F.timestamp_seconds(F.lit(day * DAY))
+
+    ranges = _day_ranges(rows, moment if is_date else utc_date(moment))
+    tests = ((F.col(moment) >= start_of(first)) & (F.col(moment) < start_of(last + 1)) for first, last in ranges)
+    return reduce(or_, tests, F.lit(False))
+
+
+def _day_ranges(rows: DataFrame, day: Column | str) -> list[tuple[int, int]]:
+    """First and last days, counted from the epoch. Only one row per month is collected."""
+    number = F.unix_date(day)
+    months = rows.groupBy(month_start(day)).agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    ranges: list[tuple[int, int]] = []
+    for first, last in sorted(months.select("first", "last").dropna().collect()):
+        follows_on = ranges and ranges[-1][1] + 1 == first
+        ranges.append((ranges.pop()[0] if follows_on else first, last))
+    return ranges if len(ranges) <= _MOST_SPANS else [(ranges[0][0], ranges[-1][1])]

@@ -7,13 +7,12 @@ after a failure at any point the remedy is to run them again.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD, Costing, Span
-from windfare.functions.dates import during
 from windfare.operators import feeds
 from windfare.operators.calendar import calendar
 from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Dimension, first_offered, unseen
@@ -78,8 +77,8 @@ def append_history(landing: Landing, store: Store, dimension: Dimension, costing
     """One dimension's part of the history load. Returns the rows it appended."""
     records = clean(landing.payloads(FEED_OF[dimension]), dimension, costing)
     if dimension is PRICES:
-        return _append_unseen(store, dimension, records, _priced_in(costing, Span(costing.start, date.max)))
-    return _append_unseen(store, dimension, records)
+        records = feeds.prices_of(records, costing.series, Span(costing.start, date.max))
+    return _append_unseen(store, dimension, _offers(records), costing)
 
 
 def run_history_load(landing: Landing, store: Store, zones: DataFrame, costing: Costing = STANDARD) -> DataFrame:
@@ -99,17 +98,7 @@ def run_daily_load(
 
     def append_day(dimension: Dimension) -> None:
         payloads = landing.payloads(FEED_OF[dimension]).where(F.col("run_date") == run_date)
-        records = _run_day_records(payloads, dimension, costing)
-        if dimension is WEATHER:
-            # A reading is dated in its own offset, so its instant may fall on a neighbouring UTC day.
-            scope = during(WEATHER.moment, Span(run_date - timedelta(days=1), run_date + timedelta(days=1)))
-        elif dimension is PRICES:
-            scope = _priced_in(costing, Span(run_date, run_date))
-        else:
-            # A snapshot may be of any age, so the records themselves say which days to look at.
-            records = pinned(records)
-            scope = on_days_of(records, RATES.moment)
-        _append_unseen(store, dimension, records, scope)
+        _append_unseen(store, dimension, _offers(_run_day_records(payloads, dimension, costing)), costing)
 
     write_calendar(store, costing)
     side_by_side(store.spark, append_day, DIMENSIONS)
@@ -126,8 +115,9 @@ def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Cost
     def catch_up(dimension: Dimension) -> DataFrame:
         feed = FEED_OF[dimension]
         payloads = landing.payloads(feed)
-        records = pinned(_run_day_records(payloads, dimension, costing).drop("fetch_id", "position"))
-        stages = {"payloads": payloads, "candidates": records, "appended": _append_unseen(store, dimension, records)}
+        offers = _offers(_run_day_records(payloads, dimension, costing))
+        appended = _append_unseen(store, dimension, offers, costing)
+        stages = {"payloads": payloads, "candidates": offers, "appended": appended}
         return stacked(
             rows.select(F.lit(feed.name).alias("feed"), "run_date", F.lit(stage).alias("stage"))
             for stage, rows in stages.items()
@@ -142,10 +132,6 @@ def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Cost
     return log
 
 
-def _priced_in(costing: Costing, span: Span) -> Column:
-    return (F.col("series") == costing.series) & F.col("price_date").between(*span)
-
-
 def _run_day_records(payloads: DataFrame, dimension: Dimension, costing: Costing) -> DataFrame:
     """The records a daily load takes: wind and prices dated their own run date, and any snapshot."""
     if dimension is RATES:
@@ -154,9 +140,14 @@ def _run_day_records(payloads: DataFrame, dimension: Dimension, costing: Costing
     return records.where(F.col("series") == costing.series) if dimension is PRICES else records
 
 
-def _append_unseen(store: Store, dimension: Dimension, records: DataFrame, scope: Column | None = None) -> DataFrame:
-    """Append one record per new natural key. ``scope`` filters on that key, and prunes the stored scan."""
-    stored = store.read(dimension.table)
-    if scope is not None:
-        records, stored = records.where(scope), stored.where(scope)
-    return append_rows(store, dimension, unseen(first_offered(records, dimension), stored, dimension))
+def _offers(records: DataFrame) -> DataFrame:
+    """The records, parsed once for the several looks that follow."""
+    return pinned(records.drop("fetch_id", "position"))
+
+
+def _append_unseen(store: Store, dimension: Dimension, offers: DataFrame, costing: Costing) -> DataFrame:
+    """Append one offer per new natural key. Of the stored rows, only the days on offer are compared."""
+    stored = store.read(dimension.table).where(on_days_of(offers, dimension.moment))
+    if dimension is PRICES:
+        stored = stored.where(F.col("series") == costing.series)
+    return append_rows(store, dimension, unseen(first_offered(offers, dimension), stored, dimension))
