@@ -12,7 +12,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windfare.llm.frames import utf8, with_computed
+from windfare.llm.expressions import utf8
+from windfare.llm.frames import with_computed
 
 # The pattern that the public 50k rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

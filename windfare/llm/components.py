@@ -1,0 +1,43 @@
+"""Connected components by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from windfare.operators.skew import salted_join
+from windfare.session import pinned
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For two columns of linked ids: each ``node`` that reaches a smaller one, and the smallest as ``component``.
+
+    The number of passes grows with the logarithm of a component's width. Each is checkpointed, and none
+    gathers a node's neighbours in one task. Links with a null end, and of a node to itself, are ignored.
+    """
+    left, right = links.columns
+    edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+    edges = pinned(edges.where("high > low").distinct())
+    while not _are_stars(edges):
+        edges = pinned(_small_star(_large_star(edges), like=edges))
+    return edges.toDF("node", "component")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node points to at most one other, and only if none points to it."""
+    ends = edges.select(F.inline(F.expr("array(struct(high AS node, 1 AS up), struct(low AS node, 0 AS up))")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("parents"), F.count("*").alias("degree"))
+    return nodes.where("parents > 0 AND degree > 1").count() == 0
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at its smallest one."""
+    parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
+    return salted_join(edges, parents, ["low"], "high", "left").select("high", F.coalesce("parent", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
+    """Point each node, and its smaller neighbours, at the smallest of them."""
+    parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+    moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
+    return salted_join(edges, parents, ["high"], "low", like=like).select(moved, "parent").toDF("high", "low").distinct()

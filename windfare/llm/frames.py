@@ -14,6 +14,7 @@ from windfare.session import scratch_folder
 
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_BATCH = 1 << 16
 
 
@@ -23,20 +24,23 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
-def utf8(text: Column | str) -> Column:
-    """A text's bytes; null counts as empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
-
-
-def uniform(*seeds: Column | str) -> Column:
-    """A number in [0, 1) that depends only on ``seeds``, so that a retried task draws it again."""
-    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of ``rows`` that new columns of these names do not replace."""
     taken = {name.lower() for name in names}
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name.lower() not in taken]
+    return [F.col(_quoted(name)) for name in rows.columns if name.lower() not in taken]
+
+
+def applied_to(rows: DataFrame, step: Callable[[DataFrame], DataFrame], shown: Sequence[str] = ("text",)) -> DataFrame:
+    """Run a step that sees only the ``shown`` columns, and return the columns of ``rows``.
+
+    The others travel in one struct, so no column that the step adds can replace them.
+    """
+    result = step(rows.select(*shown, F.struct(*other_columns(rows, shown)).alias("hidden")))
+    return result.select(*(name if name in shown else f"hidden.{_quoted(name)}" for name in rows.columns))
 
 
 def with_computed(rows: DataFrame, function: Callable[..., tuple], inputs: Sequence[Column], added: str) -> DataFrame:
@@ -94,7 +98,15 @@ def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back: compressed, prunable and safe from lost executors."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write ``rows`` to the shared folder and read them back: compressed, prunable and safe from lost executors.
+
+    Nothing needs the shuffle files behind them afterwards, so Spark is asked to free those at once.
+    """
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, purpose)
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)

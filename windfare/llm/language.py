@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windfare.llm.frames import uniform, utf8, with_computed
+from windfare.llm.expressions import uniform, utf8
+from windfare.llm.frames import with_computed
 
 UNDETERMINED = "und"
 

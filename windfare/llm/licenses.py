@@ -11,7 +11,8 @@ from typing import NamedTuple
 import zstandard
 from pyspark.sql import DataFrame
 
-from windfare.llm.frames import utf8, with_computed
+from windfare.llm.expressions import utf8
+from windfare.llm.frames import with_computed
 from windfare.llm.license_texts import CUES, NOTICES
 
 _WORD = re.compile(r"\w+(?:\.\d+)*")

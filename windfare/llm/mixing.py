@@ -9,7 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windfare.llm.frames import other_columns, uniform, with_computed
+from windfare.llm.expressions import uniform
+from windfare.llm.frames import other_columns, with_computed
 from windfare.operators.skew import salted_join
 from windfare.session import pinned
 

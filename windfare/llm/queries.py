@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windfare.llm import bpe, language, licenses, mixing, warc
+from windfare.llm import bpe, jaccard, language, licenses, mixing, neighbours, repeats, warc
 from windfare.session import scratch_folder
 
 
@@ -18,6 +18,19 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without every copy, the first included, of any 400 bytes that repeat."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = repeats.remove_repeats(docs, keep_first=False, whole_characters=False)
+    return cleaned.select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw the fifth of them that is ``held_out``."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
@@ -26,6 +39,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product that the index finds."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors, k=20), vectors.where("vec_id % 20 = 0"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in the shared folder, and list the records that are read back."""
     archives = scratch_folder(spark, "archives")
@@ -38,9 +57,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = bpe.Tokenizer.from_file()
     decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of Jaccard similarity 0.85 or more on four-word shingles."""
+    return jaccard.similarity_groups(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

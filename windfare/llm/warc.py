@@ -18,7 +18,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windfare.llm.frames import map_partitions, stored, uniform, utf8
+from windfare.llm.expressions import uniform, utf8
+from windfare.llm.frames import map_partitions, stored
 from windfare.operators.skew import salted_join
 from windfare.session import task_count
 
