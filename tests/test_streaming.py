@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.comparing import answer, assert_same
-from tests.rows import arrow, at, values
+from tests.rows import arrow, at, frame, values
 from windfare import schemas
 from windfare.sources.tables import Tables
 from windfare.streaming import duckdb_sql as sql
@@ -44,8 +45,7 @@ def failing_after_its_writes(job: type) -> type:
 
 
 @pytest.mark.parametrize("job", FINAL_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_waves_with_stops_and_a_failure(spark, awkward_tables, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(job, "snapshot_every", 2)
+def test_shuffled_waves_with_stops_and_a_failure(spark, awkward_tables, tmp_path, job):
     arrivals, chance, waves = Tables(spark, str(tmp_path / "arrivals")), random.Random(5), 3
     shuffled = {name: rows.take(chance.sample(range(len(rows)), len(rows))) for name, rows in awkward.tables().items()}
     settings = {"zones": Tables(spark, awkward_tables).zones} if job in (LiveCostFact, BasinWindows) else {}
@@ -79,10 +79,11 @@ def test_a_silence_opens_as_time_passes_and_is_withdrawn_by_a_late_fetch(spark,
     assert arrive(3, 1, "2025-06-02T12:00", 200) == []
 
 
-def test_a_day_is_published_once_and_later_messages_are_set_aside(spark, tmp_path):
-    def message(record_id: int, fetched: str, described: str, speed: float) -> tuple:
-        return record_id, 1, at(fetched), at(described), [{"provider": "a", "speed": speed}]
+def message(record_id: int, fetched: str, described: str, speed: float) -> tuple:
+    return record_id, 1, at(fetched), at(described), [{"provider": "a", "speed": speed}]
+
 
+def test_a_day_is_published_once_and_later_messages_are_set_aside(spark, tmp_path):
     job, tables = ClosingDays(spark, str(tmp_path / "job"), wait_hours=24), Tables(spark, str(tmp_path / "in"))
     first = message(1, "2025-06-01", "2025-06-01T05:00", 4.0)
     deliver(tmp_path / "in", schemas.WIND_HOURS, "a", [first, message(2, "2025-06-02T23:59", "2025-06-01T06:00", 6.0)])
@@ -92,7 +93,58 @@ def test_a_day_is_published_once_and_later_messages_are_set_aside(spark, tmp_pat
     failing = failing_after_its_writes(ClosingDays)(spark, job.folder, wait_hours=24)
     with pytest.raises(StreamingQueryException, match="lost"):
         failing.catch_up(tables.stream(schemas.WIND_HOURS))
-    deliver(tmp_path / "in", schemas.WIND_HOURS, "c", [message(4, "2025-06-01", "2025-06-01T07:00", 50.0)])
-    assert values(job.catch_up(tables.stream(schemas.WIND_HOURS))) == [(1, date(2025, 6, 1), 2, 5.0, 6.0)]
+    published = [(1, date(2025, 6, 1), 2, 5.0, 6.0)]
+    assert values(job.catch_up(tables.stream(schemas.WIND_HOURS))) == published
+
+    deliver(tmp_path / "in", schemas.WIND_HOURS, "c", [first, message(4, "2025-06-01", "2025-06-01T07:00", 50.0)])
+    assert values(job.catch_up(tables.stream(schemas.WIND_HOURS))) == published
     assert values(job.late_messages(), "record_id") == [(4,)]
     assert values(job.open_messages(), "record_id") == [(3,)]
+
+
+def test_a_backlog_closes_the_same_days_at_any_batch_size_and_file_order(spark, small_tables, tmp_path):
+    messages = Tables(spark, small_tables).wind_hours.orderBy("fetched_at", ascending=False).toArrow()
+    for part in range(3):
+        share = messages.slice(part * len(messages) // 3, len(messages) // 3 + 5)
+        awkward.write(tmp_path / "in", {schemas.WIND_HOURS.name: share}, f"part-{part}")
+    late = []
+    for files_per_batch in (1, 3):
+        job = ClosingDays(spark, str(tmp_path / f"job-{files_per_batch}"))
+        closed = job.catch_up(Tables(spark, str(tmp_path / "in")).stream(schemas.WIND_HOURS, files_per_batch))
+        assert_same(closed, answer(sql.STREAM_CLOSE_WIND_DAYS, small_tables))
+        late.append(values(job.late_messages(), "record_id"))
+    assert late[0] == late[1] and len(late[0]) == len(set(late[0]))
+
+
+@pytest.mark.parametrize(
+    "job", [LiveCostFact, DailyWind, BasinWindows, GaleEpisodes, BandChanges, RunReadiness, FeedSilences]
+)
+def test_a_small_batch_neither_reads_nor_writes_the_rest_of_its_table(spark, tmp_path, job):
+    def arrive(part: str, zones: range) -> None:
+        moments = [(zone, at("2025-02-01") + timedelta(days=8 * zone, hours=len(zones))) for zone in zones]
+        ids, speeds = range(100 * len(zones), 10_000), [{"provider": "a", "speed": 25.0}]
+        tables = {
+            schemas.STORED_WEATHER: [(n, zone, when, 25.0, when.date()) for n, (zone, when) in zip(ids, moments)],
+            schemas.WIND_HOURS: [(n, zone, when, when, speeds) for n, (zone, when) in zip(ids, moments)],
+            schemas.WIND_PAYLOADS: [(n, zone, when.date(), when, 200, None) for n, (zone, when) in zip(ids, moments)],
+        }
+        for layout in job.inputs:
+            deliver(tmp_path / "in", layout, part, tables.get(layout, []))
+        running.start(*map(Tables(spark, str(tmp_path / "in")).stream, job.inputs)).awaitTermination()
+
+    def files() -> set[Path]:
+        return {path for path in (tmp_path / "job").glob("*/part=*/*.parquet") if path.parent.name != "part=0"}
+
+    listed = frame(spark, schemas.SEA_ZONES, [(zone, None, None, 0.0, 0.0, None, None) for zone in range(12)])
+    settings = {"zones": listed} if job in (LiveCostFact, BasinWindows) else {}
+    running = job(spark, str(tmp_path / "job"), **settings)
+    arrive("history", range(12))
+    before = files()
+    arrive("one", range(3, 4))
+    untouched = before & files()
+    assert len({path.parent.name for path in before - untouched}) == 1 and len(untouched) >= 9
+
+    # Made-up damage: a batch that read any of the other files would fail on it.
+    for path in untouched:
+        path.write_bytes(b"unreadable")
+    arrive("again", range(3, 4))

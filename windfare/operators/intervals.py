@@ -9,13 +9,13 @@ from windfare.functions.dates import MICROS, period_number
 
 
 def short_intervals(rows: DataFrame, moment: str, gap: int, *summaries: Column) -> DataFrame:
-    """Per zone, one interval for each period of ``gap`` seconds that has rows.
+    """Per zone, one interval for each ``period`` of ``gap`` seconds that has rows.
 
     Rows of one period are always close enough to belong together. Reducing them first leaves a zone
     with a number of rows that depends on the time it covers, not on how much it reported.
     """
     periods = rows.groupBy("zone_id", period_number(moment, gap).alias("period"))
-    return periods.agg(F.min(moment).alias("first_time"), F.max(moment).alias("last_time"), *summaries).drop("period")
+    return periods.agg(F.min(moment).alias("first_time"), F.max(moment).alias("last_time"), *summaries)
 
 
 def merged_intervals(intervals: DataFrame, gap: int, *summaries: Column) -> DataFrame:

@@ -36,6 +36,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the matching folders to which a write has been committed."""
+    system, location = _locate(spark, f"{pattern}/_SUCCESS")
+    return [entry.getPath().getParent().getName() for entry in system.globStatus(location) or ()]
+
+
 def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     """How many files and how many bytes lie at the path."""
     system, location = _locate(spark, path)

@@ -14,7 +14,8 @@ from windfare.operators.fact import ZONE_DAY, day_cost
 from windfare.operators.feeds import prices_of
 from windfare.operators.frames import stacked
 from windfare.schemas import table
-from windfare.streaming.job import StreamJob, reused
+from windfare.streaming.job import StreamJob
+from windfare.streaming.tables import week_of
 
 QUOTES = table(
     "quotes",
@@ -39,20 +40,11 @@ def _quote(*fields: str) -> Column:
     return F.when(F.col(fields[0]).isNotNull(), F.struct(*fields))
 
 
-def _winning_quotes() -> list[Column]:
-    """The first stored price and the latest rate: each struct leads with what decides between them."""
-    return [F.min("price").alias("price"), F.max("rate").alias("rate")]
-
-
-def _wind_totals() -> list[Column]:
-    return [F.sum(column).alias(column) for column in ("readings", "wind_hundredths")]
-
-
 class LiveCostFact(StreamJob):
     """Costs per zone and observed day; a late row of any feed corrects the days it belongs to.
 
     A fact row carries the count and sum of its readings, so it can be recosted without them. The
-    quotes have one row per calendar day, and are broadcast.
+    quotes have at most one row per day of the costing's calendar, and are broadcast.
     """
 
     inputs = (schemas.STORED_WEATHER, schemas.STORED_PRICES, schemas.STORED_RATES)
@@ -60,8 +52,8 @@ class LiveCostFact(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.zones, self.costing = zones, costing
-        self.quotes = self.keyed(QUOTES, ["date"])
-        self.fact = self.keyed(LIVE_FACT, ZONE_DAY)
+        self.quotes = self.sink(QUOTES, ["date"])
+        self.fact = self.sink(LIVE_FACT, ZONE_DAY, week_of("date"))
 
     def plan(self, weather: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
         costing = self.costing
@@ -78,32 +70,33 @@ class LiveCostFact(StreamJob):
         rate_rows = rates.where(wanted).select(
             utc_date("time_last_update_utc").alias("date"), "time_last_update_utc", "currency_key", "usd_rate"
         )
-        return stacked([wind_rows, price_rows, rate_rows])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # One scan reduces all three feeds. Only wind has a zone, and only rates have an instant.
-        reduced = batch.groupBy(*ZONE_DAY, "time_last_update_utc").agg(
-            *_wind_totals(),
+        # One aggregation holds all three feeds. Only wind has a zone, and only rates have an instant.
+        groups = stacked([wind_rows, price_rows, rate_rows]).groupBy(*ZONE_DAY, "time_last_update_utc")
+        return groups.agg(
+            F.sum("readings").alias("readings"),
+            F.sum("wind_hundredths").alias("wind_hundredths"),
             F.min("brent_key").alias("brent_key"),
             F.min_by("price", "brent_key").alias("price"),
             F.max("currency_key").alias("currency_key"),
             F.max_by("usd_rate", "currency_key").alias("usd_rate"),
         )
-        with reused(reduced) as arrived:
-            offers = arrived.where("zone_id IS NULL").select(
-                "date",
-                _quote("brent_key", "price").alias("price"),
-                _quote("time_last_update_utc", "currency_key", "usd_rate").alias("rate"),
-            )
-            quoted = offers.groupBy("date").agg(*_winning_quotes())
-            # Refetched history repeats old quotes; only dates whose winner changed are recosted.
-            winners = self.quotes.accumulate(quoted, batch_id, *_winning_quotes())
-            self.quotes.upsert(winners.subtract(self.quotes.read(batch_id)), batch_id)
 
-            observed = arrived.join(self.zones, "zone_id", "left_semi").select(*ZONE_DAY, "readings", "wind_hundredths")
-            requoted = F.broadcast(self.quotes.changed_in(batch_id))
-            days = self.fact.touched(observed, requoted, batch_id, *_wind_totals())
-            self.fact.upsert(self._costed(days, self.quotes.read(batch_id + 1)), batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        offers = batch.where("zone_id IS NULL").select(
+            "date",
+            _quote("brent_key", "price").alias("price"),
+            _quote("time_last_update_utc", "currency_key", "usd_rate").alias("rate"),
+        )
+        # The first stored price and the latest rate win: each struct leads with what decides between them.
+        held = self.quotes.read()
+        quotes = held.union(offers).groupBy("date").agg(F.min("price").alias("price"), F.max("rate").alias("rate"))
+        # Refetched history repeats old quotes; only the weeks in which a winner changed are recosted.
+        requoted = quotes.subtract(held).select("date")
+        observed = batch.join(self.zones, "zone_id", "left_semi").select(*ZONE_DAY, "readings", "wind_hundredths")
+        weeks = self.fact.parts_of(observed.select("date").union(requoted))
+        # The fact goes first, so that a repeated batch still sees which quotes changed.
+        self.fact.replace(self._costed(self.fact.merged(observed, weeks), quotes), weeks)
+        self.quotes.replace(quotes)
 
     def _costed(self, days: DataFrame, quotes: DataFrame) -> DataFrame:
         flat = quotes.select("date", "price.*", "rate.currency_key", F.col("rate.usd_rate").alias("rate"))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windfare import schemas
 from windfare.costing import STANDARD, Costing
-from windfare.functions.dates import HOUR, MICROS
+from windfare.functions.dates import HOUR, MICROS, period_number
 from windfare.operators.documents import succeeded
 from windfare.operators.feeds import rate_snapshots
 from windfare.operators.frames import stacked, top_row
-from windfare.operators.intervals import merged_intervals, short_intervals
+from windfare.operators.intervals import merged_intervals
 from windfare.schemas import table
-from windfare.streaming.job import StreamJob, reused
+from windfare.streaming.job import StreamJob
+from windfare.streaming.tables import week_of, zone_part
 
 RATE_BOARD = table(
     "rate_board",
@@ -34,23 +35,20 @@ READINESS = table(
     rates_at="timestamp",
     ready_at="timestamp",
 )
-HEARD = table("heard", zone_id="bigint", first_time="timestamp", last_time="timestamp")
-SILENCES = table("silences", zone_id="bigint", last_heard="timestamp", heard_again="timestamp")
+HEARD = table("heard", zone_id="bigint", first_time="timestamp", last_time="timestamp", heard_again="timestamp")
+LATEST_FETCH = table("latest_fetch", fetched_at="timestamp")
 
-
-def _earliest(*columns: str) -> list[Column]:
-    return [F.min(column).alias(column) for column in columns]
+_ARRIVALS = ("wind_at", "price_at", "rates_at")
 
 
 class RateBoard(StreamJob):
     """Each currency's newest snapshot, which a stale one cannot overwrite. State is a row per currency."""
 
     inputs = (schemas.RATE_PAYLOADS,)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.board = self.keyed(RATE_BOARD, ["home_code"])
+        self.board = self.sink(RATE_BOARD, ["home_code"])
 
     def plan(self, rate_payloads: DataFrame) -> DataFrame:
         newest_last = ["time_last_update_utc", "fetch_id", "usd_rate", "eur_rate"]
@@ -58,7 +56,7 @@ class RateBoard(StreamJob):
         return top_row(rate_snapshots(rate_payloads), ["home_code"], newest_last, snapshots, highest=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.board.upsert(batch, batch_id)
+        self.board.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -67,8 +65,8 @@ class RateBoard(StreamJob):
 class RunReadiness(StreamJob):
     """When each zone's daily run first had its wind, its price and its rates.
 
-    Price and rates are shared by all zones, so they are kept once per run date, few enough rows to
-    broadcast, and a change to them updates the rows of that date.
+    Price and rates are shared by all zones, so they are kept once per run date, and a change to
+    them updates the rows of that date.
     """
 
     inputs = (schemas.WIND_PAYLOADS, schemas.PRICE_PAYLOADS, schemas.RATE_PAYLOADS)
@@ -76,31 +74,27 @@ class RunReadiness(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.costing = costing
-        self.market = self.keyed(MARKET_RUNS, ["run_date"])
-        self.runs = self.keyed(READINESS, ["zone_id", "run_date"])
+        self.market = self.sink(MARKET_RUNS, ["run_date"])
+        self.runs = self.sink(READINESS, ["zone_id", "run_date"], week_of("run_date"))
 
     def plan(self, wind: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
         at = F.when(succeeded(), F.col("fetched_at"))
-        return stacked(
+        fetches = stacked(
             [
                 wind.select("zone_id", "run_date", at.alias("wind_at")),
                 prices.where(F.col("series") == self.costing.series).select("run_date", at.alias("price_at")),
                 rates.where(F.col("home_code") == self.costing.home_code).select("run_date", at.alias("rates_at")),
             ]
         )
+        return fetches.groupBy("zone_id", "run_date").agg(*(F.min(name).alias(name) for name in _ARRIVALS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run, times = ["zone_id", "run_date"], ["wind_at", "price_at", "rates_at"]
-        with reused(batch.groupBy(*run).agg(*_earliest(*times))) as arrived:
-            shared = arrived.where("zone_id IS NULL").select(*MARKET_RUNS.columns)
-            self.market.upsert(self.market.accumulate(shared, batch_id, *_earliest("price_at", "rates_at")), batch_id)
-
-            fetched = arrived.where("zone_id IS NOT NULL").select(*run, "wind_at")
-            run_dates = F.broadcast(shared.select("run_date"))
-            changed = self.runs.touched(fetched, run_dates, batch_id, *_earliest("wind_at"))
-            complete = F.col("wind_at").isNotNull() & F.col("price_at").isNotNull() & F.col("rates_at").isNotNull()
-            rows = changed.join(F.broadcast(self.market.read(batch_id + 1)), "run_date", "left")
-            self.runs.upsert(rows.withColumn("ready_at", F.when(complete, F.greatest(*times))), batch_id)
+        self.market.upsert(batch.where("zone_id IS NULL"))
+        weeks = self.runs.parts_of(batch)
+        runs = self.runs.merged(batch.where("zone_id IS NOT NULL").select("zone_id", "run_date", "wind_at"), weeks)
+        complete = F.col("wind_at").isNotNull() & F.col("price_at").isNotNull() & F.col("rates_at").isNotNull()
+        rows = runs.join(self.market.read(), "run_date", "left")
+        self.runs.replace(rows.withColumn("ready_at", F.when(complete, F.greatest(*_ARRIVALS))), weeks)
 
     def result(self) -> DataFrame:
         return self.runs.read()
@@ -109,8 +103,8 @@ class RunReadiness(StreamJob):
 class FeedSilences(StreamJob):
     """Stretches in which a zone had no successful wind fetch; a late fetch may shorten or withdraw one.
 
-    The state is each zone's unbroken stretches of being heard. A silence is the space after one,
-    and it is still open if the feed as a whole has since moved on by more than the limit.
+    The table holds each zone's unbroken stretches of being heard. A silence is the space after one, and
+    that after a zone's last counts once the feed as a whole has moved on by more than the limit.
     """
 
     inputs = (schemas.WIND_PAYLOADS,)
@@ -118,33 +112,25 @@ class FeedSilences(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, limit_hours: int = 36) -> None:
         super().__init__(spark, folder)
         self.limit = limit_hours * HOUR
-        self.heard = self.keyed(HEARD, ["zone_id", "first_time"])
-        self.silences = self.keyed(SILENCES, ["zone_id", "last_heard"])
+        self.heard = self.sink(HEARD, ["zone_id", "first_time"], zone_part())
+        self.latest = self.sink(LATEST_FETCH, ["fetched_at"])
 
     def plan(self, wind_payloads: DataFrame) -> DataFrame:
-        return wind_payloads.select("zone_id", "fetched_at", succeeded().alias("succeeded"))
+        heard_at = F.when(succeeded(), F.col("fetched_at"))
+        periods = wind_payloads.groupBy("zone_id", period_number("fetched_at", self.limit).alias("period"))
+        ends = F.min(heard_at).alias("first_time"), F.max(heard_at).alias("last_time")
+        return periods.agg(*ends, F.max("fetched_at").alias("fetched_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def overdue(clock: int | None) -> Column:
-            return F.lit(False) if clock is None else F.unix_micros("last_time") < clock - self.limit * MICROS
-
-        with reused(batch) as fetches:
-            before, now = self.advance_clock(fetches, "fetched_at", batch_id)
-            arrived = short_intervals(fetches.where("succeeded"), "fetched_at", self.limit)
-            zones = arrived.select("zone_id").distinct()
-            stretches = merged_intervals(arrived.unionByName(self.heard.read(batch_id, zones)), self.limit)
-            self.heard.replace_groups(zones, stretches, batch_id)
-
-            fell_quiet = self.heard.read(batch_id).where(overdue(now) & ~overdue(before)).select("zone_id")
-            changed = zones.union(fell_quiet).distinct()
-            heard_again = F.lead("first_time").over(Window.partitionBy("zone_id").orderBy("first_time"))
-            silences = (
-                self.heard.read(batch_id + 1, changed)
-                .withColumn("heard_again", heard_again)
-                .where(overdue(now))
-                .withColumnRenamed("last_time", "last_heard")
-            )
-            self.silences.replace_groups(changed, silences, batch_id)
+        arrived = batch.select("zone_id", "first_time", "last_time").dropna()
+        parts = self.heard.parts_of(arrived)
+        stretches = merged_intervals(self.heard.read(parts).drop("heard_again").union(arrived), self.limit)
+        heard_again = F.lead("first_time").over(Window.partitionBy("zone_id").orderBy("first_time"))
+        self.heard.replace(stretches.withColumn("heard_again", heard_again), parts)
+        moments = self.latest.read().union(batch.select("fetched_at"))
+        self.latest.replace(moments.agg(F.max("fetched_at").alias("fetched_at")))
 
     def result(self) -> DataFrame:
-        return self.silences.read()
+        (latest,) = self.latest.read().agg(F.max(F.unix_micros("fetched_at"))).first()
+        silent = self.heard.read().where(F.unix_micros("last_time") + self.limit * MICROS < F.lit(latest))
+        return silent.select("zone_id", F.col("last_time").alias("last_heard"), "heard_again")

@@ -3,31 +3,26 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from windfare.schemas import Table, table
-from windfare.sources.store import ParquetStore
-from windfare.streaming.tables import DistinctTable, KeyedTable
-
-_CLOCK = table("clock", feed="string", latest="timestamp")
+from windfare.schemas import Table
+from windfare.streaming.tables import SinkTable
 
 
 class StreamJob(ABC):
     """A stream and the tables it maintains, all under ``folder``.
 
-    Spark replays a micro-batch that was cut short with the same rows and number. ``apply`` reads
-    only what earlier batches wrote and writes repeatably, so a job started again on the same
-    folder neither loses nor repeats a row.
+    Running totals live in Spark's state store, without a watermark, since every late row counts. A
+    batch holds the new totals of the keys it touched. Spark replays one that was cut short with the
+    same rows, and ``apply`` writes repeatably, so a job started again on the same folder neither loses
+    nor repeats a row.
     """
 
     inputs: tuple[Table, ...]
-    output_mode = "append"
-    snapshot_every = 32
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -47,38 +42,22 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"5 minutes"``, or by default until caught up."""
-        writer = self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_cached)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
+    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        """The cache spares the state store a second pass. Its lineage stays, so a lost copy is rebuilt."""
+        cached = batch.persist()
+        try:
+            self.apply(cached, batch_id)
+        finally:
+            cached.unpersist()
+
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def keyed(self, layout: Table, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, layout, key, self.snapshot_every)
-
-    def distinct(self, layout: Table, key: Sequence[str]) -> DistinctTable:
-        return DistinctTable(ParquetStore(self.spark, self.folder), layout, key)
-
-    def advance_clock(self, batch: DataFrame, moment: str, batch_id: int) -> tuple[int | None, int | None]:
-        """The latest ``moment`` seen before this batch and including it, in epoch microseconds."""
-        clock = self.keyed(_CLOCK, ["feed"])
-        seen = clock.read(batch_id).select("latest", F.lit(True).alias("earlier"))
-        moments = seen.union(batch.select(moment, F.lit(False)))
-        micros = F.unix_micros("latest")
-        before, now = moments.agg(F.max(F.when(F.col("earlier"), micros)), F.max(micros)).first()
-        reading = F.timestamp_micros(F.lit(now).cast("bigint")).alias("latest")
-        clock.upsert(self.spark.range(1, numPartitions=1).select(F.lit(moment).alias("feed"), reading), batch_id)
-        return before, now
-
-
-@contextmanager
-def reused(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that a batch needs more than once. Their lineage stays, so a lost copy is rebuilt."""
-    cached = rows.persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    def sink(self, layout: Table, key: Sequence[str], part: Column | None = None) -> SinkTable:
+        return SinkTable(self.spark, self.folder, layout, key, part)

@@ -2,140 +2,103 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windfare.operators.frames import spans_of, stacked
+from windfare.operators.frames import spans_of
 from windfare.schemas import Table
+from windfare.session import task_count
 from windfare.sources import files
 from windfare.sources.store import ParquetStore
 
-_VERSION = "batch_id bigint, withdrawn boolean"
+ZONE_PARTS = 64
 
 
-@dataclass(frozen=True)
-class BatchFolders:
-    """A Parquet folder per micro-batch. A repeated batch overwrites its own folder and no other."""
-
-    spark: SparkSession
-    root: str
-    ddl: str
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batch-{batch_id}")
+def week_of(day: Column | str) -> Column:
+    return F.floor(F.unix_date(day) / 7)
 
-    def committed(self, since: int = 0, before: int | None = None) -> list[int]:
-        """The batches in that range whose write finished, in ascending order.
 
-        A batch starts only after the one before it has finished, so only the last can be unfinished.
-        """
-        names = (re.fullmatch(r"batch-(\d+)", name) for name in files.child_names(self.spark, self.root))
-        found = sorted(int(name[1]) for name in names if name)
-        wanted = [number for number in found if number >= since and (before is None or number < before)]
-        unfinished = wanted and not files.is_complete(self.spark, f"{self.root}/batch-{wanted[-1]}")
-        return wanted[:-1] if unfinished else wanted
-
-    def read(self, batch_ids: Sequence[int]) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet(*(f"{self.root}/batch-{number}" for number in batch_ids))
+def zone_part() -> Column:
+    return F.pmod(F.xxhash64("zone_id"), F.lit(ZONE_PARTS))
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table that micro-batches update by writing only the rows that changed.
+@dataclass(frozen=True, eq=False)
+class SinkTable:
+    """A plain Parquet table with a folder per value of ``part``, of which a batch rewrites only those it touches.
 
-    Reading takes each key's newest version. Every ``snapshot_every`` batches the table is written
-    out whole, which bounds what a reader has to merge; older folders may then be expired.
+    ``part`` must follow from the key, and have few values: they are collected. A small table has none.
     """
 
     spark: SparkSession
-    root: str
+    folder: str
     table: Table
     key: Sequence[str]
-    snapshot_every: int
+    part: Column | None = None
 
     @property
-    def _changes(self) -> BatchFolders:
-        return BatchFolders(self.spark, f"{self.root}/{self.table.name}/changes", f"{self.table.ddl}, {_VERSION}")
+    def path(self) -> str:
+        return f"{self.folder}/{self.table.name}"
 
-    @property
-    def _snapshots(self) -> BatchFolders:
-        return BatchFolders(self.spark, f"{self.root}/{self.table.name}/snapshots", self.table.ddl)
-
-    def is_new(self, batch_id: int) -> bool:
-        """Whether no earlier batch has written to the table."""
-        return not (self._snapshots.committed(before=batch_id) or self._changes.committed(before=batch_id))
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        return [0] if self.part is None else [part for (part,) in rows.select(self.part).distinct().collect()]
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as they stood before a batch, or now.
-
-        ``matching`` holds values of some key columns, and narrows the table before versions are compared.
-        """
-        snapshot = self._snapshots.committed(before=before)[-1:]
-        batches = self._changes.committed(since=snapshot[0] + 1 if snapshot else 0, before=before)
-        if not snapshot and not batches:
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
+        if not files.has_match(self.spark, f"{self.path}/part=*"):
             return files.no_rows(self.spark, self.table)
+        rows = self.spark.read.schema(f"{self.table.ddl}, part bigint").parquet(self.path)
+        return (rows if parts is None else rows.where(F.col("part").isin(parts))).drop("part")
+
+    def merged(self, rows: DataFrame, parts: Sequence[int]) -> DataFrame:
+        """The ``rows``, and the other rows held in those parts, in the columns of the former."""
+        return self.read(parts).join(rows, list(self.key), "left_anti").select(*rows.columns).union(rows)
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        parts = [narrowed(self._snapshots.read(snapshot))] if snapshot else []
-        if batches:
-            changes = narrowed(self._changes.read(batches))
-            parts = [part.join(changes, list(self.key), "left_anti") for part in parts]
-            if len(batches) > 1:
-                others = [column for column in changes.columns if column not in self.key]
-                changes = changes.groupBy(*self.key).agg(*(F.max_by(name, "batch_id").alias(name) for name in others))
-            parts.append(changes.where(~F.col("withdrawn")))
-        return stacked(part.select(*self.table.columns) for part in parts)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one row per key as this batch's version of it."""
-        self._write(rows.select(*self.table.columns, F.lit(False).alias("withdrawn")), batch_id)
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the only rows of the ``groups``, which hold values of some key columns."""
-        if self.is_new(batch_id):
-            self.upsert(rows, batch_id)
+    def replace(self, rows: DataFrame, parts: Sequence[int] = (0,)) -> None:
+        """Make ``rows`` the whole content of these parts. With few parts, each is written by several tasks."""
+        if not parts:
             return
-        fresh = rows.select(*self.table.columns, F.lit(False).alias("withdrawn"))
-        held = self.read(batch_id, groups).select(*self.key)
-        self._write(fresh.join(held, list(self.key), "full").fillna({"withdrawn": True}), batch_id)
-
-    def accumulate(self, deltas: DataFrame, batch_id: int, *merges: Column) -> DataFrame:
-        """The ``deltas``, one per key, merged with the rows held before this batch. Writes nothing."""
-        if self.is_new(batch_id):
-            return deltas
-        held = self.read(batch_id, deltas.select(*self.key)).select(*deltas.columns)
-        return held.union(deltas).groupBy(*self.key).agg(*merges)
-
-    def touched(self, deltas: DataFrame, groups: DataFrame, batch_id: int, *merges: Column) -> DataFrame:
-        """Like ``accumulate``, plus the held rows of ``groups`` that have no delta of their own."""
-        merged = self.accumulate(deltas, batch_id, *merges)
-        if self.is_new(batch_id):
-            return merged
-        others = self.read(batch_id, groups).join(deltas, list(self.key), "left_anti")
-        return merged.unionByName(others.select(*deltas.columns))
-
-    def changed_in(self, batch_id: int) -> DataFrame:
-        """The keys that a batch wrote."""
-        return self._changes.read([batch_id]).select(*self.key)
-
-    def _write(self, versions: DataFrame, batch_id: int) -> None:
-        self._changes.write(versions.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0 and batch_id not in self._snapshots.committed(since=batch_id):
-            self._snapshots.write(self.read(before=batch_id + 1), batch_id)
+        tasks = task_count(self.spark)
+        share = F.pmod(F.xxhash64(*self.key), F.lit(max(2 * tasks // len(parts), 1)))
+        part = F.lit(0) if self.part is None else self.part
+        placed = rows.select(*self.table.columns, part.alias("part")).repartition(tasks, "part", share)
+        placed.write.partitionBy("part").option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+
+    def upsert(self, rows: DataFrame) -> list[int]:
+        """Store one row per key in place of the one held. Returns the parts that were written."""
+        parts = self.parts_of(rows)
+        self.replace(self.merged(rows.select(*self.table.columns), parts), parts)
+        return parts
+
+
+@dataclass(frozen=True)
+class BatchFolders:
+    """A Parquet folder per micro-batch. A repeated batch overwrites its own folder and no other."""
+
+    spark: SparkSession
+    root: str
+    table: Table
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.table.columns).write.mode("overwrite").parquet(f"{self.root}/batch-{batch_id}")
+
+    def committed(self, after: int = -1) -> list[int]:
+        """The batches whose write finished, in ascending order."""
+        found = (int(name.removeprefix("batch-")) for name in files.complete_folders(self.spark, f"{self.root}/batch-*"))
+        return sorted(number for number in found if number > after)
+
+    def read(self, batch_ids: Sequence[int]) -> DataFrame:
+        if not batch_ids:
+            return files.no_rows(self.spark, self.table)
+        return self.spark.read.schema(self.table.ddl).parquet(*(f"{self.root}/batch-{number}" for number in batch_ids))
 
 
 @dataclass(frozen=True)
 class DistinctTable:
     """A dated, append-only table that holds each key once.
 
-    It does the work of ``dropDuplicates`` without a watermark, but keeps no state that grows: a
-    batch is compared with the stored rows of its own dates, so rows may be any amount late.
+    A batch is compared with the stored rows of its own dates, so rows may be any amount late.
     """
 
     store: ParquetStore
@@ -145,12 +108,10 @@ class DistinctTable:
     def read(self) -> DataFrame:
         return self.store.read(self.table)
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Append the rows not stored yet. Returns the stored rows of at least their dates."""
-        if not files.exists(self.store.spark, self.store.folder(self.table)):
-            self.store.append(self.table, rows.distinct())
-            return self.read()
-        spans = spans_of(rows, self.table.dated_by)
-        unseen = rows.distinct().join(self.store.read(self.table, spans), list(self.key), "left_anti")
+    def add(self, rows: DataFrame) -> None:
+        """Append the rows not stored yet."""
+        unseen = rows.distinct()
+        if files.exists(self.store.spark, self.store.folder(self.table)):
+            stored = self.store.read(self.table, spans_of(rows, self.table.dated_by))
+            unseen = unseen.join(stored, list(self.key), "left_anti")
         self.store.append(self.table, unseen)
-        return self.store.read(self.table, spans)

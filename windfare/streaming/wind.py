@@ -9,16 +9,16 @@ from windfare import schemas
 from windfare.costing import STANDARD, Costing
 from windfare.functions.costs import weather_impact_score
 from windfare.functions.dates import DAY, HOUR, MICROS, epoch_of_date, utc_date
-from windfare.functions.numbers import exact_mean, hundredths
+from windfare.functions.numbers import exact_mean
 from windfare.operators.dimensions import WEATHER
 from windfare.operators.feeds import usable_messages, wind_readings
 from windfare.operators.intervals import merged_intervals, short_intervals
-from windfare.operators.skew import salted_join, with_previous
-from windfare.operators.zones import with_basin
+from windfare.operators.skew import with_previous
+from windfare.operators.zones import basin_or_unknown
 from windfare.schemas import table
-from windfare.sources.files import no_rows
-from windfare.streaming.job import StreamJob, reused
-from windfare.streaming.tables import BatchFolders
+from windfare.sources.store import ParquetStore
+from windfare.streaming.job import StreamJob
+from windfare.streaming.tables import BatchFolders, DistinctTable, week_of, zone_part
 
 READINGS = table(
     "readings",
@@ -47,15 +47,16 @@ BASIN_WINDOWS = table(
     basin="string",
     window_start="timestamp",
     readings="bigint",
-    wind_hundredths="double",
+    avg_wind="double",
     max_wind="double",
     severe_readings="bigint",
 )
 EPISODES = table(
     "episodes", zone_id="bigint", first_time="timestamp", last_time="timestamp", readings="bigint", peak_wind="double"
 )
-ALERTS = table(
-    "alerts",
+GALE_PERIODS = table("gale_periods", **EPISODES.types, period="bigint")
+FORECAST_BANDS = table(
+    "forecast_bands",
     record_id="bigint",
     zone_id="bigint",
     reading_time="timestamp",
@@ -65,10 +66,13 @@ ALERTS = table(
 )
 
 _ZONE_DAY = ["zone_id", "utc_date"]
+_ZONE_SHARES = 32
 
 
 def _messages(wind_hours: DataFrame) -> DataFrame:
-    return usable_messages(wind_hours).withColumn("utc_date", utc_date("reading_time")).select(*MESSAGES.columns)
+    """Each usable message once. Spark remembers every id, as a message may come again any time later."""
+    dated = usable_messages(wind_hours).withColumn("utc_date", utc_date("reading_time"))
+    return dated.select(*MESSAGES.columns).dropDuplicates(["record_id"])
 
 
 def _day_summary() -> list[Column]:
@@ -80,17 +84,17 @@ class WindIngest(StreamJob):
     """Appends each distinct reading in the arriving wind documents once."""
 
     inputs = (schemas.WIND_PAYLOADS,)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.readings = self.distinct(READINGS, READINGS.columns)
+        self.readings = DistinctTable(ParquetStore(spark, folder), READINGS, READINGS.columns)
 
     def plan(self, wind_payloads: DataFrame) -> DataFrame:
         return wind_readings(wind_payloads.select("zone_id", "body")).select(*READINGS.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with reused(batch) as readings:
-            self.readings.add(readings)
+        self.readings.add(batch)
 
     def result(self) -> DataFrame:
         return self.readings.read()
@@ -104,56 +108,50 @@ class DailyWind(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self.late_after = late_after_hours * HOUR * MICROS
-        self.messages = self.distinct(MESSAGES, ["record_id"])
-        self.days = self.keyed(DAILY_WIND, _ZONE_DAY)
+        self.days = self.sink(DAILY_WIND, _ZONE_DAY, week_of("utc_date"))
 
     def plan(self, wind_hours: DataFrame) -> DataFrame:
-        return _messages(wind_hours)
+        is_late = F.unix_micros("fetched_at") - F.unix_micros("reading_time") > self.late_after
+        return _messages(wind_hours).groupBy(*_ZONE_DAY).agg(*_day_summary(), F.count_if(is_late).alias("late_records"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.unix_micros("fetched_at") - F.unix_micros("reading_time") > self.late_after
-        with reused(batch) as arrived:
-            stored = self.messages.add(arrived).groupBy(*_ZONE_DAY)
-            days = stored.agg(*_day_summary(), F.count_if(is_late).alias("late_records"))
-            self.days.upsert(days.join(arrived.select(*_ZONE_DAY).distinct(), _ZONE_DAY, "left_semi"), batch_id)
+        self.days.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
 class BandChanges(StreamJob):
-    """Alerts when a newer forecast moves an hour to another impact band; a late one may withdraw an alert."""
+    """Alerts when a newer forecast moves an hour to another impact band; a late one may withdraw an alert.
+
+    The table holds every forecast's band beside that of the one before it; the alerts are the rows in
+    which they differ. One hour may have any number of forecasts, so they are not gathered in one state row.
+    """
 
     inputs = (schemas.WIND_HOURS,)
 
     def __init__(self, spark: SparkSession, folder: str, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.costing = costing
-        self.messages = self.distinct(MESSAGES, ["record_id"])
-        self.alerts = self.keyed(ALERTS, ["record_id"])
+        self.bands = self.sink(FORECAST_BANDS, ["record_id"], week_of(utc_date("reading_time")))
 
     def plan(self, wind_hours: DataFrame) -> DataFrame:
-        return _messages(wind_hours)
+        score = weather_impact_score(F.col("avg_wind_speed"), self.costing).alias("new_score")
+        return _messages(wind_hours).select("record_id", *WEATHER.natural_key, "fetched_at", score)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hour = WEATHER.natural_key
-        with reused(batch) as arrived:
-            touched = arrived.select(*hour).distinct()
-            forecasts = salted_join(self.messages.add(arrived), touched, hour, "record_id", "left_semi")
-            score = weather_impact_score(F.col("avg_wind_speed"), self.costing)
-            with reused(forecasts.select(*hour, "fetched_at", "record_id", score.alias("new_score"))) as scored:
-                paired = with_previous(scored, hour, ["fetched_at", "record_id"], "new_score", "old_score")
-                self.alerts.replace_groups(scored.select("record_id"), paired.where("old_score != new_score"), batch_id)
+        weeks, order = self.bands.parts_of(batch), ["fetched_at", "record_id"]
+        forecasts = self.bands.merged(batch, weeks)
+        self.bands.replace(with_previous(forecasts, WEATHER.natural_key, order, "new_score", "old_score"), weeks)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.bands.read().where("old_score != new_score")
 
 
 class BasinWindows(StreamJob):
     """Wind per basin over sliding windows, in which late readings still count.
 
-    Each batch is summed per basin and window and added to the totals held. Zones are joined inside
-    the batch, where a hot zone can be seen and spread; a stream's own join would send it to one task.
+    Spark does not split a skewed join in a stateful stream, so each zone's readings are dealt over several tasks.
     """
 
     inputs = (schemas.STORED_WEATHER,)
@@ -169,34 +167,32 @@ class BasinWindows(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.zones, self.length, self.slide, self.costing = zones, length, slide, costing
-        self.windows = self.keyed(BASIN_WINDOWS, ["basin", "window_start"])
+        self.windows = self.sink(BASIN_WINDOWS, ["basin", "window_start"], week_of(utc_date("window_start")))
 
     def plan(self, weather: DataFrame) -> DataFrame:
-        return weather.select("weather_key", "zone_id", "reading_time", "avg_wind_speed")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        windows = with_basin(batch, self.zones).groupBy("basin", F.window("reading_time", self.length, self.slide))
-        arrived = windows.agg(
+        shares = F.explode(F.sequence(F.lit(0), F.lit(_ZONE_SHARES - 1))).alias("share")
+        dealt = weather.withColumn("share", F.pmod(F.hash("weather_key"), F.lit(_ZONE_SHARES)))
+        placed = dealt.join(self.zones.select("zone_id", "basin", shares), ["zone_id", "share"], "left")
+        windows = placed.groupBy(basin_or_unknown().alias("basin"), F.window("reading_time", self.length, self.slide))
+        return windows.agg(
             F.count("*").alias("readings"),
-            F.sum(hundredths("avg_wind_speed")).alias("wind_hundredths"),
+            exact_mean("avg_wind_speed").alias("avg_wind"),
             F.max("avg_wind_speed").alias("max_wind"),
             F.count_if(F.col("avg_wind_speed") > self.costing.severe_wind).alias("severe_readings"),
         ).withColumn("window_start", F.col("window.start"))
-        sums = (F.sum(column).alias(column) for column in ("readings", "wind_hundredths", "severe_readings"))
-        with reused(arrived.select(*BASIN_WINDOWS.columns)) as deltas:
-            totals = self.windows.accumulate(deltas, batch_id, *sums, F.max("max_wind").alias("max_wind"))
-            self.windows.upsert(totals, batch_id)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.windows.upsert(batch)
 
     def result(self) -> DataFrame:
-        mean = (F.col("wind_hundredths") / (F.col("readings") * 100.0)).alias("avg_wind")
-        return self.windows.read().select("basin", "window_start", "readings", mean, "max_wind", "severe_readings")
+        return self.windows.read()
 
 
 class GaleEpisodes(StreamJob):
     """Groups a zone's severe readings into episodes; a late reading may join two of them.
 
-    Spark's session windows need a watermark or else rewrite every session in each batch, so the
-    episodes themselves are the state, and a batch merges into those of its own zones.
+    Spark's session windows need a watermark or else rewrite every session in each batch. So the state
+    is a total per zone and period of one gap, and the periods of the zones in a batch are chained anew.
     """
 
     inputs = (schemas.STORED_WEATHER,)
@@ -204,19 +200,18 @@ class GaleEpisodes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 3, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.gap, self.costing = gap_hours * HOUR, costing
-        self.episodes = self.keyed(EPISODES, ["zone_id", "first_time"])
+        self.periods = self.sink(GALE_PERIODS, ["zone_id", "period"], zone_part())
+        self.episodes = self.sink(EPISODES, ["zone_id", "first_time"], zone_part())
 
     def plan(self, weather: DataFrame) -> DataFrame:
         severe = weather.where(F.col("avg_wind_speed") > self.costing.severe_wind)
-        return severe.select("zone_id", "reading_time", "avg_wind_speed")
+        summaries = F.count("*").alias("readings"), F.max("avg_wind_speed").alias("peak_wind")
+        return short_intervals(severe, "reading_time", self.gap, *summaries)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        summaries = F.count("*").alias("readings"), F.max("avg_wind_speed").alias("peak_wind")
+        parts = self.periods.upsert(batch)
         merges = F.sum("readings").alias("readings"), F.max("peak_wind").alias("peak_wind")
-        with reused(short_intervals(batch, "reading_time", self.gap, *summaries)) as arrived:
-            zones = arrived.select("zone_id").distinct()
-            merged = merged_intervals(arrived.unionByName(self.episodes.read(batch_id, zones)), self.gap, *merges)
-            self.episodes.replace_groups(zones, merged, batch_id)
+        self.episodes.replace(merged_intervals(self.periods.read(parts), self.gap, *merges), parts)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
@@ -225,48 +220,63 @@ class GaleEpisodes(StreamJob):
 class ClosingDays(StreamJob):
     """Publishes each zone's day once, as final, when the feed has moved ``wait_hours`` past its end.
 
-    The clock is the latest ``fetched_at`` seen. Only the messages of open days are held. A message
-    fetched after its day's closing time, or arriving once the day is closed, goes to
-    ``late_messages``; a watermark would drop it unseen.
+    Batches only collect messages. Days close when a whole backlog is in, by its latest ``fetched_at``, so
+    neither batch sizes nor the order of files change what is published. A message fetched after its
+    day's closing time, or arriving once that day or a later one is published, goes to ``late_messages``;
+    a watermark would drop it unseen. A redelivered message goes nowhere.
     """
 
     inputs = (schemas.WIND_HOURS,)
 
     def __init__(self, spark: SparkSession, folder: str, wait_hours: int = 48) -> None:
         super().__init__(spark, folder)
-        self.wait = wait_hours * HOUR
-        self.closed = BatchFolders(spark, f"{folder}/{CLOSED_DAYS.name}", CLOSED_DAYS.ddl)
-        self.late = BatchFolders(spark, f"{folder}/late_messages", MESSAGES.ddl)
-        # Batches alternate between two folders, so a repeated batch still finds its predecessor's.
-        self.held = BatchFolders(spark, f"{folder}/open_messages", MESSAGES.ddl)
+        self.closes_at = (epoch_of_date("utc_date") + DAY + wait_hours * HOUR) * MICROS
+        self.arrived = BatchFolders(spark, f"{folder}/arrived_messages", MESSAGES)
+        self.late = BatchFolders(spark, f"{folder}/late_messages", MESSAGES)
+        self.held = BatchFolders(spark, f"{folder}/open_messages", MESSAGES)
+        self.closed = BatchFolders(spark, f"{folder}/{CLOSED_DAYS.name}", CLOSED_DAYS)
 
     def plan(self, wind_hours: DataFrame) -> DataFrame:
         return _messages(wind_hours)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        closes_at = (epoch_of_date("utc_date") + DAY + self.wait) * MICROS
-
-        def closed_by(clock: int | None) -> Column:
-            return F.lit(False) if clock is None else closes_at <= clock
-
-        with reused(batch.distinct()) as arrived:
-            before, now = self.advance_clock(arrived, "fetched_at", batch_id)
-            is_late = closed_by(before) | (closes_at <= F.unix_micros("fetched_at"))
-            waiting = arrived.where(~is_late)
-            if batch_id > 0:
-                waiting = waiting.union(self.held.read([(batch_id - 1) % 2])).distinct()
-            self.late.write(arrived.where(is_late), batch_id)
-            self.held.write(waiting.where(~closed_by(now)), batch_id % 2)
-            self.closed.write(waiting.where(closed_by(now)).groupBy(*_ZONE_DAY).agg(*_day_summary()), batch_id)
+        is_late = self.closes_at <= F.unix_micros("fetched_at")
+        if (published := self._last_published_day()) is not None:
+            is_late |= F.unix_date("utc_date") <= published
+        self.late.write(batch.where(is_late), batch_id)
+        self.arrived.write(batch.where(~is_late), batch_id)
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        super().catch_up(*streams)
+        self.close_days()
+        return self.result()
+
+    def close_days(self) -> None:
+        """Publish the days that are due. Call it only when the stream has stopped with nothing left to take in."""
+        if batches := self._batches_since_closing():
+            waiting = self.open_messages()
+            (clock,) = waiting.union(self.late.read(batches)).agg(F.max(F.unix_micros("fetched_at"))).first()
+            is_due = self.closes_at <= F.lit(clock)
+            self.held.write(waiting.where(~is_due), batches[-1])
+            self.closed.write(waiting.where(is_due).groupBy(*_ZONE_DAY).agg(*_day_summary()), batches[-1])
 
     def result(self) -> DataFrame:
-        batches = self.closed.committed()
-        return self.closed.read(batches) if batches else no_rows(self.spark, CLOSED_DAYS)
+        return self.closed.read(self.closed.committed())
 
     def late_messages(self) -> DataFrame:
-        batches = self.late.committed()
-        return self.late.read(batches) if batches else no_rows(self.spark, MESSAGES)
+        return self.late.read(self.late.committed())
 
     def open_messages(self) -> DataFrame:
-        batches = self.closed.committed()
-        return self.held.read([batches[-1] % 2]) if batches else no_rows(self.spark, MESSAGES)
+        """Those held over at the last closing and those that came since. Older folders may be expired."""
+        return self.held.read(self.closed.committed()[-1:]).union(self.arrived.read(self._batches_since_closing()))
+
+    def _batches_since_closing(self) -> list[int]:
+        return self.arrived.committed(after=max(self.closed.committed(), default=-1))
+
+    def _last_published_day(self) -> int | None:
+        """Days close in order, so only the newest closing that published any is read."""
+        for closing in reversed(self.closed.committed()):
+            (day,) = self.closed.read([closing]).agg(F.max(F.unix_date("utc_date"))).first()
+            if day is not None:
+                return day
+        return None
