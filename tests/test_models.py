@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
 
@@ -13,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import answer
+from tests.comparing import answer, assert_same
 from tests.rows import at, frame, values
 from windfare import schemas
 from windfare.models import next_day, queries, rhythms
@@ -36,11 +37,11 @@ def readings(spark, rows):
     return frame(spark, schemas.DIM_WEATHER, [(key, *row, row[1].date()) for key, row in enumerate(moments, 1)])
 
 
-def test_storms_equal_a_flood_fill_across_many_blocks(spark):
+def test_storms_equal_a_flood_fill_across_many_tiles(spark):
     chance = random.Random(6)
     cells = list(product(range(-2, 3), (-180, -1, 0, 1, 2, 179)))
     stormy = {(day, *cell) for day in range(30) for cell in cells if chance.random() < 0.1}
-    # Two arms that meet only after many days, so the patch is joined at the coarsest level.
+    # Two arms that meet only after many days, so the storm is joined across many seams.
     stormy |= {(day, -2, 179) for day in range(30)} | {(day, 2, 179) for day in range(1, 30)}
     stormy |= {(29, lat, 179) for lat in range(-2, 3)}
     expected, left = [], set(stormy)
@@ -58,7 +59,7 @@ def test_storms_equal_a_flood_fill_across_many_blocks(spark):
     zones = frame(spark, schemas.SEA_ZONES, centres)
     gales = [(cells.index((lat, lng)), 24 * day, 20.01) for day, lat, lng in stormy]
     weather = readings(spark, [*gales, (0, 24 * 40, 20.0)])
-    assert values(storm_cells(weather, zones, block_days=4)) == sorted(expected)
+    assert values(storm_cells(weather, zones, tile_days=4, tile_degrees=2)) == sorted(expected)
 
 
 def test_weibull_fits_maximise_the_likelihood(spark):
@@ -80,7 +81,7 @@ def test_weibull_fits_maximise_the_likelihood(spark):
 
 
 def test_rhythms_are_found_whatever_the_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(rhythms, "_SEED_ZONES", 20)
+    monkeypatch.setattr(rhythms, "_ZONES_PER_TASK", 15)
     chance = random.Random(8)
 
     def speed_at(zone: int, hour: int) -> float:
@@ -106,6 +107,18 @@ def test_rhythms_are_found_whatever_the_partitioning(spark, monkeypatch):
     assert values(again, "zone_id", "cluster") == [row[:2] for row in found]
 
 
+def test_a_small_group_with_a_rhythm_of_its_own_is_found_among_many_zones(spark):
+    def profile(zone: int) -> list[float]:
+        peak = 18 if zone < 5 else 6 * (zone % 3)
+        return [1 + (2 if zone < 5 else 0.3) * (hour == peak) + zone % 7 / 1e4 for hour in range(24)]
+
+    rows = [(zone, 24, profile(zone)) for zone in range(9000)]
+    profiles = spark.createDataFrame(rows, "zone_id bigint, readings bigint, profile array<double>")
+    sizes = values(rhythms.group_profiles(profiles).zones.groupBy("cluster").count(), "count")
+    assert sizes == [(5,), (2998,), (2998,), (2999,)]
+    assert rhythms.group_profiles(profiles.limit(0)).zones.count() == 0
+
+
 def test_next_day_wind_beats_both_naive_forecasts_on_held_out_days(spark, medium_tables):
     rows = queries.predict_next_day_wind(spark, medium_tables).toArrow().to_pandas()
     usual = answer(f"SELECT avg(wind) FROM ({wind_days()}) WHERE date < DATE '2025-10-01'", medium_tables)[0][0].as_py()
@@ -177,6 +190,25 @@ def test_outlook_covers_every_zone_even_without_its_data(spark, awkward_tables,
     assert queries.forecast_cost_outlook(spark, empty_tables).count() == 0
 
 
+def test_outlook_rests_on_all_history_and_is_not_moved_by_a_stray_row(spark, medium_tables):
+    tables = Tables(spark, medium_tables)
+    (zone,), usual = values(tables.zones, "zone_id")[0], cost_outlook(tables.zones, tables.star)
+
+    def with_rows(*rows: tuple):
+        extra = [(10**9 + n, zone, at(moment), speed, at(moment).date()) for n, (zone, moment, speed) in enumerate(rows)]
+        weather = tables.weather.union(frame(spark, schemas.DIM_WEATHER, extra))
+        return cost_outlook(tables.zones, replace(tables.star, weather=weather))
+
+    unlisted = [(-1, f"2027-06-0{day}T0{hour}:00", 3.0) for day in (1, 2) for hour in (1, 2)]
+    assert_same(with_rows((zone, "2027-06-01", 3.0), *unlisted), usual.toArrow())
+    windy_past = with_rows(*((zone, f"2019-03-{day}", 40.0) for day in range(10, 30)))
+    winds = (rows.where(F.col("zone_id") == zone).agg(F.avg("expected_wind")).first()[0] for rows in (windy_past, usual))
+    assert next(winds) > next(winds) + 1
+
+    blind = cost_outlook(tables.zones, replace(tables.star, weather=tables.weather.limit(0)))
+    assert set(values(blind, "expected_wind", "expected_cost", "low_95")) == {(None, None, None)}
+
+
 def test_sketches_are_within_five_percent(spark, medium_tables):
     truth = {(row["grain"], row["period_start"]): row for row in answer(DISTINCT_READINGS, medium_tables).to_pylist()}
     estimates = reports.approx_distinct_readings(spark, medium_tables).toArrow().to_pylist()

@@ -9,7 +9,7 @@ The cost is that of the last known quotes, so weekends keep their fuel term.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 from statistics import NormalDist
 
 import numpy as np
@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windfare.costing import STANDARD, Costing
+from windfare.costing import STANDARD, Costing, Span
+from windfare.functions.dates import within
 from windfare.functions.values import constant_array
 from windfare.operators.dimensions import Star
 from windfare.operators.fact import calendar_prices, calendar_rates, observed_days
@@ -29,11 +30,13 @@ COVERAGES = (80, 95)
 _POOLED_DAYS = 10
 # A quote this far from the median of its neighbours, in logarithms, is a slipped decimal point.
 _SLIP = 0.7
+# Later dates are placeholders, and a horizon after them would leave the calendar.
+_LAST_ORIGIN = date(9000, 1, 1)
 
 
 @dataclass(frozen=True)
 class Market:
-    """The last quotes, and the daily variance and past steps of the logarithm of their product."""
+    """The last quotes, and the daily variance of the logarithm of their product and its steps up to them."""
 
     price: float | None
     rate: float | None
@@ -63,13 +66,13 @@ class Climate:
 
 
 def fit_market(star: Star, history: Costing) -> Market:
-    """Fitted to at most one price and one rate per day of the history."""
-    day = F.date_diff("date", F.lit(history.start))
+    """Fitted to at most one price and one rate per day of the history. Days count back from its end."""
+    day = F.date_diff("date", F.lit(history.end))
     prices = calendar_prices(star.prices, history).where("price > 0").select(F.lit("price"), day, F.log("price"))
     rates = calendar_rates(star.rates, history).where("rate > 0").select(F.lit("rate"), day, F.log("rate"))
     quotes = prices.union(rates)
     known = pd.DataFrame(quotes.collect(), columns=["kind", "day", "log"])
-    days = range((history.end - history.start).days + 1)
+    days = range(min(known.day, default=0), 1)
 
     def carried(kind: str) -> pd.Series:
         logs = known[known.kind == kind].set_index("day")["log"].astype(float).sort_index()
@@ -82,20 +85,34 @@ def fit_market(star: Star, history: Costing) -> Market:
     return Market(*last, float(np.nan_to_num(steps.pow(2).mean())), steps.fillna(0.0).tolist())
 
 
+def last_observed_day(zones: DataFrame, weather: DataFrame) -> date | None:
+    """The last day on which listed zones have two different readings, and some on the day before.
+
+    So no stray row can move it. Where no day is that well covered, it is the last with any reading.
+    """
+    readings = weather.join(zones, "zone_id", "left_semi").where(within("reading_date", [Span(date.min, _LAST_ORIGIN)]))
+    reading = F.xxhash64("zone_id", "reading_time")
+    days = readings.groupBy("reading_date").agg((F.min(reading) < F.max(reading)).alias("has_several"))
+    followers = days.select(F.date_add("reading_date", 1).alias("reading_date"), F.lit(True).alias("follows_on"))
+    is_covered = F.col("has_several") & F.col("follows_on")
+    latest = F.coalesce(F.max(F.when(is_covered, F.col("reading_date"))), F.max("reading_date"))
+    return days.join(followers, "reading_date", "left").agg(latest).first()[0]
+
+
 def cost_outlook(
     zones: DataFrame,
     star: Star,
     origin: date | None = None,
     horizon: int = 30,
-    history_days: int = 365,
     costing: Costing = STANDARD,
 ) -> DataFrame:
     """Expected cost and bands for every zone on each of the days after ``origin``.
 
-    Nothing dated after ``origin`` is used; it defaults to the last day that has readings.
+    All history up to ``origin`` is used and nothing after it; it defaults to ``last_observed_day``. If no
+    listed zone has a reading by then, wind, cost and bands are null.
     """
-    origin = origin or star.weather.agg(F.max("reading_date")).first()[0] or costing.end
-    history = replace(costing, start=origin - timedelta(days=history_days - 1), end=origin)
+    origin = origin or last_observed_day(zones, star.weather) or costing.end
+    history = replace(costing, start=date.min, end=origin)
     market = fit_market(star, history)
     climates = pinned(_zone_climates(observed_days(zones.select("zone_id"), star.weather, history), history, market))
 
@@ -136,7 +153,9 @@ def cost_outlook(
         reach = NormalDist().inv_cdf(0.5 + coverage / 200) * F.sqrt(log_variance)
         bands[f"low_{coverage}"] = mean * F.exp(-reach - log_variance / 2)
         bands[f"high_{coverage}"] = mean * F.exp(reach - log_variance / 2)
-    return moments.withColumns(bands).drop("variance")
+    outlook = moments.withColumns(bands).drop("variance")
+    unknown = ["expected_wind", "expected_cost", *bands] if climates.isEmpty() else []
+    return outlook.withColumns({name: F.lit(None).cast("double") for name in unknown})
 
 
 def _pooled_climate(climates: DataFrame) -> Climate:
@@ -163,7 +182,8 @@ def _zone_climates(days: DataFrame, history: Costing, market: Market) -> DataFra
     centred = days.withColumn("anomaly", F.col("wind") - F.avg("wind").over(Window.partitionBy("zone_id")))
     follows_on = F.date_diff("date", F.lag("date").over(in_order)) == 1
     paired = centred.withColumn("before", F.when(follows_on, F.lag("anomaly").over(in_order)))
-    steps = constant_array(market.steps, "double")
+    steps = constant_array(market.steps[::-1], "double")
+    step = F.get(steps, F.date_diff(F.lit(history.end), "date"))
     anomaly, before = F.col("anomaly"), F.col("before")
     return paired.groupBy("zone_id").agg(
         F.count("*").alias("days"),
@@ -171,7 +191,7 @@ def _zone_climates(days: DataFrame, history: Costing, market: Market) -> DataFra
         F.sum(anomaly * anomaly).alias("squares"),
         F.sum(anomaly * before).alias("lag_products"),
         F.sum(before * before).alias("lag_squares"),
-        F.sum(anomaly * steps[F.date_diff("date", F.lit(history.start))]).alias("fuel_products"),
+        F.sum(anomaly * step).alias("fuel_products"),
         F.max("date").alias("last_date"),
         F.max_by("wind", "date").alias("last_wind"),
     )

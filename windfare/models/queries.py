@@ -63,6 +63,6 @@ def cluster_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_cost_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each zone's cost for the 30 days after the last reading, with 80% and 95% bands."""
+    """Forecast each zone's cost for the 30 days after the last observed one, with 80% and 95% bands."""
     tables = Tables(spark, data_dir)
     return cost_outlook(tables.zones, tables.star)

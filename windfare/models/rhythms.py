@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windfare.functions.dates import HOUR, period_number
 from windfare.functions.numbers import exact_mean
-from windfare.functions.values import constant_array
 from windfare.functions.wind import speed_sum
-from windfare.session import pinned
+from windfare.session import pinned, side_by_side
 
 HOURS = 24
 
-_SEED_ZONES = 4096
-_SEED_TRIES = 16
-_MOST_PASSES = 100
-_SETTLED = 1e-6
+_ZONES_PER_TASK = 200_000
+_STARTS = 4
+_MOST_PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -48,66 +48,32 @@ def hourly_profiles(weather: DataFrame) -> DataFrame:
 
 
 def group_profiles(profiles: DataFrame, groups: int = 4) -> Grouping:
-    """k-means over all profiles, with the same outcome however the input is partitioned.
+    """The tightest of several k-means fits to all profiles, the same however the input is partitioned.
 
-    Spark's own k-means draws its start per partition. Here the start is the best of several tries on
-    the zones with the lowest hashes, a bounded number, and each pass over all zones is one aggregation.
+    Spark's k-means draws its start per partition, so the profiles are first put in an order of their own.
     """
-    profiles = pinned(profiles)
-    seeds = profiles.orderBy(F.xxhash64("zone_id"), "zone_id").select("profile").take(_SEED_ZONES)
-    means = _starting_centres(np.array([seed.profile for seed in seeds] or [[1.0] * HOURS]), groups)
-    for _ in range(_MOST_PASSES):
-        centres = means
-        assigned = profiles.withColumn("cluster", _nearest(centres))
-        means = centres.copy()
-        for cluster, mean in assigned.groupBy("cluster").agg(_mean_profile()).collect():
-            means[cluster] = mean
-        if np.abs(means - centres).max() < _SETTLED:
-            break
-
-    own_mean = _literal(means)[F.col("cluster")]
-    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("zones"))
+    profiles = pinned(profiles.withColumn("features", array_to_vector("profile")))
+    count = profiles.count()
+    assigned = profiles.withColumn("cluster", F.lit(0))
+    if count:
+        ordered = pinned(profiles.repartition(count // _ZONES_PER_TASK + 1, "zone_id").sortWithinPartitions("zone_id"))
+        kmeans = KMeans(k=groups, maxIter=_MOST_PASSES, tol=1e-6, predictionCol="cluster")
+        fits = side_by_side(profiles.sparkSession, lambda seed: kmeans.fit(ordered, {kmeans.seed: seed}), range(_STARTS))
+        # Rounding keeps the order of summation from choosing between fits that found the same groups.
+        best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+        if best.summary.numIter >= _MOST_PASSES:
+            warnings.warn(f"the groups were still moving after {_MOST_PASSES} passes", stacklevel=2)
+        assigned = pinned(best.transform(ordered))
+
+    means = pinned(assigned.groupBy("cluster").agg(F.count("*").alias("zones"), _mean_profile().alias("mean")))
+    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
+    # There is one mean per group.
+    placed = assigned.join(F.broadcast(means), "cluster")
     return Grouping(
-        zones=assigned.select("zone_id", "readings", "cluster", F.sqrt(_squared_distance(own_mean)).alias("distance")),
-        typical_days=sizes.select("cluster", "zones", F.posexplode(own_mean).alias("utc_hour", "relative_wind")),
+        zones=placed.select("zone_id", "readings", "cluster", F.sqrt(speed_sum(squares)).alias("distance")),
+        typical_days=means.select("cluster", "zones", F.posexplode("mean").alias("utc_hour", "relative_wind")),
     )
 
 
 def _mean_profile() -> Column:
     return F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
-
-
-def _literal(centres: np.ndarray) -> Column:
-    return constant_array(centres.tolist(), "array<double>")
-
-
-def _squared_distance(centre: Column) -> Column:
-    return speed_sum(F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other)))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.transform(
-        _literal(centres), lambda centre, number: F.struct(_squared_distance(centre), number.alias("cluster"))
-    )
-    return F.array_min(distances).cluster
-
-
-def _starting_centres(points: np.ndarray, groups: int) -> np.ndarray:
-    """The tightest of several k-means++ runs on the seed profiles."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < groups and (spread := distances(centres).min(axis=1)).sum() > 0:
-            centres = np.vstack([centres, points[random.choice(len(points), p=spread / spread.sum())]])
-        for _ in range(_MOST_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            previous, centres = centres, np.array([points[nearest == n].mean(axis=0) for n in np.unique(nearest)])
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    return min((attempt() for _ in range(_SEED_TRIES)), key=lambda centres: distances(centres).min(axis=1).sum())

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD, Costing
+from windfare.operators.components import connected_components
 from windfare.operators.fact import daily_wind
+from windfare.operators.skew import salted_join
 from windfare.operators.zones import zone_cells
 from windfare.session import pinned
 
@@ -25,19 +27,29 @@ def _day(node: str) -> Column:
     return F.shiftright(node, 2 * _BITS)
 
 
+def _coordinate(node: str, shift: int) -> Column:
+    return F.shiftright(node, shift).bitwiseAND((1 << _BITS) - 1) - _MARGIN
+
+
 def _place(node: str, *names: str) -> list[Column]:
-    lat, lng = (F.shiftright(node, shift).bitwiseAND((1 << _BITS) - 1) - _MARGIN for shift in (_BITS, 0))
+    lat, lng = (_coordinate(node, shift) for shift in (_BITS, 0))
     values = F.date_from_unix_date(_day(node).cast("int")), lat.cast("int"), lng.cast("int")
     return [value.alias(name) for value, name in zip(values, names)]
 
 
-def storm_cells(weather: DataFrame, zones: DataFrame, costing: Costing = STANDARD, block_days: int = 24) -> DataFrame:
+def storm_cells(
+    weather: DataFrame, zones: DataFrame, costing: Costing = STANDARD, tile_days: int = 32, tile_degrees: int = 32
+) -> DataFrame:
     """Each stormy cell-day with the first member and the size of its storm.
 
-    Patches are first joined within blocks of ``block_days``, then across the seams of that many
-    blocks, and so on. A task never sees more than the globe holds in one block, and the number of
-    passes grows with the logarithm of the history's length, whatever shape the storms have.
+    Patches are joined within tiles of days, latitude and longitude, so a task never sees more than one
+    tile holds. The few links across seams then join the patches of different tiles, by connected components.
     """
+
+    def tile(node: str) -> Column:
+        lat, lng = (_coordinate(node, shift) for shift in (_BITS, 0))
+        return F.array(F.floor(_day(node) / tile_days), F.floor(lat / tile_degrees), F.floor(lng / tile_degrees))
+
     stormy = daily_wind(weather).where(F.col("wind") > costing.severe_wind).join(zone_cells(zones), "zone_id")
     node = (
         F.shiftleft(F.unix_date("date").cast("bigint"), 2 * _BITS)
@@ -45,30 +57,23 @@ def storm_cells(weather: DataFrame, zones: DataFrame, costing: Costing = STANDAR
         + (F.col("cell_lng") + _MARGIN)
     )
     nodes = pinned(stormy.select(node.alias("node")).distinct())
-    first_day, last_day = nodes.agg(F.min(_day("node")), F.max(_day("node"))).na.fill(0).first()
 
     forwards = F.explode(F.lit([step for step in _STEPS if step > 0]))
     links = (
         nodes.select(F.col("node").alias("a"), forwards.alias("step"))
         .select("a", (F.col("a") + F.col("step")).alias("b"))
         .join(nodes.withColumnRenamed("node", "b"), "b", "left_semi")
-        .select("a", "b", (_day("a") - first_day).alias("day_a"), (_day("b") - first_day).alias("day_b"))
     )
-    members = nodes.withColumn("origin", F.col("node"))
-    length = block_days
-    while True:
-        block = F.floor(F.col("day_a") / length)
-        inside = block == F.floor(F.col("day_b") / length)
-        joined = pinned(_lowest_linked(links.where(inside).select(block.alias("block"), "a", "b")))
-        members = _renamed(members, "origin", joined)
-        if length > last_day - first_day:
-            break
-        links = _renamed(_renamed(links.where(~inside), "a", joined), "b", joined).distinct()
-        length *= block_days
-
-    members = pinned(members)
-    sizes = members.groupBy("origin").agg(F.count("*").alias("storm_size"))
-    return members.join(sizes, "origin").select(
+    inside = tile("a") == tile("b")
+    patches = pinned(_lowest_linked(links.where(inside).select(tile("a").alias("tile"), "a", "b")))
+    seams = _renamed(_renamed(links.where(~inside), "a", patches), "b", patches)
+    storms = connected_components(seams).toDF("member", "lowest")
+
+    # A patch is no larger than a tile, but a storm may be, so sizes are summed by patch and joined by patch.
+    members = pinned(_renamed(nodes.withColumn("patch", F.col("node")), "patch", patches))
+    counted = _renamed(members.groupBy("patch").count().withColumn("origin", F.col("patch")), "origin", storms)
+    sizes = counted.groupBy("origin").agg(F.sum("count").alias("storm_size"))
+    return members.join(salted_join(counted, sizes, ["origin"], "patch"), "patch").select(
         *_place("node", "date", "cell_lat", "cell_lng"),
         *_place("origin", "origin_date", "origin_lat", "origin_lng"),
         "storm_size",
@@ -81,10 +86,10 @@ def _renamed(rows: DataFrame, column: str, joined: DataFrame) -> DataFrame:
 
 
 def _lowest_linked(links: DataFrame) -> DataFrame:
-    """Within each block, the lowest node that every linked node is connected to."""
+    """Within each tile, the lowest node that every linked node is connected to."""
 
-    def connect(block: pd.DataFrame) -> pd.DataFrame:
-        names, ends = np.unique(block[["a", "b"]].to_numpy(), return_inverse=True)
+    def connect(tile: pd.DataFrame) -> pd.DataFrame:
+        names, ends = np.unique(tile[["a", "b"]].to_numpy(), return_inverse=True)
         ends = ends.reshape(-1, 2)
         root = np.arange(len(names))
         while len(ends):
@@ -95,4 +100,4 @@ def _lowest_linked(links: DataFrame) -> DataFrame:
             ends = ends[ends[:, 0] != ends[:, 1]]
         return pd.DataFrame({"member": names, "lowest": names[root]})
 
-    return links.groupBy("block").applyInPandas(connect, "member bigint, lowest bigint")
+    return links.groupBy("tile").applyInPandas(connect, "member bigint, lowest bigint")
