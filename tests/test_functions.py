@@ -8,6 +8,7 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import at, evaluate, values
 from windfare.costing import Costing, Span
@@ -68,7 +69,9 @@ def test_mail_moments_ignore_the_weekday(spark):
 def test_utc_days_ignore_the_session_zone(spark):
     cases = {at("2025-06-08T23:59:59.999999"): date(2025, 6, 8), at("1969-12-31T23:59:59.5"): date(1969, 12, 31)}
     check(spark, dates.utc_date, cases, "timestamp")
-    check(spark, dates.date_of_epoch, {-1: date(1969, 12, 31), 1748822401000: None, 2**62: None}, "bigint")
+    check(spark, dates.date_of_epoch, {-1: date(1969, 12, 31), 2**62: None}, "bigint")
+    # Milliseconds taken for seconds name a day far beyond the year 9999, which a Spark date still holds.
+    check(spark, lambda seconds: F.unix_date(dates.date_of_epoch(seconds)), {1748822401000: 20241000}, "bigint")
 
 
 def test_provider_mean_equals_exact_arithmetic(spark):
@@ -106,6 +109,19 @@ def test_total_cost_equals_exact_arithmetic(spark):
     assert evaluate(spark, costs.total_cost, inputs, "double", "double", "double") == expected
 
 
+def test_total_cost_counts_every_digit(spark):
+    chance = random.Random(3)
+    days = [(100.0, 0.334549999999996, 2.0), (0.1 + 0.2, 0.05, 0.0), (-1e-300, 1e-300, 0.001), (1e-9, 5e6, 0.0)]
+    for _ in range(3000):
+        price = chance.uniform(-1, 1) * 10.0 ** chance.randint(-6, 8)
+        wind, tie = chance.choice([0.0, 2.0, chance.uniform(0.01, 40)]), chance.randrange(-999, 99_999) / 100 + 0.005
+        # A rate that brings the total as close to half a cent as a double can.
+        days.append((price, float((exactly(round(tie, 3)) - 5 * exactly(wind)) / exactly(price)), wind))
+    expected = [to_cents(exactly(price) * exactly(rate) + 5 * exactly(wind)) for price, rate, wind in days]
+    assert expected[0] == 43.45
+    assert evaluate(spark, costs.total_cost, days, "double", "double", "double") == expected
+
+
 def test_total_cost_without_some_inputs_or_with_huge_ones(spark):
     cases = {(None, 0.3, 2.001): 10.01, (60.0, None, 2.0): 10.0, (60.0, 0.3, None): 0.0, (1e20, 0.5, 1.0): 5e19}
     check(spark, costs.total_cost, cases, "double", "double", "double")

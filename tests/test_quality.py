@@ -40,13 +40,24 @@ def test_copies_of_a_few_hours_are_no_stuck_day(spark):
 
 def test_a_weekend_is_a_gap_for_rates_but_not_for_prices(spark):
     prices = [("RBRTE", day(offset), 60.0) for offset in (3, 4, 4, 7, 10, 15)] + [("RBRTE", None, 60.0)]
-    assert values(quotes.gap_ranges(star(spark, prices=prices, rates=[rate(4, 0.3), rate(7, 0.3)]))) == [
+    stored = star(spark, prices=prices, rates=[rate(4, 0.3), rate(7, 0.3)])
+    assert values(quotes.gap_ranges(stored, Costing(day(4), day(7)))) == [
         ("prices", "RBRTE", day(8), day(9), 2),
         ("prices", "RBRTE", day(11), day(14), 2),
         ("rates", "TND", day(5), day(6), 2),
     ]
 
 
+def test_a_source_that_starts_late_or_stops_lacks_the_rest_of_the_calendar(spark):
+    stored = star(spark, prices=[("RBRTE", day(2), 60.0), ("GAS", None, 2.0)], rates=[rate(0, 0.3)])
+    assert values(quotes.gap_ranges(stored, Costing(day(0), day(13)))) == [
+        ("prices", "GAS", day(0), day(13), 10),
+        ("prices", "RBRTE", day(0), day(1), 2),
+        ("prices", "RBRTE", day(3), day(13), 7),
+        ("rates", "TND", day(1), day(13), 13),
+    ]
+
+
 def test_a_slip_is_found_although_one_is_already_stored(spark):
     stored = star(spark, rates=[rate(0, 0.33), rate(1, 0.34), rate(2, 3.5), rate(3, 0.0)]).rates
     landed = [snapshot("Fri, 06 Jun 2025 00:00:01 +0000", USD=usd, EUR=0.3) for usd in (0.36, 3.4, 0.034, 0, "n/a")]
@@ -54,6 +65,14 @@ def test_a_slip_is_found_although_one_is_already_stored(spark):
     assert values(slips, "usd_rate", "usual_rate") == [(0.0, 0.34), (0.034, 0.34), (3.4, 0.34)]
 
 
+def test_a_snapshot_is_judged_by_the_rates_of_its_own_time_or_listed_as_unjudged(spark):
+    stored = star(spark, rates=[rate(0, 0.3), *(rate(offset, 3.0) for offset in range(100, 140))]).rates
+    times = ["Tue, 17 Jun 2025 23:59:59 +0000", "Wed, 18 Jun 2025 00:00:00 +0000", "Mon, 29 Sep 2025 00:00:01 +0000"]
+    landed = payloads(spark, RATE_FEED, [snapshot(time, USD=0.3, EUR=0.3) for time in times])
+    found = values(quotes.slipped_snapshots(landed, stored), "fetch_id", "usual_rate", "problem")
+    assert found == [(2, None, "unjudged"), (3, 3.0, "slipped")]
+
+
 def test_each_way_a_fact_can_be_wrong_is_named(spark):
     costing, dimensions = Costing(day(0), day(3)), star(spark, [(1, at(f"{day(2)}T00:00"), 4.0, day(2))])
     zones = frame(spark, schemas.SEA_ZONES, [(1, None, None, 0.0, 0.0, None, None)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,11 +12,14 @@ from windfare.costing import STANDARD, Costing
 MISSING_KEY = -1
 FUEL_CATEGORIES = ("Low", "Medium", "High")
 
-# The widest types whose product and sum Spark still keeps without dropping digits.
+# Everyday quotes fit these types, whose product Spark keeps whole.
 _PRICE = "decimal(18,9)"
 _RATE = "decimal(18,11)"
-_WIND = "decimal(24,15)"
-_FACTOR = "decimal(8,4)"
+_WIND = "decimal(32,20)"
+# The fuel term is kept to more places than the weather term can have, plus one that only says whether more follow.
+_FUEL_PLACES = 24
+_FUEL = f"decimal(37,{_FUEL_PLACES + 1})"
+_WEATHER = f"decimal(36,{_FUEL_PLACES})"
 
 
 def key_or_missing(key: Column) -> Column:
@@ -22,16 +27,44 @@ def key_or_missing(key: Column) -> Column:
 
 
 def total_cost(price: Column, rate: Column, wind: Column, costing: Costing = STANDARD) -> Column:
-    """Fuel plus weather in decimal arithmetic, rounded half-up to cents.
+    """Fuel plus weather in exact decimal arithmetic, rounded half-up to cents.
 
-    Fuel is left out unless both price and rate are known, and a day without wind costs nothing.
-    Figures too large for the decimal types are costed in doubles instead of failing the job.
+    Fuel is left out unless both price and rate are known, and a day without wind costs nothing. Price and
+    rate count with all their digits, and wind to 20 places. From a trillion dollars on, where a double
+    hardly holds cents, a term is costed in doubles instead of failing the job.
     """
-    quoted = price.isNotNull() & rate.isNotNull()
-    fuel = F.when(quoted, price.try_cast(_PRICE) * rate.try_cast(_RATE)).otherwise(0)
-    exact = fuel + wind.try_cast(_WIND) * F.lit(costing.wind_factor).cast(_FACTOR)
+    short_price, short_rate = price.try_cast(_PRICE), rate.try_cast(_RATE)
+    is_short = (short_price.cast("double") == price) & (short_rate.cast("double") == rate)
+    fuel = (
+        F.when(price.isNull() | rate.isNull(), F.lit(0).cast(_FUEL))
+        .when(is_short, (short_price * short_rate).try_cast(_FUEL))
+        .otherwise(_long_product(price, rate))
+    )
+    weather = (wind.try_cast(_WIND) * F.lit(Decimal(str(costing.wind_factor)))).try_cast(_WEATHER)
     oversized = F.coalesce(price * rate, F.lit(0.0)) + wind * costing.wind_factor
-    return F.coalesce(F.round(exact, 2).cast("double"), F.round(oversized, 2), F.lit(0.0))
+    return F.coalesce(F.round(fuel + weather, 2).cast("double"), F.round(oversized, 2), F.lit(0.0))
+
+
+def _long_product(left: Column, right: Column) -> Column:
+    """The product of two doubles' decimal forms, which has up to 34 digits at any scale.
+
+    The digits are multiplied as whole numbers. Those beyond the kept places become a single 5 unless all
+    are zero; that lies on the same side of every rounding boundary as they do.
+    """
+
+    def digits_and_places(value: Column) -> tuple[Column, Column]:
+        text = F.abs(value).cast("string")
+        exponent = F.coalesce(F.regexp_extract(text, "E(.*)", 1).try_cast("int"), F.lit(0))
+        places = F.length(F.regexp_extract(text, r"\.(\d*)", 1)) - exponent
+        return F.regexp_replace(text, r"\.|E.*", "").try_cast("decimal(18,0)"), places
+
+    (left_digits, left_places), (right_digits, right_places) = map(digits_and_places, (left, right))
+    digits, places = (left_digits * right_digits).cast("string"), left_places + right_places
+    surplus = F.greatest(places - _FUEL_PLACES, F.lit(0))
+    last = F.when(F.right(digits, surplus).rlike("[1-9]"), "5").otherwise("0")
+    sign = F.when((left < 0) != (right < 0), "-").otherwise("")
+    kept = F.left(digits, F.length(digits) - surplus)
+    return F.concat(sign, kept, last, F.lit("E"), (surplus - places - 1).cast("string")).try_cast(_FUEL)
 
 
 def brent_cost(price: Column) -> Column:

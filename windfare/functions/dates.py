@@ -60,10 +60,8 @@ def utc_date(moment: Column | str) -> Column:
 
 
 def date_of_epoch(seconds: Column) -> Column:
-    """The UTC day of epoch seconds; null outside the years 1 to 9999."""
-    day = F.floor(seconds / DAY)
-    in_range = day.between((date.min - EPOCH).days, (date.max - EPOCH).days)
-    return F.when(in_range, F.date_from_unix_date(day.try_cast("int")))
+    """The UTC day of epoch seconds; null only where a date cannot hold it."""
+    return F.date_from_unix_date(F.floor(seconds / DAY).try_cast("int"))
 
 
 def epoch_of_date(day: Column | str) -> Column:

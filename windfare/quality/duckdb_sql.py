@@ -175,20 +175,27 @@ QUOTE_GAP_RANGES = " UNION ALL ".join(
     SELECT '{name}' AS dimension, source, date + 1 AS gap_start, resumed - 1 AS gap_end,
            len(list_filter(range(1, resumed - date), lambda n: isodow(date + n::INT) <= {last_due}))::INT
                AS missing_days
-    FROM (SELECT {source} AS source, date, lead(date) OVER (PARTITION BY {source} ORDER BY date) AS resumed
-          FROM ({days}))
+    FROM (SELECT source, date, lead(date) OVER (PARTITION BY source ORDER BY date) AS resumed FROM (
+        SELECT {source} AS source, {day} AS date FROM {table} WHERE date IS NOT NULL
+        UNION SELECT {source}, least(min({day}), DATE '2024-12-31') FROM {table} GROUP BY 1
+        UNION SELECT {source}, greatest(max({day}), DATE '2026-01-01') FROM {table} GROUP BY 1))
     WHERE missing_days > 0"""
-    for name, source, days, last_due in (("prices", "series", price_days(), 5), ("rates", "home_code", rate_days(), 7))
+    for name, source, table, day, last_due in (
+        ("prices", "series", "stored_prices", "price_date", 5),
+        ("rates", "home_code", "stored_rates", utc_day("time_last_update_utc"), 7),
+    )
 )
 
 SLIPPED_RATE_SNAPSHOTS = f"""
-WITH recent AS (
-    SELECT * FROM ({rate_days()}) WHERE rate > 0
-    QUALIFY row_number() OVER (PARTITION BY home_code ORDER BY date DESC) <= 30
+WITH closings AS (SELECT * FROM ({rate_days()}) WHERE rate > 0),
+judged AS (
+    SELECT fetch_id, s.home_code, s.time_last_update_utc, usd_rate, median(rate) AS usual_rate
+    FROM ({LANDED_RATES}) s
+    LEFT JOIN closings c ON c.home_code = s.home_code AND abs(c.date - {utc_day("s.time_last_update_utc")}) <= 15
+    GROUP BY ALL
 )
-SELECT fetch_id, home_code, time_last_update_utc, usd_rate, usual_rate
-FROM ({LANDED_RATES}) JOIN (SELECT home_code, median(rate) AS usual_rate FROM recent GROUP BY ALL) USING (home_code)
-WHERE usd_rate / usual_rate NOT BETWEEN 1 / 3 AND 3"""
+SELECT *, if(usual_rate IS NULL, 'unjudged', 'slipped') AS problem
+FROM judged WHERE usual_rate IS NULL OR usd_rate / usual_rate NOT BETWEEN 1 / 3 AND 3"""
 
 # A newly inserted price has some new key; 0 stands in for it.
 AUDIT_STALE_FACT_DAYS = f"""

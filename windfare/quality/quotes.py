@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windfare.costing import STANDARD, Costing
+from windfare.functions.dates import utc_date
 from windfare.operators.dimensions import PRICES, RATES, Dimension, Star
 from windfare.operators.fact import closing_rates
 from windfare.operators.feeds import rate_snapshots
 from windfare.operators.frames import stacked
 from windfare.operators.skew import salted_join
+from windfare.session import pinned
 
 
 def _weekdays_before(day: Column) -> Column:
@@ -20,16 +23,22 @@ def _weekdays_before(day: Column) -> Column:
     return 5 * F.floor(days / 7) + F.least(F.pmod(days, F.lit(7)), F.lit(5))
 
 
-def gap_ranges(star: Star) -> DataFrame:
-    """The days a source lacks between two that it has. Prices are due on weekdays, rates on all days."""
+def gap_ranges(star: Star, costing: Costing = STANDARD) -> DataFrame:
+    """The days a source lacks between two that it has, and in the calendar before its first or after its last.
+
+    Prices are due on weekdays, rates on all days. A source whose rows are all undated lacks the whole calendar.
+    """
 
     def gaps(dimension: Dimension, due_before: Callable[[Column], Column]) -> DataFrame:
         dated = star[dimension].select(F.col(dimension.source).alias("source"), dimension.day().alias("date"))
+        days = dated.distinct()
+        before, after = F.date_sub(F.lit(costing.start), 1), F.date_add(F.lit(costing.end), 1)
+        edges = days.groupBy("source").agg(F.array(F.least(F.min("date"), before), F.greatest(F.max("date"), after)))
         following = F.lead("date").over(Window.partitionBy("source").orderBy("date"))
         start, resumed = F.date_add("date", 1), F.col("resumed")
         return (
-            dated.where(F.col("date").isNotNull())
-            .distinct()
+            days.union(edges.toDF("source", "edges").select("source", F.explode("edges")))
+            .where(F.col("date").isNotNull())
             .withColumn("resumed", following)
             .select(
                 F.lit(dimension.label).alias("dimension"),
@@ -44,18 +53,20 @@ def gap_ranges(star: Star) -> DataFrame:
 
 
 def slipped_snapshots(
-    rate_payloads: DataFrame, rates: DataFrame, factor: float = 3, recent_days: int = 30
+    rate_payloads: DataFrame, rates: DataFrame, factor: float = 3, reach_days: int = 15
 ) -> DataFrame:
-    """Landed snapshots whose dollar rate is ``factor`` times above or below the currency's usual one.
+    """Landed snapshots whose dollar rate is ``factor`` times above or below the usual one of their time.
 
     A load would store them without a word, and one slipped decimal point moves every zone's fuel
-    term tenfold. The usual rate is the median of the last stored closing rates; a currency with none
-    is not judged.
+    term tenfold. The usual rate is the median of the closing rates stored within ``reach_days`` of the
+    snapshot's own day. Where there is none, the snapshot is listed as ``unjudged`` instead of ``slipped``.
     """
-    recency = F.row_number().over(Window.partitionBy("home_code").orderBy(F.desc("date")))
-    recent = closing_rates(rates).where("rate > 0").withColumn("recency", recency).where(f"recency <= {recent_days}")
-    usual = recent.groupBy("home_code").agg(F.median("rate").alias("usual_rate"))
+    nearby = F.explode(F.sequence(F.date_sub("date", reach_days), F.date_add("date", reach_days))).alias("day")
+    closings = closing_rates(rates).where("rate > 0").select("home_code", nearby, "rate")
+    usual = closings.groupBy("home_code", "day").agg(F.median("rate").alias("usual_rate"))
     snapshots = rate_snapshots(rate_payloads).select("fetch_id", *RATES.natural_key, "usd_rate")
-    judged = salted_join(snapshots, usual, ["home_code"], "fetch_id", like=rate_payloads)
+    dated = pinned(snapshots.withColumn("day", utc_date("time_last_update_utc")))
+    judged = salted_join(dated, usual, ["home_code", "day"], "fetch_id", "left")
     ratio = F.col("usd_rate") / F.col("usual_rate")
-    return judged.where(~ratio.between(1 / factor, factor)).select(*snapshots.columns, "usual_rate")
+    problem = F.when(ratio.isNull(), "unjudged").when(~ratio.between(1 / factor, factor), "slipped")
+    return judged.select(*snapshots.columns, "usual_rate", problem.alias("problem")).where("problem IS NOT NULL")
