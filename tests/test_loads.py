@@ -13,8 +13,8 @@ from tests.rows import HandLanding, at, frame, hour, payloads, price_list, snaps
 from windfare import schemas
 from windfare.costing import Costing
 from windfare.operators.dimensions import DIMENSIONS, PRICES, WEATHER
-from windfare.plans import loads, single_site, upkeep
-from windfare.sources.database import open_database
+from windfare.plans import loads, queries, single_site, upkeep
+from windfare.sources.database import trial_database
 from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED
 from windfare.sources.store import ParquetStore
 
@@ -94,7 +94,7 @@ def test_transformation_costs_the_week_and_repeats_priced_days_when_run_again(we
 
 
 def test_history_load_into_a_database_changes_nothing_when_rerun(spark, week, zones):
-    with open_database(spark) as store:
+    with trial_database(spark) as store:
         assert costs_in(loads.run_history_load(week, store, zones, WEEK)) == COSTS
         loaded = contents(store)
         assert [len(rows) for rows in loaded] == [6, 5, 6]
@@ -195,6 +195,48 @@ def test_refresh_equals_a_rebuild_and_leaves_other_folders_alone(spark, week, zo
     assert refreshed == values(loads.rebuild_zone_fact(store, zones, costing))
 
 
+def test_the_refresh_query_leaves_the_files_of_untouched_days_alone(spark, small_tables, monkeypatch):
+    refresh_fact, seen = upkeep.refresh_fact, set()
+
+    def watched(store, messages):
+        seen.update(Path(store.folder(schemas.ZONE_FACT)).glob("*/*.parquet"))
+        return refresh_fact(store, messages.where("record_id % 100 = 0"))
+
+    monkeypatch.setattr(upkeep, "refresh_fact", watched)
+    days = {day for (day,) in values(queries.refresh_changed_fact_days(spark, small_tables), "date")}
+    assert 0 < len(days) < 100
+    assert {path.parent.name for path in seen if not path.exists()} == {f"date={day}" for day in days}
+
+
+def test_a_later_merge_rewrites_only_the_folder_it_changes(spark, week, store):
+    def merge(*rows: tuple) -> list[tuple]:
+        merged = values(upkeep.merge_latest_wind(store, frame(spark, schemas.WIND_HOURS, rows)), "action", "weather_key")
+        assert sorted(key for _, key in merged) == [key for (key,) in values(store.read(WEATHER.table), "weather_key")]
+        return [row for row in merged if row[0] != "unchanged"]
+
+    def folders_rewritten_by(*rows: tuple) -> tuple[list[tuple], set[str]]:
+        before = set(Path(store.folder(WEATHER.table)).glob("*/*.parquet"))
+        return merge(*rows), {path.parent.name for path in before if not path.exists()}
+
+    loads.append_feed(week, store, WEATHER)
+    assert merge(message(1, "2025-07-01", "2025-07-01", 3.0)) == [("inserted", 7)]
+    revision, addition = message(2, "2025-07-02", "2025-07-01", 4.0), message(3, "2025-07-02", "2025-07-02", 5.0)
+    assert folders_rewritten_by(revision, addition) == ([("inserted", 8), ("updated", 7)], {"month_start=2025-07-01"})
+    assert folders_rewritten_by(revision) == ([], set())
+    loads.append_feed(week, store, WEATHER)
+    assert merge(revision) == [] and store.read(WEATHER.table).count() == 8
+
+
+def test_a_later_price_merge_rewrites_only_the_month_it_changes(spark, store):
+    def merge(*prices: tuple) -> list[tuple]:
+        return values(upkeep.merge_revised_prices(store, payloads(spark, PRICE_FEED, [price_list(*prices)])), "price", "action")
+
+    merge(("2025-05-02", 60), ("2025-06-02", 61))
+    before = set(Path(store.folder(PRICES.table)).glob("*/*.parquet"))
+    assert merge(("2025-06-02", 62)) == [(60.0, "unchanged"), (62.0, "updated")]
+    assert {path.parent.name for path in before if not path.exists()} == {"month_start=2025-06-01"}
+
+
 def test_merging_twice_changes_no_speed_or_key(spark, week, store):
     loads.append_feed(week, store, WEATHER)
     newer = [message(1, "2025-06-01", "2025-06-03T00:00", 3.0), message(2, "2025-06-02", "2025-06-03T00:00", 4.0)]
@@ -221,10 +263,40 @@ def test_compaction_maps_every_removed_key_and_never_frees_it(week, store):
 def test_single_site_tables_in_a_database_are_adopted_as_they_were_published(spark, week, store, tmp_path):
     loads.run_transformation(week, store, WEEK)
     adopted = ParquetStore(spark, str(tmp_path / "adopted"))
-    with open_database(spark) as site:
+    with trial_database(spark) as site:
         assert costs_in(single_site.publish(store, site, WEEK)) == COSTS
         assert values(site.read(schemas.SITE_PRICES), "period", "value")[0] == (date(2024, 12, 31), 74.0)
         single_site.adopt(site, adopted, zone_id=1, costing=WEEK)
         with pytest.raises(ValueError, match="collide"):
             single_site.adopt(site, adopted, zone_id=2, costing=WEEK)
     assert contents(adopted) == contents(store)
+
+
+def test_publishing_only_new_rows_under_a_given_fact_name_equals_publishing_all(spark, week, store):
+    with trial_database(spark) as site:
+        for _ in range(2):
+            fact = values(loads.run_transformation(week, store, WEEK))
+            assert values(single_site.publish(store, site, WEEK, "harbour_costs", only_new=True)) == fact
+        assert values(site.read(schemas.DAILY_FACT.named("harbour_costs"))) == fact
+        assert not site.has(schemas.DAILY_FACT)
+        assert values(site.read(schemas.SITE_PRICES), "brent_key") == [(key,) for key in range(1, 13)]
+
+
+def test_a_database_that_gives_out_its_own_keys_is_fed_day_by_day(spark, week):
+    key = "BIGINT GENERATED ALWAYS AS IDENTITY (START WITH 101) PRIMARY KEY"
+    tables = {
+        "dim_weather": f"weather_key {key}, time TIMESTAMP, avg_wind_speed DOUBLE, date DATE",
+        "dim_brent_prices": f"brent_key {key}, period DATE, value DOUBLE",
+        "dim_currency_rates": f"currency_key {key}, base_code VARCHAR(3), usd_rate DOUBLE, eur_rate DOUBLE, "
+        "time_last_update_utc TIMESTAMP",
+    }
+    sunday = HandLanding(spark, {PRICE_FEED.name: payloads(spark, PRICE_FEED, [price_list(("2025-06-08", 120))])})
+    with trial_database(spark) as site:
+        with pytest.raises(ValueError, match="identity column"):
+            single_site.feed(week, site, WEEK)
+        site._transact(*(f"CREATE TABLE {name} ({columns})" for name, columns in tables.items()))
+        assert costs_in(single_site.feed(week, site, WEEK)) == COSTS
+        first_day = values(site.read(schemas.SITE_PRICES))
+        assert [row[::2] for row in first_day] == list(enumerate([74.0, 64.5, 50.0, 100.0, 100.004, 50.01], 101))
+        assert costs_in(single_site.feed(sunday, site, WEEK))[-1] == ((False, True, False), 0.0, 120.0, 1, "High", 1.0)
+        assert values(site.read(schemas.SITE_PRICES)) == [*first_day, (107, date(2025, 6, 8), 120.0)]

@@ -38,6 +38,11 @@ class Dimension:
         """The table that records which of this dimension's keys are spent."""
         return schemas.KEY_MARKS.named(f"{self.key}_marks")
 
+    @property
+    def merge_marks(self) -> schemas.Table:
+        """The table that records the last keys with which this dimension held each natural key once."""
+        return schemas.KEY_MARKS.named(f"{self.key}_merge_marks")
+
     def day(self) -> Column:
         """The calendar day a row belongs to, null if it is undated."""
         column = self.table.dated_by or self.moment

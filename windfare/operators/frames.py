@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -21,6 +21,11 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def having(rows: DataFrame, values: Mapping[str, object] | None) -> DataFrame:
+    """The rows whose columns equal the given values."""
+    return reduce(lambda kept, name: kept.where(F.col(name) == values[name]), values or (), rows)
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row even if a later step filters on them.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windfare.operators.dimensions import Dimension
 from windfare.operators.keys import Numbered, numbered
+from windfare.schemas import Table
 from windfare.sources.store import Store
 
 
@@ -22,7 +23,7 @@ def last_key(store: Store, dimension: Dimension) -> int:
     Rows above the mark, such as those of a load that stopped before marking them, still count. The
     files' own statistics let the scan skip all others.
     """
-    (marked,) = store.read(dimension.marks).agg(F.max("last_key")).na.fill(0).first()
+    marked = last_mark(store, dimension.marks) or 0
     unmarked = store.read(dimension.table).where(F.col(dimension.key) > marked)
     return unmarked.agg(F.max(dimension.key)).first()[0] or marked
 
@@ -35,7 +36,7 @@ def append_keyed(store: Store, dimension: Dimension, keyed: Numbered) -> None:
     """Store rows that have their keys. Without any, nothing is written."""
     if keyed.keys:
         store.append(dimension.table, keyed.rows)
-        _mark(store, dimension, keyed.keys[-1])
+        mark(store, dimension.marks, keyed.keys[-1])
 
 
 def append_rows(store: Store, dimension: Dimension, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
@@ -47,10 +48,14 @@ def append_rows(store: Store, dimension: Dimension, rows: DataFrame, order_by: S
 
 def rewrite_dimension(store: Store, dimension: Dimension, rows: DataFrame, highest: int, by_day: bool = False) -> None:
     """Replace the dimension, first noting that keys up to ``highest`` are spent."""
-    _mark(store, dimension, highest)
+    mark(store, dimension.marks, highest)
     store.rewrite(dimension.table, rows, by_day)
 
 
-def _mark(store: Store, dimension: Dimension, key: int) -> None:
-    mark = store.spark.range(1, numPartitions=1).select(F.lit(key).cast("bigint").alias("last_key"))
-    store.append(dimension.marks, mark)
+def last_mark(store: Store, marks: Table) -> int | None:
+    return store.read(marks).agg(F.max("last_key")).first()[0]
+
+
+def mark(store: Store, marks: Table, key: int) -> None:
+    row = store.spark.range(1, numPartitions=1).select(F.lit(key).cast("bigint").alias("last_key"))
+    store.append(marks, row)

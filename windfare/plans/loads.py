@@ -19,11 +19,10 @@ from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Di
 from windfare.operators.fact import daily_fact, zone_fact
 from windfare.operators.frames import on_days_of, stacked
 from windfare.plans.appends import append_rows
-from windfare.plans.landing import stamped
 from windfare.schemas import DAILY_FACT, DIM_DATE, LOAD_LOG, ZONE_FACT
-from windfare.session import pinned, side_by_side
+from windfare.session import pinned, side_by_side, task_count
 from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, Landing
-from windfare.sources.store import Store, read_star
+from windfare.sources.store import Store, costed_star
 
 FEED_OF = {WEATHER: WIND_FEED, PRICES: PRICE_FEED, RATES: RATE_FEED}
 
@@ -45,13 +44,13 @@ def write_calendar(store: Store, costing: Costing = STANDARD) -> None:
 
 def rebuild_daily_fact(store: Store, costing: Costing = STANDARD) -> DataFrame:
     """Overwrite the pooled fact from the stored calendar and dimensions, and return it."""
-    store.overwrite(DAILY_FACT, daily_fact(store.read(DIM_DATE), read_star(store, [costing.span]), costing))
+    store.overwrite(DAILY_FACT, daily_fact(store.read(DIM_DATE), costed_star(store, costing), costing))
     return store.read(DAILY_FACT)
 
 
 def rebuild_zone_fact(store: Store, zones: DataFrame, costing: Costing = STANDARD) -> DataFrame:
     """Overwrite the fact per zone from the stored calendar and dimensions, and return it."""
-    store.overwrite(ZONE_FACT, zone_fact(store.read(DIM_DATE), zones, read_star(store, [costing.span]), costing))
+    store.overwrite(ZONE_FACT, zone_fact(store.read(DIM_DATE), zones, costed_star(store, costing), costing))
     return store.read(ZONE_FACT)
 
 
@@ -59,11 +58,11 @@ def append_feed(
     landing: Landing, store: Store, dimension: Dimension, costing: Costing = STANDARD, in_fetch_order: bool = False
 ) -> DataFrame:
     """Append every complete record of a feed, repeats included, and return the new rows."""
-    records = clean(landing.payloads(FEED_OF[dimension]), dimension, costing).drop("run_date")
-    if not in_fetch_order:
-        return append_rows(store, dimension, records)
-    # Sorting reads its input twice, once to pick the ranges; pinning keeps that to one parse.
-    return append_rows(store, dimension, pinned(records), order_by=["fetch_id", "position"])
+    payloads = landing.payloads(FEED_OF[dimension])
+    if in_fetch_order:
+        # Records leave the parser in the order of their payloads, so only the payloads need sorting.
+        payloads = payloads.repartitionByRange(task_count(store.spark), "fetch_id").sortWithinPartitions("fetch_id")
+    return append_rows(store, dimension, clean(payloads, dimension, costing).drop("run_date"))
 
 
 def run_transformation(landing: Landing, store: Store, costing: Costing = STANDARD) -> DataFrame:
@@ -78,7 +77,7 @@ def append_history(landing: Landing, store: Store, dimension: Dimension, costing
     records = clean(landing.payloads(FEED_OF[dimension]), dimension, costing)
     if dimension is PRICES:
         records = feeds.prices_of(records, costing.series, Span(costing.start, date.max))
-    return _append_unseen(store, dimension, _offers(records), costing)
+    return _append_unseen(store, dimension, records, costing)
 
 
 def run_history_load(landing: Landing, store: Store, zones: DataFrame, costing: Costing = STANDARD) -> DataFrame:
@@ -98,7 +97,7 @@ def run_daily_load(
 
     def append_day(dimension: Dimension) -> None:
         payloads = landing.payloads(FEED_OF[dimension]).where(F.col("run_date") == run_date)
-        _append_unseen(store, dimension, _offers(_run_day_records(payloads, dimension, costing)), costing)
+        _append_unseen(store, dimension, _run_day_records(payloads, dimension, costing), costing)
 
     write_calendar(store, costing)
     side_by_side(store.spark, append_day, DIMENSIONS)
@@ -115,7 +114,7 @@ def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Cost
     def catch_up(dimension: Dimension) -> DataFrame:
         feed = FEED_OF[dimension]
         payloads = landing.payloads(feed)
-        offers = _offers(_run_day_records(payloads, dimension, costing))
+        offers = pinned(_run_day_records(payloads, dimension, costing).drop("fetch_id", "position"))
         appended = _append_unseen(store, dimension, offers, costing)
         stages = {"payloads": payloads, "candidates": offers, "appended": appended}
         return stacked(
@@ -135,19 +134,13 @@ def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Cost
 def _run_day_records(payloads: DataFrame, dimension: Dimension, costing: Costing) -> DataFrame:
     """The records a daily load takes: wind and prices dated their own run date, and any snapshot."""
     if dimension is RATES:
-        return clean(stamped(payloads), dimension, costing)
+        return clean(payloads, dimension, costing)
     records = clean(payloads, dimension, costing).where(dimension.day() == F.col("run_date"))
     return records.where(F.col("series") == costing.series) if dimension is PRICES else records
 
 
-def _offers(records: DataFrame) -> DataFrame:
-    """The records, parsed once for the several looks that follow."""
-    return pinned(records.drop("fetch_id", "position"))
-
-
-def _append_unseen(store: Store, dimension: Dimension, offers: DataFrame, costing: Costing) -> DataFrame:
+def _append_unseen(store: Store, dimension: Dimension, records: DataFrame, costing: Costing) -> DataFrame:
     """Append one offer per new natural key. Of the stored rows, only the days on offer are compared."""
-    stored = store.read(dimension.table).where(on_days_of(offers, dimension.moment))
-    if dimension is PRICES:
-        stored = stored.where(F.col("series") == costing.series)
-    return append_rows(store, dimension, unseen(first_offered(offers, dimension), stored, dimension))
+    offers = pinned(first_offered(records, dimension))
+    stored = store.read(dimension.table, only={"series": costing.series} if dimension is PRICES else None)
+    return append_rows(store, dimension, unseen(offers, stored.where(on_days_of(offers, dimension.moment)), dimension))

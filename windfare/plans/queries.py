@@ -6,6 +6,7 @@ the exported dimensions, so a load can be tried against production data and its
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from windfare.operators.versions import price_versions
 from windfare.plans import landing, loads, single_site, sync, upkeep
 from windfare.schemas import SITE_PRICES
 from windfare.session import pinned, scratch_folder
-from windfare.sources.database import Database, open_database
+from windfare.sources.database import Database, DatabaseStore, trial_database
 from windfare.sources.files import save
 from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, JsonLanding, TableLanding
 from windfare.sources.store import ParquetStore, read_star, trial_store
@@ -121,8 +122,11 @@ def land_stamped_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_star_with_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Copy the dimensions into a SQL database and total up what can be read back from it."""
-    with open_database(spark, database) as target:
+    """Copy the dimensions into a SQL database and total up what can be read back from it.
+
+    The tables of ``database`` are replaced. Without one, the copy goes to trial tables.
+    """
+    with nullcontext(DatabaseStore(spark, database)) if database else trial_database(spark) as target:
         sync.copy_star(Tables(spark, data_dir).star, target, APPENDED_FROM)
         return pinned(sync.control_totals(read_star(target)))
 
@@ -156,9 +160,9 @@ def upsert_revised_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_changed_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the zone fact, then take in late readings and recost only the days they touch."""
+    """Build the zone fact in a folder per day, then take in late readings and rewrite only the days they touch."""
     tables = Tables(spark, data_dir)
-    store = trial_store(tables)
+    store = trial_store(tables, by_day=True)
     loads.write_calendar(store)
     loads.rebuild_zone_fact(store, tables.zones)
     return upkeep.refresh_fact(store, tables.wind_hours)

@@ -2,6 +2,7 @@
 
 A database that was set up for one place has this form, and so do the dashboards that read it.
 ``adopt`` takes its history over and ``publish`` keeps it fed; surrogate keys survive both ways.
+``feed`` needs no store: it appends to such a database directly and lets it give out the keys.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 from windfare import schemas
 from windfare.costing import STANDARD, Costing
 from windfare.operators.calendar import calendar
-from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Dimension
+from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Dimension, Star
 from windfare.operators.fact import daily_fact
+from windfare.operators.frames import having
 from windfare.plans.appends import last_key
+from windfare.plans.loads import FEED_OF, clean, write_calendar
 from windfare.session import side_by_side
-from windfare.sources.store import Store, read_star
+from windfare.sources.database import DatabaseStore
+from windfare.sources.landing import Landing
+from windfare.sources.store import Store, costed_star
 
 LAYOUTS = {WEATHER: schemas.SITE_WEATHER, PRICES: schemas.SITE_PRICES, RATES: schemas.SITE_RATES}
 
@@ -25,35 +30,77 @@ _SITE_NAMES = {"reading_time": "time", "reading_date": "date", "price_date": "pe
 _OWN_NAMES = {site: own for own, site in _SITE_NAMES.items()}
 
 
-def publish(store: Store, target: Store, costing: Costing = STANDARD) -> DataFrame:
-    """Replace the target's five tables, with all zones pooled and the costing's series and currency.
+def publish(
+    store: Store,
+    target: Store,
+    costing: Costing = STANDARD,
+    fact_table: str = schemas.DAILY_FACT.name,
+    only_new: bool = False,
+) -> DataFrame:
+    """Fill the target's five tables, with all zones pooled and the costing's series and currency.
 
-    The fact is written last, after the rows that it names, and is returned.
+    With ``only_new`` the dimensions gain just the rows with keys above the target's, which is enough
+    unless a merge or compaction has changed earlier ones. The fact is written last, after the rows that
+    it names, and is returned.
     """
-    star, days = read_star(store), calendar(store.spark, costing.span)
-    contents = {
-        schemas.DIM_DATE: days,
-        schemas.SITE_WEATHER: star.weather,
-        schemas.SITE_PRICES: star.prices.where(F.col("series") == costing.series),
-        schemas.SITE_RATES: star.rates.where(F.col("home_code") == costing.home_code),
-    }
 
-    def write(table: schemas.Table) -> None:
-        target.overwrite(table, contents[table].withColumnsRenamed(_SITE_NAMES))
+    def write(dimension: Dimension) -> None:
+        layout, rows = LAYOUTS[dimension], store.read(dimension.table, only=_own_source(dimension, costing))
+        if only_new:
+            (published,) = target.read(layout).agg(F.max(dimension.key)).na.fill(0).first()
+            target.append(layout, rows.where(F.col(dimension.key) > published).withColumnsRenamed(_SITE_NAMES))
+        else:
+            target.overwrite(layout, rows.withColumnsRenamed(_SITE_NAMES))
 
-    side_by_side(store.spark, write, contents)
-    target.overwrite(schemas.SITE_FACT, daily_fact(days, read_star(store, [costing.span]), costing))
-    return target.read(schemas.SITE_FACT)
+    side_by_side(store.spark, write, DIMENSIONS)
+    return _write_fact(target, costed_star(store, costing), costing, fact_table)
+
+
+def feed(
+    landing: Landing, site: DatabaseStore, costing: Costing = STANDARD, fact_table: str = schemas.DAILY_FACT.name
+) -> DataFrame:
+    """Append the landed records, unchecked and in fetch order, to tables whose keys the database gives out.
+
+    The three dimension tables must exist, each with an identity column as its key. The fact is then
+    rebuilt from all that they hold, and is returned.
+    """
+    if missing := [layout.name for layout in LAYOUTS.values() if not site.has(layout)]:
+        raise ValueError(f"create {', '.join(missing)} first, with an identity column as the key")
+
+    def append(dimension: Dimension) -> None:
+        records = having(clean(landing.payloads(FEED_OF[dimension]), dimension, costing), _own_source(dimension, costing))
+        in_order = records.orderBy("fetch_id", "position").withColumnsRenamed(_SITE_NAMES)
+        site.append(LAYOUTS[dimension].without(dimension.key), in_order)
+
+    side_by_side(site.spark, append, DIMENSIONS)
+    star = Star(*(_as_dimension(site, dimension, 0, costing) for dimension in DIMENSIONS))
+    return _write_fact(site, star, costing, fact_table)
 
 
 def adopt(source: Store, store: Store, zone_id: int, costing: Costing = STANDARD) -> None:
     """Start a new store from single-site tables, as the history of one zone, series and currency."""
     if any(last_key(store, dimension) for dimension in DIMENSIONS):
         raise ValueError("the store has given out keys already, and the adopted ones could collide with them")
-    sources = {WEATHER: F.lit(zone_id).cast("bigint"), PRICES: F.lit(costing.series), RATES: F.lit(costing.home_code)}
 
     def take_over(dimension: Dimension) -> None:
-        rows = source.read(LAYOUTS[dimension]).withColumnsRenamed(_OWN_NAMES)
-        store.append(dimension.table, rows.withColumn(dimension.source, sources[dimension]))
+        store.append(dimension.table, _as_dimension(source, dimension, zone_id, costing))
 
     side_by_side(store.spark, take_over, DIMENSIONS)
+
+
+def _own_source(dimension: Dimension, costing: Costing) -> dict[str, str]:
+    """A site has one price series and one currency, and pools the wind of all zones."""
+    return {PRICES: {"series": costing.series}, RATES: {"home_code": costing.home_code}}.get(dimension, {})
+
+
+def _as_dimension(site: Store, dimension: Dimension, zone_id: int, costing: Costing) -> DataFrame:
+    source = F.lit(_own_source(dimension, costing).get(dimension.source, zone_id))
+    rows = site.read(LAYOUTS[dimension]).withColumnsRenamed(_OWN_NAMES)
+    return rows.withColumn(dimension.source, source.cast(dimension.table.types[dimension.source]))
+
+
+def _write_fact(site: Store, star: Star, costing: Costing, fact_table: str) -> DataFrame:
+    layout = schemas.DAILY_FACT.named(fact_table)
+    write_calendar(site, costing)
+    site.overwrite(layout, daily_fact(calendar(site.spark, costing.span), star, costing))
+    return site.read(layout)

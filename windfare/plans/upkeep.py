@@ -13,10 +13,18 @@ from windfare.operators.feeds import daily_prices, usable_messages
 from windfare.operators.frames import on_days_of, spans_of, top_row
 from windfare.operators.keys import numbered
 from windfare.operators.skew import salted_join
-from windfare.plans.appends import append_keyed, append_rows, last_key, rewrite_dimension, with_new_keys
+from windfare.plans.appends import (
+    append_keyed,
+    append_rows,
+    last_key,
+    last_mark,
+    mark,
+    rewrite_dimension,
+    with_new_keys,
+)
 from windfare.schemas import DIM_WEATHER, WEATHER_KEY_MAP, ZONE_FACT
 from windfare.session import pinned
-from windfare.sources.store import Store, read_star
+from windfare.sources.store import Store, costed_star
 
 _FETCH_ORDER = ["fetched_at", "record_id", "avg_wind_speed"]
 
@@ -48,14 +56,36 @@ def merge_revised_prices(store: Store, payloads: DataFrame) -> DataFrame:
 def _merge(store: Store, dimension: Dimension, source: DataFrame) -> DataFrame:
     """Upsert one row per natural key. Returns the new table with ``previous`` values and each ``action``.
 
-    Both sides are grouped by the natural key, so the join between them needs no further shuffle.
+    The first merge after an append rewrites the dimension, to rid it of copies. Until the next append,
+    merges compare only the days on offer and rewrite only the folders in which something changes.
     """
+    spent, measure = last_key(store, dimension), dimension.attributes[0]
+    is_merged = last_mark(store, dimension.merge_marks) == spent
+    source = pinned(source) if is_merged else source
+    is_compared = on_days_of(source, dimension.moment) if is_merged else F.lit(True)
+    compared = pinned(_compared(store.read(dimension.table).where(is_compared), source, dimension))
+    inserted = numbered(compared.where("action = 'inserted'"), dimension.key, spent)
+    merged = compared.where("action != 'inserted'").unionByName(inserted.rows)
+    highest = spent + len(inserted.keys)
+
+    if not is_merged:
+        rewrite_dimension(store, dimension, merged, highest)
+    elif not (changed := merged.where("action != 'unchanged'")).isEmpty():
+        mark(store, dimension.marks, highest)
+        store.replace_rows(dimension.table, changed, [dimension.key])
+    mark(store, dimension.merge_marks, highest)
+    untouched = store.read(dimension.table).where(~is_compared)
+    return merged.unionByName(untouched.withColumns({"previous": F.col(measure), "action": F.lit("unchanged")}))
+
+
+def _compared(stored: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
+    """Both sides are grouped by the natural key, so the join between them needs no further shuffle."""
     measure, *others = dimension.attributes
-    target = first_stored(store.read(dimension.table), dimension).withColumnRenamed(measure, "previous")
+    target = first_stored(stored, dimension).withColumnRenamed(measure, "previous")
     new_values = (F.col(name).alias(f"new_{name}") for name in dimension.attributes)
     offered = source.select(*dimension.natural_key, *new_values)
     previous, new = F.col("previous"), F.col(f"new_{measure}")
-    merged = target.join(offered, dimension.natural_key, "full").select(
+    return target.join(offered, dimension.natural_key, "full").select(
         dimension.key,
         *dimension.natural_key,
         F.coalesce(new, previous).alias(measure),
@@ -63,10 +93,6 @@ def _merge(store: Store, dimension: Dimension, source: DataFrame) -> DataFrame:
         previous,
         F.when(previous.isNull(), "inserted").when(new != previous, "updated").otherwise("unchanged").alias("action"),
     )
-    spent = last_key(store, dimension)
-    keyed = numbered(merged, "spare_key", spent).rows.withColumn(dimension.key, F.coalesce(dimension.key, "spare_key"))
-    rewrite_dimension(store, dimension, keyed, spent)
-    return keyed.drop("spare_key")
 
 
 def compact_weather(store: Store) -> DataFrame:
@@ -100,7 +126,7 @@ def refresh_fact(store: Store, wind_hours: DataFrame, costing: Costing = STANDAR
     added = keyed.rows.select(*DIM_WEATHER.columns)
     spans = spans_of(added.where(within("reading_date", [costing.span])), "reading_date")
 
-    star = read_star(store, spans)
+    star = costed_star(store, costing, spans)
     readings = star.weather.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
     touched = daily_wind(readings, F.count_if("is_new").alias("new_readings")).where("new_readings > 0")
     before = store.read(ZONE_FACT, spans).select(

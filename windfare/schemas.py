@@ -30,6 +30,9 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    def without(self, column: str) -> Table:
+        return replace(self, types={name: kind for name, kind in self.types.items() if name != column})
+
     def named(self, name: str) -> Table:
         return replace(self, name=name)
 
@@ -87,7 +90,9 @@ DIM_WEATHER = table(
     avg_wind_speed="double",
     reading_date="date",
 )
-DIM_PRICES = table("dim_brent_prices", brent_key="bigint", series="string", price_date="date", price="double")
+DIM_PRICES = table(
+    "dim_brent_prices", dated_by="price_date", brent_key="bigint", series="string", price_date="date", price="double"
+)
 DIM_RATES = table(
     "dim_currency_rates",
     currency_key="bigint",
@@ -130,7 +135,6 @@ SITE_RATES = table(
     eur_rate="double",
     time_last_update_utc="timestamp",
 )
-SITE_FACT = DAILY_FACT.named("fact_shipping_costs")
 
 LOAD_LOG = table("load_log", feed="string", run_date="date", payloads="bigint", candidates="bigint", appended="bigint")
 KEY_MARKS = table("key_marks", last_key="bigint")

@@ -5,32 +5,38 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from windfare.costing import Span
 from windfare.functions.dates import within
+from windfare.operators.frames import having
 from windfare.schemas import Table
-from windfare.session import runs_in_one_process
+from windfare.session import pinned, runs_in_one_process
 from windfare.sources.files import no_rows
 
 URL_SETTING = "spark.windfare.jdbc.url"
 
 _ROWS_PER_TRIP = "10000"
+_ROWS_PER_CONNECTION = 100_000
+_ROW_NUMBER = "windfare_row"
 _DERBY_DROPPED = "08006"
 
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``options`` go to Spark's JDBC source, such as user and password."""
+    """Connection settings. ``options`` go to Spark's JDBC source, such as user and password.
+
+    A job opens a connection for every 100,000 rows, up to the ``readers`` and ``writers`` the database can take.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    readers: int = 8
-    writers: int = 8
+    readers: int = 64
+    writers: int = 32
 
     @property
     def dialect(self) -> str:
@@ -42,84 +48,116 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseStore:
-    """A store whose tables are database tables of the same names.
+    """A store whose tables are database tables of the same names, after ``prefix``.
 
-    Each writing task commits on its own, so an executor lost just after its commit makes the retry
-    insert the same rows again. Rows of the star's tables are all different from each other, so
-    reading them as a set undoes that exactly.
+    Every write fills a staging table and then moves its rows over in one transaction. So a table that
+    exists keeps its definition, indexes and identity columns, and is never seen half written.
     """
 
     spark: SparkSession
     database: Database
+    prefix: str = ""
 
-    def read(self, table: Table, spans: Sequence[Span] | None = None) -> DataFrame:
-        if not self._exists(table.name):
+    def read(
+        self, table: Table, spans: Sequence[Span] | None = None, only: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """A database may ignore case or trailing spaces, so ``only`` is sent to it and then checked again."""
+        name = self.prefix + table.name
+        if not self._exists(name):
             return no_rows(self.spark, table)
-        scanned = self._reader(dbtable=table.name, **self._key_ranges(table)).load()
-        rows = scanned.select(*(self._typed(column, kind) for column, kind in table.types.items()))
-        return (rows if spans is None else rows.where(within(table.dated_by, spans))).distinct()
+        scanned = having(self._reader(dbtable=name, **self._key_ranges(table)).load(), only)
+        texts = [column for column, kind in table.types.items() if kind == "string"]
+        typed = scanned.select(*(F.col(column).cast(kind).alias(column) for column, kind in table.types.items()))
+        if texts:
+            # No filter is pushed below a generator, so later ones on text stay in Spark, where they are exact.
+            others = (column for column in table.columns if column not in texts)
+            typed = typed.select(*others, F.inline(F.array(F.struct(*texts)))).select(*table.columns)
+        rows = having(typed, only)
+        return rows if spans is None else rows.where(within(table.dated_by, spans))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "append")
+        """Columns that the database's table has beyond those of ``table`` get its defaults, such as new keys."""
+        self._move_in(table, rows, None)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite")
+        self._move_in(table, rows, ())
 
     def rewrite(self, table: Table, rows: DataFrame, by_day: bool = False) -> None:
-        self._swap_in(table, rows)
+        self._move_in(table, rows, ())
 
     def replace_rows(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        self._swap_in(table, rows, key)
-
-    def _swap_in(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> None:
-        """Fill a second table, then in one transaction put its rows in place of those with their key, or of all."""
-        name, staged = table.name, f"{table.name}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(map(self.database.quoted, table.columns))
-        same_key = " AND ".join(f"{staged}.{column} = {name}.{column}" for column in map(self.database.quoted, key))
-        replaced = f" WHERE EXISTS (SELECT 1 FROM {staged} WHERE {same_key})" if key else ""
+        self._move_in(table, rows, key)
+
+    def has(self, table: Table) -> bool:
+        return self._exists(self.prefix + table.name)
+
+    def _move_in(self, table: Table, rows: DataFrame, replaced_by: Sequence[str] | None) -> None:
+        """Add the rows, in their order, after deleting those that agree with one in the ``replaced_by`` columns.
+
+        No columns delete all rows, and ``None`` deletes nothing. A task that is retried after its commit
+        stages its rows twice; they are pinned and numbered, so those repeats can be told from equal rows.
+        """
+        name = self.prefix + table.name
+        staged = replace(table, name=f"{name}_{uuid.uuid4().hex[:8]}", types={**table.types, _ROW_NUMBER: "bigint"})
+        numbered = pinned(rows.select(*table.columns)).withColumn(_ROW_NUMBER, F.monotonically_increasing_id())
+        count = numbered.count()
         if not self._exists(name):
-            self._write(table, no_rows(self.spark, table), "append")
-        self._write(table.named(staged), rows, "errorifexists")
+            self._write(table.named(name), no_rows(self.spark, table), 0)
+        own, quoted = self._quoted_columns(name), self.database.quoted
+        targets = ", ".join(own[column] for column in table.columns)
+        sources, number = ", ".join(map(quoted, table.columns)), quoted(_ROW_NUMBER)
+        same_key = " AND ".join(f"s.{quoted(column)} = {name}.{own[column]}" for column in replaced_by or ())
+        matching = f" WHERE EXISTS (SELECT 1 FROM {staged.name} s WHERE {same_key})" if same_key else ""
+        order = f" ORDER BY {number}" if len(own) > len(table.columns) else ""
+        try:
+            self._write(staged, numbered, count)
+            (staged_count,) = self._reader(query=f"SELECT COUNT(*) AS n FROM {staged.name}").load().first()
+            once = staged.name if staged_count == count else f"(SELECT DISTINCT {number}, {sources} FROM {staged.name})"
+            deletion = [] if replaced_by is None else [f"DELETE FROM {name}{matching}"]
+            self._transact(*deletion, f"INSERT INTO {name} ({targets}) SELECT {sources} FROM {once} s{order}")
+        finally:
+            if self._exists(staged.name):
+                self._transact(f"DROP TABLE {staged.name}")
+
+    def _transact(self, *statements: str) -> None:
         with self._connection() as connection:
             connection.setAutoCommit(False)
-            statement = connection.createStatement()
             try:
-                statement.executeUpdate(f"DELETE FROM {name}{replaced}")
-                statement.executeUpdate(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staged}")
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
                 connection.commit()
             finally:
                 connection.rollback()
-                statement.executeUpdate(f"DROP TABLE {staged}")
-                connection.commit()
 
     def _reader(self, **options: object) -> DataFrameReader:
         settings = {"fetchsize": _ROWS_PER_TRIP, **self.database.options, **options}
         return self.spark.read.format("jdbc").options(url=self.database.url, **settings)
 
+    def _quoted_columns(self, name: str) -> dict[str, str]:
+        """A table's columns as the database spells them, by their lower-case names."""
+        return {column.lower(): self.database.quoted(column) for column in self._reader(dbtable=name).load().columns}
+
     def _key_ranges(self, table: Table) -> dict[str, object]:
-        """Options that read the table over several connections, split on its first bigint column."""
+        """Options that read a large table over several connections, split on its first bigint column."""
         key = next((column for column, kind in table.types.items() if kind == "bigint"), None)
-        if key is None or self.database.readers < 2:
+        if key is None:
             return {}
-        quoted = self.database.quoted(key)
-        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table.name}"
-        lowest, highest = self._reader(query=query).load().first()
-        if lowest is None or highest - lowest < self.database.readers:
+        name = self.prefix + table.name
+        quoted = self._quoted_columns(name)[key]
+        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest, COUNT(*) AS n FROM {name}"
+        lowest, highest, count = self._reader(query=query).load().first()
+        readers = min(_connections(count), self.database.readers)
+        if lowest is None or readers < 2:
             return {}
-        bounds = {"lowerBound": lowest, "upperBound": highest}
-        return {"partitionColumn": key, "numPartitions": self.database.readers, **bounds}
-
-    @staticmethod
-    def _typed(column: str, kind: str) -> Column:
-        # Databases may ignore case or trailing spaces, so filters on text must stay with Spark.
-        return (F.concat(column, F.lit("")) if kind == "string" else F.col(column).cast(kind)).alias(column)
+        return {"partitionColumn": key, "numPartitions": readers, "lowerBound": lowest, "upperBound": highest}
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        settings = {"batchsize": _ROWS_PER_TRIP, "numPartitions": self.database.writers}
+    def _write(self, table: Table, rows: DataFrame, count: int) -> None:
+        """Create a table that holds the rows."""
+        settings = {"batchsize": _ROWS_PER_TRIP, "numPartitions": min(_connections(count), self.database.writers)}
         texts = [column for column, kind in table.types.items() if kind == "string"]
         if texts and self.database.dialect == "derby":
             settings["createTableColumnTypes"] = ", ".join(f"{column} VARCHAR(32672)" for column in texts)
-        writer = rows.select(*table.columns).write.format("jdbc").mode(mode)
+        writer = rows.select(*table.columns).write.format("jdbc")
         writer.options(**{**settings, **self.database.options}, url=self.database.url, dbtable=table.name).save()
 
     @contextmanager
@@ -136,14 +174,20 @@ class DatabaseStore:
             connection.close()
 
     def _exists(self, name: str) -> bool:
+        return name.lower() in self._table_names(name)
+
+    def _table_names(self, pattern: str) -> list[str]:
         with self._connection() as connection:
-            catalogue = connection.getMetaData()
-            stored_name = name.upper() if catalogue.storesUpperCaseIdentifiers() else name
-            found = catalogue.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
+            catalogue, names = connection.getMetaData(), []
+            stored = pattern.upper() if catalogue.storesUpperCaseIdentifiers() else pattern
+            found = catalogue.getTables(connection.getCatalog(), connection.getSchema(), stored, None)
             while found.next():
-                if found.getString("TABLE_NAME") == stored_name:
-                    return True
-            return False
+                names.append(found.getString("TABLE_NAME").lower())
+            return names
+
+
+def _connections(rows: int) -> int:
+    return int(rows) // _ROWS_PER_CONNECTION + 1
 
 
 @contextmanager
@@ -168,11 +212,18 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 
 @contextmanager
-def open_database(spark: SparkSession, database: Database | None = None) -> Iterator[DatabaseStore]:
-    """A store in the given database, else in the one the session names, else in an embedded one."""
+def trial_database(spark: SparkSession, database: Database | None = None) -> Iterator[DatabaseStore]:
+    """A store that touches no live table: its own have a random prefix and are dropped afterwards.
+
+    It lies in the given database, else in the one the session names, else in an embedded one.
+    """
     url = spark.conf.get(URL_SETTING, None)
-    if database or url:
-        yield DatabaseStore(spark, database or Database(url))
-    else:
+    if not database and not url:
         with embedded_database(spark) as embedded:
             yield DatabaseStore(spark, embedded)
+        return
+    store = DatabaseStore(spark, database or Database(url), f"trial{uuid.uuid4().hex[:12]}_")
+    try:
+        yield store
+    finally:
+        store._transact(*(f"DROP TABLE {name}" for name in store._table_names(f"{store.prefix}%")))

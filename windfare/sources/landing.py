@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from windfare import schemas
 from windfare.costing import STANDARD
 from windfare.functions.dates import utc_date
+from windfare.operators.keys import numbered
 from windfare.sources import files
 from windfare.sources.tables import Tables
 
@@ -96,6 +97,8 @@ class ResponseFiles:
     A wind file is one document and may span lines; price and rate files hold a document per line.
     Folders named like ``zone_id=7`` or ``run_date=2025-06-02`` say what was asked for. Without
     them the feed's default source applies, and ``run_date`` or else the file's own day.
+
+    Fetches are numbered in the order of their files' times and names, and of their lines within a file.
     """
 
     spark: SparkSession
@@ -105,17 +108,23 @@ class ResponseFiles:
     def payloads(self, feed: Feed) -> DataFrame:
         if feed.name not in self.paths:
             return files.no_rows(self.spark, feed.table)
-        texts = self.spark.read.text(self.paths[feed.name], wholetext=feed.spans_lines)
+        path = self.paths[feed.name]
+        # Declared types keep a folder such as series=007 from being read as the number 7.
+        named = [name for name in self.spark.read.text(path).columns if name in feed.table.types]
+        layout = ", ".join(["value string", *(f"{name} {feed.table.types[name]}" for name in named)])
+        texts = self.spark.read.schema(layout).text(path, wholetext=feed.spans_lines)
         saved_at = F.col("_metadata.file_modification_time")
         implied = {
             feed.source: F.lit(feed.default_source),
             "run_date": F.lit(self.run_date) if self.run_date else utc_date(saved_at),
         }
         columns = {
-            "fetch_id": F.xxhash64("_metadata.file_path", "value"),
             **{name: F.col(name) if name in texts.columns else value for name, value in implied.items()},
             "fetched_at": saved_at,
             "http_status": F.lit(200),
             "body": F.col("value"),
         }
-        return texts.select(*(columns[name].cast(kind).alias(name) for name, kind in feed.table.types.items()))
+        typed = (value.cast(feed.table.types[name]).alias(name) for name, value in columns.items())
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        fetches = numbered(texts.select(*typed, place.alias("place")), "fetch_id", order_by=["fetched_at", "place"])
+        return fetches.rows.select(*feed.table.columns)

@@ -5,16 +5,16 @@ from __future__ import annotations
 import re
 import secrets
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from windfare.costing import Span
+from windfare.costing import Costing, Span
 from windfare.functions.dates import month_start, within
-from windfare.operators.dimensions import DIMENSIONS, Star
-from windfare.operators.frames import spans_of, stacked
+from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Star
+from windfare.operators.frames import having, spans_of, stacked
 from windfare.schemas import Table
 from windfare.session import scratch_folder
 from windfare.sources import files
@@ -29,8 +29,10 @@ class Store(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: Table, spans: Sequence[Span] | None = None) -> DataFrame:
-        """The table's rows; ``spans`` narrows a table that has a ``dated_by`` column."""
+    def read(
+        self, table: Table, spans: Sequence[Span] | None = None, only: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """The table's rows. ``spans`` narrows them by the ``dated_by`` column, and ``only`` to exact texts."""
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, unchecked."""
@@ -42,11 +44,20 @@ class Store(Protocol):
         """Replace a table with rows derived from itself, without ever leaving it half written."""
 
     def replace_rows(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put ``rows`` in place of those with the same key, which includes the table's date."""
+        """Put ``rows`` in place of those with the same key; a key never changes its date."""
 
 
-def read_star(store: Store, wind_spans: Sequence[Span] | None = None) -> Star:
-    return Star(*(store.read(item.table, wind_spans if item.table.dated_by else None) for item in DIMENSIONS))
+def read_star(store: Store) -> Star:
+    return Star(*(store.read(item.table) for item in DIMENSIONS))
+
+
+def costed_star(store: Store, costing: Costing, wind_spans: Sequence[Span] | None = None) -> Star:
+    """What a costing needs of the dimensions: its series, its currency and the wind of its calendar or these spans."""
+    return Star(
+        store.read(WEATHER.table, [costing.span] if wind_spans is None else wind_spans),
+        store.read(PRICES.table, [costing.span], {"series": costing.series}),
+        store.read(RATES.table, only={"home_code": costing.home_code}),
+    )
 
 
 @dataclass(frozen=True)
@@ -68,17 +79,21 @@ class ParquetStore:
         """Where the table's current edition lies."""
         return self._edition_folder(table, self._edition(table))
 
-    def read(self, table: Table, spans: Sequence[Span] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, spans: Sequence[Span] | None = None, only: Mapping[str, str] | None = None
+    ) -> DataFrame:
         edition = self._edition(table)
         folder = self._edition_folder(table, edition)
         paths = [self.opening[table.name]] if edition == 0 and table.name in self.opening else []
         paths += [folder] if files.exists(self.spark, folder) else []
         parts = [self._scan(table, path, spans) for path in paths]
-        return stacked(parts) if parts else files.no_rows(self.spark, table)
+        return having(stacked(parts), only) if parts else files.no_rows(self.spark, table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         folder = self.folder(table)
-        writer = self._writer(table, rows, self._has_day_folders(table, folder))
+        # Files that lie beside folders would not be read, so a table without folders gets none.
+        layout = replace(table, dated_by=None) if files.has_match(self.spark, f"{folder}/*.parquet") else table
+        writer = self._writer(layout, rows, self._has_day_folders(table, folder))
         # Hadoop commits whatever finished task output it finds under the attempt's number. A number
         # of its own keeps this append from publishing what a killed application left behind.
         writer.option(_ATTEMPT_SETTING, secrets.randbelow(2**31)).mode("append").parquet(folder)
@@ -147,6 +162,6 @@ class ParquetStore:
         return months.sortWithinPartitions(_MONTH, table.dated_by).write.partitionBy(_MONTH)
 
 
-def trial_store(tables: Tables) -> ParquetStore:
+def trial_store(tables: Tables, by_day: bool = False) -> ParquetStore:
     """A fresh store in the shared folder that opens with the exported dimensions."""
-    return ParquetStore(tables.spark, scratch_folder(tables.spark, "store"), tables.dimension_paths)
+    return ParquetStore(tables.spark, scratch_folder(tables.spark, "store"), tables.dimension_paths, by_day)
