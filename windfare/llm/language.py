@@ -98,7 +98,8 @@ def train_language_model(
 
 def _sample(docs: DataFrame, sample_rows: int, seed: int) -> tuple[list[str], np.ndarray]:
     labelled = docs.select("lang", "text").dropna()
-    counts = labelled.groupBy("lang").count().limit(sample_rows + 1).collect()
+    # Copies are drawn together, so it is the different texts that count.
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text", 0.02)).limit(sample_rows + 1).collect()
     if len(counts) > sample_rows:
         raise ValueError(f"a sample of {sample_rows} rows cannot cover all languages")
     quota = sample_rows // max(len(counts), 1)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 import zstandard
@@ -17,7 +18,7 @@ from windfare.llm.license_texts import CUES, NOTICES
 
 _WORD = re.compile(r"\w+(?:\.\d+)*")
 _LEVEL = 12
-_WINNERS = 6
+# A template wins a closer look if it saves this share of what it saves on its own wording.
 _LEAST_REDUCTION = 0.25
 _ADDED = (
     "licenses array<string>, notices array<struct<"
@@ -53,17 +54,21 @@ class _Template:
         self.compressor = _compressor(wording)
         self.best_saving = max(len(plain.compress(wording)) - len(self.compressor.compress(wording)), 1)
 
-    def compare(self, block: Sequence[str], reduction: float) -> tuple[int, Notice] | None:
-        """How many words differ where the block comes closest to the template, and the notice that lists them."""
+    def compare(self, words: Sequence[str], block: range, reduction: float) -> tuple[int, Notice] | None:
+        """How many words differ where the block comes closest to the template, and the notice that lists them.
+
+        The notice may reach beyond the block.
+        """
         size = len(self.words)
-        anchor = SequenceMatcher(None, self.words, block, autojunk=False).find_longest_match()
-        first = max(anchor.b - anchor.a - size // 4, 0)
-        nearby = block[first : anchor.b - anchor.a + size + size // 4]
+        anchor = SequenceMatcher(None, self.words, words[block.start : block.stop], autojunk=False).find_longest_match()
+        aligned = block.start + anchor.b - anchor.a
+        first = max(aligned - size // 4, 0)
+        nearby = words[first : aligned + size + size // 4]
         runs = SequenceMatcher(None, self.words, nearby, autojunk=False).get_matching_blocks()[:-1]
         if not runs:
             return None
         start, end = first + runs[0].b, first + runs[-1].b + runs[-1].size
-        found = block[start:end]
+        found = words[start:end]
         steps = SequenceMatcher(None, self.words, found, autojunk=False).get_opcodes()
         edits = [(self.words[a:b], found[c:d]) for kind, a, b, c, d in steps if kind != "equal"]
         differences = [f"{' '.join(expected)} -> {' '.join(seen)}".strip() for expected, seen in edits]
@@ -85,7 +90,6 @@ class LicenseScanner:
         for name, text in self.texts:
             if not any(map(self._is_cue, _words(text))):
                 raise ValueError(f"a template of {name} holds none of the cues, so it could never be found")
-        self.reach = max((len(_words(text)) for _, text in self.texts), default=1) * 5 // 4
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name not in ("_plain", "_templates")}
@@ -113,33 +117,29 @@ class LicenseScanner:
         ]
 
     def _notices_in(self, words: list[str]) -> Iterator[Notice]:
-        """Each cue that no notice explains yet makes a block of the words within reach of it."""
+        """Look around each cue that no notice explains yet. The words of a notice are blanked once it is found."""
         for at in [at for at, word in enumerate(words) if self._is_cue(word)]:
-            first = max(at - self.reach, 0)
-            while words[at] and (notice := self._best_in(words[first : at + self.reach], at - first)):
-                start, end = first + notice.start, first + notice.end
-                words[start:end] = [""] * (end - start)
-                yield notice._replace(start=start, end=end)
-
-    def _best_in(self, block: list[str], cue_at: int) -> Notice | None:
-        """Rank the templates by the bytes they save on the words around the cue, then confirm the winners."""
+            while words[at] and (notice := self._best_around(words, at)):
+                words[notice.start : notice.end] = [""] * (notice.end - notice.start)
+                yield notice
+
+    def _best_around(self, words: list[str], cue_at: int) -> Notice | None:
+        """Rank the templates by the bytes they save on a block of their size around the cue; confirm the winners."""
         ranked = []
         for template in self._templates:
-            reach = len(template.words) * 5 // 4
-            first = max(cue_at - reach, 0)
-            data = f" {' '.join(block[first : cue_at + reach + 1])} ".encode()
+            block = range(max(cue_at - len(template.words), 0), cue_at + len(template.words))
+            data = f" {' '.join(words[block.start : block.stop])} ".encode()
             saving = len(self._plain.compress(data)) - len(template.compressor.compress(data))
-            ranked.append((saving / template.best_saving, template, first, cue_at + reach + 1))
+            ranked.append((saving / template.best_saving, template, block))
         ranked.sort(key=lambda entry: -entry[0])
 
         confirmed = []
-        for reduction, template, first, end in ranked[:_WINNERS]:
-            compared = reduction >= _LEAST_REDUCTION and template.compare(block[first:end], min(reduction, 1.0))
+        for reduction, template, block in takewhile(lambda entry: entry[0] >= _LEAST_REDUCTION, ranked):
+            compared = template.compare(words, block, min(reduction, 1.0))
             if compared and compared[0] <= self.tolerance * len(template.words):
                 distance, notice = compared
-                placed = notice._replace(start=first + notice.start, end=first + notice.end)
-                if all(block[placed.start : placed.end]):
-                    confirmed.append((2 * distance - len(template.words), distance, placed))
+                if notice.start <= cue_at < notice.end and all(words[notice.start : notice.end]):
+                    confirmed.append((2 * distance - len(template.words), distance, notice))
         return min(confirmed)[-1] if confirmed else None
 
 
