@@ -19,48 +19,47 @@ from windfare.llm.frames import with_computed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_CACHED_PIECES = 700_000
+_CACHED_PIECES = 1_000_000
 _LONGEST_CACHED_PIECE = 32
+_LEAF_BITS = [1 << bit for bit in reversed(range(256))]
 
 
 class RankQueue:
     """Positions by merge rank, lowest rank first and leftmost first within a rank.
 
-    A three-level bitmap of 64-bit words marks the ranks whose bucket holds anything, so the next rank
-    is three find-first-set steps away however many positions wait.
+    Leaves of 256 bits mark the ranks whose bucket holds anything, and the root marks the leaves that do.
+    Low ranks take the high bits, so the next rank is two find-first-set steps away however many wait.
     """
 
+    __slots__ = ("buckets", "leaves", "root", "root_bits")
+
     def __init__(self, rank_count: int) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.leaves = [0] * ((rank_count >> 6) + 1)
-        self.branches = [0] * ((rank_count >> 12) + 1)
+        self.buckets: list[list[int] | None] = [None] * rank_count
+        self.leaves = [0] * ((rank_count >> 8) + 1)
+        self.root_bits = [1 << bit for bit in reversed(range(len(self.leaves)))]
         self.root = 0
 
     def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
+        if bucket := self.buckets[rank]:
+            heappush(bucket, position)
             return
         self.buckets[rank] = [position]
-        self.leaves[rank >> 6] |= 1 << (rank & 63)
-        self.branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self.root |= 1 << (rank >> 12)
+        leaves, leaf = self.leaves, rank >> 8
+        if not leaves[leaf]:
+            self.root |= self.root_bits[leaf]
+        leaves[leaf] |= _LEAF_BITS[rank & 255]
 
     def pop(self) -> tuple[int, int]:
-        root = self.root
-        branch_at = (root & -root).bit_length() - 1
-        branch = self.branches[branch_at]
-        leaf_at = (branch_at << 6) + (branch & -branch).bit_length() - 1
-        leaf = self.leaves[leaf_at]
-        rank = (leaf_at << 6) + (leaf & -leaf).bit_length() - 1
+        leaves = self.leaves
+        leaf = len(leaves) - self.root.bit_length()
+        bit = 256 - leaves[leaf].bit_length()
+        rank = leaf << 8 | bit
         bucket = self.buckets[rank]
         position = heappop(bucket)
         if not bucket:
-            del self.buckets[rank]
-            self.leaves[leaf_at] = leaf = leaf & (leaf - 1)
-            if not leaf:
-                self.branches[branch_at] = branch = branch & (branch - 1)
-                if not branch:
-                    self.root = root & (root - 1)
+            leaves[leaf] ^= _LEAF_BITS[bit]
+            if not leaves[leaf]:
+                self.root ^= self.root_bits[leaf]
         return rank, position
 
 
@@ -74,6 +73,7 @@ class Tokenizer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
         self._queue = RankQueue(max(self.tokens) + 1)
+        # A worker keeps a broadcast tokenizer, and so this cache, only while its tasks go on using it.
         self._cache: dict[str, bytes] = {}
 
     @classmethod
@@ -96,8 +96,9 @@ class Tokenizer:
         ids = [self.ranks[data]] if data in self.ranks else self._merge(data)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(data) <= _LONGEST_CACHED_PIECE:
-            if len(self._cache) >= _CACHED_PIECES:
-                self._cache.clear()
+            # The common pre-tokens come early, so it is the newest that make room.
+            for _ in range(_CACHED_PIECES // 8 if len(self._cache) >= _CACHED_PIECES else 0):
+                self._cache.popitem()
             self._cache[piece] = packed
         return packed
 
@@ -155,6 +156,17 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
     return with_computed(docs, encode_text, [utf8(text)], "token_ids binary, n_tokens long")
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode_and_decode(data: bytes) -> tuple[bytes, int, bytes]:
+        ids = shared.value.encode(data.decode(errors="replace"))
+        return ids, len(ids) // 4, shared.value.decode(ids)
+
+    return with_computed(docs, encode_and_decode, [utf8(text)], "token_ids binary, n_tokens long, decoded binary")
+
+
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
     """Add or replace ``decoded``: the bytes behind the ids, which need not end on a character. Null gives null."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
