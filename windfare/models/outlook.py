@@ -30,8 +30,8 @@ COVERAGES = (80, 95)
 _POOLED_DAYS = 10
 # A quote this far from the median of its neighbours, in logarithms, is a slipped decimal point.
 _SLIP = 0.7
-# Later dates are placeholders, and a horizon after them would leave the calendar.
-_LAST_ORIGIN = date(9000, 1, 1)
+# Dates outside these are placeholders, such as 0001-01-01 and 9999-12-31.
+_REAL_DAYS = Span(date(1000, 1, 1), date(9000, 1, 1))
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def last_observed_day(zones: DataFrame, weather: DataFrame) -> date | None:
 
     So no stray row can move it. Where no day is that well covered, it is the last with any reading.
     """
-    readings = weather.join(zones, "zone_id", "left_semi").where(within("reading_date", [Span(date.min, _LAST_ORIGIN)]))
+    readings = weather.join(zones, "zone_id", "left_semi").where(within("reading_date", [_REAL_DAYS]))
     reading = F.xxhash64("zone_id", "reading_time")
     days = readings.groupBy("reading_date").agg((F.min(reading) < F.max(reading)).alias("has_several"))
     followers = days.select(F.date_add("reading_date", 1).alias("reading_date"), F.lit(True).alias("follows_on"))
@@ -112,7 +112,7 @@ def cost_outlook(
     listed zone has a reading by then, wind, cost and bands are null.
     """
     origin = origin or last_observed_day(zones, star.weather) or costing.end
-    history = replace(costing, start=date.min, end=origin)
+    history = replace(costing, start=_REAL_DAYS.first, end=origin)
     market = fit_market(star, history)
     climates = pinned(_zone_climates(observed_days(zones.select("zone_id"), star.weather, history), history, market))
 

@@ -45,6 +45,8 @@ class RateBoard(StreamJob):
     """Each currency's newest snapshot, which a stale one cannot overwrite. State is a row per currency."""
 
     inputs = (schemas.RATE_PAYLOADS,)
+    output_mode = "complete"
+    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -56,7 +58,7 @@ class RateBoard(StreamJob):
         return top_row(rate_snapshots(rate_payloads), ["home_code"], newest_last, snapshots, highest=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.board.upsert(batch)
+        self.board.replace(batch)
 
     def result(self) -> DataFrame:
         return self.board.read()

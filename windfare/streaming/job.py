@@ -23,6 +23,7 @@ class StreamJob(ABC):
 
     inputs: tuple[Table, ...]
     output_mode = "update"
+    reads_batch_once = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,7 +43,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"5 minutes"``, or by default until caught up."""
-        writer = self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_cached)
+        apply = self.apply if self.reads_batch_once else self._apply_cached
+        writer = self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
