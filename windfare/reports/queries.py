@@ -60,7 +60,10 @@ def cost_with_zone_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_with_neighbour_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the days that the fact costs at 0 for lack of readings, from the wind of nearby zones."""
+    """Estimate the days that the fact costs at 0 for lack of readings, from the wind of nearby zones.
+
+    Days on which no neighbour has readings either cannot be estimated, and are left out.
+    """
     tables = Tables(spark, data_dir)
     return costs.with_neighbour_wind(tables.zones, tables.star)
 
