@@ -210,7 +210,9 @@ def test_the_refresh_query_leaves_the_files_of_untouched_days_alone(spark, small
 
 def test_a_later_merge_rewrites_only_the_folder_it_changes(spark, week, store):
     def merge(*rows: tuple) -> list[tuple]:
-        merged = values(upkeep.merge_latest_wind(store, frame(spark, schemas.WIND_HOURS, rows)), "action", "weather_key")
+        merged = values(
+            upkeep.merge_latest_wind(store, frame(spark, schemas.WIND_HOURS, rows)), "action", "weather_key"
+        )
         assert sorted(key for _, key in merged) == [key for (key,) in values(store.read(WEATHER.table), "weather_key")]
         return [row for row in merged if row[0] != "unchanged"]
 
@@ -229,7 +231,9 @@ def test_a_later_merge_rewrites_only_the_folder_it_changes(spark, week, store):
 
 def test_a_later_price_merge_rewrites_only_the_month_it_changes(spark, store):
     def merge(*prices: tuple) -> list[tuple]:
-        return values(upkeep.merge_revised_prices(store, payloads(spark, PRICE_FEED, [price_list(*prices)])), "price", "action")
+        return values(
+            upkeep.merge_revised_prices(store, payloads(spark, PRICE_FEED, [price_list(*prices)])), "price", "action"
+        )
 
     merge(("2025-05-02", 60), ("2025-06-02", 61))
     before = set(Path(store.folder(PRICES.table)).glob("*/*.parquet"))

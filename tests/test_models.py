@@ -195,14 +195,18 @@ def test_outlook_rests_on_all_history_and_is_not_moved_by_a_stray_row(spark, med
     (zone,), usual = values(tables.zones, "zone_id")[0], cost_outlook(tables.zones, tables.star)
 
     def with_rows(*rows: tuple):
-        extra = [(10**9 + n, zone, at(moment), speed, at(moment).date()) for n, (zone, moment, speed) in enumerate(rows)]
+        extra = [
+            (10**9 + n, zone, at(moment), speed, at(moment).date()) for n, (zone, moment, speed) in enumerate(rows)
+        ]
         weather = tables.weather.union(frame(spark, schemas.DIM_WEATHER, extra))
         return cost_outlook(tables.zones, replace(tables.star, weather=weather))
 
     unlisted = [(-1, f"2027-06-0{day}T0{hour}:00", 3.0) for day in (1, 2) for hour in (1, 2)]
     assert_same(with_rows((zone, "2027-06-01", 3.0), *unlisted), usual.toArrow())
     windy_past = with_rows(*((zone, f"2019-03-{day}", 40.0) for day in range(10, 30)))
-    winds = (rows.where(F.col("zone_id") == zone).agg(F.avg("expected_wind")).first()[0] for rows in (windy_past, usual))
+    winds = (
+        rows.where(F.col("zone_id") == zone).agg(F.avg("expected_wind")).first()[0] for rows in (windy_past, usual)
+    )
     assert next(winds) > next(winds) + 1
 
     blind = cost_outlook(tables.zones, replace(tables.star, weather=tables.weather.limit(0)))

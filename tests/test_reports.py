@@ -94,7 +94,9 @@ def test_a_spike_lies_strictly_beyond_both_bounds(run):
         3: [1.0, 2.0, 3.0, 40.0],
         4: [1.0, 90.0],
     }
-    weather = [reading(f"2025-06-0{day}T0{n}:00", speed) for day, speeds in days.items() for n, speed in enumerate(speeds)]
+    weather = [
+        reading(f"2025-06-0{day}T0{n}:00", speed) for day, speeds in days.items() for n, speed in enumerate(speeds)
+    ]
     spikes = [(key, *rest) for key, _, _, *rest in run(quality.wind_spike_readings, weather=weather)]
     assert spikes == [(5, 8.11, 3.1, 0.0), (12, 16.01, 10.0, 1.0), (18, 40.0, 2.5, 1.0)]
 
@@ -103,7 +105,9 @@ def test_forecast_errors_count_whole_days_of_lead_and_only_earlier_fetches(run):
     hour = "2025-06-05T12:00"
     fetches = [("2025-06-04T12:00", 13.0), ("2025-06-03T12:01", 6.0), ("2025-06-04T12:01", 11.0), (hour, 9.0)]
     fetches += [("2025-06-05T12:01", 30.0), ("2025-06-06", 50.0), ("2025-06-06", 10.0)]
-    errors = run(reports.forecast_error_by_lead, messages=[message(fetched, hour, a=speed) for fetched, speed in fetches])
+    errors = run(
+        reports.forecast_error_by_lead, messages=[message(fetched, hour, a=speed) for fetched, speed in fetches]
+    )
     assert errors == [(0, 2, 0.0, 1.0, 1.0), (1, 2, -0.5, 3.5, pytest.approx(12.5**0.5))]
 
 
@@ -117,7 +121,9 @@ def test_missing_hours_are_counted_between_the_first_and_the_last(run):
 
 def test_equally_costly_days_rank_by_date(run):
     weather = [reading(f"2025-06-0{day}", wind) for day, wind in enumerate([1.0, 4.0, 2.0, 4.0, 1.0, 3.0], 1)]
-    ranked = run(reports.costliest_days, weather=weather, prices=[("RBRTE", june(3), 20.0)], rates=[rate("2025-06-03", 0.5)])
+    ranked = run(
+        reports.costliest_days, weather=weather, prices=[("RBRTE", june(3), 20.0)], rates=[rate("2025-06-03", 0.5)]
+    )
     assert [(rank, day.day, cost, wind_cost) for _, rank, _, day, cost, wind_cost in ranked] == [
         (1, 2, 20.0, 20.0),
         (2, 3, 20.0, 10.0),
@@ -128,7 +134,10 @@ def test_equally_costly_days_rank_by_date(run):
 
 
 def test_providers_are_paired_in_code_point_order_and_a_constant_one_has_no_correlation(run):
-    messages = [message("2025-06-01", "2025-06-01", a=1.0, B=4.0, c=2.0), message("2025-06-01", "2025-06-02", a=3.0, B=2.0, c=2.0)]
+    messages = [
+        message("2025-06-01", "2025-06-01", a=1.0, B=4.0, c=2.0), message("2025-06-01", "2025-06-02", a=3.0, B=2.0,
+        c=2.0)
+    ]
     assert run(reports.provider_agreement, messages=messages) == [
         ("B", "a", 2, 1.0, 2.0, pytest.approx(-1.0)),
         ("B", "c", 2, 1.0, 1.0, None),

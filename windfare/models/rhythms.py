@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import warnings
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -58,7 +59,8 @@ def group_profiles(profiles: DataFrame, groups: int = 4) -> Grouping:
     if count:
         ordered = pinned(profiles.repartition(count // _ZONES_PER_TASK + 1, "zone_id").sortWithinPartitions("zone_id"))
         kmeans = KMeans(k=groups, maxIter=_MOST_PASSES, tol=1e-6, predictionCol="cluster")
-        fits = side_by_side(profiles.sparkSession, lambda seed: kmeans.fit(ordered, {kmeans.seed: seed}), range(_STARTS))
+        starts = [{kmeans.seed: seed} for seed in range(_STARTS)]
+        fits = side_by_side(profiles.sparkSession, partial(kmeans.fit, ordered), starts)
         # Rounding keeps the order of summation from choosing between fits that found the same groups.
         best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
         if best.summary.numIter >= _MOST_PASSES:

@@ -40,4 +40,5 @@ def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return salted_join(edges, parents, ["high"], "low", like=like).select(moved, "parent").toDF("high", "low").distinct()
+    joined = salted_join(edges, parents, ["high"], "low", like=like)
+    return joined.select(moved, "parent").toDF("high", "low").distinct()

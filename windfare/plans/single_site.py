@@ -68,9 +68,9 @@ def feed(
         raise ValueError(f"create {', '.join(missing)} first, with an identity column as the key")
 
     def append(dimension: Dimension) -> None:
-        records = having(clean(landing.payloads(FEED_OF[dimension]), dimension, costing), _own_source(dimension, costing))
-        in_order = records.orderBy("fetch_id", "position").withColumnsRenamed(_SITE_NAMES)
-        site.append(LAYOUTS[dimension].without(dimension.key), in_order)
+        records = clean(landing.payloads(FEED_OF[dimension]), dimension, costing)
+        in_order = having(records, _own_source(dimension, costing)).orderBy("fetch_id", "position")
+        site.append(LAYOUTS[dimension].without(dimension.key), in_order.withColumnsRenamed(_SITE_NAMES))
 
     side_by_side(site.spark, append, DIMENSIONS)
     star = Star(*(_as_dimension(site, dimension, 0, costing) for dimension in DIMENSIONS))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from functools import partial
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +38,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_CONTEXTS_WITH_LIBRARY: WeakSet = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``settings`` override them."""
@@ -66,6 +73,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/windfare-{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors once, so that their Python can import it without an install."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _CONTEXTS_WITH_LIBRARY or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark, 'library')}.zip")
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    with closing(system.create(path)) as stream:
+        stream.write(content.getvalue())
+    context.addPyFile(system.makeQualified(path).toString())
+    _CONTEXTS_WITH_LIBRARY.add(context)
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder; content and order then outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -85,7 +85,8 @@ class BatchFolders:
 
     def committed(self, after: int = -1) -> list[int]:
         """The batches whose write finished, in ascending order."""
-        found = (int(name.removeprefix("batch-")) for name in files.complete_folders(self.spark, f"{self.root}/batch-*"))
+        names = files.complete_folders(self.spark, f"{self.root}/batch-*")
+        found = (int(name.removeprefix("batch-")) for name in names)
         return sorted(number for number in found if number > after)
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
