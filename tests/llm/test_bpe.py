@@ -59,7 +59,9 @@ def test_digests_of_a_whole_table(spark, small_tables, library):
         return hashlib.sha256(data).hexdigest()
 
     docs = queries.read_table(spark, small_tables, "documents").select("doc_id", "text").collect()
-    expected = [(doc_id, len(library(text)) // 4, digest(library(text)), digest(text.encode())) for doc_id, text in docs]
+    expected = [
+        (doc_id, len(library(text)) // 4, digest(library(text)), digest(text.encode())) for doc_id, text in docs
+    ]
     assert sorted(map(tuple, queries.token_digests(spark, small_tables).collect())) == sorted(expected)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,7 +11,9 @@ from tests.llm.corpus import with_clashing
 from windfare.llm import chat
 
 LAYOUT = "conv_id long, turn long, role string, text string"
-hostile = st.lists(st.sampled_from([*chat.CONTROL_STRINGS, "[", "<", "\\", "INST]", "/s>", "a", "\n", "🌊"])).map("".join)
+hostile = st.lists(
+    st.sampled_from([*chat.CONTROL_STRINGS, "[", "<", "\\", "INST]", "/s>", "a", "\n", "🌊"])
+).map("".join)
 
 
 def part(kind: str | None, **fields) -> dict:
@@ -29,11 +33,15 @@ def test_any_turns_and_their_loss_are_read_back(turns):
         flat.visit_turn(role, [part("text", text=text) for text in texts])
     assert list(chat.parse_turns(flat.text)) == [(role, "".join(texts)) for role, texts in turns]
     spans = [{"start": start, "end": end} for start, end in flat.loss_spans]
-    assert chat.trained_text(flat.text, spans) == "".join("".join(texts) for role, texts in turns if role == "assistant")
+    assert chat.trained_text(flat.text, spans) == "".join(
+        "".join(texts) for role, texts in turns if role == "assistant"
+    )
 
 
 def test_attachments_become_placeholders_in_order(spark):
-    asked = [part("text", text="See "), part("image", uri="a.png", width=57, height=28), None, part(None, text="<|image|>")]
+    asked = [
+        part("text", text="See "), part("image", uri="a.png", width=57, height=28), None, part(None, text="<|image|>")
+    ]
     answered = [part("text", text="Hear"), part("audio", uri="b.wav", seconds=2.1), part("text", text="!")]
     filed = [part("document", uri="c.pdf", pages=3), part("hologram"), part("image", width=-1)]
     rows = [(7, 1, "assistant", answered), (7, 0, "user", asked), (7, 2, "tool", filed), (7, 3, "user", None)]
@@ -51,15 +59,22 @@ def test_attachments_become_placeholders_in_order(spark):
 
 def test_a_long_conversation_is_cut_between_turns_and_loses_nothing(spark):
     rows = [(1, n, ("user", "assistant")[n % 2], f"{n} " * (5000 if n == 40 else 3)) for n in range(300)]
-    formatted = chat.format_conversations(spark.createDataFrame(rows[::-1], LAYOUT), turns_per_segment=64, piece_chars=900)
+    formatted = chat.format_conversations(
+        spark.createDataFrame(rows[::-1], LAYOUT), turns_per_segment=64, piece_chars=900
+    )
     pieces = sorted(formatted.collect())
     assert {piece.segment for piece in pieces} == set(range(5)) and max(piece.piece for piece in pieces) > 0
     assert sum(piece.n_turns for piece in pieces) == 300
     assert list(chat.parse_turns("".join(piece.text for piece in pieces))) == [row[2:] for row in rows]
+    said, trained = "".join(f"{role}\n{text}\n" for *_, role, text in rows), "".join(row[3] for row in rows[1::2])
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, trained)]
+    assert chat.conversation_digests(formatted).first()[:5] == (1, 300, digests[0], len(trained), digests[1])
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [
+        (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)
+    ]
     turns = with_clashing(spark.createDataFrame([*rows, (None, 0, "assistant", "")], LAYOUT), "parts", "segment")
     pieces = chat.format_conversations(turns).orderBy("conv_id", "segment", "piece").collect()
     assert [(piece.conv_id, *turn) for piece in pieces for turn in chat.parse_turns(piece.text)] == [

@@ -20,7 +20,9 @@ def test_likeness_estimates_jaccard_without_bias_however_many_bins_are_empty(spa
     for seed in range(60):
         shared = prose(seed, words * (5 + seed % 5) // 10)
         pairs.append([f"{shared} {prose(side + seed, words * (5 - seed % 5) // 10)}" for side in (1000, 2000)])
-    both = spark.createDataFrame(pairs, "a string, b string").select(*(scheme.fingerprint(F.col(c)).alias(c) for c in "ab"))
+    both = spark.createDataFrame(pairs, "a string, b string").select(
+        *(scheme.fingerprint(F.col(c)).alias(c) for c in "ab")
+    )
     estimates = np.array([row[0] for row in both.select(scheme.likeness(F.col("a"), F.col("b"))).collect()])
     errors = estimates - [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
     assert abs(errors.mean()) < 0.02 and errors.std() < (0.09 if kept_bits == 1 else 0.07)

@@ -9,7 +9,9 @@ LAYOUT = "doc_id long, text string, lang string"
 
 def labelled(spark, count: int = 600):
     names = list(SYLLABLES)
-    return spark.createDataFrame([(n, prose(n, 30, SYLLABLES[names[n % 3]]), names[n % 3]) for n in range(count)], LAYOUT)
+    return spark.createDataFrame(
+        [(n, prose(n, 30, SYLLABLES[names[n % 3]]), names[n % 3]) for n in range(count)], LAYOUT
+    )
 
 
 def test_held_out_accuracy_and_calibration(spark, medium_tables):

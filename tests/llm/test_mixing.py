@@ -18,7 +18,9 @@ def corpus(spark, count: int = 6000):
 @pytest.mark.parametrize("rate", [0.0, 0.01, 1.0, 7.5, 2000.0])
 def test_inverting_even_draws_gives_the_poisson_distribution(spark, rate):
     least, table = mixing.poisson_table(rate)
-    count = mixing.poisson_count((F.col("id") + 0.5) / 4000, F.lit(least), F.from_json(F.lit(str(table)), "array<double>"))
+    count = mixing.poisson_count(
+        (F.col("id") + 0.5) / 4000, F.lit(least), F.from_json(F.lit(str(table)), "array<double>")
+    )
     counts = Counter(row[0] for row in spark.range(4000).select(count).collect())
     for k, seen in counts.items():
         probability = math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) if rate else 1.0
@@ -38,7 +40,9 @@ def test_sources_reach_their_weights_in_one_shuffled_order(spark):
 def test_rates_follow_the_temperature_and_unnamed_sources_get_nothing(spark):
     rates = {row.source: row.rate for row in mixing.repetition_rates(corpus(spark, 100)).collect()}
     total = sum(map(math.sqrt, (70, 20, 10)))
-    assert rates == pytest.approx({name: 100 / total / math.sqrt(n) for name, n in {"web": 70, "books": 20, None: 10}.items()})
+    assert rates == pytest.approx(
+        {name: 100 / total / math.sqrt(n) for name, n in {"web": 70, "books": 20, None: 10}.items()}
+    )
     assert {row.source for row in mixing.mix_sources(corpus(spark, 100), {"books": 1}).collect()} == {"books"}
 
 

@@ -29,7 +29,9 @@ def recall_of(found: list, ids: np.ndarray, points: np.ndarray, asked: np.ndarra
 def test_recall_on_a_whole_table(spark, large_tables):
     rows = queries.read_table(spark, large_tables, "embeddings").collect()
     ids, points = np.array([row.vec_id for row in rows]), np.array([row.embedding for row in rows])
-    assert recall_of(queries.nearest_embeddings(spark, large_tables).collect(), ids, points, ids[ids % 20 == 0], 20) >= 0.9
+    assert recall_of(
+        queries.nearest_embeddings(spark, large_tables).collect(), ids, points, ids[ids % 20 == 0], 20
+    ) >= 0.9
 
 
 def test_clustered_vectors_of_all_lengths_in_many_cells(spark):
@@ -47,7 +49,9 @@ def test_clustered_vectors_of_all_lengths_in_many_cells(spark):
 def test_the_tests_abandon_a_true_neighbour_as_rarely_as_stated():
     directions = np.random.default_rng(1).normal(size=(50_000, 64)) ** 2
     for seen, share in neighbours.passing_shares(64, 0.01)[:-1]:
-        assert (directions[:, :seen].sum(axis=1) > share * directions.sum(axis=1)).mean() == pytest.approx(0.01, abs=0.002)
+        assert (
+            directions[:, :seen].sum(axis=1) > share * directions.sum(axis=1)
+        ).mean() == pytest.approx(0.01, abs=0.002)
 
 
 def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smaller_id(spark):
@@ -61,7 +65,9 @@ def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smaller_id(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 0.0]), (None, [1.0, 1.0]), *enumerate(unusable, 3)]
+    rows = [
+        (0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 0.0]), (None, [1.0, 1.0]), *enumerate(unusable, 3)
+    ]
     vectors = with_clashing(spark.createDataFrame(rows, LAYOUT), "list", "score")
     found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id <> 1"))
     expected = [(0, 1, 2, 3.0), (0, 2, 1, -2.0), (2, 1, 0, 3.0), (2, 2, 0, 3.0), (2, 3, 1, -6.0)]

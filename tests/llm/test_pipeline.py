@@ -22,7 +22,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     texts = {n: prose(n, 200) for n in range(40)}
     texts |= {40: None, 41: "", 42: "12 %", 43: texts[1], 44: edited(texts[2], 2, 0), 45: prose(901, 30_000)}
     texts |= {46: f"{prose(46, 150)}|{passage}|", 47: f"{prose(47, 150)}#{passage}#", 48: passage, None: prose(49, 50)}
-    rows = [(n, text, None if n == 3 else "xx", "web" if n and n % 4 else None, len(text or "")) for n, text in texts.items()]
+    rows = [
+        (n, text, None if n == 3 else "xx", "web" if n and n % 4 else None, len(text or ""))
+        for n, text in texts.items()
+    ]
     docs = with_clashing(spark.createDataFrame([*rows, rows[5]], LAYOUT), "score", "kept", "copy", "hidden", "rejected")
     known, distinct, cut, mixed, encoded = stage_by_stage(spark, docs)
 

@@ -21,14 +21,18 @@ def test_records_of_a_whole_table(spark, medium_tables):
 
 def test_an_archive_leads_with_its_dictionary_and_has_a_frame_per_record(spark, tmp_path):
     rows = [(n, f"http://example.com/{n}", f"<html><body>{prose(n, 60)}</body></html>") for n in range(400)]
-    manifest = warc.write_archives(spark.createDataFrame(rows, LAYOUT), str(tmp_path), dictionary_bytes=4096, archive_bytes=15_000)
+    manifest = warc.write_archives(
+        spark.createDataFrame(rows, LAYOUT), str(tmp_path), dictionary_bytes=4096, archive_bytes=15_000
+    )
     archives = manifest.collect()
     assert len(archives) > 4 and sum(archive.records for archive in archives) == 400
     for archive in archives:
         data = Path(tmp_path, archive.name).read_bytes()
         magic, size = struct.unpack_from("<II", data)
         assert (magic, len(data)) == (0x184D2A5D, archive.bytes)
-        decompressor, rest = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data[8 : 8 + size])), data[8 + size :]
+        decompressor, rest = zstandard.ZstdDecompressor(
+            zstandard.ZstdCompressionDict(data[8 : 8 + size])
+        ), data[8 + size :]
         for _ in range(archive.records):
             frame = decompressor.decompressobj()
             record = frame.decompress(rest)
@@ -47,8 +51,12 @@ def test_an_archive_leads_with_its_dictionary_and_has_a_frame_per_record(spark,
 
 def test_revisits_and_odd_rows(spark, tmp_path):
     large, small, framed = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" * 100_000
-    rows = [(1, None, large), (1, None, large), (3, "http://a/\r\nb ü", large), (3, "http://c", large), (None, "", large)]
-    rows += [(4, "u", small), (5, "u", small), (6, "u", framed), *((n, "u", text) for n, text in enumerate(ODD_TEXTS, 10))]
+    rows = [
+        (1, None, large), (1, None, large), (3, "http://a/\r\nb ü", large), (3, "http://c", large), (None, "", large)
+    ]
+    rows += [
+        (4, "u", small), (5, "u", small), (6, "u", framed), *((n, "u", text) for n, text in enumerate(ODD_TEXTS, 10))
+    ]
     pages = with_clashing(spark.createDataFrame(rows, LAYOUT), "digest", "original")
     warc.write_archives(pages, str(tmp_path / "odd"))
     read = warc.read_archives(spark, str(tmp_path / "odd")).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
@@ -20,6 +21,7 @@ FORMATTED = (
     "loss_spans array<struct<start:int, end:int>>, "
     "attachments array<struct<type:string, uri:string, position:int, tokens:long>>, attachment_tokens long"
 )
+_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 # What opens and closes a turn. Any other role is written between [ROLE] and [SAYS].
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}
@@ -195,3 +197,28 @@ def parse_turns(text: str) -> Iterator[tuple[str, str]]:
 def trained_text(text: str, loss_spans: Iterable[Mapping]) -> str:
     """All that lies under the loss mask, unescaped."""
     return "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
+
+
+def conversation_digests(formatted: DataFrame) -> DataFrame:
+    """Per conversation, sizes and SHA-256 digests of the turns and the trained text that are read back from it.
+
+    Each turn enters its digest as role and content, a line each. They show that formatting lost nothing.
+    """
+    pieces = formatted.select("conv_id", "segment", "piece", "text", "loss_spans")
+    return map_sorted(pieces, ["conv_id"], ["segment", "piece"], _digests, _DIGESTS)
+
+
+def _digests(pieces: Iterator[tuple]) -> Iterator[tuple]:
+    """SHA-256 is sequential, so a conversation's pieces stream through it one at a time."""
+    for conv_id, members in groupby(pieces, lambda piece: piece[0]):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        turn_count = loss_chars = formatted_chars = 0
+        for *_, text, loss_spans in members:
+            for role, content in parse_turns(text):
+                turns.update(f"{role}\n{content}\n".encode())
+                turn_count += 1
+            trained = trained_text(text, loss_spans)
+            loss.update(trained.encode())
+            loss_chars += len(trained)
+            formatted_chars += len(text)
+        yield conv_id, turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

@@ -9,7 +9,7 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
         max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last_page
     FROM pages),
-judged AS (SELECT *, CASE WHEN payload_bytes >= 1000 AND page_id < last_page THEN last_page END AS refers_to FROM payloads)
+judged AS (SELECT *, if(payload_bytes >= 1000 AND page_id < last_page, last_page, NULL) AS refers_to FROM payloads)
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM judged
 """

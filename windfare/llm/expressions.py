@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,8 +19,3 @@ def uniform(*seeds: Column | str) -> Column:
 def hashed_below(count: Column | int, *seeds: Column | str) -> Column:
     """One of ``count`` shares, chosen by ``seeds`` alone."""
     return F.pmod(F.xxhash64(*seeds), F.lit(count).cast("long"))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once; named in a lambda directly, it would be evaluated for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windfare.llm.expressions import let
+from windfare.functions.values import with_value
 
 _PROBES = 12
 _HEX_PER_WORD = 8
@@ -40,9 +40,9 @@ class MinHash:
 
     def fingerprint(self, text: Column) -> Column:
         words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
-        hashes = let(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes)
-        minima = let(F.sort_array(hashes), self._bin_minima)
-        return let(let(minima, self._densified), self._packed)
+        hashes = with_value(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes)
+        minima = with_value(F.sort_array(hashes), self._bin_minima)
+        return with_value(with_value(minima, self._densified), self._packed)
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The Jaccard similarity that two fingerprints estimate, from 0 to 1; null if either is null.
@@ -63,8 +63,8 @@ class MinHash:
             differences = F.transform(self._word_indices(), lambda i: word(pair[0], i).bitwiseXOR(word(pair[1], i)))
             return F.aggregate(differences, F.lit(0), lambda total, difference: total + differing_bins(difference))
 
-        estimate = 1 - let(F.array(left, right), compare) / (self.bins * (1 - 0.5**self.kept_bits))
-        return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        estimate = 1 - with_value(F.array(left, right), compare) / (self.bins * (1 - 0.5**self.kept_bits))
+        return with_value(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _word_indices(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.bins // self._bins_per_word - 1))
@@ -99,14 +99,15 @@ class MinHash:
         def borrowed(by_bin: Column, empty: Column) -> Column:
             probes = (F.pmod(F.hash(empty, F.lit(attempt)), F.lit(self.bins)) for attempt in range(_PROBES))
             ranks = F.transform(minima, lambda value: F.xxhash64(empty, self._bin_of(value)))
-            last_resort = F.get(minima, let(ranks, lambda r: F.array_position(r, F.array_min(r))).cast("int") - 1)
+            lowest = with_value(ranks, lambda values: F.array_position(values, F.array_min(values)))
+            last_resort = F.get(minima, lowest.cast("int") - 1)
             return F.xxhash64(F.coalesce(*(F.get(by_bin, probe) for probe in probes), last_resort), empty)
 
         def filled(by_bin: Column) -> Column:
             bins = F.sequence(F.lit(0), F.lit(self.bins - 1))
             return F.transform(bins, lambda index: F.coalesce(F.get(by_bin, index), borrowed(by_bin, index)))
 
-        return let(F.flatten(F.transform(minima, with_gap)), filled)
+        return with_value(F.flatten(F.transform(minima, with_gap)), filled)
 
     def _packed(self, values: Column) -> Column:
         def append(word: Column, value: Column) -> Column:

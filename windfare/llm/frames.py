@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from windfare.session import scratch_folder
+from windfare.session import scratch_folder, ship_library
 
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -18,8 +18,9 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_BATCH = 1 << 16
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Hand Python a few megabytes at a time, however long the texts are, unless the session has its own limit."""
+def prepare_python(spark: SparkSession) -> None:
+    """Give the executors this library and, unless the session has its own limit, a few megabytes at a time."""
+    ship_library(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
@@ -49,7 +50,7 @@ def with_computed(rows: DataFrame, function: Callable[..., tuple], inputs: Seque
     Only the inputs cross to Python, in Arrow batches. Columns of the same names are replaced. The
     generator keeps a later filter from evaluating the function a second time.
     """
-    limit_batches(rows.sparkSession)
+    prepare_python(rows.sparkSession)
     fields = DataType.fromDDL(added)
     arrow_type = to_arrow_type(fields)
 
@@ -62,7 +63,7 @@ def with_computed(rows: DataFrame, function: Callable[..., tuple], inputs: Seque
 
 def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through ``function`` as tuples; neither side is held in full."""
-    limit_batches(rows.sparkSession)
+    prepare_python(rows.sparkSession)
     fields = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from windfare.llm.expressions import hashed_below, utf8
-from windfare.llm.frames import limit_batches, map_sorted, other_columns, stored
+from windfare.llm.frames import map_sorted, other_columns, prepare_python, stored
 from windfare.operators.components import connected_components
 from windfare.operators.skew import salted_join
 from windfare.session import pinned
@@ -107,7 +107,7 @@ class _Join:
     threshold: Fraction
     block_rows: int
 
-    def least_overlap(self, size):
+    def least_overlap(self, size: int) -> int:
         """The fewest shingles that a set of this size shares with any partner, which is also the least partner size."""
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
@@ -117,7 +117,7 @@ class _Join:
         Blocks of documents send each distinct shingle once, as 32 bits within a shard, and get a byte back.
         Shingles that collide there only seem commoner; the order stays one and the same for all documents.
         """
-        limit_batches(docs.sparkSession)
+        prepare_python(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
         size = texts.agg(F.sum(F.length("data") + 64)).first()[0] or 0
         count = max(size // _TEXT_BYTES_PER_BLOCK, docs.sparkSession.sparkContext.defaultParallelism)
@@ -243,7 +243,7 @@ class _Join:
                     queue = queue[groups[queue] != low]
         return {(label, group) for label, group in zip(labels, groups.tolist()) if label != group}
 
-    def _is_enough(self, overlap, total_size):
+    def _is_enough(self, overlap: np.ndarray | int, total_size: np.ndarray | int) -> np.ndarray | bool:
         return overlap * self.threshold.denominator >= (total_size - overlap) * self.threshold.numerator
 
 

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windfare.functions.values import constant_array
 from windfare.llm.expressions import uniform
 from windfare.llm.frames import map_partitions, map_sorted, stored
 
@@ -199,7 +200,7 @@ def _probe(index: Index, asked: DataFrame, scouting: bool) -> DataFrame:
     """Send each query to the cells that hold its lists. A task keeps one cell and streams the queries past it."""
     layout = index.layout
     shared = asked.sparkSession.sparkContext.broadcast(layout)
-    starts, sizes = (F.from_json(F.lit(str(v.tolist())), "array<long>") for v in (layout.list_starts, layout.list_sizes))
+    starts, sizes = (constant_array(values.tolist(), "bigint") for values in (layout.list_starts, layout.list_sizes))
     place = F.get(starts, "list") + F.pmod(F.xxhash64("vec_id", "vector"), F.get(sizes, "list"))
     cell = F.floor(place / layout.cell_rows)
     held = index.rows.select(cell, F.lit(False), "vec_id", "vector", F.array("list"), F.lit(None).cast("double"))
