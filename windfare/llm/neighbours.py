@@ -73,7 +73,7 @@ def build_index(
 ) -> Index:
     """Index every usable row of (``vec_id``, ``embedding``) for searches of ``k`` neighbours.
 
-    Centroids are fitted to at most ``sample_rows`` rows. The true neighbours of 256 of those are then
+    Centroids are fitted to at most ``sample_rows`` rows, less up to 256. The true neighbours of those are
     found by brute force over all rows, and the number of lists to probe is set to reach ``target_recall``
     of them. ``significance`` is the chance that one test abandons a true neighbour.
 
@@ -89,7 +89,9 @@ def build_index(
     points = np.array(sample["embedding"].combine_chunks().flatten(), np.float64).reshape(-1, dimensions)
 
     random = np.random.default_rng(seed)
-    centroids = _centroids(points, min(math.isqrt(count), _MOST_LISTS))
+    # A query that helped to place the centroids would make the lists look better than they are.
+    held_back = min(_CALIBRATION_QUERIES, len(points) // 4)
+    centroids = _centroids(points[held_back:], min(math.isqrt(count), _MOST_LISTS))
     rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
     assigned = map_partitions(usable, partial(_assigned, centroids), "vec_id long, list int, vector binary")
     rows, list_sizes = stored(assigned, "vector-index"), np.zeros(len(centroids), np.int64)
@@ -97,7 +99,7 @@ def build_index(
         list_sizes[number] = size
 
     index = Index(rows, Layout(centroids, rotation, list_sizes, k, len(centroids), significance, cell_rows))
-    ids, queries = sample["vec_id"].to_numpy()[:_CALIBRATION_QUERIES], points[:_CALIBRATION_QUERIES]
+    ids, queries = sample["vec_id"].to_numpy()[:held_back], points[:held_back]
     places = np.argsort(index.layout.lists_by_nearness(queries), axis=1)
     needed = [places[row.query, row.list] + 1 for row in _brute_force(index, ids, queries).collect()]
     probes = int(np.quantile(needed, target_recall, method="higher")) if needed else len(centroids)
