@@ -71,13 +71,14 @@ def test_weibull_fits_maximise_the_likelihood(spark):
     rows = [(zone, n, float(speed)) for zone, drawn in speeds.items() for n, speed in enumerate(drawn)]
     fits = values(weibull_fits(readings(spark, rows + [(0, 0, 77.0)])))
     assert [fit[0] for fit in fits] == [0, 1, 2, 3]
-    for zone, count, shape, scale, p99 in fits:
+    for zone, count, shape, scale, p99, severe_chance in fits:
         positive = speeds[zone][speeds[zone] > 0]
         ratio = positive / scale
         assert count == len(positive)
         assert np.mean(ratio**shape) == pytest.approx(1, abs=1e-9)
         assert 1 / shape + np.mean(np.log(ratio) * (1 - ratio**shape)) == pytest.approx(0, abs=1e-9)
         assert math.exp(-((p99 / scale) ** shape)) == pytest.approx(0.01)
+        assert severe_chance == pytest.approx(math.exp(-((20 / scale) ** shape)), rel=1e-9, abs=0)
 
 
 def test_rhythms_are_found_whatever_the_partitioning(spark, monkeypatch):

@@ -37,7 +37,7 @@ def smooth_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_wind_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a Weibull distribution to each zone's wind and give its 99th percentile."""
+    """Fit a Weibull distribution to each zone's wind and give its 99th percentile and chance of severe wind."""
     return weibull_fits(Tables(spark, data_dir).weather)
 
 

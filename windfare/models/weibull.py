@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from windfare.operators.dimensions import WEATHER, first_stored
 
+_MOST_STEPS = 200
+_PRECISION = 1e-13
 
-def weibull_fits(weather: DataFrame, fewest_speeds: int = 24) -> DataFrame:
+
+def weibull_fits(weather: DataFrame, fewest_speeds: int = 24, severe_speed: float = 20.0) -> DataFrame:
     """Maximum-likelihood shape and scale for each zone with enough different positive speeds.
 
     Spark reduces a zone to a count per distinct speed, a few thousand rows at most for speeds with
-    two decimals, and the likelihood equation is solved on those counts.
+    two decimals, and the likelihood equation is solved on those counts. ``p99_wind`` is exceeded by one
+    reading in a hundred under the fit, and ``severe_chance`` is that of a reading above ``severe_speed``.
+    A fit that does not converge is an error.
     """
 
     def fit(counts: pd.DataFrame) -> pd.DataFrame:
@@ -30,20 +35,26 @@ def weibull_fits(weather: DataFrame, fewest_speeds: int = 24) -> DataFrame:
         low, high = 0.0, math.inf
         shape = math.pi / math.sqrt(6 * (shares @ (logs - mean_log) ** 2))
         # The score rises with the shape; a Newton step that leaves the bracket gives way to bisection.
-        for _ in range(200):
+        for _ in range(_MOST_STEPS):
             weights = shares * np.exp(shape * logs)
             weights /= weights.sum()
             centre = weights @ logs
             score = centre - mean_log - 1 / shape
             step = score / (weights @ (logs - centre) ** 2 + shape**-2)
-            if abs(step) <= 1e-13 * shape:
+            if min(abs(step), high - low) <= _PRECISION * shape:
                 break
             low, high = (low, shape) if score > 0 else (shape, high)
             shape = shape - step if low < shape - step < high else (low + high) / 2
+        else:
+            raise ArithmeticError(f"the fit of zone {counts['zone_id'].iat[0]} did not converge")
         scale = speeds.max() * (shares @ np.exp(shape * logs)) ** (1 / shape)
         return pd.DataFrame([(counts["zone_id"].iat[0], repeats.sum(), shape, scale)], columns=columns)
 
     histograms = first_stored(weather, WEATHER).where("avg_wind_speed > 0").groupBy("zone_id", "avg_wind_speed").count()
     layout = "zone_id bigint, readings bigint, shape double, scale double"
     fits = histograms.groupBy("zone_id").applyInPandas(fit, layout)
-    return fits.withColumn("p99_wind", F.col("scale") * F.pow(F.lit(math.log(100)), 1 / F.col("shape")))
+    return fits.select(
+        "*",
+        (F.col("scale") * F.pow(F.lit(math.log(100)), 1 / F.col("shape"))).alias("p99_wind"),
+        F.exp(-F.pow(severe_speed / F.col("scale"), F.col("shape"))).alias("severe_chance"),
+    )

@@ -102,6 +102,20 @@ def stamped_rates(documents: str) -> str:
     FROM ({documents})"""
 
 
+def _landed_prices(condition: str) -> str:
+    return f"""
+    SELECT series, run_date, fetch_id, len(periods)::INT AS record_count,
+           list_min(periods) AS first_period, list_max(periods) AS last_period
+    FROM (
+        SELECT *, list_filter(
+            list_transform(
+                list_filter(json_extract(doc, '$.response.data[*]'),
+                            lambda e: coalesce(e->>'$.series', series) = series),
+                lambda e: {iso_date("(e->>'$.period')")}),
+            lambda period: {condition}) AS periods
+        FROM ({LAST_GOOD_PRICE_FETCHES}))"""
+
+
 def _action(new: str, old: str) -> str:
     return f"CASE WHEN {old} IS NULL THEN 'inserted' WHEN {new} <> {old} THEN 'updated' ELSE 'unchanged' END AS action"
 
@@ -151,16 +165,39 @@ LOAD_RATE_DIMENSION = f"SELECT fetch_id, {_DIMENSIONS['rates'][2]} FROM ({LANDED
 
 LAND_WIND_RUN_DAY = run_day_hours(_last_good("wind_payloads", "zone_id"))
 LAND_STAMPED_RATES = stamped_rates(_last_good("rate_payloads", "home_code"))
-LAND_PRICE_RANGE = f"""
-SELECT series, run_date, fetch_id, len(periods)::INT AS record_count,
-       list_min(periods) AS first_period, list_max(periods) AS last_period
-FROM (
-    SELECT *, list_filter(
-        list_transform(
-            list_filter(json_extract(doc, '$.response.data[*]'), lambda e: coalesce(e->>'$.series', series) = series),
-            lambda e: {iso_date("(e->>'$.period')")}),
-        lambda period: period >= DATE '2025-01-01') AS periods
-    FROM ({LAST_GOOD_PRICE_FETCHES}))"""
+LAND_PRICE_RANGE = _landed_prices("period >= DATE '2025-01-01'")
+LAND_RUN_DATE = f"""
+SELECT * FROM (
+    SELECT 'wind' AS feed, zone_id::VARCHAR AS source, run_date, fetch_id, hour_count AS record_count,
+           NULL::VARCHAR AS fetched_date
+    FROM ({LAND_WIND_RUN_DAY})
+    UNION ALL SELECT 'price', series, run_date, fetch_id, record_count, NULL
+    FROM ({_landed_prices("period = run_date")})
+    UNION ALL SELECT 'rates', home_code, fetched_date::DATE, fetch_id, 1, fetched_date FROM ({LAND_STAMPED_RATES}))
+WHERE run_date = DATE '2025-06-09'"""
+
+# The database may give out any keys above the stored ones; here theirs are null.
+APPEND_WITH_DATABASE_KEYS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dimension, run, {_DAYS[name]} AS row_date, count(*) AS row_count, count(*) AS distinct_keys,
+           sum({_TIE_BREAKS[name].split(",")[0]}) AS measure_sum, min({key}) AS min_key, max({key}) AS max_key
+    FROM (SELECT 0 AS run, * FROM {stored}
+          UNION ALL BY NAME
+          SELECT CASE WHEN run_date < DATE '2025-07-01' THEN 1 ELSE 2 END AS run, {columns} FROM ({landed}))
+    GROUP BY run, row_date"""
+    for name, (stored, key, columns, landed) in _DIMENSIONS.items()
+)
+
+_FACT_OF_MEASURED_ZONES = f"""
+WITH sea_zones AS (SELECT DISTINCT zone_id, NULL AS zone_name, NULL AS basin FROM stored_weather)
+{BUILD_ZONE_COST_FACT}"""
+PUBLISH_FACT_CHANGES = f"""
+SELECT zone_id, date,
+       CASE WHEN held.zone_id IS NULL THEN 'inserted' WHEN built.zone_id IS NULL THEN 'deleted' ELSE 'updated' END
+           AS action,
+       held.total_cost_usd AS old_total_usd, built.total_cost_usd AS new_total_usd
+FROM ({_FACT_OF_MEASURED_ZONES}) held FULL JOIN ({LOAD_HISTORY}) built USING (zone_id, date)
+WHERE held IS DISTINCT FROM built"""
 
 SYNC_STAR_WITH_DATABASE = " UNION ALL ".join(
     f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from windfare.costing import STANDARD
 from windfare.functions.dates import parse_date
 from windfare.operators.documents import documents, succeeded, with_document
-from windfare.operators.frames import top_row
+from windfare.operators.frames import stacked, top_row
 from windfare.schemas import ANY_DOCUMENT
-from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, Feed, JsonLanding
+from windfare.session import side_by_side
+from windfare.sources.landing import FEEDS, PRICE_FEED, RATE_FEED, WIND_FEED, Feed, JsonLanding, Landing, LandingPart
 
 # List elements stay variants, so they are landed as they came, unknown fields and bad values included.
 _RAW_HOURS = "struct<hours: array<variant>>"
@@ -85,6 +87,46 @@ def land_rates(payloads: DataFrame, landing: JsonLanding) -> None:
     _land(landing, RATE_FEED, sheets.withColumn("body", _with_fetched_date()))
 
 
+def land_run(
+    responses: Landing, landing: JsonLanding, run_date: date, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Land the three feeds of one run date, and return the ``run_manifest`` of what lies under that date.
+
+    Prices are kept from ``start`` to ``end``, which both default to the run date. A feed without a good
+    fetch lands nothing, so a failed refetch never costs what an earlier run landed.
+    """
+    of_the_run = F.col("run_date") == run_date
+    fetched = LandingPart(responses, of_the_run)
+    steps = {
+        WIND_FEED: land_wind,
+        PRICE_FEED: partial(land_prices, start=start or run_date, end=end or run_date),
+        RATE_FEED: land_rates,
+    }
+    side_by_side(landing.spark, lambda feed: steps[feed](fetched.payloads(feed), landing), FEEDS)
+    return run_manifest(LandingPart(landing, of_the_run))
+
+
+def run_manifest(landed: Landing) -> DataFrame:
+    """Per landed document of any feed: its source as text, how many records it holds, and its stamp if it has one."""
+    no_stamp = F.lit(None).cast("string")
+    contents = {
+        WIND_FEED: (_RAW_HOURS, F.array_size("document.hours"), no_stamp),
+        PRICE_FEED: (_RAW_PRICES, F.array_size("document.response.data"), no_stamp),
+        RATE_FEED: ("struct<fetched_date: string>", F.lit(1), F.col("document.fetched_date")),
+    }
+    return stacked(
+        documents(landed.payloads(feed), schema).select(
+            F.lit(feed.name).alias("feed"),
+            F.col(feed.source).cast("string").alias("source"),
+            "run_date",
+            "fetch_id",
+            count.alias("record_count"),
+            stamp.alias("fetched_date"),
+        )
+        for feed, (schema, count, stamp) in contents.items()
+    )
+
+
 def wind_manifest(landed: DataFrame) -> DataFrame:
     """Per landed wind document, how many hours it holds and the first and last time text."""
     times = F.col("document.hours.time")

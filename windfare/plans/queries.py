@@ -6,20 +6,24 @@ the exported dimensions, so a load can be tried against production data and its
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD
+from windfare.operators.calendar import calendar
 from windfare.operators.dimensions import PRICES, RATES, WEATHER, Dimension
+from windfare.operators.fact import zone_fact
 from windfare.operators.versions import price_versions
-from windfare.plans import landing, loads, single_site, sync, upkeep
-from windfare.schemas import SITE_PRICES
+from windfare.plans import landing, loads, publishing, single_site, sync, upkeep
+from windfare.schemas import SITE_PRICES, ZONE_FACT
 from windfare.session import pinned, scratch_folder
-from windfare.sources.database import Database, DatabaseStore, trial_database
+from windfare.sources.database import Database, DatabaseStore, lasting_tables, trial_database
 from windfare.sources.files import save
-from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, JsonLanding, TableLanding
+from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, JsonLanding, LandingPart, TableLanding
 from windfare.sources.store import ParquetStore, read_star, trial_store
 from windfare.sources.tables import Tables
 
@@ -121,6 +125,45 @@ def land_stamped_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.rate_manifest(target.payloads(RATE_FEED))
 
 
+def land_run_date(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Land one run date's wind hours, prices and stamped rates in one go, and list the documents read back."""
+    target = JsonLanding(spark, scratch_folder(spark, "landing"))
+    return landing.land_run(TableLanding(spark, data_dir), target, run_date)
+
+
+def append_with_database_keys(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Append the feeds in two runs to database tables that give out their own keys, and total up each run's days.
+
+    The tables start as the exported dimensions (run 0) and are left in the database. They get random
+    names, or ``table_names`` by dimension if those are free.
+    """
+    layouts, earlier = publishing.dimension_layouts(table_names), F.col("run_date") < APPENDED_FROM
+    with lasting_tables(spark, database, prefixed=not table_names) as store:
+        publishing.set_up_dimensions(store, layouts, Tables(spark, data_dir).star)
+        run_ends = []
+        for run in (earlier, ~earlier):
+            run_ends.append(publishing.last_keys(store, layouts))
+            publishing.append_feeds(LandingPart(TableLanding(spark, data_dir), run), store, layouts)
+        return pinned(publishing.totals_by_run(store, layouts, run_ends))
+
+
+def publish_fact_changes(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table_name: str | None = None
+) -> DataFrame:
+    """Run the history load, and write to a database's cost fact only the zone-days that it changed.
+
+    The table starts as the fact of every zone with stored readings, retired ones too, and is left in the
+    database. It gets a random name, or ``table_name`` if that is free.
+    """
+    tables, name = Tables(spark, data_dir), table_name or ZONE_FACT.name
+    measured_zones = tables.weather.select("zone_id").distinct()
+    with lasting_tables(spark, database, prefixed=not table_name) as store:
+        publishing.set_up_fact(store, zone_fact(calendar(spark, STANDARD.span), measured_zones, tables.star), name)
+        return publishing.publish_changes(store, load_history(spark, data_dir), name)
+
+
 def sync_star_with_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Copy the dimensions into a SQL database and total up what can be read back from it.
 

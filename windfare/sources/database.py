@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windfare.costing import Span
 from windfare.functions.dates import within
+from windfare.operators.changes import ACTION, DELETED, INSERTED, UPDATED
 from windfare.operators.frames import having
 from windfare.schemas import Table
 from windfare.session import pinned, runs_in_one_process
@@ -24,6 +25,7 @@ _ROWS_PER_TRIP = "10000"
 _ROWS_PER_CONNECTION = 100_000
 _ROW_NUMBER = "windfare_row"
 _DERBY_DROPPED = "08006"
+_DERBY_TEXT = "VARCHAR(32672)"
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,16 @@ class Database:
     def dialect(self) -> str:
         return self.url.split(":")[1]
 
+    @property
+    def is_mysql(self) -> bool:
+        return self.dialect in ("mysql", "mariadb")
+
     def quoted(self, column: str) -> str:
-        return f"`{column}`" if self.dialect in ("mysql", "mariadb") else f'"{column}"'
+        return f"`{column}`" if self.is_mysql else f'"{column}"'
+
+    def identity(self, first: int) -> str:
+        """What makes a column give out keys. MySQL continues above the largest it holds, and needs no start."""
+        return "AUTO_INCREMENT" if self.is_mysql else f"GENERATED BY DEFAULT AS IDENTITY (START WITH {first})"
 
 
 @dataclass(frozen=True)
@@ -91,33 +101,108 @@ class DatabaseStore:
     def has(self, table: Table) -> bool:
         return self._exists(self.prefix + table.name)
 
+    def refuse_taken(self, *tables: Table) -> None:
+        if taken := [self.prefix + table.name for table in tables if self.has(table)]:
+            raise ValueError(f"the database already has {', '.join(taken)}; choose other names")
+
+    def create(
+        self, table: Table, key: Sequence[str], indexed_by: Sequence[str], first_generated: int | None = None
+    ) -> None:
+        """Create an empty table with a primary key and one more index. A name that is taken is refused.
+
+        With ``first_generated``, rows that come without the key's one column get theirs from that number on.
+        """
+        self.refuse_taken(table)
+        name, quoted = self.prefix + table.name, self.database.quoted
+        keyed = " NOT NULL" if first_generated is None else f" NOT NULL {self.database.identity(first_generated)}"
+        columns = (
+            f"{quoted(column)} {self._sql_type(kind)}{keyed if column in key else ''}"
+            for column, kind in table.types.items()
+        )
+        self._transact(
+            f"CREATE TABLE {name} ({', '.join(columns)}, PRIMARY KEY ({self._listed(key)}))",
+            f"CREATE INDEX {name}_lookup ON {name} ({self._listed(indexed_by)})",
+        )
+
+    def largest(self, table: Table, column: str) -> int | None:
+        name = self.prefix + table.name
+        query = f"SELECT MAX({self._quoted_columns(name)[column]}) AS highest FROM {name}"
+        return self._reader(query=query).load().first()[0]
+
+    def apply_changes(self, table: Table, changes: DataFrame, key: Sequence[str]) -> None:
+        """Delete, update and insert the rows of ``row_changes`` in one transaction. No other row is written."""
+        if changes.isEmpty():
+            return
+        name, quoted = self.prefix + table.name, self.database.quoted
+        own = self._quoted_columns(name)
+        with self._staged(replace(table, types={**table.types, ACTION: "string"}), changes) as (staged, once):
+            self._transact(f"CREATE INDEX {staged}_key ON {staged} ({self._listed(key)})")
+            same_row = f"FROM {staged} s WHERE {self._same_key(name, own, key)}"
+            assignments = ", ".join(
+                f"{own[column]} = (SELECT DISTINCT s.{quoted(column)} {same_row})"
+                for column in table.columns
+                if column not in key
+            )
+            action = f"s.{quoted(ACTION)}"
+            self._transact(
+                f"DELETE FROM {name} WHERE EXISTS (SELECT 1 {same_row} AND {action} = '{DELETED}')",
+                f"UPDATE {name} SET {assignments} WHERE EXISTS (SELECT 1 {same_row} AND {action} = '{UPDATED}')",
+                f"{self._insertion(table, own, once)} WHERE {action} = '{INSERTED}'",
+            )
+
     def _move_in(self, table: Table, rows: DataFrame, replaced_by: Sequence[str] | None) -> None:
         """Add the rows, in their order, after deleting those that agree with one in the ``replaced_by`` columns.
 
-        No columns delete all rows, and ``None`` deletes nothing. A task that is retried after its commit
-        stages its rows twice; they are pinned and numbered, so those repeats can be told from equal rows.
+        No columns delete all rows, and ``None`` deletes nothing.
         """
         name = self.prefix + table.name
-        staged = replace(table, name=f"{name}_{uuid.uuid4().hex[:8]}", types={**table.types, _ROW_NUMBER: "bigint"})
+        with self._staged(table, rows) as (staged, once):
+            if not self._exists(name):
+                self._write(table.named(name), no_rows(self.spark, table), 0)
+            own = self._quoted_columns(name)
+            same_key = self._same_key(name, own, replaced_by or ())
+            matching = f" WHERE EXISTS (SELECT 1 FROM {staged} s WHERE {same_key})" if same_key else ""
+            deletion = [] if replaced_by is None else [f"DELETE FROM {name}{matching}"]
+            order = f" ORDER BY {self.database.quoted(_ROW_NUMBER)}" if len(own) > len(table.columns) else ""
+            self._transact(*deletion, self._insertion(table, own, once) + order)
+
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[tuple[str, str]]:
+        """A staging table that holds the rows for a while: its name, and what to select from to get each row once.
+
+        A task that is retried after its commit stages its rows twice; they are pinned and numbered, so
+        those repeats can be told from equal rows.
+        """
+        name = f"{self.prefix}{table.name}_{uuid.uuid4().hex[:8]}"
+        staged = replace(table, name=name, types={**table.types, _ROW_NUMBER: "bigint"})
         numbered = pinned(rows.select(*table.columns)).withColumn(_ROW_NUMBER, F.monotonically_increasing_id())
         count = numbered.count()
-        if not self._exists(name):
-            self._write(table.named(name), no_rows(self.spark, table), 0)
-        own, quoted = self._quoted_columns(name), self.database.quoted
-        targets = ", ".join(own[column] for column in table.columns)
-        sources, number = ", ".join(map(quoted, table.columns)), quoted(_ROW_NUMBER)
-        same_key = " AND ".join(f"s.{quoted(column)} = {name}.{own[column]}" for column in replaced_by or ())
-        matching = f" WHERE EXISTS (SELECT 1 FROM {staged.name} s WHERE {same_key})" if same_key else ""
-        order = f" ORDER BY {number}" if len(own) > len(table.columns) else ""
         try:
             self._write(staged, numbered, count)
-            (staged_count,) = self._reader(query=f"SELECT COUNT(*) AS n FROM {staged.name}").load().first()
-            once = staged.name if staged_count == count else f"(SELECT DISTINCT {number}, {sources} FROM {staged.name})"
-            deletion = [] if replaced_by is None else [f"DELETE FROM {name}{matching}"]
-            self._transact(*deletion, f"INSERT INTO {name} ({targets}) SELECT {sources} FROM {once} s{order}")
+            (staged_count,) = self._reader(query=f"SELECT COUNT(*) AS n FROM {name}").load().first()
+            distinct = f"(SELECT DISTINCT {self._listed(staged.columns)} FROM {name})"
+            yield name, name if staged_count == count else distinct
         finally:
-            if self._exists(staged.name):
-                self._transact(f"DROP TABLE {staged.name}")
+            if self._exists(name):
+                self._transact(f"DROP TABLE {name}")
+
+    def _insertion(self, table: Table, own: Mapping[str, str], source: str) -> str:
+        targets = ", ".join(own[column] for column in table.columns)
+        return f"INSERT INTO {self.prefix}{table.name} ({targets}) SELECT {self._listed(table.columns)} FROM {source} s"
+
+    def _same_key(self, name: str, own: Mapping[str, str], key: Sequence[str]) -> str:
+        return " AND ".join(f"s.{self.database.quoted(column)} = {name}.{own[column]}" for column in key)
+
+    def _listed(self, columns: Sequence[str]) -> str:
+        return ", ".join(map(self.database.quoted, columns))
+
+    def _sql_type(self, kind: str) -> str:
+        """The column type that Spark's JDBC source would create."""
+        if kind == "string" and self.database.dialect == "derby":
+            return _DERBY_TEXT
+        sql = self.spark._jvm.org.apache.spark.sql
+        dialect, data_type = sql.jdbc.JdbcDialects.get(self.database.url), sql.types.DataType.fromDDL(kind)
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, dialect).databaseTypeDefinition()
 
     def _transact(self, *statements: str) -> None:
         with self._connection() as connection:
@@ -154,11 +239,17 @@ class DatabaseStore:
     def _write(self, table: Table, rows: DataFrame, count: int) -> None:
         """Create a table that holds the rows."""
         settings = {"batchsize": _ROWS_PER_TRIP, "numPartitions": min(_connections(count), self.database.writers)}
-        texts = [column for column, kind in table.types.items() if kind == "string"]
-        if texts and self.database.dialect == "derby":
-            settings["createTableColumnTypes"] = ", ".join(f"{column} VARCHAR(32672)" for column in texts)
+        is_derby = self.database.dialect == "derby"
+        texts = [column for column, kind in table.types.items() if kind == "string" and is_derby]
+        # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses; a marker stands in for it.
+        marker = uuid.uuid4().hex
+        if texts:
+            settings["createTableColumnTypes"] = ", ".join(f"{column} {_DERBY_TEXT}" for column in texts)
+            rows = rows.withColumns({text: F.when(F.isnull(text), marker).otherwise(F.col(text)) for text in texts})
         writer = rows.select(*table.columns).write.format("jdbc")
         writer.options(**{**settings, **self.database.options}, url=self.database.url, dbtable=table.name).save()
+        for text in map(self.database.quoted, texts):
+            self._transact(f"UPDATE {table.name} SET {text} = NULL WHERE {text} = '{marker}'")
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -212,18 +303,22 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 
 @contextmanager
-def trial_database(spark: SparkSession, database: Database | None = None) -> Iterator[DatabaseStore]:
-    """A store that touches no live table: its own have a random prefix and are dropped afterwards.
+def lasting_tables(spark: SparkSession, database: Database | None, prefixed: bool) -> Iterator[DatabaseStore]:
+    """A store in the given database, else in the one the session names, else in an embedded one.
 
-    It lies in the given database, else in the one the session names, else in an embedded one.
+    With ``prefixed`` its table names start with a random prefix, so that they meet no live table.
     """
     url = spark.conf.get(URL_SETTING, None)
-    if not database and not url:
-        with embedded_database(spark) as embedded:
-            yield DatabaseStore(spark, embedded)
-        return
-    store = DatabaseStore(spark, database or Database(url), f"trial{uuid.uuid4().hex[:12]}_")
-    try:
-        yield store
-    finally:
-        store._transact(*(f"DROP TABLE {name}" for name in store._table_names(f"{store.prefix}%")))
+    prefix = f"trial{uuid.uuid4().hex[:12]}_" if prefixed else ""
+    with nullcontext(database or Database(url)) if database or url else embedded_database(spark) as chosen:
+        yield DatabaseStore(spark, chosen, prefix)
+
+
+@contextmanager
+def trial_database(spark: SparkSession, database: Database | None = None) -> Iterator[DatabaseStore]:
+    """As ``lasting_tables`` under a random prefix, but the tables are dropped afterwards."""
+    with lasting_tables(spark, database, prefixed=True) as store:
+        try:
+            yield store
+        finally:
+            store._transact(*(f"DROP TABLE {name}" for name in store._table_names(f"{store.prefix}%")))

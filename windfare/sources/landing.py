@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windfare import schemas
@@ -50,6 +50,17 @@ class Landing(Protocol):
         """All responses of the feed."""
 
 
+@dataclass(frozen=True)
+class LandingPart:
+    """The responses of another landing that meet a condition, such as those of some run dates."""
+
+    landing: Landing
+    condition: Column
+
+    def payloads(self, feed: Feed) -> DataFrame:
+        return self.landing.payloads(feed).where(self.condition)
+
+
 @dataclass(frozen=True)
 class TableLanding:
     """Responses kept as rows of the Parquet payload tables."""
