@@ -11,12 +11,13 @@ from windfare.llm import jaccard, queries
 from windfare.operators.components import connected_components
 
 
-def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple[int, int, int]]:
-    def shingles(text: str | None) -> set[tuple]:
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+
 
-    sets = {doc_id: shingles(text) for doc_id, text in rows}
+def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple[int, int, int]]:
+    sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     groups = {doc_id: doc_id for doc_id in sets}
     for (left, a), (right, b) in combinations(sets.items(), 2):
         shared = len(a & b)
@@ -47,9 +48,35 @@ def test_groups_equal_brute_force_whatever_the_blocks(spark, width, percent, blo
     assert sorted(map(tuple, groups.collect())) == brute_force(rows, width, percent)
 
 
-def test_groups_of_a_whole_table(spark, small_tables):
-    rows = queries.read_table(spark, small_tables, "documents").select("doc_id", "text").collect()
-    assert sorted(map(tuple, queries.similar_documents(spark, small_tables).collect())) == brute_force(rows, 4, 85)
+@pytest.mark.parametrize("block_rows", [2048, 7])
+def test_the_join_loses_no_link_and_lists_none_between_copies(spark, block_rows):
+    sets = {doc_id: shingles(text, 4) for doc_id, text in sorted(planted())}
+    classes = {n: next(m for m in sets if sets[m] == sets[n]) if sets[n] else n for n in sets}
+    links = {
+        (left, right): len(a & b) / len(a | b)
+        for (left, a), (right, b) in combinations(sets.items(), 2)
+        if a and 100 * len(a & b) >= 85 * len(a | b)
+    }
+    pairs, members = jaccard.similarity_join(documents(spark, planted()), 4, 0.85, block_rows)
+    between_classes = [(*pair, value) for pair, value in links.items() if set(pair) <= set(classes.values())]
+    assert sorted(map(tuple, pairs.collect())) == between_classes
+    expected = [(n, len(sets[n]), classes[n], sum(n in pair for pair in links)) for n in sets]
+    assert sorted(map(tuple, members.collect())) == expected
+
+
+def test_the_join_of_odd_rows(spark):
+    one = prose(1, 40)
+    rows = [(None, one), (5, one), (5, one), (5, "short"), (3, one), (8, None), (9, None)]
+    docs = with_clashing(documents(spark, rows), "size", "class_id", "count")
+    pairs, members = jaccard.similarity_join(docs)
+    assert pairs.isEmpty()
+    assert sorted(map(tuple, members.collect())) == [(3, 36, 3, 1), (5, 36, 3, 1), (8, 0, 8, 0), (9, 0, 9, 0)]
+    assert all(part.isEmpty() for part in jaccard.similarity_join(docs.limit(0)))
+
+
+def test_groups_of_a_whole_table(spark, medium_tables):
+    rows = queries.read_table(spark, medium_tables, "documents").select("doc_id", "text").collect()
+    assert sorted(map(tuple, queries.similar_documents(spark, medium_tables).collect())) == brute_force(rows, 4, 85)
 
 
 def test_odd_rows(spark):

@@ -41,6 +41,12 @@ def test_changed_wording_is_reported_and_not_confirmed(scanner):
     assert notice.differences == ["free of charge -> for a fee", "sublicense ->"]
 
 
+def test_a_changed_clause_is_not_taken_for_the_shorter_license_before_it(scanner):
+    # The holder is made up for the test.
+    (notice,) = scanner.scan(NOTICES["BSD-3-Clause"][1].replace("the copyright holder", "Example Works"))
+    assert (notice.license, notice.differences) == ("BSD-3-Clause", ["the copyright holder -> example works"])
+
+
 def test_talk_of_licenses_is_no_notice(scanner):
     assert scanner.scan("My driving license ran out under the bridge, and all my rights with it. Software!") == []
     with pytest.raises(ValueError, match="cues"):

@@ -66,13 +66,13 @@ def test_cuts_equal_brute_force_whatever_the_lanes(spark, size, lane_bytes, keep
     assert all(len(row.kept) + row.n_removed == len((row.text or "").encode()) for row in rows)
 
 
-def test_digests_of_a_whole_table(spark, small_tables):
-    docs = sorted(queries.read_table(spark, small_tables, "documents").select("doc_id", "text").collect())
+def test_digests_of_a_whole_table(spark, medium_tables):
+    docs = sorted(queries.read_table(spark, medium_tables, "documents").select("doc_id", "text").collect())
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), runs, hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (kept, runs) in zip(docs, brute_force([text for _, text in docs], 400, False))
     ]
-    assert sorted(map(tuple, queries.repeated_passages(spark, small_tables).collect())) == expected
+    assert sorted(map(tuple, queries.repeated_passages(spark, medium_tables).collect())) == expected
 
 
 def test_odd_rows(spark):

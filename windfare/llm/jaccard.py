@@ -9,14 +9,18 @@
    and are not connected yet, have their sorted shingle arrays intersected.
 4. A tile too large for one task is dealt into blocks in two different ways, which connects a crowd of
    near copies in linear time. Members left outside its largest group then meet every block.
+
+``similarity_groups`` stops at what connects the documents. ``similarity_join`` lists every link between
+different sets, so there all blocks of a tile meet each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from windfare.llm.expressions import hashed_below, utf8
 from windfare.llm.frames import map_sorted, other_columns, prepare_python, stored
 from windfare.operators.components import connected_components
+from windfare.operators.frames import top_row
 from windfare.operators.skew import salted_join
 from windfare.session import pinned
 
@@ -39,9 +44,21 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _TALLIES = "shard long, block long, tokens binary, counts binary"
 _RARITIES = "block long, shard long, rarities binary"
 _SETS = "doc_id long, size long, digest binary, prefix array<long>, shingles binary"
+_PAIRS = "left_id long, right_id long, similarity double"
 _TILE = ["hub", "band"]
 
 
+class Links(NamedTuple):
+    """The result of a join, in which the smallest id of each *class* of equal sets stands for all of them.
+
+    ``pairs`` has ``left_id`` < ``right_id`` and their ``similarity``. ``members`` has a row per document:
+    ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the number of other documents it links with.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def shingle_set(data: bytes, shingle_words: int) -> np.ndarray:
     """The sorted distinct 64-bit hashes of a text's shingles."""
     words = data.lower().split()
@@ -71,14 +88,37 @@ def similarity_groups(
     group, and a row without an id takes no part and has a null group. Other columns are ignored.
     ``block_rows`` sizes the tasks and does not change the result.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word or more, and the threshold must lie above 0 and up to 1")
     join = _Join(shingle_words, Fraction(str(threshold)), block_rows)
     sets = stored(join.prefixed_sets(docs), "shingle-sets")
     groups = join.components(sets.where("size(prefix) > 0 AND doc_id IS NOT NULL"))
     return _labelled(sets.select("doc_id", F.col("size").alias("n_shingles")), groups, "doc_id", "component_id")
 
 
+def similarity_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 2048) -> Links:
+    """Every link between different sets, as ``similarity_groups`` defines links, and each document's class.
+
+    Copies are never expanded into pairs. A crowd of different near copies does have a link for each two,
+    spread over bounded tasks; to remove duplicates, ``similarity_groups`` does without those.
+
+    Null, empty and blank texts are each a class of their own without links. Of rows that share an id the
+    largest set stands for all, rows without an id take no part, and other columns are ignored.
+    """
+    join = _Join(shingle_words, Fraction(str(threshold)), block_rows)
+    described = join.prefixed_sets(docs.where("doc_id IS NOT NULL"))
+    largest = top_row(described, ["doc_id"], ["size", "digest", "prefix", "shingles"], highest=True)
+    sets = stored(largest, "shingle-sets")
+    distinct, copies = join.classes(sets.where("size(prefix) > 0"))
+    pairs = stored(join.pairs(distinct), "similar-pairs")
+
+    classed = sets.select("doc_id", F.col("size").alias("n_shingles")).join(copies, "doc_id", "left")
+    classed = pinned(classed.withColumn("class_id", F.coalesce("original", "doc_id")).drop("original"))
+    sizes = classed.groupBy(F.col("class_id").alias("partner")).count()
+    ends = pairs.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (class_id, partner)")
+    partners = salted_join(ends, sizes, ["partner"], "class_id").select("class_id", "count")
+    reach = partners.union(sizes).groupBy("class_id").agg((F.sum("count") - 1).alias("n_links"))
+    return Links(pairs, salted_join(classed, reach, ["class_id"], "doc_id").select(*classed.columns, "n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the smallest ``doc_id`` of each of the ``similarity_groups``, and one of any rows equal in id and text."""
     later = similarity_groups(docs, shingle_words, threshold).where("component_id < doc_id").select("doc_id")
@@ -107,6 +147,10 @@ class _Join:
     threshold: Fraction
     block_rows: int
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("shingles need a word or more, and the threshold must lie above 0 and up to 1")
+
     def least_overlap(self, size: int) -> int:
         """The fewest shingles that a set of this size shares with any partner, which is also the least partner size."""
         return -(-size * self.threshold.numerator // self.threshold.denominator)
@@ -153,12 +197,24 @@ class _Join:
             return size, None, shared, None
         return size, xxh3_128_digest(shingles), shared, shingles.tobytes()
 
-    def components(self, sets: DataFrame) -> DataFrame:
-        """Each ``node`` that reaches a smaller id, with the smallest as its ``component``."""
+    def classes(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each different set under the smallest id that has it, and each document with that ``original``."""
         firsts = [F.first(name).alias(name) for name in ("size", "prefix", "shingles")]
         distinct = stored(sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *firsts), "distinct-sets")
         originals = distinct.select("digest", F.col("doc_id").alias("original"))
-        copies = salted_join(sets.select("digest", "doc_id"), originals, ["digest"], "doc_id").drop("digest")
+        return distinct, salted_join(sets.select("digest", "doc_id"), originals, ["digest"], "doc_id").drop("digest")
+
+    def pairs(self, distinct: DataFrame) -> DataFrame:
+        """All links. Each two blocks of a tile share a cell, and two sets may meet in more than one tile."""
+        own, met = hashed_below(F.col("blocks"), "doc_id"), F.col("met")
+        meetings = self._tile_members(distinct).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        cell = {"row": F.least(own, met), "column": F.greatest(own, met), "side": F.when(own != met, own > met)}
+        placed = meetings.withColumns({**cell, "label": F.col("doc_id")})
+        return self._in_cells(placed, distinct, self._similar, _PAIRS).distinct()
+
+    def components(self, sets: DataFrame) -> DataFrame:
+        """Each ``node`` that reaches a smaller id, with the smallest as its ``component``."""
+        distinct, copies = self.classes(sets)
         members = self._tile_members(distinct)
 
         deal = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
@@ -209,49 +265,75 @@ class _Join:
         return stragglers.unionByName(placed(members, 1, by_column, by_row))
 
     def _links(self, placed: DataFrame, distinct: DataFrame) -> DataFrame:
-        cell = [*_TILE, "row", "column"]
-        loaded = placed.join(distinct, "doc_id").select(*cell, "label", F.col("side").cast("int"), "shingles")
-
-        def link_cells(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for (_, band, *_), members in groupby(rows, lambda row: row[: len(cell)]):
-                labels, sides, sets = zip(*(row[len(cell) :] for row in members))
-                yield from self._link(labels, sides, [np.frombuffer(packed, np.uint64) for packed in sets], band)
-
-        return map_sorted(loaded, cell, ["label"], link_cells, "node long, component long")
-
-    def _link(
-        self, labels: Sequence[int], sides: Sequence[int | None], sets: list[np.ndarray], band: int
-    ) -> set[tuple[int, int]]:
-        """Links that connect all that is similar: side 0 with side 1 or, without sides, each with those before it."""
-        sizes, groups = np.array([len(shingles) for shingles in sets]), np.array(labels)
-        bitmaps = np.array([_bitmap(shingles, max(4 << band, 64)) for shingles in sets])
-        others = np.flatnonzero([side != 0 for side in sides])
-        for at in (at for at, side in enumerate(sides) if side != 1):
-            open_to = others[:at] if sides[at] is None else others
-            open_to = open_to[groups[open_to] != groups[at]]
-            # A bit differs only if a shingle does, so the bit count bounds the overlap from above.
-            totals = sizes[open_to] + sizes[at]
-            differing = np.bitwise_count(bitmaps[open_to] ^ bitmaps[at]).sum(axis=1, dtype=np.int64)
-            ceilings = np.minimum((totals - differing) // 2, np.minimum(sizes[open_to], sizes[at]))
-            hopeful = self._is_enough(ceilings, totals)
-            queue = open_to[hopeful][np.argsort(differing[hopeful], kind="stable")]
+        return self._in_cells(placed, distinct, self._connecting, "node long, component long")
+
+    def _in_cells(
+        self, placed: DataFrame, distinct: DataFrame, compare: Callable[[_Cell], Iterable[tuple]], schema: str
+    ) -> DataFrame:
+        key = [*_TILE, "row", "column"]
+        loaded = placed.join(distinct, "doc_id").select(*key, "label", F.col("side").cast("int"), "shingles")
+
+        def compare_cells(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for (_, band, *_), members in groupby(rows, lambda row: row[: len(key)]):
+                yield from compare(_Cell(band, *zip(*(row[len(key) :] for row in members))))
+
+        return map_sorted(loaded, key, ["label"], compare_cells, schema)
+
+    def _connecting(self, cell: _Cell) -> set[tuple[int, int]]:
+        """Just enough links to connect all that is similar; sets that are connected already are not compared."""
+        groups = np.array(cell.labels)
+        for at, others in cell.meetings():
+            queue = self._hopeful(cell, at, others[groups[others] != groups[at]])
             while len(queue):
                 other, queue = queue[0], queue[1:]
-                if self._is_enough(_overlap(sets[at], sets[other]), sizes[at] + sizes[other]):
+                if self._is_enough(cell.overlap(at, other), cell.sizes[at] + cell.sizes[other]):
                     low, high = sorted((groups[at], groups[other]))
                     groups[groups == high] = low
                     queue = queue[groups[queue] != low]
-        return {(label, group) for label, group in zip(labels, groups.tolist()) if label != group}
+        return {(label, group) for label, group in zip(cell.labels, groups.tolist()) if label != group}
+
+    def _similar(self, cell: _Cell) -> Iterator[tuple[int, int, float]]:
+        for at, others in cell.meetings():
+            for other in self._hopeful(cell, at, others):
+                overlap, total = cell.overlap(at, other), int(cell.sizes[at] + cell.sizes[other])
+                if self._is_enough(overlap, total):
+                    yield *sorted((cell.labels[at], cell.labels[other])), overlap / (total - overlap)
+
+    def _hopeful(self, cell: _Cell, at: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that the bitmaps cannot rule out, likeliest first.
+
+        A bit differs only if a shingle does, so the bit count bounds the overlap from above.
+        """
+        totals = cell.sizes[others] + cell.sizes[at]
+        differing = np.bitwise_count(cell.bitmaps[others] ^ cell.bitmaps[at]).sum(axis=1, dtype=np.int64)
+        ceilings = np.minimum((totals - differing) // 2, np.minimum(cell.sizes[others], cell.sizes[at]))
+        passes = self._is_enough(ceilings, totals)
+        return others[passes][np.argsort(differing[passes], kind="stable")]
 
     def _is_enough(self, overlap: np.ndarray | int, total_size: np.ndarray | int) -> np.ndarray | bool:
         return overlap * self.threshold.denominator >= (total_size - overlap) * self.threshold.numerator
 
 
+class _Cell:
+    """The sets of one block of a tile, or of two blocks as sides 0 and 1, with their bitmaps."""
+
+    def __init__(self, band: int, labels: Sequence[int], sides: Sequence[int | None], packed: Sequence[bytes]) -> None:
+        self.labels, self.sides = labels, sides
+        self.sets = [np.frombuffer(shingles, np.uint64) for shingles in packed]
+        self.sizes = np.array([len(shingles) for shingles in self.sets])
+        self.bitmaps = np.array([_bitmap(shingles, max(4 << band, 64)) for shingles in self.sets])
+
+    def meetings(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with those to compare it with: side 0 with side 1 or, without sides, each with those before it."""
+        others = np.flatnonzero([side != 0 for side in self.sides])
+        return ((at, others[:at] if side is None else others) for at, side in enumerate(self.sides) if side != 1)
+
+    def overlap(self, at: int, other: int) -> int:
+        left, right = self.sets[at], self.sets[other]
+        return int(np.count_nonzero(right[np.minimum(right.searchsorted(left), len(right) - 1)] == left))
+
+
 def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
     """Each shingle flips the bit that it hashes to."""
     flips = np.bincount((shingles & (bits - 1)).view(np.int64), minlength=bits)
     return np.packbits(flips & 1).view(np.uint64)
-
-
-def _overlap(left: np.ndarray, right: np.ndarray) -> int:
-    return int(np.count_nonzero(right[np.minimum(right.searchsorted(left), len(right) - 1)] == left))

@@ -12,38 +12,64 @@ CUES = (
     "domain",
 )
 
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+    "other materials provided with the distribution."
+)
+_BSD_NO_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission."
+)
+_CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
+
+def _creative_commons(terms: str) -> tuple[str, str]:
+    spelled = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))
+    return (
+        f"Licensed under CC {terms} 4.0.",
+        f"This work is licensed under a Creative Commons {spelled} 4.0 International License.",
+    )
+
+
+def _gnu_header(work: str, family: str, version: str) -> tuple[str]:
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        f"{family} Public License as published by the Free Software Foundation, either version {version} of the "
+        "License, or (at your option) any later version.",
+    )
+
+
 NOTICES = {
+    "AGPL-3.0-or-later": _gnu_header("program", "Affero General", "3"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
     ),
-    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
-    "BSD-3-Clause": ("Released under the BSD 3-Clause License.",),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", _BSD_CONDITIONS),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    **{
+        f"CC-{terms}-4.0": _creative_commons(terms)
+        for terms in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+    },
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0.",
     ),
     "GPL-2.0-only": ("This work is licensed under the GNU General Public License, version 2.",),
+    "GPL-2.0-or-later": _gnu_header("program", "General", "2"),
     "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
+    "GPL-3.0-or-later": _gnu_header("program", "General", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "LGPL-2.1-or-later": _gnu_header("library", "Lesser General", "2.1"),
+    "LGPL-3.0-or-later": _gnu_header("program", "Lesser General", "3"),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
     "MIT": (
         "Released under the MIT License.",
@@ -56,4 +82,8 @@ NOTICES = {
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions.",
+    ),
 }
