@@ -21,7 +21,9 @@ from windfare.operators import fact
 from windfare.operators.calendar import each_day
 from windfare.operators.dimensions import Star
 from windfare.operators.frames import top_row
+from windfare.operators.skew import salted_join
 from windfare.operators.zones import CELL, basin_or_unknown, zone_cells
+from windfare.session import pinned
 
 
 def _has_fuel() -> Column:
@@ -152,22 +154,24 @@ def with_carried_quotes(zones: DataFrame, star: Star, costing: Costing = STANDAR
 
 
 def with_zone_settings(zones: DataFrame, star: Star, costing: Costing = STANDARD) -> DataFrame:
-    """Costs from each zone's own series and currency, or the costing's where it names none."""
+    """Costs from each zone's own series and currency, or the costing's where it names none.
+
+    Most zones name none and so share a day's quotes; the joins salt such keys.
+    """
     settled = zones.fillna({"series": costing.series, "home_code": costing.home_code})
     prices = fact.first_prices(star.prices.where(F.col("price_date").between(*costing.span)))
     rates = fact.closing_rates(star.rates.where(utc_date("time_last_update_utc").between(*costing.span)))
-    return (
-        fact.observed_days(settled, star.weather, costing)
-        .join(prices, ["series", "date"], "left")
-        .join(rates, ["home_code", "date"], "left")
-        .select(*fact.ZONE_DAY, "series", "home_code", "price", "rate", fact.day_cost(costing).alias("cost"))
-    )
+    days = pinned(fact.observed_days(settled.select("zone_id", "series", "home_code"), star.weather, costing))
+    priced = salted_join(days, prices, ["series", "date"], "zone_id", "left")
+    quoted = salted_join(priced, rates, ["home_code", "date"], "zone_id", "left", like=days)
+    return quoted.select(*fact.ZONE_DAY, "series", "home_code", "price", "rate", fact.day_cost(costing).alias("cost"))
 
 
 def with_neighbour_wind(zones: DataFrame, star: Star, costing: Costing = STANDARD) -> DataFrame:
     """Costs for the days a zone has no readings, from the mean wind of the zones in its own and the 8 cells around.
 
     Zones are summed per cell and day first, so no zone is ever paired with another. Longitudes wrap.
+    A day on which no neighbour has readings either cannot be estimated, and has no row.
     """
     cells = zone_cells(zones).withColumn("cell_lng", F.pmod("cell_lng", F.lit(360)))
     observed = fact.observed_days(cells, star.weather, costing)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
@@ -306,12 +306,14 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 def lasting_tables(spark: SparkSession, database: Database | None, prefixed: bool) -> Iterator[DatabaseStore]:
     """A store in the given database, else in the one the session names, else in an embedded one.
 
-    With ``prefixed`` its table names start with a random prefix, so that they meet no live table.
+    With ``prefixed``, names in a shared database start with a random prefix, so that they meet no live table.
     """
     url = spark.conf.get(URL_SETTING, None)
-    prefix = f"trial{uuid.uuid4().hex[:12]}_" if prefixed else ""
-    with nullcontext(database or Database(url)) if database or url else embedded_database(spark) as chosen:
-        yield DatabaseStore(spark, chosen, prefix)
+    if database or url:
+        yield DatabaseStore(spark, database or Database(url), f"trial{uuid.uuid4().hex[:12]}_" if prefixed else "")
+        return
+    with embedded_database(spark) as embedded:
+        yield DatabaseStore(spark, embedded)
 
 
 @contextmanager
@@ -321,4 +323,5 @@ def trial_database(spark: SparkSession, database: Database | None = None) -> Ite
         try:
             yield store
         finally:
-            store._transact(*(f"DROP TABLE {name}" for name in store._table_names(f"{store.prefix}%")))
+            if store.prefix:
+                store._transact(*(f"DROP TABLE {name}" for name in store._table_names(f"{store.prefix}%")))
