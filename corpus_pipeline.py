@@ -30,14 +30,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of any 400 bytes, and drop the documents of which that leaves only white space.
+    """Cut later copies of passages of over 50 words or of 400 bytes; drop a document if only white space is left.
 
-    A document without repeats stays exactly as it is, even if its text is null or empty.
+    A document without such repeats stays exactly as it is, even if its text is null or empty.
     """
 
     def cut(rows: DataFrame) -> DataFrame:
         is_cut, kept = F.col("n_removed") > 0, F.col("kept").cast("string")
-        remaining = repeats.remove_repeats(rows).where(~is_cut | kept.rlike(r"\S"))
+        remaining = repeats.remove_repeats(rows, min_words=51).where(~is_cut | kept.rlike(r"\S"))
         shortened = {"text": kept, "n_chars": F.length(kept)}
         changes = {name: F.when(is_cut, new).otherwise(F.col(name)) for name, new in shortened.items()}
         return remaining.withColumns(changes)

@@ -39,6 +39,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sorted(decode(row.token_ids).decode() for row in encoded) == sorted(row.text for row in mixed)
 
 
+def test_a_passage_of_short_words_is_cut_and_a_shared_line_stays(spark):
+    passage, line = prose(1, 51, "a e i o u"), prose(2, 30)
+    texts = [f"{prose(3, 99)}|{passage}|{line}|", f"{prose(4, 99)}#{passage}#{line}#"]
+    docs = spark.createDataFrame([(n, text, "xx", "web", len(text)) for n, text in enumerate(texts)], LAYOUT)
+    rows = sorted(corpus_pipeline.cut_repeated_passages(spark, docs, "unused").collect())
+    assert [row.text for row in rows] == [texts[0], f"{prose(4, 99)}##{line}#"]
+
+
 def test_no_documents_give_no_tokens(spark):
     assert stage_by_stage(spark, spark.createDataFrame([], LAYOUT)) == [[]] * 5
 

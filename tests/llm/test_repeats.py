@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import string
 from collections import Counter
 from os.path import commonprefix
 
@@ -66,6 +68,35 @@ def test_cuts_equal_brute_force_whatever_the_lanes(spark, size, lane_bytes, keep
     assert all(len(row.kept) + row.n_removed == len((row.text or "").encode()) for row in rows)
 
 
+@pytest.mark.parametrize("lane_bytes", [1 << 20, 2000])
+def test_a_passage_goes_by_its_words_or_by_its_bytes(spark, lane_bytes):
+    letters, short, fifty = " ".join(string.ascii_letters[:51]), prose(1, 51, "a e i o u"), prose(2, 50, "b c d f g")
+    unspaced = prose(3, 80).replace(" ", "")
+    assert len(letters) == 101 and len(short) < 400 and len(fifty) < 400 <= len(unspaced)
+    firsts = [letters, short, f"one {fifty} two", unspaced]
+    # The 50 words share a letter of the word to either side as well, which does not make them 52.
+    laters = {letters: "", f'"{short}"': '""', f"<{unspaced}>": "<>"}
+    laters |= {text: text for text in (f"the {fifty} ten", letters[2:], unspaced[:300])}
+    docs = documents(spark, enumerate([*firsts, *laters, *(f"{n}|{short}|" for n in range(20))]))
+    rows = sorted(remove_repeats(docs, lane_bytes=lane_bytes, min_words=51).collect())
+    assert [row.kept.decode() for row in rows[:11]] == [*firsts, *laters.values(), "0||"]
+    assert all(row.n_removed >= len(short) for row in rows[11:])
+
+
+def test_no_passage_of_over_fifty_words_is_left_twice_in_a_whole_table(spark, medium_tables):
+    docs = queries.read_table(spark, medium_tables, "documents").select("doc_id", "text")
+    seen, later_copies = set(), 0
+    for row in sorted(remove_repeats(docs, whole_characters=False, min_words=51).collect()):
+        data = row.text.encode()
+        words = [word.span() for word in re.finditer(rb"\S+", data)]
+        for (start, _), (_, end) in zip(words, words[50:]):
+            if (passage := hash(data[start:end])) in seen:
+                later_copies += 1
+                assert any(span.start <= start and end <= span.end for span in row.removed_spans)
+            seen.add(passage)
+    assert later_copies > 1000
+
+
 def test_digests_of_a_whole_table(spark, medium_tables):
     docs = sorted(queries.read_table(spark, medium_tables, "documents").select("doc_id", "text").collect())
     expected = [
