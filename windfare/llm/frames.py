@@ -69,7 +69,7 @@ def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterab
 
     def apply(batches):
         tuples = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for chunk in _chunks(function(tuples)):
+        for chunk in in_batches(function(tuples)):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
     return rows.mapInArrow(apply, fields)
@@ -81,12 +81,18 @@ def map_sorted(
     order: Sequence[Column | str],
     function: Callable[[Iterator[tuple]], Iterable[tuple]],
     schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """As ``map_partitions``, with the rows of each ``key`` next to each other and in ``order``."""
-    return map_partitions(rows.repartition(*key).sortWithinPartitions(*key, *order), function, schema)
+    """As ``map_partitions``, with the rows of each ``key`` next to each other and in ``order``.
+
+    Name the number of ``tasks`` where few bytes make much work; Spark sizes them by bytes alone.
+    """
+    gathered = rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+    return map_partitions(gathered.sortWithinPartitions(*key, *order), function, schema)
 
 
-def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+def in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """The rows in lists of a few megabytes."""
     chunk, size = [], 0
     for row in rows:
         chunk.append(row)

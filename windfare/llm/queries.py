@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windfare.llm import bpe, jaccard, language, licenses, mixing, neighbours, repeats, warc
+from windfare.llm import bpe, jaccard, language, licenses, mixing, neighbours, repeats, sharding, warc
+from windfare.llm.expressions import utf8
 from windfare.session import scratch_folder
 
 
@@ -68,3 +69,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licenses, and the notices they rest on."""
     return licenses.scan_licenses(read_table(spark, folder, "documents")).select("doc_id", "licenses", "notices")
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Each document's shard and slot, by its id alone, and the shard it would have if there were one more.
+
+    ``size`` counts a text's bytes and one for the separator; a null text has no bytes, and a checksum of 0.
+    """
+    data = utf8("text")
+    sizes = (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
+    docs = read_table(spark, folder, "documents").select("doc_id", *sizes, F.lit("key").alias("law"))
+    return sharding.assign_shards(docs, shards).withColumn("grown_shard", sharding.shard_of("doc_id", shards + 1))
