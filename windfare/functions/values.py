@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,4 +17,4 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def constant_array(values: list, element_type: str) -> Column:
     """A list as a single constant; ``lit`` would build and analyse an expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(values, default=date.isoformat)), f"array<{element_type}>")

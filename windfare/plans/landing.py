@@ -1,7 +1,12 @@
-"""Landing: keep one good response per source and run date, trimmed to what the run needs."""
+"""Landing: keep one good response per source and run date, trimmed to what the run needs.
+
+A landing replaces every run date that it was given, also where all of that date's fetches failed. So what lies
+under a date is always the outcome of its last landing, and a load never takes stale documents for fresh ones.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -14,6 +19,7 @@ from windfare.operators.documents import documents, succeeded, with_document
 from windfare.operators.frames import stacked, top_row
 from windfare.schemas import ANY_DOCUMENT
 from windfare.session import side_by_side
+from windfare.sources.folders import folder_values
 from windfare.sources.landing import FEEDS, PRICE_FEED, RATE_FEED, WIND_FEED, Feed, JsonLanding, Landing, LandingPart
 
 # List elements stay variants, so they are landed as they came, unknown fields and bad values included.
@@ -62,47 +68,69 @@ def latest_fetches(fetches: DataFrame, feed: Feed) -> DataFrame:
     return top_row(fetches, [feed.source, "run_date"], ["fetched_at", "fetch_id", "http_status", "body"], highest=True)
 
 
-def _land(landing: JsonLanding, feed: Feed, fetches: DataFrame) -> None:
-    latest = latest_fetches(fetches.withColumn("body", F.to_json("body")), feed)
-    landing.land(feed, latest.withColumn("body", F.parse_json("body")))
+def _whole(payloads: DataFrame) -> DataFrame:
+    return documents(payloads, ANY_DOCUMENT).withColumnRenamed("document", "body")
+
+
+def _stamped_sheets(payloads: DataFrame) -> DataFrame:
+    return documents(payloads, ANY_DOCUMENT).withColumn("body", _with_fetched_date())
+
+
+def _land(
+    payloads: DataFrame,
+    landing: JsonLanding,
+    feed: Feed,
+    trim: Callable[[DataFrame], DataFrame],
+    run_dates: Collection[date] | None = None,
+) -> None:
+    latest = latest_fetches(trim(payloads.where(succeeded())).withColumn("body", F.to_json("body")), feed)
+    replaced = run_dates or folder_values(payloads, F.col("run_date"))
+    landing.land(feed, latest.withColumn("body", F.parse_json("body")), replaced)
 
 
 def land_whole(payloads: DataFrame, landing: JsonLanding, feed: Feed) -> None:
     """Land a feed's documents uncut, as a history load wants them."""
-    _land(landing, feed, documents(payloads.where(succeeded()), ANY_DOCUMENT).withColumnRenamed("document", "body"))
+    _land(payloads, landing, feed, _whole)
 
 
 def land_wind(payloads: DataFrame, landing: JsonLanding) -> None:
-    _land(landing, WIND_FEED, run_day_hours(payloads.where(succeeded())))
+    _land(payloads, landing, WIND_FEED, run_day_hours)
 
 
 def land_prices(
     payloads: DataFrame, landing: JsonLanding, start: date = STANDARD.start, end: date | None = None
 ) -> None:
-    _land(landing, PRICE_FEED, prices_in_range(payloads.where(succeeded()), start, end))
+    _land(payloads, landing, PRICE_FEED, partial(prices_in_range, start=start, end=end))
 
 
 def land_rates(payloads: DataFrame, landing: JsonLanding) -> None:
-    sheets = documents(payloads.where(succeeded()), ANY_DOCUMENT)
-    _land(landing, RATE_FEED, sheets.withColumn("body", _with_fetched_date()))
+    _land(payloads, landing, RATE_FEED, _stamped_sheets)
 
 
 def land_run(
-    responses: Landing, landing: JsonLanding, run_date: date, start: date | None = None, end: date | None = None
+    responses: Landing,
+    landing: JsonLanding,
+    run_date: date,
+    start: date | None = None,
+    end: date | None = None,
+    feeds: Collection[Feed] = FEEDS,
 ) -> DataFrame:
-    """Land the three feeds of one run date, and return the ``run_manifest`` of what lies under that date.
+    """Land the feeds of one run date, and return the ``run_manifest`` of what lies under that date.
 
-    Prices are kept from ``start`` to ``end``, which both default to the run date. A feed without a good
-    fetch lands nothing, so a failed refetch never costs what an earlier run landed.
+    Prices are kept from ``start`` to ``end``, which both default to the run date. A feed without a good fetch
+    is left with nothing under that date. To land a refetch of some feeds and keep the others, name the ``feeds``.
     """
     of_the_run = F.col("run_date") == run_date
-    fetched = LandingPart(responses, of_the_run)
-    steps = {
-        WIND_FEED: land_wind,
-        PRICE_FEED: partial(land_prices, start=start or run_date, end=end or run_date),
-        RATE_FEED: land_rates,
+    trims = {
+        WIND_FEED: run_day_hours,
+        PRICE_FEED: partial(prices_in_range, start=start or run_date, end=end or run_date),
+        RATE_FEED: _stamped_sheets,
     }
-    side_by_side(landing.spark, lambda feed: steps[feed](fetched.payloads(feed), landing), FEEDS)
+
+    def land_feed(feed: Feed) -> None:
+        _land(responses.payloads(feed).where(of_the_run), landing, feed, trims[feed], [run_date])
+
+    side_by_side(landing.spark, land_feed, feeds)
     return run_manifest(LandingPart(landing, of_the_run))
 
 

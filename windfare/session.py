@@ -7,9 +7,9 @@ import re
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
 from pathlib import Path
 from weakref import WeakSet
@@ -96,6 +96,20 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a few uses. Their lineage stays, so a lost copy is rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run a few independent jobs at once, and return their results in order."""
+    return side_by_side(spark, lambda job: job(), jobs)
+
+
 def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``job`` for each of a few independent items at once, so that they share the cluster."""
     tasks = [inheritable_thread_target(spark)(partial(job, item)) for item in items]

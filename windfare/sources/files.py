@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import closing
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from windfare.functions.values import constant_array
 from windfare.schemas import Table
 from windfare.session import task_count
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folder's entries; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
@@ -36,15 +40,31 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the matching folders to which a write has been committed."""
-    system, location = _locate(spark, f"{pattern}/_SUCCESS")
+def folders_with(spark: SparkSession, pattern: str, mark: str = "_SUCCESS") -> list[str]:
+    """Names of the matching folders that hold a file called ``mark``; by default, those with a committed write."""
+    system, location = locate(spark, f"{pattern}/{mark}")
     return [entry.getPath().getParent().getName() for entry in system.globStatus(location) or ()]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which gets its name only when it is complete."""
+    system, location = locate(spark, path)
+    draft = location.suffix(".draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not system.rename(draft, location):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     """How many files and how many bytes lie at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 
@@ -55,12 +75,18 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where("false")
 
 
-def day_folder_writer(rows: DataFrame, day: str, spread_by: str) -> DataFrameWriter:
-    """A writer of one folder per day, in which each task takes an equal run of days.
+def few_rows(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
+    """Some numbers, dates and texts as a frame of one partition, which needs no Python worker."""
+    records = constant_array([dict(zip(table.columns, row, strict=True)) for row in rows], f"struct<{table.ddl}>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
+def in_runs_of_days(rows: DataFrame, day: str, spread_by: str) -> DataFrame:
+    """The rows as a folder per day is best written: each task takes an equal run of days.
 
     Many small days are written in parallel, and a large day is cut along ``spread_by``.
     """
-    return rows.repartitionByRange(task_count(rows.sparkSession), day, spread_by).write.partitionBy(day)
+    return rows.repartitionByRange(task_count(rows.sparkSession), day, spread_by)
 
 
 def save(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -6,12 +6,12 @@ Every landing gives the same payload frame per feed: ``fetch_id``, the source th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from windfare import schemas
@@ -19,6 +19,7 @@ from windfare.costing import STANDARD
 from windfare.functions.dates import utc_date
 from windfare.operators.keys import numbered
 from windfare.sources import files
+from windfare.sources.folders import Folders
 from windfare.sources.tables import Tables
 
 # Compressed response text is slow to parse for its size: this much is worth a task of its own.
@@ -89,16 +90,23 @@ class JsonLanding:
     def folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}"
 
-    def land(self, feed: Feed, fetches: DataFrame) -> None:
-        """Replace the folders of the run dates in ``fetches`` and leave all others alone."""
-        writer = files.day_folder_writer(fetches.select(*feed.table.columns), "run_date", "fetch_id")
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.json(self.folder(feed), ignoreNullFields=False, timestampFormat=_INSTANT)
+    def land(self, feed: Feed, fetches: DataFrame, run_dates: Collection[date | str]) -> None:
+        """Leave these run dates with exactly the ``fetches``, which may be none, and all other dates alone."""
+        rows = files.in_runs_of_days(fetches.select(*feed.table.columns), "run_date", "fetch_id")
+        self._run_dates(feed).replace(rows, "run_date", run_dates)
 
     def payloads(self, feed: Feed) -> DataFrame:
         if not files.exists(self.spark, self.folder(feed)):
             return files.no_rows(self.spark, feed.table)
-        return self.spark.read.json(self.folder(feed), feed.table.ddl).select(*feed.table.columns)
+        scanned = self.spark.read.json(self.folder(feed), feed.table.ddl)
+        return self._run_dates(feed).completed(scanned).select(*feed.table.columns)
+
+    def _run_dates(self, feed: Feed) -> Folders:
+        return Folders(self.spark, self.folder(feed), _save_json)
+
+
+def _save_json(writer: DataFrameWriter, path: str) -> None:
+    writer.json(path, ignoreNullFields=False, timestampFormat=_INSTANT)
 
 
 @dataclass(frozen=True)

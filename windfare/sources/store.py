@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from windfare.costing import Costing, Span
 from windfare.functions.dates import month_start, within
 from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Star
-from windfare.operators.frames import having, spans_of, stacked
+from windfare.operators.frames import having, stacked
 from windfare.schemas import Table
 from windfare.session import scratch_folder
 from windfare.sources import files
+from windfare.sources.folders import Folders, folder_value, folder_values
 from windfare.sources.tables import Tables
 
 _MONTH = "month_start"
@@ -46,6 +47,9 @@ class Store(Protocol):
     def replace_rows(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of those with the same key; a key never changes its date."""
 
+    def exchange_rows(self, table: Table, removed: DataFrame, added: DataFrame, key: Sequence[str]) -> None:
+        """Take out rows that were written to this store and add others, all or nothing."""
+
 
 def read_star(store: Store) -> Star:
     return Star(*(store.read(item.table) for item in DIMENSIONS))
@@ -67,7 +71,8 @@ class ParquetStore:
     Dated tables get a folder per month, or per day with ``by_day``. ``opening`` names read-only
     rows that a table starts with, so a store can continue from an export without copying it.
     A rewrite goes to ``<table>_v1``, ``<table>_v2`` and so on, and takes effect once it is
-    committed; earlier editions are never read again and may be expired.
+    committed; earlier editions are never read again and may be expired. Single folders are
+    replaced through a journal, so no write that stops halfway costs a stored row.
     """
 
     spark: SparkSession
@@ -91,6 +96,7 @@ class ParquetStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         folder = self.folder(table)
+        Folders(self.spark, folder).finish()
         # Files that lie beside folders would not be read, so a table without folders gets none.
         layout = replace(table, dated_by=None) if files.has_match(self.spark, f"{folder}/*.parquet") else table
         writer = self._writer(layout, rows, self._has_day_folders(table, folder))
@@ -112,21 +118,27 @@ class ParquetStore:
         writer.mode("overwrite").parquet(self._edition_folder(table, edition + 1))
 
     def replace_rows(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Only the folders that hold a replaced row are written again."""
+        self.exchange_rows(table, rows, rows, key)
+
+    def exchange_rows(self, table: Table, removed: DataFrame, added: DataFrame, key: Sequence[str]) -> None:
+        """Only the folders that lose or gain a row are written again; a table without folders is rewritten."""
+
+        def exchanged(held: DataFrame) -> DataFrame:
+            staying = held.join(removed.select(*key), list(key), "left_anti")
+            return stacked(part.select(*table.columns) for part in (staying, added))
+
         folder = self.folder(table)
-        by_day = self._has_day_folders(table, folder)
-        day = F.col(table.dated_by)
-        period = (day if by_day else month_start(day)).alias("period")
-        months = spans_of(rows.select(F.explode(F.array(month_start(day), F.last_day(day))).alias("day")), "day")
-        neighbours = (
-            self.read(table, months)
-            .select("*", period)
-            .join(rows.select(period).distinct(), "period", "left_semi")
-            .join(rows.select(*key), list(key), "left_anti")
-        )
-        merged = stacked(part.select(*table.columns) for part in (rows, neighbours))
-        writer = self._writer(table, merged, by_day).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(folder)
+        if table.dated_by is None or files.has_match(self.spark, f"{folder}/*.parquet"):
+            self.rewrite(table, exchanged(self.read(table)))
+        elif not files.exists(self.spark, folder):
+            self.append(table, added)
+        else:
+            by_day, day = self._has_day_folders(table, folder), F.col(table.dated_by)
+            column, period = (table.dated_by, day) if by_day else (_MONTH, month_start(day))
+            periods = folder_values(removed.select(day).union(added.select(day)), period)
+            held = self._with_folder_column(table, folder)
+            held = held.where(folder_value(F.col(column) if column in held.columns else period).isin(periods))
+            Folders(self.spark, folder).replace(self._arranged(table, exchanged(held), by_day), column, periods)
 
     def _edition_folder(self, table: Table, edition: int) -> str:
         return f"{self.root}/{table.name}_v{edition}" if edition else f"{self.root}/{table.name}"
@@ -142,24 +154,31 @@ class ParquetStore:
             return False
         return self.by_day or files.has_match(self.spark, f"{folder}/{table.dated_by}=*")
 
-    def _scan(self, table: Table, path: str, spans: Sequence[Span] | None) -> DataFrame:
+    def _with_folder_column(self, table: Table, path: str) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(path)
+        return Folders(self.spark, path).completed(rows) if table.dated_by else rows
+
+    def _scan(self, table: Table, path: str, spans: Sequence[Span] | None) -> DataFrame:
+        rows = self._with_folder_column(table, path)
         if spans is not None:
             rows = rows.where(within(table.dated_by, spans))
             if _MONTH in rows.columns:
                 rows = rows.where(within(_MONTH, [Span(first.replace(day=1), last) for first, last in spans]))
         return rows.select(*table.columns)
 
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame, by_day: bool) -> DataFrameWriter:
-        """Rebalancing gathers a month's rows into few files but still splits a large month."""
+    def _writer(self, table: Table, rows: DataFrame, by_day: bool) -> DataFrameWriter:
         rows = rows.select(*table.columns)
         if table.dated_by is None:
             return rows.write
+        return self._arranged(table, rows, by_day).write.partitionBy(table.dated_by if by_day else _MONTH)
+
+    @staticmethod
+    def _arranged(table: Table, rows: DataFrame, by_day: bool) -> DataFrame:
+        """Rebalancing gathers a month's rows into few files but still splits a large month."""
         if by_day:
-            return files.day_folder_writer(rows, table.dated_by, table.columns[0])
+            return files.in_runs_of_days(rows, table.dated_by, table.columns[0])
         months = rows.withColumn(_MONTH, month_start(table.dated_by)).hint("rebalance", _MONTH)
-        return months.sortWithinPartitions(_MONTH, table.dated_by).write.partitionBy(_MONTH)
+        return months.sortWithinPartitions(_MONTH, table.dated_by)
 
 
 def trial_store(tables: Tables, by_day: bool = False) -> ParquetStore:

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windfare.operators.frames import spans_of
+from windfare.functions.dates import DAY, period_number
+from windfare.operators.frames import spans_of, stacked
 from windfare.schemas import Table
-from windfare.session import task_count
+from windfare.session import cached, task_count
 from windfare.sources import files
+from windfare.sources.folders import Folders
 from windfare.sources.store import ParquetStore
 
 ZONE_PARTS = 64
 
+_WEEK = 7 * DAY
+_LENGTH_CLASSES = 100
+
 
 def week_of(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / 7)
@@ -42,13 +48,17 @@ class SinkTable:
     def path(self) -> str:
         return f"{self.folder}/{self.table.name}"
 
+    @property
+    def folders(self) -> Folders:
+        return Folders(self.spark, self.path)
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         return [0] if self.part is None else [part for (part,) in rows.select(self.part).distinct().collect()]
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        if not files.has_match(self.spark, f"{self.path}/part=*"):
+        if not files.exists(self.spark, self.path):
             return files.no_rows(self.spark, self.table)
-        rows = self.spark.read.schema(f"{self.table.ddl}, part bigint").parquet(self.path)
+        rows = self.folders.completed(self.spark.read.schema(f"{self.table.ddl}, part bigint").parquet(self.path))
         return (rows if parts is None else rows.where(F.col("part").isin(parts))).drop("part")
 
     def merged(self, rows: DataFrame, parts: Sequence[int]) -> DataFrame:
@@ -56,20 +66,57 @@ class SinkTable:
         return self.read(parts).join(rows, list(self.key), "left_anti").select(*rows.columns).union(rows)
 
     def replace(self, rows: DataFrame, parts: Sequence[int] = (0,)) -> None:
-        """Make ``rows`` the whole content of these parts. With few parts, each is written by several tasks."""
+        """Make ``rows`` the whole content of these parts, all at once. Few parts are each written by several tasks."""
         if not parts:
             return
         tasks = task_count(self.spark)
         share = F.pmod(F.xxhash64(*self.key), F.lit(max(2 * tasks // len(parts), 1)))
-        part = F.lit(0) if self.part is None else self.part
-        placed = rows.select(*self.table.columns, part.alias("part")).repartition(tasks, "part", share)
-        placed.write.partitionBy("part").option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        placed = rows.select(*self.table.columns, (F.lit(0) if self.part is None else self.part).alias("part"))
+        placed = placed.hint("rebalance") if self.part is None else placed.repartition(tasks, "part", share)
+        self.folders.replace(placed, "part", parts)
 
-    def upsert(self, rows: DataFrame) -> list[int]:
-        """Store one row per key in place of the one held. Returns the parts that were written."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Store one row per key in place of the one held."""
         parts = self.parts_of(rows)
         self.replace(self.merged(rows.select(*self.table.columns), parts), parts)
-        return parts
+
+
+@dataclass(frozen=True, eq=False)
+class IntervalTable(SinkTable):
+    """A sink of intervals between the two instants ``ends``, filed by their last week and their length.
+
+    Length classes double, so a folder's name tells how far back its intervals can reach. A batch opens only the
+    folders that can hold a neighbour, and an interval that keeps growing moves along without touching older ones.
+    """
+
+    ends: tuple[str, str] = field(default=("first_time", "last_time"), kw_only=True)
+
+    def __post_init__(self) -> None:
+        first, last = (period_number(end, _WEEK) for end in self.ends)
+        length_class = F.when(last > first, F.length(F.bin(last - first))).otherwise(0)
+        object.__setattr__(self, "part", last * _LENGTH_CLASSES + length_class)
+
+    def near(self, intervals: DataFrame, gap: int = 0) -> DataFrame:
+        """At least the rows that lie within ``gap`` seconds of any of the ``intervals``, ready to be revised."""
+        self.folders.finish()
+        first = F.floor((F.unix_seconds("first_time") - gap) / _WEEK)
+        last = F.floor((F.unix_seconds("last_time") + gap) / _WEEK)
+        weeks = sorted(week for (week,) in intervals.select(F.explode(F.sequence(first, last))).distinct().collect())
+
+        def reaches_one(part: int) -> bool:
+            week, length_class = divmod(part, _LENGTH_CLASSES)
+            return bisect_left(weeks, week + 1 - 2**length_class) < bisect_left(weeks, week + 1)
+
+        return self.read(list(filter(reaches_one, map(int, self.folders.values("part")))))
+
+    def revise(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in place of the stored rows ``old``, writing only the folders in which they differ."""
+        columns = self.table.columns
+        both = stacked(rows.select(*columns, F.lit(sign).alias("change")) for rows, sign in ((old, -1), (new, 1)))
+        with cached(both.groupBy(*columns).agg(F.sum("change").alias("change")).where("change <> 0")) as changes:
+            parts = self.parts_of(changes)
+            staying = self.read(parts).join(changes, list(self.key), "left_anti")
+            self.replace(stacked([staying, changes.where("change > 0")]), parts)
 
 
 @dataclass(frozen=True)
@@ -85,7 +132,7 @@ class BatchFolders:
 
     def committed(self, after: int = -1) -> list[int]:
         """The batches whose write finished, in ascending order."""
-        names = files.complete_folders(self.spark, f"{self.root}/batch-*")
+        names = files.folders_with(self.spark, f"{self.root}/batch-*")
         found = (int(name.removeprefix("batch-")) for name in names)
         return sorted(number for number in found if number > after)
 
@@ -109,10 +156,12 @@ class DistinctTable:
     def read(self) -> DataFrame:
         return self.store.read(self.table)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored."""
+        if not files.exists(self.store.spark, self.store.folder(self.table)):
+            return rows
+        return rows.join(self.store.read(self.table, spans_of(rows, self.table.dated_by)), list(self.key), "left_anti")
+
     def add(self, rows: DataFrame) -> None:
         """Append the rows not stored yet."""
-        unseen = rows.distinct()
-        if files.exists(self.store.spark, self.store.folder(self.table)):
-            stored = self.store.read(self.table, spans_of(rows, self.table.dated_by))
-            unseen = unseen.join(stored, list(self.key), "left_anti")
-        self.store.append(self.table, unseen)
+        self.store.append(self.table, self.unseen(rows.distinct()))
