@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from windfare.costing import Span
 from windfare.functions.dates import within
 from windfare.operators.changes import ACTION, DELETED, INSERTED, UPDATED
-from windfare.operators.frames import having
+from windfare.operators.frames import having, stacked
 from windfare.schemas import Table
 from windfare.session import pinned, runs_in_one_process
 from windfare.sources.files import no_rows
@@ -25,7 +25,17 @@ _ROWS_PER_TRIP = "10000"
 _ROWS_PER_CONNECTION = 100_000
 _ROW_NUMBER = "windfare_row"
 _DERBY_DROPPED = "08006"
-_DERBY_TEXT = "VARCHAR(32672)"
+
+# Column types where Spark's own choice falls short. Derby cannot compare a CLOB. MySQL's TIMESTAMP drops fractions
+# of a second and ends in 2038, and its default collations ignore case and trailing spaces.
+_COLUMN_TYPES = {
+    "derby": {"string": "VARCHAR(32672)"},
+    "mysql": {"string": "LONGTEXT COLLATE utf8mb4_0900_bin", "timestamp": "DATETIME(6)"},
+    "mariadb": {"string": "LONGTEXT COLLATE utf8mb4_nopad_bin", "timestamp": "DATETIME(6)"},
+}
+# Without these, MySQL's connector holds a whole result in memory and sends a batch row by row.
+_DEFAULT_OPTIONS = {"mysql": {"useCursorFetch": "true", "rewriteBatchedStatements": "true"}}
+_MYSQL_INDEXED_CHARACTERS = 191
 
 
 @dataclass(frozen=True)
@@ -48,6 +58,15 @@ class Database:
     def is_mysql(self) -> bool:
         return self.dialect in ("mysql", "mariadb")
 
+    @property
+    def settings(self) -> dict[str, str]:
+        return {**_DEFAULT_OPTIONS.get(self.dialect, {}), **self.options, "url": self.url}
+
+    def index_columns(self, table: Table, columns: Sequence[str]) -> str:
+        """MySQL indexes only the start of a text, and must be told how much."""
+        prefix = f"({_MYSQL_INDEXED_CHARACTERS})" if self.is_mysql else ""
+        return ", ".join(self.quoted(name) + (prefix if table.types[name] == "string" else "") for name in columns)
+
     def quoted(self, column: str) -> str:
         return f"`{column}`" if self.is_mysql else f'"{column}"'
 
@@ -98,6 +117,11 @@ class DatabaseStore:
     def replace_rows(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         self._move_in(table, rows, key)
 
+    def exchange_rows(self, table: Table, removed: DataFrame, added: DataFrame, key: Sequence[str]) -> None:
+        sides = ((removed, DELETED), (added, INSERTED))
+        changes = stacked(rows.select(*table.columns, F.lit(action).alias(ACTION)) for rows, action in sides)
+        self.apply_changes(table, changes, key)
+
     def has(self, table: Table) -> bool:
         return self._exists(self.prefix + table.name)
 
@@ -113,15 +137,12 @@ class DatabaseStore:
         With ``first_generated``, rows that come without the key's one column get theirs from that number on.
         """
         self.refuse_taken(table)
-        name, quoted = self.prefix + table.name, self.database.quoted
+        name, indexed = self.prefix + table.name, self.database.index_columns
         keyed = " NOT NULL" if first_generated is None else f" NOT NULL {self.database.identity(first_generated)}"
-        columns = (
-            f"{quoted(column)} {self._sql_type(kind)}{keyed if column in key else ''}"
-            for column, kind in table.types.items()
-        )
+        columns = self._declared(table, dict.fromkeys(key, keyed))
         self._transact(
-            f"CREATE TABLE {name} ({', '.join(columns)}, PRIMARY KEY ({self._listed(key)}))",
-            f"CREATE INDEX {name}_lookup ON {name} ({self._listed(indexed_by)})",
+            f"CREATE TABLE {name} ({columns}, PRIMARY KEY ({indexed(table, key)}))",
+            f"CREATE INDEX {name}_lookup ON {name} ({indexed(table, indexed_by)})",
         )
 
     def largest(self, table: Table, column: str) -> int | None:
@@ -136,7 +157,7 @@ class DatabaseStore:
         name, quoted = self.prefix + table.name, self.database.quoted
         own = self._quoted_columns(name)
         with self._staged(replace(table, types={**table.types, ACTION: "string"}), changes) as (staged, once):
-            self._transact(f"CREATE INDEX {staged}_key ON {staged} ({self._listed(key)})")
+            self._transact(f"CREATE INDEX {staged}_key ON {staged} ({self.database.index_columns(table, key)})")
             same_row = f"FROM {staged} s WHERE {self._same_key(name, own, key)}"
             assignments = ", ".join(
                 f"{own[column]} = (SELECT DISTINCT s.{quoted(column)} {same_row})"
@@ -158,7 +179,7 @@ class DatabaseStore:
         name = self.prefix + table.name
         with self._staged(table, rows) as (staged, once):
             if not self._exists(name):
-                self._write(table.named(name), no_rows(self.spark, table), 0)
+                self._transact(f"CREATE TABLE {name} ({self._declared(table, {})})")
             own = self._quoted_columns(name)
             same_key = self._same_key(name, own, replaced_by or ())
             matching = f" WHERE EXISTS (SELECT 1 FROM {staged} s WHERE {same_key})" if same_key else ""
@@ -179,13 +200,21 @@ class DatabaseStore:
         count = numbered.count()
         try:
             self._write(staged, numbered, count)
-            (staged_count,) = self._reader(query=f"SELECT COUNT(*) AS n FROM {name}").load().first()
             distinct = f"(SELECT DISTINCT {self._listed(staged.columns)} FROM {name})"
-            yield name, name if staged_count == count else distinct
+            yield name, name if self._row_count(name) == count else distinct
         finally:
             if self._exists(name):
                 self._transact(f"DROP TABLE {name}")
 
+    def _row_count(self, name: str) -> int:
+        return self._reader(query=f"SELECT COUNT(*) AS n FROM {name}").load().first()[0]
+
+    def _declared(self, table: Table, constraints: Mapping[str, str]) -> str:
+        return ", ".join(
+            f"{self.database.quoted(column)} {self._sql_type(kind)}{constraints.get(column, '')}"
+            for column, kind in table.types.items()
+        )
+
     def _insertion(self, table: Table, own: Mapping[str, str], source: str) -> str:
         targets = ", ".join(own[column] for column in table.columns)
         return f"INSERT INTO {self.prefix}{table.name} ({targets}) SELECT {self._listed(table.columns)} FROM {source} s"
@@ -197,9 +226,9 @@ class DatabaseStore:
         return ", ".join(map(self.database.quoted, columns))
 
     def _sql_type(self, kind: str) -> str:
-        """The column type that Spark's JDBC source would create."""
-        if kind == "string" and self.database.dialect == "derby":
-            return _DERBY_TEXT
+        """The column type that Spark's JDBC source would create, unless that loses something."""
+        if exact := _COLUMN_TYPES.get(self.database.dialect, {}).get(kind):
+            return exact
         sql = self.spark._jvm.org.apache.spark.sql
         dialect, data_type = sql.jdbc.JdbcDialects.get(self.database.url), sql.types.DataType.fromDDL(kind)
         return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, dialect).databaseTypeDefinition()
@@ -215,8 +244,8 @@ class DatabaseStore:
                 connection.rollback()
 
     def _reader(self, **options: object) -> DataFrameReader:
-        settings = {"fetchsize": _ROWS_PER_TRIP, **self.database.options, **options}
-        return self.spark.read.format("jdbc").options(url=self.database.url, **settings)
+        settings = {"fetchsize": _ROWS_PER_TRIP, **self.database.settings, **options}
+        return self.spark.read.format("jdbc").options(**settings)
 
     def _quoted_columns(self, name: str) -> dict[str, str]:
         """A table's columns as the database spells them, by their lower-case names."""
@@ -243,11 +272,10 @@ class DatabaseStore:
         texts = [column for column, kind in table.types.items() if kind == "string" and is_derby]
         # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses; a marker stands in for it.
         marker = uuid.uuid4().hex
-        if texts:
-            settings["createTableColumnTypes"] = ", ".join(f"{column} {_DERBY_TEXT}" for column in texts)
-            rows = rows.withColumns({text: F.when(F.isnull(text), marker).otherwise(F.col(text)) for text in texts})
-        writer = rows.select(*table.columns).write.format("jdbc")
-        writer.options(**{**settings, **self.database.options}, url=self.database.url, dbtable=table.name).save()
+        rows = rows.withColumns({text: F.when(F.isnull(text), marker).otherwise(F.col(text)) for text in texts})
+        self._transact(f"CREATE TABLE {table.name} ({self._declared(table, {})})")
+        writer = rows.select(*table.columns).write.format("jdbc").mode("append")
+        writer.options(**{**settings, **self.database.settings}, dbtable=table.name).save()
         for text in map(self.database.quoted, texts):
             self._transact(f"UPDATE {table.name} SET {text} = NULL WHERE {text} = '{marker}'")
 
@@ -256,7 +284,7 @@ class DatabaseStore:
         """A connection opened by Spark's own JDBC source, so that it honours the same options."""
         jvm = self.spark._jvm
         sql = jvm.org.apache.spark.sql
-        settings = {**self.database.options, "url": self.database.url, "dbtable": "none"}
+        settings = {**self.database.settings, "dbtable": "none"}
         options = sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
         connection = sql.jdbc.JdbcDialects.get(self.database.url).createConnectionFactory(options).apply(-1)
         try:
