@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.failures import stopping_between_delete_and_rename
 from tests.rows import HandLanding, at, frame, hour, payloads, price_list, snapshot, values
 from windfare import schemas
 from windfare.costing import Costing
@@ -241,6 +242,30 @@ def test_a_later_price_merge_rewrites_only_the_month_it_changes(spark, store):
     assert {path.parent.name for path in before if not path.exists()} == {"month_start=2025-06-01"}
 
 
+def test_a_merge_that_stopped_with_its_month_deleted_loses_no_row(spark, store):
+    def offered(*prices: tuple):
+        return payloads(spark, PRICE_FEED, [price_list(*prices)])
+
+    upkeep.merge_revised_prices(store, offered(("2025-06-02", 61), ("2025-06-03", 63)))
+    with stopping_between_delete_and_rename():
+        upkeep.merge_revised_prices(store, offered(("2025-06-02", 62)))
+    assert not list(Path(store.folder(PRICES.table)).glob("month_start=*"))
+    assert values(store.read(PRICES.table, [WEEK.span]), "price") == [(62.0,), (63.0,)]
+
+    # An append to the same month must not be undone when the merge is finished.
+    loads.append_feed(HandLanding(spark, {PRICE_FEED.name: offered(("2025-06-04", 64))}), store, PRICES)
+    for rows in (store.read(PRICES.table), spark.read.parquet(store.folder(PRICES.table))):
+        assert values(rows, "price") == [(62.0,), (63.0,), (64.0,)]
+
+
+def test_a_daily_load_knows_stored_hours_at_the_farthest_offsets(spark, zones, store):
+    hours = [hour("2025-06-02T00:00:00+18:00", a=1), hour("2025-06-02T23:59:59-18:00", a=2)]
+    landing = HandLanding(spark, {WIND_FEED.name: payloads(spark, WIND_FEED, [{"hours": hours}])})
+    loads.append_feed(landing, store, WEATHER)
+    loads.run_daily_load(landing, store, zones, date(2025, 6, 2), WEEK)
+    assert store.read(WEATHER.table).count() == 2
+
+
 def test_merging_twice_changes_no_speed_or_key(spark, week, store):
     loads.append_feed(week, store, WEATHER)
     newer = [message(1, "2025-06-01", "2025-06-03T00:00", 3.0), message(2, "2025-06-02", "2025-06-03T00:00", 4.0)]

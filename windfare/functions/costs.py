@@ -26,20 +26,28 @@ def key_or_missing(key: Column) -> Column:
     return F.coalesce(key, F.lit(MISSING_KEY))
 
 
-def total_cost(price: Column, rate: Column, wind: Column, costing: Costing = STANDARD) -> Column:
-    """Fuel plus weather in exact decimal arithmetic, rounded half-up to cents.
-
-    Fuel is left out unless both price and rate are known, and a day without wind costs nothing. Price and
-    rate count with all their digits, and wind to 20 places. From a trillion dollars on, where a double
-    hardly holds cents, a term is costed in doubles instead of failing the job.
-    """
+def fuel_cost(price: Column, rate: Column) -> Column:
+    """Price times rate as a decimal: 0 unless both are known, and null if it is too large for one."""
     short_price, short_rate = price.try_cast(_PRICE), rate.try_cast(_RATE)
     is_short = (short_price.cast("double") == price) & (short_rate.cast("double") == rate)
-    fuel = (
+    return (
         F.when(price.isNull() | rate.isNull(), F.lit(0).cast(_FUEL))
         .when(is_short, (short_price * short_rate).try_cast(_FUEL))
         .otherwise(_long_product(price, rate))
     )
+
+
+def total_cost(
+    price: Column, rate: Column, wind: Column, costing: Costing = STANDARD, fuel: Column | None = None
+) -> Column:
+    """Fuel plus weather in exact decimal arithmetic, rounded half-up to cents.
+
+    Fuel is left out unless both price and rate are known, and a day without wind costs nothing. Price and
+    rate count with all their digits, and wind to 20 places. From a trillion dollars on, where a double
+    hardly holds cents, a term is costed in doubles instead of failing the job. Where many rows share their
+    quotes, pass the ``fuel_cost`` that was worked out for all of them.
+    """
+    fuel = fuel_cost(price, rate) if fuel is None else fuel
     weather = (wind.try_cast(_WIND) * F.lit(Decimal(str(costing.wind_factor)))).try_cast(_WEATHER)
     oversized = F.coalesce(price * rate, F.lit(0.0)) + wind * costing.wind_factor
     return F.coalesce(F.round(fuel + weather, 2).cast("double"), F.round(oversized, 2), F.lit(0.0))

@@ -43,6 +43,11 @@ class Dimension:
         """The table that records the last keys with which this dimension held each natural key once."""
         return schemas.KEY_MARKS.named(f"{self.key}_merge_marks")
 
+    @property
+    def ledger(self) -> schemas.Table:
+        """The table that records which daily load was given which of this dimension's keys."""
+        return schemas.LEDGER.named(f"{self.key}_ledger")
+
     def day(self) -> Column:
         """The calendar day a row belongs to, null if it is undated."""
         column = self.table.dated_by or self.moment

@@ -20,6 +20,7 @@ from windfare.operators.calendar import each_day
 from windfare.operators.dimensions import PRICES, Star, first_stored
 from windfare.operators.feeds import prices_of
 from windfare.operators.frames import top_row
+from windfare.schemas import ZONE_FACT
 
 ZONE_DAY = ["zone_id", "date"]
 
@@ -90,16 +91,28 @@ def day_cost(costing: Costing) -> Column:
     return costs.total_cost(F.col("price"), F.col("rate"), F.col("wind"), costing)
 
 
+def _quote_columns(costing: Costing) -> dict[str, Column]:
+    price, rate = F.col("price"), F.col("rate")
+    return {
+        **{key: costs.key_or_missing(F.col(key)) for key in ("brent_key", "currency_key")},
+        "brent_cost_usd": costs.brent_cost(price),
+        "fuel_cost_category": costs.fuel_cost_category(price, costing),
+        "currency_exchange_rate": costs.exchange_rate(rate),
+    }
+
+
+def _wind_columns(costing: Costing, fuel: Column | None = None) -> dict[str, Column]:
+    return {
+        "weather_key": costs.key_or_missing(F.col("weather_key")),
+        "total_cost_usd": costs.total_cost(F.col("price"), F.col("rate"), F.col("wind"), costing, fuel),
+        "weather_impact_score": costs.weather_impact_score(F.col("wind"), costing),
+    }
+
+
 def fact_columns(costing: Costing) -> list[Column]:
     """The fact's keys and measures, from a day's wind, price and rate."""
-    return [
-        *(costs.key_or_missing(F.col(key)).alias(key) for key in ("weather_key", "brent_key", "currency_key")),
-        day_cost(costing).alias("total_cost_usd"),
-        costs.brent_cost(F.col("price")).alias("brent_cost_usd"),
-        costs.weather_impact_score(F.col("wind"), costing).alias("weather_impact_score"),
-        costs.fuel_cost_category(F.col("price"), costing).alias("fuel_cost_category"),
-        costs.exchange_rate(F.col("rate")).alias("currency_exchange_rate"),
-    ]
+    columns = _quote_columns(costing) | _wind_columns(costing)
+    return [columns[name].alias(name) for name in ZONE_FACT.columns if name not in ZONE_DAY]
 
 
 def calendar_days(calendar: DataFrame, costing: Costing) -> DataFrame:
@@ -113,16 +126,22 @@ def daily_fact(calendar: DataFrame, star: Star, costing: Costing = STANDARD) ->
     return inputs.select("date", *fact_columns(costing)).distinct()
 
 
+def _for_every_zone(days: DataFrame, zones: DataFrame, weather: DataFrame, costing: Costing) -> DataFrame:
+    grid = zones.select("zone_id", each_day(costing.span).alias("date"))
+    return grid.join(calendar_wind(weather, costing), ZONE_DAY, "left").join(F.broadcast(days), "date")
+
+
 def zone_fact_inputs(calendar: DataFrame, zones: DataFrame, star: Star, costing: Costing = STANDARD) -> DataFrame:
     """Wind, price and rate for every zone and calendar day, null where unknown."""
-    grid = zones.select("zone_id", each_day(costing.span).alias("date"))
-    days = with_quotes(calendar_days(calendar, costing), star, costing)
-    return grid.join(calendar_wind(star.weather, costing), ZONE_DAY, "left").join(F.broadcast(days), "date")
+    return _for_every_zone(with_quotes(calendar_days(calendar, costing), star, costing), zones, star.weather, costing)
 
 
 def zone_fact(calendar: DataFrame, zones: DataFrame, star: Star, costing: Costing = STANDARD) -> DataFrame:
-    """Costs with exactly one row per zone and calendar day."""
-    return zone_fact_inputs(calendar, zones, star, costing).select(*ZONE_DAY, *fact_columns(costing))
+    """Costs with exactly one row per zone and calendar day. What all zones share is worked out once a day."""
+    shared = {"fuel": costs.fuel_cost(F.col("price"), F.col("rate")), **_quote_columns(costing)}
+    days = with_quotes(calendar_days(calendar, costing), star, costing).withColumns(shared)
+    costed = _for_every_zone(days, zones, star.weather, costing).withColumns(_wind_columns(costing, F.col("fuel")))
+    return costed.select(*ZONE_FACT.columns)
 
 
 def observed_days(zones: DataFrame, weather: DataFrame, costing: Costing = STANDARD) -> DataFrame:

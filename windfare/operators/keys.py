@@ -22,6 +22,9 @@ class Numbered(NamedTuple):
     rows: DataFrame
     keys: range
 
+    def raised(self, name: str, by: int) -> Numbered:
+        return Numbered(self.rows.withColumn(name, F.col(name) + by), range(self.keys.start + by, self.keys.stop + by))
+
 
 def numbered(rows: DataFrame, name: str, after: int = 0, order_by: Sequence[str] = ()) -> Numbered:
     """Add ``after + 1``, ``after + 2``, ... without gaps, in the order of ``order_by`` if given.

@@ -1,19 +1,23 @@
 """Adding rows to a dimension under fresh surrogate keys.
 
 Beside each dimension lies a small table of marks: keys up to a mark are spent. Marks keep keys that
-a rewrite removed from being given out again, and spare a load the scan of every stored key.
+a rewrite removed from being given out again, and spare a load the scan of every stored key. Daily
+loads note their keys in the dimension's ledger instead, which serves as marks too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windfare.operators.dimensions import Dimension
+from windfare.operators.frames import stacked
 from windfare.operators.keys import Numbered, numbered
 from windfare.schemas import Table
+from windfare.sources.files import few_rows
 from windfare.sources.store import Store
 
 
@@ -23,7 +27,7 @@ def last_key(store: Store, dimension: Dimension) -> int:
     Rows above the mark, such as those of a load that stopped before marking them, still count. The
     files' own statistics let the scan skip all others.
     """
-    marked = last_mark(store, dimension.marks) or 0
+    marked = last_mark(store, dimension.marks, dimension.ledger) or 0
     unmarked = store.read(dimension.table).where(F.col(dimension.key) > marked)
     return unmarked.agg(F.max(dimension.key)).first()[0] or marked
 
@@ -32,6 +36,13 @@ def with_new_keys(store: Store, dimension: Dimension, rows: DataFrame, order_by:
     return numbered(rows, dimension.key, last_key(store, dimension), order_by)
 
 
+def keyed_by_run_date(store: Store, dimension: Dimension, rows: DataFrame) -> tuple[DataFrame, dict[date, range]]:
+    """The rows with new keys, and the unbroken range that each ``run_date`` among them got."""
+    keyed = with_new_keys(store, dimension, rows, ["run_date", *dimension.natural_key]).rows
+    ends = keyed.groupBy("run_date").agg(F.min(dimension.key), F.max(dimension.key)).collect()
+    return keyed, {run_date: range(first, last + 1) for run_date, first, last in ends}
+
+
 def append_keyed(store: Store, dimension: Dimension, keyed: Numbered) -> None:
     """Store rows that have their keys. Without any, nothing is written."""
     if keyed.keys:
@@ -52,10 +63,9 @@ def rewrite_dimension(store: Store, dimension: Dimension, rows: DataFrame, highe
     store.rewrite(dimension.table, rows, by_day)
 
 
-def last_mark(store: Store, marks: Table) -> int | None:
-    return store.read(marks).agg(F.max("last_key")).first()[0]
+def last_mark(store: Store, *marks: Table) -> int | None:
+    return stacked(store.read(table).select("last_key") for table in marks).agg(F.max("last_key")).first()[0]
 
 
 def mark(store: Store, marks: Table, key: int) -> None:
-    row = store.spark.range(1, numPartitions=1).select(F.lit(key).cast("bigint").alias("last_key"))
-    store.append(marks, row)
+    store.append(marks, few_rows(store.spark, marks, [(key,)]))

@@ -67,6 +67,18 @@ def _unseen(dimension: str, condition: str) -> str:
         PARTITION BY {natural} ORDER BY run_date, {_TIE_BREAKS[dimension]}, fetch_id, position) = 1"""
 
 
+def _reverted(dimension: str, run_date: str) -> str:
+    """What a backfill appends for one run date, beside what one without that date appends."""
+    natural, measure = _NATURAL_KEYS[dimension], _TIE_BREAKS[dimension].split(",")[0]
+    source, moment = natural.split(", ")
+    return f"""
+    SELECT '{dimension}' AS dimension, {source}::VARCHAR AS source, {moment}::TIMESTAMPTZ AS row_time,
+           gone.{measure} AS old_value, come.{measure} AS new_value
+    FROM ({_unseen(dimension, _RUN_DAY[dimension])}) gone
+    LEFT JOIN ({_unseen(dimension, f"{_RUN_DAY[dimension]} AND run_date <> {run_date}")}) come USING ({natural})
+    WHERE gone.run_date = {run_date}"""
+
+
 def pooled_fact(weather: str, prices: str, rates: str) -> str:
     return f"""
     SELECT date, {FACT_COLUMNS} FROM ({CALENDAR})
@@ -122,6 +134,8 @@ def _action(new: str, old: str) -> str:
 
 LAST_GOOD_PRICE_FETCHES = _last_good("price_payloads", "series")
 
+REVERT_DAILY_LOAD = " UNION ALL ".join(_reverted(dimension, "DATE '2025-06-09'") for dimension in _DIMENSIONS)
+
 BUILD_DAILY_COST_FACT = pooled_fact("stored_weather", "stored_prices", "stored_rates")
 BUILD_ZONE_COST_FACT = _zone_fact()
 TRANSFORM_ALL_FEEDS = pooled_fact(*map(_enlarged, _DIMENSIONS))

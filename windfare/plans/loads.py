@@ -1,26 +1,31 @@
 """Loads: landed responses into the dimensions, then the dimensions into a fact table.
 
 ``run_transformation`` appends whatever it is given. The history load, the daily load and the
-backfill append only natural keys that are not stored yet. They keep no progress of their own, so
+backfill append only natural keys that are not stored yet. They go by the stored rows alone, so
 after a failure at any point the remedy is to run them again.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD, Costing, Span
+from windfare.functions.dates import during
 from windfare.operators import feeds
 from windfare.operators.calendar import calendar
 from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Dimension, first_offered, unseen
 from windfare.operators.fact import daily_fact, zone_fact
 from windfare.operators.frames import on_days_of, stacked
-from windfare.plans.appends import append_rows
+from windfare.operators.keys import Numbered, numbered
+from windfare.plans.appends import append_keyed, append_rows, keyed_by_run_date, last_key
+from windfare.plans.ledger import Ledger
 from windfare.schemas import DAILY_FACT, DIM_DATE, LOAD_LOG, ZONE_FACT
-from windfare.session import pinned, side_by_side, task_count
+from windfare.session import concurrently, pinned, task_count
 from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, Landing
 from windfare.sources.store import Store, costed_star
 
@@ -67,8 +72,7 @@ def append_feed(
 
 def run_transformation(landing: Landing, store: Store, costing: Costing = STANDARD) -> DataFrame:
     """Append all three feeds unchecked, keyed in fetch order, and rebuild the pooled fact."""
-    write_calendar(store, costing)
-    side_by_side(store.spark, lambda item: append_feed(landing, store, item, costing, in_fetch_order=True), DIMENSIONS)
+    _write_dimensions(store, costing, lambda item: append_feed(landing, store, item, costing, in_fetch_order=True))
     return rebuild_daily_fact(store, costing)
 
 
@@ -77,7 +81,9 @@ def append_history(landing: Landing, store: Store, dimension: Dimension, costing
     records = clean(landing.payloads(FEED_OF[dimension]), dimension, costing)
     if dimension is PRICES:
         records = feeds.prices_of(records, costing.series, Span(costing.start, date.max))
-    return _append_unseen(store, dimension, records, costing)
+    keyed = _keyed(store, dimension, lambda: _new_offers(store, dimension, _parsed_once(records), costing))
+    append_keyed(store, dimension, keyed)
+    return keyed.rows
 
 
 def run_history_load(landing: Landing, store: Store, zones: DataFrame, costing: Costing = STANDARD) -> DataFrame:
@@ -85,8 +91,7 @@ def run_history_load(landing: Landing, store: Store, zones: DataFrame, costing:
 
     What is stored wins over what is offered, so revised figures are ignored.
     """
-    write_calendar(store, costing)
-    side_by_side(store.spark, lambda item: append_history(landing, store, item, costing), DIMENSIONS)
+    _write_dimensions(store, costing, lambda item: append_history(landing, store, item, costing))
     return rebuild_zone_fact(store, zones, costing)
 
 
@@ -97,10 +102,13 @@ def run_daily_load(
 
     def append_day(dimension: Dimension) -> None:
         payloads = landing.payloads(FEED_OF[dimension]).where(F.col("run_date") == run_date)
-        _append_unseen(store, dimension, _run_day_records(payloads, dimension, costing), costing)
+        records = run_day_records(payloads, dimension, costing)
+        keyed = _keyed(store, dimension, lambda: _new_offers(store, dimension, records, costing, run_date))
+        Ledger.read(store, dimension).note_loads({run_date: keyed.keys})
+        if keyed.keys:
+            store.append(dimension.table, keyed.rows)
 
-    write_calendar(store, costing)
-    side_by_side(store.spark, append_day, DIMENSIONS)
+    _write_dimensions(store, costing, append_day)
     return rebuild_zone_fact(store, zones, costing)
 
 
@@ -114,16 +122,19 @@ def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Cost
     def catch_up(dimension: Dimension) -> DataFrame:
         feed = FEED_OF[dimension]
         payloads = landing.payloads(feed)
-        offers = pinned(_run_day_records(payloads, dimension, costing).drop("fetch_id", "position"))
-        appended = _append_unseen(store, dimension, offers, costing)
+        offers = _parsed_once(run_day_records(payloads, dimension, costing))
+        appended, keys = keyed_by_run_date(store, dimension, _new_offers(store, dimension, offers, costing))
+        landed = {run_date: range(0) for (run_date,) in payloads.select("run_date").distinct().collect()}
+        Ledger.read(store, dimension).note_loads(landed | keys)
+        if keys:
+            store.append(dimension.table, appended)
         stages = {"payloads": payloads, "candidates": offers, "appended": appended}
         return stacked(
             rows.select(F.lit(feed.name).alias("feed"), "run_date", F.lit(stage).alias("stage"))
             for stage, rows in stages.items()
         )
 
-    write_calendar(store, costing)
-    counted = stacked(side_by_side(store.spark, catch_up, DIMENSIONS))
+    counted = stacked(_write_dimensions(store, costing, catch_up))
     counts = (F.count_if(F.col("stage") == stage).alias(stage) for stage in ("payloads", "candidates", "appended"))
     log = pinned(counted.groupBy("feed", "run_date").agg(*counts))
     store.append(LOAD_LOG, log)
@@ -131,7 +142,7 @@ def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Cost
     return log
 
 
-def _run_day_records(payloads: DataFrame, dimension: Dimension, costing: Costing) -> DataFrame:
+def run_day_records(payloads: DataFrame, dimension: Dimension, costing: Costing) -> DataFrame:
     """The records a daily load takes: wind and prices dated their own run date, and any snapshot."""
     if dimension is RATES:
         return clean(payloads, dimension, costing)
@@ -139,8 +150,35 @@ def _run_day_records(payloads: DataFrame, dimension: Dimension, costing: Costing
     return records.where(F.col("series") == costing.series) if dimension is PRICES else records
 
 
-def _append_unseen(store: Store, dimension: Dimension, records: DataFrame, costing: Costing) -> DataFrame:
-    """Append one offer per new natural key. Of the stored rows, only the days on offer are compared."""
-    offers = pinned(first_offered(records, dimension))
+def _write_dimensions[R](store: Store, costing: Costing, append: Callable[[Dimension], R]) -> list[R]:
+    """Write the calendar and the three feed dimensions at once; none of them waits for another."""
+    appends = (partial(append, item) for item in DIMENSIONS)
+    return concurrently(store.spark, *appends, partial(write_calendar, store, costing))[:-1]
+
+
+def _parsed_once(records: DataFrame) -> DataFrame:
+    return pinned(records.drop("fetch_id", "position"))
+
+
+def _keyed(store: Store, dimension: Dimension, new_rows: Callable[[], DataFrame]) -> Numbered:
+    """The store is asked for its last key while the new rows are being found."""
+    jobs = lambda: numbered(new_rows(), dimension.key), partial(last_key, store, dimension)
+    counted, spent = concurrently(store.spark, *jobs)
+    return counted.raised(dimension.key, spent)
+
+
+def _new_offers(
+    store: Store, dimension: Dimension, records: DataFrame, costing: Costing, run_date: date | None = None
+) -> DataFrame:
+    """One offer per natural key that is not stored. Of the stored rows, only the days on offer are compared.
+
+    The wind and prices of one ``run_date`` lie within a day of it, so their days are known without a look.
+    """
+    if run_date is None or dimension is RATES:
+        on_offer = on_days_of(records, dimension.moment)
+    elif dimension is PRICES:
+        on_offer = F.col(dimension.moment) == run_date
+    else:
+        on_offer = during(dimension.moment, Span(run_date - timedelta(1), run_date + timedelta(1)))
     stored = store.read(dimension.table, only={"series": costing.series} if dimension is PRICES else None)
-    return append_rows(store, dimension, unseen(offers, stored.where(on_days_of(offers, dimension.moment)), dimension))
+    return unseen(first_offered(records, dimension), stored.where(on_offer), dimension)

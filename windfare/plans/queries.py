@@ -18,7 +18,7 @@ from windfare.operators.calendar import calendar
 from windfare.operators.dimensions import PRICES, RATES, WEATHER, Dimension
 from windfare.operators.fact import zone_fact
 from windfare.operators.versions import price_versions
-from windfare.plans import landing, loads, publishing, single_site, sync, upkeep
+from windfare.plans import landing, loads, publishing, reverts, single_site, sync, upkeep
 from windfare.schemas import SITE_PRICES, ZONE_FACT
 from windfare.session import pinned, scratch_folder
 from windfare.sources.database import Database, DatabaseStore, lasting_tables, trial_database
@@ -54,6 +54,14 @@ def backfill_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.run_backfill(TableLanding(spark, data_dir), trial_store(tables), tables.zones)
 
 
+def revert_daily_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Load every run date, take one back out, and list the rows that went and what took their place."""
+    tables, landed = Tables(spark, data_dir), TableLanding(spark, data_dir)
+    store = trial_store(tables)
+    loads.run_backfill(landed, store, tables.zones)
+    return reverts.revert_load(landed, store, tables.zones, run_date)
+
+
 def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a history load after its wind append, run it again, and count the rows."""
     tables, landed = Tables(spark, data_dir), TableLanding(spark, data_dir)
