@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,14 +12,17 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.comparing import answer, assert_same
+from tests.failures import stopping_between_delete_and_rename
 from tests.rows import arrow, at, frame, values
 from windfare import schemas
 from windfare.sources.tables import Tables
 from windfare.streaming import duckdb_sql as sql
 from windfare.streaming import queries
+from windfare.streaming.closing import ClosingDays, FeedClock, FetchDay
 from windfare.streaming.costs import LiveCostFact
 from windfare.streaming.fetches import FeedSilences, RateBoard, RunReadiness
-from windfare.streaming.wind import BandChanges, BasinWindows, ClosingDays, DailyWind, GaleEpisodes, WindIngest
+from windfare.streaming.tables import BatchFolders
+from windfare.streaming.wind import BandChanges, BasinWindows, DailyWind, GaleEpisodes, WindIngest
 
 FINAL_TABLES = {
     WindIngest: sql.STREAM_WIND_INGEST,
@@ -45,8 +49,8 @@ def failing_after_its_writes(job: type) -> type:
 
 
 @pytest.mark.parametrize("job", FINAL_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_waves_with_stops_and_a_failure(spark, awkward_tables, tmp_path, job):
-    arrivals, chance, waves = Tables(spark, str(tmp_path / "arrivals")), random.Random(5), 3
+def test_shuffled_waves_with_stops_and_failures(spark, awkward_tables, tmp_path, job):
+    arrivals, chance, waves = Tables(spark, str(tmp_path / "arrivals")), random.Random(5), 4
     shuffled = {name: rows.take(chance.sample(range(len(rows)), len(rows))) for name, rows in awkward.tables().items()}
     settings = {"zones": Tables(spark, awkward_tables).zones} if job in (LiveCostFact, BasinWindows) else {}
 
@@ -56,7 +60,10 @@ def test_shuffled_waves_with_stops_and_a_failure(spark, awkward_tables, tmp_path
     for wave in range(waves):
         share = {name: rows.take(list(range(wave, len(rows), waves))) for name, rows in shuffled.items()}
         awkward.write(tmp_path / "arrivals", share, f"wave-{wave}")
-        if wave == 1:
+        if wave == 1 and job is not WindIngest:
+            with stopping_between_delete_and_rename():
+                run(job)
+        elif wave == 2:
             with pytest.raises(StreamingQueryException, match="lost"):
                 run(failing_after_its_writes(job))
         else:
@@ -116,6 +123,94 @@ def test_a_backlog_closes_the_same_days_at_any_batch_size_and_file_order(spark,
     assert late[0] == late[1] and len(late[0]) == len(set(late[0]))
 
 
+@pytest.mark.parametrize(
+    ("more", "time"),
+    [([], 9), ([(12, 2)], 9), ([(90, 1), (91, 1)], 9), ([(90, 99)], 9), ([(12, 30)], 12), ([(90, 99), (91, 99)], 91)],
+)
+def test_the_clock_follows_the_feed_and_not_its_strays(more, time):
+    days = [*((day, 100) for day in range(10)), *more]
+    assert FeedClock().time([FetchDay(day, messages, latest=day) for day, messages in days]) == time
+
+
+def test_messages_from_the_future_change_no_day_and_only_open_days_are_held(spark, small_tables, tmp_path):
+    messages = Tables(spark, small_tables).wind_hours
+    # Wrong dates, made up for the test.
+    strays = [message(-n, f"2026-06-0{n}", f"2026-06-0{n}T05:00", 4.0) for n in (1, 2)]
+    job, arrivals = ClosingDays(spark, str(tmp_path / "job")), Tables(spark, str(tmp_path / "in"))
+    deliver(tmp_path / "in", schemas.WIND_HOURS, "strays", strays)
+    for part, rows in enumerate([messages.where("fetched_at < '2025-07-01 00:00:00Z'"), messages]):
+        awkward.write(tmp_path / "in", {schemas.WIND_HOURS.name: rows.toArrow()}, f"part-{part}")
+        closed = job.catch_up(arrivals.stream(schemas.WIND_HOURS))
+
+    assert_same(closed, answer(sql.STREAM_CLOSE_WIND_DAYS, small_tables))
+    assert {(-1,), (-2,)} <= set(values(job.early_messages(), "record_id"))
+    published, held = sum(records for (records,) in values(closed, "records")), job.open_messages().count()
+    usable = sum(answer(sql.STREAM_DAILY_WIND, small_tables)["records"].to_pylist())
+    assert published + held + job.late_messages().count() == usable + len(strays)
+    assert held < usable / 5 and not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def days_of_june(*days: int) -> list[tuple]:
+    return [message(day, f"2025-06-0{day}", f"2025-06-0{day}T05:00", 4.0) for day in days]
+
+
+def test_a_running_job_keeps_publishing(spark, tmp_path):
+    job, arrivals = ClosingDays(spark, str(tmp_path / "job"), wait_hours=24), Tables(spark, str(tmp_path / "in"))
+    deliver(tmp_path / "in", schemas.WIND_HOURS, "backlog", days_of_june(1, 2, 3))
+    running = job.start(arrivals.stream(schemas.WIND_HOURS), every="1 second")
+    try:
+        assert job.result().count() == 1
+        later = frame(spark, schemas.WIND_HOURS, days_of_june(4, 5))
+        later.coalesce(1).write.parquet(arrivals.path(schemas.WIND_HOURS), "append")
+        # The first wait may end with a trigger that listed the folder just before the file came.
+        for _ in range(2):
+            running.processAllAvailable()
+        assert job.result().count() == 3
+    finally:
+        running.stop()
+
+
+def test_a_message_that_follows_an_unfinished_closing_is_late_and_not_lost(spark, tmp_path, monkeypatch):
+    def failing(folders, rows, batch_id):
+        if folders is job.held:
+            raise ConnectionError("lost")
+        write(folders, rows, batch_id)
+
+    job, arrivals = ClosingDays(spark, str(tmp_path / "job"), wait_hours=24), Tables(spark, str(tmp_path / "in"))
+    write = BatchFolders.write
+    deliver(tmp_path / "in", schemas.WIND_HOURS, "a", days_of_june(1, 2, 3))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(BatchFolders, "write", failing)
+        job.catch_up(arrivals.stream(schemas.WIND_HOURS))
+    deliver(tmp_path / "in", schemas.WIND_HOURS, "b", [message(9, "2025-06-01", "2025-06-01T06:00", 50.0)])
+    assert values(job.catch_up(arrivals.stream(schemas.WIND_HOURS))) == [(1, date(2025, 6, 1), 1, 4.0, 4.0)]
+    assert values(job.late_messages(), "record_id") == [(9,)]
+
+
+@pytest.mark.parametrize(("job", "table"), [(GaleEpisodes, "episodes"), (FeedSilences, "silences")])
+def test_a_day_of_all_zones_leaves_older_files_alone_and_late_rows_still_count(spark, tmp_path, job, table):
+    def arrive(part: str, hours_by_zone: dict) -> set[Path]:
+        first = at("2025-01-01")
+        moments = [(zone, first + timedelta(hours=hour)) for zone, hours in hours_by_zone.items() for hour in hours]
+        rows = {
+            schemas.STORED_WEATHER: [(next(ids), zone, when, 25.0, when.date()) for zone, when in moments],
+            schemas.WIND_PAYLOADS: [(next(ids), zone, when.date(), when, 200, None) for zone, when in moments],
+        }
+        (layout,) = job.inputs
+        arrivals = deliver(tmp_path / "in", layout, part, rows[layout])
+        result = job(spark, str(tmp_path / "job")).catch_up(Tables(spark, arrivals).stream(layout))
+        assert_same(result, answer(FINAL_TABLES[job], arrivals))
+        return set((tmp_path / "job" / table).glob("part=*/*.parquet"))
+
+    # Zone 20 is never calm or quiet after a pause in its sixth week, and zone 21 has been both from the first hour.
+    ids, end = count(1), 24 * 70
+    steady = [hour for hour in range(0, end, 3) if hour != 900]
+    before = arrive("history", {zone: range(zone, end, 50) for zone in range(20)} | {20: steady, 21: range(1)})
+    after = arrive("day", dict.fromkeys(range(22), range(end, end + 24, 3)))
+    assert len({path.parent for path in before - after}) <= 2 and len({path.parent for path in before & after}) >= 9
+    arrive("late", {20: [900], 21: [700], 0: [25]})
+
+
 @pytest.mark.parametrize(
     "job", [LiveCostFact, DailyWind, BasinWindows, GaleEpisodes, BandChanges, RunReadiness, FeedSilences]
 )

@@ -27,3 +27,21 @@ def merged_intervals(intervals: DataFrame, gap: int, *summaries: Column) -> Data
     merged = chained.groupBy("zone_id", "chain")
     ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     return merged.agg(*ends, *summaries).drop("chain")
+
+
+def uncovered(covered: DataFrame, holes: DataFrame, longer_than: int) -> DataFrame:
+    """Per zone, the spaces of over so many seconds that are left between the ``covered`` intervals.
+
+    Each of the ``holes`` takes one layer of cover away. All three frames have a zone and two instants.
+    """
+
+    def edges(intervals: DataFrame, sign: int) -> DataFrame:
+        zone, first, last = intervals.columns
+        return intervals.selectExpr(zone, f"stack(2, {first}, {sign}, {last}, {-sign}) AS (first_time, change)")
+
+    in_order = Window.partitionBy("zone_id").orderBy("first_time")
+    spaces = edges(covered, 1).union(edges(holes, -1)).withColumns(
+        {"last_time": F.lead("first_time").over(in_order), "layers": F.sum("change").over(in_order)}
+    )
+    is_long = F.unix_micros("last_time") - F.unix_micros("first_time") > longer_than * MICROS
+    return spaces.where((F.col("layers") <= 0) & is_long).select("zone_id", "first_time", "last_time")

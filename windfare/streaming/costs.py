@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from windfare import schemas
 from windfare.costing import STANDARD, Costing
-from windfare.functions.costs import key_or_missing, weather_impact_score
+from windfare.functions.costs import fuel_cost, key_or_missing, total_cost, weather_impact_score
 from windfare.functions.dates import during, utc_date, within
 from windfare.functions.numbers import hundredths
-from windfare.operators.fact import ZONE_DAY, day_cost
+from windfare.operators.fact import ZONE_DAY
 from windfare.operators.feeds import prices_of
 from windfare.operators.frames import stacked
 from windfare.schemas import table
@@ -44,7 +44,7 @@ class LiveCostFact(StreamJob):
     """Costs per zone and observed day; a late row of any feed corrects the days it belongs to.
 
     A fact row carries the count and sum of its readings, so it can be recosted without them. The
-    quotes have at most one row per day of the costing's calendar, and are broadcast.
+    quotes have at most one row per day of the costing's calendar, so they are collected once a batch and broadcast.
     """
 
     inputs = (schemas.STORED_WEATHER, schemas.STORED_PRICES, schemas.STORED_RATES)
@@ -82,33 +82,42 @@ class LiveCostFact(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        offers = batch.where("zone_id IS NULL").select(
-            "date",
+        collected = self._days(batch).toArrow()
+        days = self.spark.createDataFrame(collected)
+        weeks = sorted(set(collected["stale_week"].drop_null().to_pylist()))
+        observed = batch.join(self.zones, "zone_id", "left_semi").select(*ZONE_DAY, "readings", "wind_hundredths")
+        # The fact goes first, so that a repeated batch still sees which quotes changed.
+        self.fact.replace(self._costed(self.fact.merged(observed, weeks), days), weeks)
+        if any(collected["is_requoted"].to_pylist()):
+            self.quotes.replace(days)
+
+    def _days(self, batch: DataFrame) -> DataFrame:
+        """Per calendar day: its winning quotes, whether the batch changed them, and its week if that needs recosting.
+
+        The first stored price and the latest rate win: each struct leads with what decides between them. Refetched
+        history repeats old quotes, which change nothing.
+        """
+        held = self.quotes.read().withColumns({"held": F.struct("price", "rate")})
+        arrived = batch.select(
+            *ZONE_DAY,
             _quote("brent_key", "price").alias("price"),
             _quote("time_last_update_utc", "currency_key", "usd_rate").alias("rate"),
         )
-        # The first stored price and the latest rate win: each struct leads with what decides between them.
-        held = self.quotes.read()
-        quotes = held.union(offers).groupBy("date").agg(F.min("price").alias("price"), F.max("rate").alias("rate"))
-        # Refetched history repeats old quotes; only the weeks in which a winner changed are recosted.
-        requoted = quotes.subtract(held).select("date")
-        observed = batch.join(self.zones, "zone_id", "left_semi").select(*ZONE_DAY, "readings", "wind_hundredths")
-        weeks = self.fact.parts_of(observed.select("date").union(requoted))
-        # The fact goes first, so that a repeated batch still sees which quotes changed.
-        self.fact.replace(self._costed(self.fact.merged(observed, weeks), quotes), weeks)
-        self.quotes.replace(quotes)
+        winners = F.min("price").alias("price"), *(F.max(name).alias(name) for name in ("rate", "held", "zone_id"))
+        days = stacked([held, arrived]).groupBy("date").agg(*winners)
+        is_requoted = F.expr("NOT (price <=> held.price AND rate <=> held.rate)")
+        stale_week = F.when(is_requoted | F.isnotnull("zone_id"), week_of("date"))
+        return days.select(*QUOTES.columns, is_requoted.alias("is_requoted"), stale_week.alias("stale_week"))
 
     def _costed(self, days: DataFrame, quotes: DataFrame) -> DataFrame:
+        price, rate, wind = F.col("price"), F.col("rate"), F.col("wind_hundredths") / (F.col("readings") * 100.0)
         flat = quotes.select("date", "price.*", "rate.currency_key", F.col("rate.usd_rate").alias("rate"))
-        inputs = days.join(F.broadcast(flat), "date", "left").withColumn(
-            "wind", F.col("wind_hundredths") / (F.col("readings") * 100.0)
-        )
-        return inputs.withColumns(
+        return days.join(F.broadcast(flat.withColumn("fuel", fuel_cost(price, rate))), "date", "left").withColumns(
             {
                 "brent_key": key_or_missing(F.col("brent_key")),
                 "currency_key": key_or_missing(F.col("currency_key")),
-                "total_cost_usd": day_cost(self.costing),
-                "weather_impact_score": weather_impact_score(F.col("wind"), self.costing),
+                "total_cost_usd": total_cost(price, rate, wind, self.costing, F.col("fuel")),
+                "weather_impact_score": weather_impact_score(wind, self.costing),
             }
         )
 

@@ -68,12 +68,16 @@ SELECT * FROM (
 WHERE epoch_us(coalesce(heard_again, (SELECT max(fetched_at) FROM wind_payloads))) - epoch_us(last_heard)
     > {36 * _HOUR}"""
 
-# Holds when the messages arrive in the order they were fetched, or all in one batch.
+# Holds when all messages arrive as one backlog.
 STREAM_CLOSE_WIND_DAYS = f"""
-WITH messages AS (
+WITH timely AS (
     SELECT *, {utc_day("reading_time")} AS utc_date, epoch_us(utc_date::TIMESTAMP) + {72 * _HOUR} AS closes_at
-    FROM ({MESSAGES})
+    FROM ({MESSAGES}) WHERE epoch_us(fetched_at) < closes_at
+), fetch_days AS (
+    SELECT {utc_day("fetched_at")} AS day, count(*) AS messages, max(fetched_at) AS latest FROM timely GROUP BY ALL
+), believed AS (
+    FROM fetch_days WHERE 4 * messages >= (SELECT median(messages) FROM fetch_days)
+    QUALIFY day - lag(day) OVER (ORDER BY day) <= 14
 )
 SELECT zone_id, utc_date, count(*) AS records, avg(avg_wind_speed) AS avg_wind, max(avg_wind_speed) AS max_wind
-FROM messages WHERE epoch_us(fetched_at) < closes_at AND closes_at <= (SELECT epoch_us(max(fetched_at)) FROM messages)
-GROUP BY ALL"""
+FROM timely WHERE closes_at <= (SELECT epoch_us(max(latest)) FROM believed) GROUP BY ALL"""

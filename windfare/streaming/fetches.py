@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windfare import schemas
 from windfare.costing import STANDARD, Costing
-from windfare.functions.dates import HOUR, MICROS, period_number
+from windfare.functions.dates import HOUR, MICROS
 from windfare.operators.documents import succeeded
 from windfare.operators.feeds import rate_snapshots
 from windfare.operators.frames import stacked, top_row
-from windfare.operators.intervals import merged_intervals
+from windfare.operators.intervals import short_intervals, uncovered
 from windfare.schemas import table
 from windfare.streaming.job import StreamJob
-from windfare.streaming.tables import week_of, zone_part
+from windfare.streaming.tables import IntervalTable, week_of, zone_part
 
 RATE_BOARD = table(
     "rate_board",
@@ -35,8 +35,8 @@ READINESS = table(
     rates_at="timestamp",
     ready_at="timestamp",
 )
-HEARD = table("heard", zone_id="bigint", first_time="timestamp", last_time="timestamp", heard_again="timestamp")
-LATEST_FETCH = table("latest_fetch", fetched_at="timestamp")
+HEARD = table("heard", zone_id="bigint", first_time="timestamp", last_time="timestamp", fetched_at="timestamp")
+SILENCES = table("silences", zone_id="bigint", last_heard="timestamp", heard_again="timestamp")
 
 _ARRIVALS = ("wind_at", "price_at", "rates_at")
 
@@ -105,34 +105,38 @@ class RunReadiness(StreamJob):
 class FeedSilences(StreamJob):
     """Stretches in which a zone had no successful wind fetch; a late fetch may shorten or withdraw one.
 
-    The table holds each zone's unbroken stretches of being heard. A silence is the space after one, and
-    that after a zone's last counts once the feed as a whole has moved on by more than the limit.
+    One table has the silences that are over, and another a row per zone: when it was first and last heard. A
+    fetch can only cut the silence it falls into or widen that span, so no other history is needed. The silence
+    after a zone's last fetch counts once the feed as a whole has moved on by more than the limit.
     """
 
     inputs = (schemas.WIND_PAYLOADS,)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, limit_hours: int = 36) -> None:
         super().__init__(spark, folder)
         self.limit = limit_hours * HOUR
-        self.heard = self.sink(HEARD, ["zone_id", "first_time"], zone_part())
-        self.latest = self.sink(LATEST_FETCH, ["fetched_at"])
+        self.ended = IntervalTable(spark, folder, SILENCES, SILENCES.columns[:2], ends=("last_heard", "heard_again"))
+        self.heard = self.sink(HEARD, ["zone_id"], zone_part())
 
     def plan(self, wind_payloads: DataFrame) -> DataFrame:
-        heard_at = F.when(succeeded(), F.col("fetched_at"))
-        periods = wind_payloads.groupBy("zone_id", period_number("fetched_at", self.limit).alias("period"))
-        ends = F.min(heard_at).alias("first_time"), F.max(heard_at).alias("last_time")
-        return periods.agg(*ends, F.max("fetched_at").alias("fetched_at"))
+        return wind_payloads.select("zone_id", "fetched_at", F.when(succeeded(), F.col("fetched_at")).alias("heard_at"))
+
+    def reduced(self, batch: DataFrame) -> DataFrame:
+        return short_intervals(batch, "heard_at", self.limit, F.max("fetched_at").alias("fetched_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("zone_id", "first_time", "last_time").dropna()
-        parts = self.heard.parts_of(arrived)
-        stretches = merged_intervals(self.heard.read(parts).drop("heard_again").union(arrived), self.limit)
-        heard_again = F.lead("first_time").over(Window.partitionBy("zone_id").orderBy("first_time"))
-        self.heard.replace(stretches.withColumn("heard_again", heard_again), parts)
-        moments = self.latest.read().union(batch.select("fetched_at"))
-        self.latest.replace(moments.agg(F.max("fetched_at").alias("fetched_at")))
+        parts, interval = self.heard.parts_of(batch), ["zone_id", "first_time", "last_time"]
+        heard, near = stacked([self.heard.read(parts), batch]), self.ended.near(batch)
+        cut = near.join(batch, "zone_id", "left_semi")
+        spans = heard.select(*interval).dropna().join(batch.select("zone_id"), "zone_id", "left_semi")
+        # The silences go first, so that a repeated batch still sees where the spans ended.
+        self.ended.revise(cut, uncovered(spans, cut, self.limit).toDF(*SILENCES.columns))
+        widened = heard.groupBy("zone_id").agg(F.min("first_time"), F.max("last_time"), F.max("fetched_at"))
+        self.heard.replace(widened.toDF(*HEARD.columns), parts)
 
     def result(self) -> DataFrame:
-        (latest,) = self.latest.read().agg(F.max(F.unix_micros("fetched_at"))).first()
-        silent = self.heard.read().where(F.unix_micros("last_time") + self.limit * MICROS < F.lit(latest))
-        return silent.select("zone_id", F.col("last_time").alias("last_heard"), "heard_again")
+        heard = self.heard.read()
+        (latest,) = heard.agg(F.max(F.unix_micros("fetched_at"))).first()
+        silent = heard.where(F.unix_micros("last_time") + self.limit * MICROS < F.lit(latest))
+        return stacked([self.ended.read(), silent.select("zone_id", F.col("last_time").alias("last_heard"))])

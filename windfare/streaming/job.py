@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from windfare.schemas import Table
+from windfare.session import cached
 from windfare.streaming.tables import SinkTable
 
 
@@ -33,6 +34,10 @@ class StreamJob(ABC):
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, from one stream for each of its ``inputs``."""
 
+    def reduced(self, batch: DataFrame) -> DataFrame:
+        """What ``apply`` gets of a batch. A job whose table is all the state it needs sums up the batch here."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one micro-batch of the plan's output."""
@@ -49,12 +54,9 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        """The cache spares the state store a second pass. Its lineage stays, so a lost copy is rebuilt."""
-        cached = batch.persist()
-        try:
-            self.apply(cached, batch_id)
-        finally:
-            cached.unpersist()
+        """The cache spares the source and the state store a second pass."""
+        with cached(self.reduced(batch)) as rows:
+            self.apply(rows, batch_id)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

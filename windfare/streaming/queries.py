@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windfare.session import scratch_folder
 from windfare.sources.tables import Tables
+from windfare.streaming.closing import ClosingDays
 from windfare.streaming.costs import LiveCostFact
 from windfare.streaming.fetches import FeedSilences, RateBoard, RunReadiness
 from windfare.streaming.job import StreamJob
-from windfare.streaming.wind import BandChanges, BasinWindows, ClosingDays, DailyWind, GaleEpisodes, WindIngest
+from windfare.streaming.wind import BandChanges, BasinWindows, DailyWind, GaleEpisodes, WindIngest
 
 
 def _catch_up(spark: SparkSession, data_dir: str, folder: str | None, job: type[StreamJob], **settings) -> DataFrame:

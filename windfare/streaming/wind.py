@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from windfare import schemas
 from windfare.costing import STANDARD, Costing
 from windfare.functions.costs import weather_impact_score
-from windfare.functions.dates import DAY, HOUR, MICROS, epoch_of_date, utc_date
+from windfare.functions.dates import HOUR, MICROS, utc_date
 from windfare.functions.numbers import exact_mean
 from windfare.operators.dimensions import WEATHER
 from windfare.operators.feeds import usable_messages, wind_readings
+from windfare.operators.frames import stacked
 from windfare.operators.intervals import merged_intervals, short_intervals
 from windfare.operators.skew import with_previous
 from windfare.operators.zones import basin_or_unknown
 from windfare.schemas import table
 from windfare.sources.store import ParquetStore
 from windfare.streaming.job import StreamJob
-from windfare.streaming.tables import BatchFolders, DistinctTable, week_of, zone_part
+from windfare.streaming.tables import DistinctTable, IntervalTable, week_of
 
 READINGS = table(
     "readings",
@@ -38,10 +39,16 @@ MESSAGES = table(
     avg_wind_speed="double",
     utc_date="date",
 )
-CLOSED_DAYS = table(
-    "closed_days", zone_id="bigint", utc_date="date", records="bigint", avg_wind="double", max_wind="double"
+WIND_DAYS = table(
+    "wind_days",
+    dated_by="utc_date",
+    zone_id="bigint",
+    utc_date="date",
+    records="bigint",
+    avg_wind="double",
+    max_wind="double",
 )
-DAILY_WIND = table("daily_wind", **CLOSED_DAYS.types, late_records="bigint")
+DAILY_WIND = table("daily_wind", **WIND_DAYS.types, late_records="bigint")
 BASIN_WINDOWS = table(
     "basin_windows",
     basin="string",
@@ -52,9 +59,14 @@ BASIN_WINDOWS = table(
     severe_readings="bigint",
 )
 EPISODES = table(
-    "episodes", zone_id="bigint", first_time="timestamp", last_time="timestamp", readings="bigint", peak_wind="double"
+    "episodes",
+    zone_id="bigint",
+    first_time="timestamp",
+    last_time="timestamp",
+    readings="bigint",
+    peak_wind="double",
+    last_batch="bigint",
 )
-GALE_PERIODS = table("gale_periods", **EPISODES.types, period="bigint")
 FORECAST_BANDS = table(
     "forecast_bands",
     record_id="bigint",
@@ -65,21 +77,25 @@ FORECAST_BANDS = table(
     new_score="int",
 )
 
-_ZONE_DAY = ["zone_id", "utc_date"]
+ZONE_UTC_DAY = ["zone_id", "utc_date"]
 _ZONE_SHARES = 32
 
 
-def _messages(wind_hours: DataFrame) -> DataFrame:
-    """Each usable message once. Spark remembers every id, as a message may come again any time later."""
-    dated = usable_messages(wind_hours).withColumn("utc_date", utc_date("reading_time"))
-    return dated.select(*MESSAGES.columns).dropDuplicates(["record_id"])
+def dated_messages(wind_hours: DataFrame) -> DataFrame:
+    """The usable messages with the UTC day that they describe."""
+    return usable_messages(wind_hours).withColumn("utc_date", utc_date("reading_time")).select(*MESSAGES.columns)
 
 
-def _day_summary() -> list[Column]:
+def day_summary() -> list[Column]:
     speed = "avg_wind_speed"
     return [F.count("*").alias("records"), exact_mean(speed).alias("avg_wind"), F.max(speed).alias("max_wind")]
 
 
+def _messages(wind_hours: DataFrame) -> DataFrame:
+    """Each usable message once. Spark remembers every id, as a message may come again any time later."""
+    return dated_messages(wind_hours).dropDuplicates(["record_id"])
+
+
 class WindIngest(StreamJob):
     """Appends each distinct reading in the arriving wind documents once."""
 
@@ -108,11 +124,12 @@ class DailyWind(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self.late_after = late_after_hours * HOUR * MICROS
-        self.days = self.sink(DAILY_WIND, _ZONE_DAY, week_of("utc_date"))
+        self.days = self.sink(DAILY_WIND, ZONE_UTC_DAY, week_of("utc_date"))
 
     def plan(self, wind_hours: DataFrame) -> DataFrame:
         is_late = F.unix_micros("fetched_at") - F.unix_micros("reading_time") > self.late_after
-        return _messages(wind_hours).groupBy(*_ZONE_DAY).agg(*_day_summary(), F.count_if(is_late).alias("late_records"))
+        days = _messages(wind_hours).groupBy(*ZONE_UTC_DAY)
+        return days.agg(*day_summary(), F.count_if(is_late).alias("late_records"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch)
@@ -191,92 +208,35 @@ class BasinWindows(StreamJob):
 class GaleEpisodes(StreamJob):
     """Groups a zone's severe readings into episodes; a late reading may join two of them.
 
-    Spark's session windows need a watermark or else rewrite every session in each batch. So the state
-    is a total per zone and period of one gap, and the periods of the zones in a batch are chained anew.
+    Spark's session windows need a watermark or else rewrite every session in each batch. So a batch is chained
+    with the stored episodes next to it. An episode notes the last batch it took in, and never takes one twice.
     """
 
     inputs = (schemas.STORED_WEATHER,)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 3, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
         self.gap, self.costing = gap_hours * HOUR, costing
-        self.periods = self.sink(GALE_PERIODS, ["zone_id", "period"], zone_part())
-        self.episodes = self.sink(EPISODES, ["zone_id", "first_time"], zone_part())
+        self.episodes = IntervalTable(spark, folder, EPISODES, ["zone_id", "first_time"])
 
     def plan(self, weather: DataFrame) -> DataFrame:
         severe = weather.where(F.col("avg_wind_speed") > self.costing.severe_wind)
-        summaries = F.count("*").alias("readings"), F.max("avg_wind_speed").alias("peak_wind")
-        return short_intervals(severe, "reading_time", self.gap, *summaries)
+        return severe.select(*WEATHER.natural_key, "avg_wind_speed")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parts = self.periods.upsert(batch)
-        merges = F.sum("readings").alias("readings"), F.max("peak_wind").alias("peak_wind")
-        self.episodes.replace(merged_intervals(self.periods.read(parts), self.gap, *merges), parts)
-
-    def result(self) -> DataFrame:
-        return self.episodes.read()
-
-
-class ClosingDays(StreamJob):
-    """Publishes each zone's day once, as final, when the feed has moved ``wait_hours`` past its end.
-
-    Batches only collect messages. Days close when a whole backlog is in, by its latest ``fetched_at``, so
-    neither batch sizes nor the order of files change what is published. A message fetched after its
-    day's closing time, or arriving once that day or a later one is published, goes to ``late_messages``;
-    a watermark would drop it unseen. A redelivered message goes nowhere.
-    """
-
-    inputs = (schemas.WIND_HOURS,)
-
-    def __init__(self, spark: SparkSession, folder: str, wait_hours: int = 48) -> None:
-        super().__init__(spark, folder)
-        self.closes_at = (epoch_of_date("utc_date") + DAY + wait_hours * HOUR) * MICROS
-        self.arrived = BatchFolders(spark, f"{folder}/arrived_messages", MESSAGES)
-        self.late = BatchFolders(spark, f"{folder}/late_messages", MESSAGES)
-        self.held = BatchFolders(spark, f"{folder}/open_messages", MESSAGES)
-        self.closed = BatchFolders(spark, f"{folder}/{CLOSED_DAYS.name}", CLOSED_DAYS)
-
-    def plan(self, wind_hours: DataFrame) -> DataFrame:
-        return _messages(wind_hours)
+    def reduced(self, batch: DataFrame) -> DataFrame:
+        summaries = F.count("*").alias("arriving"), F.max("avg_wind_speed").alias("peak_wind")
+        return short_intervals(batch, "reading_time", self.gap, *summaries)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = self.closes_at <= F.unix_micros("fetched_at")
-        if (published := self._last_published_day()) is not None:
-            is_late |= F.unix_date("utc_date") <= published
-        self.late.write(batch.where(is_late), batch_id)
-        self.arrived.write(batch.where(~is_late), batch_id)
-
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        super().catch_up(*streams)
-        self.close_days()
-        return self.result()
-
-    def close_days(self) -> None:
-        """Publish the days that are due. Call it only when the stream has stopped with nothing left to take in."""
-        if batches := self._batches_since_closing():
-            waiting = self.open_messages()
-            (clock,) = waiting.union(self.late.read(batches)).agg(F.max(F.unix_micros("fetched_at"))).first()
-            is_due = self.closes_at <= F.lit(clock)
-            self.held.write(waiting.where(~is_due), batches[-1])
-            self.closed.write(waiting.where(is_due).groupBy(*_ZONE_DAY).agg(*_day_summary()), batches[-1])
+        near = self.episodes.near(batch, self.gap)
+        uncounted = F.when(F.max("last_batch") == batch_id, 0).otherwise(F.zeroifnull(F.sum("arriving")))
+        merges = (
+            (F.zeroifnull(F.sum("readings")) + uncounted).alias("readings"),
+            F.max("peak_wind").alias("peak_wind"),
+            F.max(F.coalesce("last_batch", F.lit(batch_id))).alias("last_batch"),
+        )
+        self.episodes.revise(near, merged_intervals(stacked([near, batch]), self.gap, *merges))
 
     def result(self) -> DataFrame:
-        return self.closed.read(self.closed.committed())
-
-    def late_messages(self) -> DataFrame:
-        return self.late.read(self.late.committed())
-
-    def open_messages(self) -> DataFrame:
-        """Those held over at the last closing and those that came since. Older folders may be expired."""
-        return self.held.read(self.closed.committed()[-1:]).union(self.arrived.read(self._batches_since_closing()))
-
-    def _batches_since_closing(self) -> list[int]:
-        return self.arrived.committed(after=max(self.closed.committed(), default=-1))
-
-    def _last_published_day(self) -> int | None:
-        """Days close in order, so only the newest closing that published any is read."""
-        for closing in reversed(self.closed.committed()):
-            (day,) = self.closed.read([closing]).agg(F.max(F.unix_date("utc_date"))).first()
-            if day is not None:
-                return day
-        return None
+        return self.episodes.read().drop("last_batch")
