@@ -59,7 +59,7 @@ def storm_cells(
     nodes = pinned(stormy.select(node.alias("node")).distinct())
 
     forwards = F.explode(F.lit([step for step in _STEPS if step > 0]))
-    links = (
+    links = pinned(
         nodes.select(F.col("node").alias("a"), forwards.alias("step"))
         .select("a", (F.col("a") + F.col("step")).alias("b"))
         .join(nodes.withColumnRenamed("node", "b"), "b", "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windfare.operators.skew import salted_join
+from windfare.operators.skew import hot_size, join_salting
 from windfare.session import pinned
 
 
@@ -18,27 +18,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = pinned(edges.where("high > low").distinct())
-    while not _are_stars(edges):
-        edges = pinned(_small_star(_large_star(edges), like=edges))
+    hub_degree = hot_size(links.sparkSession, edges.count())
+    while (hubs := _hubs_unless_stars(edges, hub_degree)) is not None:
+        edges = pinned(_small_star(_large_star(edges, hubs), hubs))
     return edges.toDF("node", "component")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node points to at most one other, and only if none points to it."""
+def _hubs_unless_stars(edges: DataFrame, hub_degree: float) -> list | None:
+    """``None`` if every node points to at most one other, and only if none points to it; else the hot nodes.
+
+    No pass adds to the number of edges, so there are at most four hubs for each task.
+    """
     ends = edges.select(F.inline(F.expr("array(struct(high AS node, 1 AS up), struct(low AS node, 0 AS up))")))
     nodes = ends.groupBy("node").agg(F.sum("up").alias("parents"), F.count("*").alias("degree"))
-    return nodes.where("parents > 0 AND degree > 1").count() == 0
+    hub = F.when(F.col("degree") >= hub_degree, F.col("node"))
+    unsettled, hubs = nodes.agg(F.count_if(F.expr("parents > 0 AND degree > 1")), F.collect_list(hub)).first()
+    return hubs if unsettled else None
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list) -> DataFrame:
     """Point each node's larger neighbours at its smallest one."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return salted_join(edges, parents, ["low"], "high", "left").select("high", F.coalesce("parent", "low").alias("low"))
+    joined = join_salting(edges, parents, ["low"], "high", F.col("low").isin(hubs) if hubs else None, "left")
+    return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    joined = salted_join(edges, parents, ["high"], "low", like=like)
+    joined = join_salting(edges, parents, ["high"], "low", F.col("high").isin(hubs) if hubs else None)
     return joined.select(moved, "parent").toDF("high", "low").distinct()

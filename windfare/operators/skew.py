@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windfare.session import pinned, task_count
@@ -21,12 +21,18 @@ _FEWEST_HOT_ROWS = 1000
 _HOT_SHARE_OF_TASK = 0.5
 
 
+def hot_size(spark: SparkSession, total: int) -> float:
+    """How many out of ``total`` rows make a key hot: half of one task's share."""
+    return max(_HOT_SHARE_OF_TASK * total / task_count(spark), _FEWEST_HOT_ROWS)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A test for the keys that would fill half a task's share or more; ``None`` if there are none."""
+    """A test for the keys that reach the ``hot_size``; ``None`` if there are none."""
     tasks, fingerprint = task_count(rows.sparkSession), F.xxhash64(*key)
     sketch = F.call_function("approx_top_k", fingerprint, F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE))
     frequent, total = rows.coalesce(tasks).agg(sketch, F.count("*")).first()
-    hot = [item for item, count in frequent if count >= max(_HOT_SHARE_OF_TASK * total / tasks, _FEWEST_HOT_ROWS)]
+    least = hot_size(rows.sparkSession, total)
+    hot = [item for item, count in frequent if count >= least]
     return fingerprint.isin(hot) if hot else None
 
 
@@ -43,7 +49,13 @@ def salted_join(
     A hot key's rows are dealt out by ``spread_by``, and its lookup row is repeated for each share.
     ``like`` may name a frame with about the same keys as ``rows`` that is cheaper to scan.
     """
-    is_hot = hot_keys(rows if like is None else like, key)
+    return join_salting(rows, lookup, key, spread_by, hot_keys(rows if like is None else like, key), how)
+
+
+def join_salting(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, is_hot: Column | None, how: str = "inner"
+) -> DataFrame:
+    """As ``salted_join``, for a caller that knows the hot keys already."""
     if is_hot is None:
         return rows.join(lookup, list(key), how)
     last_salt = (4 << task_count(rows.sparkSession).bit_length()) - 1
