@@ -143,3 +143,56 @@ def test_providers_are_paired_in_code_point_order_and_a_constant_one_has_no_corr
         ("B", "c", 2, 1.0, 1.0, None),
         ("a", "c", 2, 0.0, 1.0, None),
     ]
+
+
+def test_cost_drivers_use_only_quoted_days_of_neighbouring_months(run):
+    quoted = {"05-05": (4, 60, 0.3), "05-06": (6, 80, 0.5), "06-02": (7, 100, 0.25), "08-04": (1, 1, 1)}
+    weather = [reading(f"2025-{day}", wind) for day, (wind, _, _) in quoted.items()] + [reading("2025-06-03", 30.0)]
+    prices = [("RBRTE", at(f"2025-{day}").date(), price) for day, (_, price, _) in quoted.items()]
+    rates = [rate(f"2025-{day}", dollars) for day, (_, _, dollars) in quoted.items()] + [rate("2025-06-03", 9.0)]
+    # May's means are 70, 0.4 and 5, which cost 53.
+    (drivers,) = run(reports.cost_change_drivers, weather=weather, prices=prices, rates=rates)
+    assert drivers == pytest.approx((1, 6, 60, 12, -15, 10))
+
+
+def test_scenarios_shock_the_price_and_count_only_those_above_a_hundred(run):
+    weather = [reading("2025-06-02", 2.0), reading("2025-06-03", 3.0), reading("2025-06-04", 5.0)]
+    prices, rates = [("RBRTE", june(2), 125.0), ("RBRTE", june(3), 100.0)], [rate("2025-06-02", 0.4)]
+    fuel_and_high_days = {-20: (40, 0), 0: (50, 1), 20: (60, 2)}
+    assert run(reports.cost_scenarios, weather=weather, prices=prices, rates=rates) == [
+        pytest.approx((shock, factor, 6, 3, fuel + 10 * factor, high_days))
+        for shock, (fuel, high_days) in fuel_and_high_days.items()
+        for factor in (4, 5, 6)
+    ]
+
+
+def test_volatility_starts_with_the_twentieth_return_and_skips_worthless_days(run):
+    prices = [("GAS", june(2 * n), 200.0 if n % 2 else 100.0) for n in range(21)]
+    prices += [("GAS", june(1), 0.0), ("GAS", june(1), 500.0), ("GAS", june(2), 900.0)]
+    rows = [row[2:] for row in run(reports.price_volatility, prices=prices)]
+    assert len(rows) == 21 and rows[19] == (200.0, 1.0, None, 0.0)
+    assert rows[:3] == [(100.0, None, None, 0.0), (200.0, 1.0, None, 0.0), (100.0, -0.5, None, -0.5)]
+    # Ten returns of 1 and ten of -0.5 all lie 0.75 from their mean.
+    assert rows[20] == pytest.approx((100.0, -0.5, 0.75 * (20 / 19) ** 0.5, -0.5))
+
+
+def test_grid_climate_takes_its_percentiles_from_first_stored_readings(run):
+    weather = [reading(f"2025-06-02T{hour:02}:00", float(hour)) for hour in range(1, 21)]
+    weather += [reading("2025-06-02T01:00", 99.0), reading("2025-06-03", 99.0, zone=2), reading("2025-07-01", 10.01)]
+    assert run(reports.wind_grid_climate, weather=weather) == [
+        (40, 7, june(1), 1, 20, 10.5, 10.0, 19.0, 0.5),
+        (40, 7, date(2025, 7, 1), 1, 1, 10.01, 10.01, 10.01, 1.0),
+    ]
+
+
+def test_schema_drift_tells_types_and_escaped_names_apart(spark, tmp_path):
+    bodies = ['{"é": 1, "n": null}', '{"\\u00e9":\n2.5}', '{"é": "1", "n": []}', "{}", '{"é": 1', "[1]", None]
+    fetches = [(n, "TND", june(n), at("2025-06-09"), 500, body) for n, body in enumerate(bodies, 1)]
+    tables = {layout.name: arrow(layout, []) for layout in (schemas.WIND_PAYLOADS, schemas.PRICE_PAYLOADS)}
+    tables[schemas.RATE_PAYLOADS.name] = arrow(schemas.RATE_PAYLOADS, fetches)
+    assert values(quality.payload_schema_drift(spark, awkward.write(tmp_path, tables))) == [
+        ("rates", "n", "array", 1, 0.25, june(3), june(3)),
+        ("rates", "n", "null", 1, 0.25, june(1), june(1)),
+        ("rates", "é", "number", 2, 0.5, june(1), june(2)),
+        ("rates", "é", "string", 1, 0.25, june(3), june(3)),
+    ]
