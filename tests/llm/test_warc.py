@@ -3,10 +3,12 @@ from __future__ import annotations
 import hashlib
 import io
 import struct
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 import zstandard
+from pyspark.errors import PythonException
 
 from tests.comparing import assert_same
 from tests.llm.corpus import ODD_TEXTS, answer, prose, with_clashing
@@ -49,6 +51,32 @@ def test_an_archive_leads_with_its_dictionary_and_has_a_frame_per_record(spark,
         list(warc.records_in(io.BytesIO(data[:-20] + bytes([data[-20] ^ 1]) + data[-19:])))
 
 
+@pytest.mark.parametrize(("pages", "words", "size"), [(40, 6000, 112_640), (1, 5, 112_640), (3, 50, 100)])
+def test_every_archive_has_a_dictionary_however_large_or_few_the_pages(spark, tmp_path, pages, words, size):
+    rows = [(n, f"http://example.com/{n}", f"{prose(0, 300)} {prose(n + 1, words)}") for n in range(pages)]
+    manifest = warc.write_archives(spark.createDataFrame(rows, LAYOUT), str(tmp_path), dictionary_bytes=size)
+    for archive in manifest.collect():
+        magic, length, opening = struct.unpack_from("<II4s", Path(tmp_path, archive.name).read_bytes())
+        assert (magic, opening) == (0x184D2A5D, b"WARC" if size == 100 else b"\x37\xa4\x30\xec") and 0 < length <= size
+    read = warc.read_archives(spark, str(tmp_path)).collect()
+    assert sorted((row.page_id, row.url, row.payload.decode()) for row in read) == rows
+
+
+def test_an_archive_that_is_cut_off_anywhere_raises(spark, tmp_path):
+    rows = [(n, f"http://example.com/{n}", prose(n, 60)) for n in range(5)]
+    manifest = warc.write_archives(spark.createDataFrame(rows, LAYOUT).coalesce(1), str(tmp_path), dictionary_bytes=300)
+    (archive,) = manifest.collect()
+    data, quiet = Path(tmp_path, archive.name).read_bytes(), []
+    for length in range(308, len(data)):
+        with suppress(ValueError):
+            quiet.append((len(list(warc.records_in(io.BytesIO(data[:length])))), length))
+    # Made-up damage. Only a cut between two records looks whole, and the manifest gives that away.
+    assert [records for records, _ in quiet][-4:] == [1, 2, 3, 4] and len(quiet) <= 5
+    Path(tmp_path, archive.name).write_bytes(data[: quiet[-1][1]])
+    with pytest.raises(PythonException, match="manifest says"):
+        warc.read_archives(spark, str(tmp_path)).count()
+
+
 def test_revisits_and_odd_rows(spark, tmp_path):
     large, small, framed = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" * 100_000
     rows = [

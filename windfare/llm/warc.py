@@ -7,9 +7,9 @@ import hashlib
 import io
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, cycle, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -28,7 +28,8 @@ DICTIONARY_MAGIC = 0x184D2A5D
 _FRAME_HEADER = struct.Struct("<II")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
-_LARGEST_TRAINING_PAYLOAD = 32 << 10
+_FEWEST_TRAINING_SAMPLES = 16
+_READ_BYTES = 16 << 10
 
 _MANIFEST = "name string, records long, bytes long"
 _RECORDS = (
@@ -55,6 +56,7 @@ def write_archives(
     fetched_at: datetime | None = None,
     smallest_revisit: int = 1000,
     sample_records: int = 1000,
+    sample_bytes: int = 32 << 20,
     dictionary_bytes: int = 112_640,
     archive_bytes: int = 1 << 30,
     level: int = 3,
@@ -63,10 +65,12 @@ def write_archives(
 
     Of equal payloads of at least ``smallest_revisit`` bytes, the largest ``page_id`` is the response and
     the others revisit it. Rows that tie for it are all responses, and so is a row without an id. Null
-    html is an empty payload, a null url is written as ``about:blank``, and other columns are ignored.
+    html is an empty payload, a page of any length is written whole, a null url is written as
+    ``about:blank``, and other columns are ignored.
 
-    The dictionary is built from at most ``sample_records`` records of up to 32 KB; if they are too few
-    for one, the archives have none. ``folder`` must be new and on storage that Arrow reaches from every
+    Every archive leads with the dictionary. It is built from at most ``sample_records`` records of all
+    sizes, which share ``sample_bytes`` of payload equally; a longer page gives its start and its end,
+    where sites repeat themselves. ``folder`` must be new and on storage that Arrow reaches from every
     executor. An archive gets its name only when complete, and the manifest is committed last, so what a
     lost executor leaves behind is never read. No pages give an empty manifest.
     """
@@ -81,7 +85,8 @@ def write_archives(
         payload.alias("payload"),
     )
     listing = stored(captures.drop("payload"), "captures")
-    dictionary = _train_dictionary(captures, listing, date, sample_records, dictionary_bytes)
+    sample = _sample(captures, listing.count(), sample_records, sample_bytes)
+    dictionary = build_dictionary([record_of(capture, date) for capture in sample], dictionary_bytes)
     revisits = _revisits(listing, smallest_revisit)
     # Payloads move by page, never by digest, so a payload that most pages share is spread like any other.
     planned = captures.join(revisits, ["page_id", "digest"], "left").select(
@@ -102,18 +107,24 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives in the folder's manifest, each archive streamed by one task.
 
     A response's size and hex SHA-1 digest are computed from its ``payload`` and must match its header.
-    A revisit has no payload and states those of its original, whose page is ``refers_to``.
+    A revisit has no payload and states those of its original, whose page is ``refers_to``. An archive
+    that is damaged, or has other numbers of bytes or records than the manifest says, raises an error.
     """
     root = _qualified(spark, folder)
 
-    def read(names: Iterator[tuple]) -> Iterator[tuple]:
-        for (name,) in names:
-            store, path = FileSystem.from_uri(root)
+    def read(listed: Iterator[tuple]) -> Iterator[tuple]:
+        for name, records, size in listed:
+            (store, path), count = FileSystem.from_uri(root), 0
             with store.open_input_file(f"{path}/{name}") as archive:
-                yield from ((*_row_of(fields, block), name) for fields, block in records_in(archive))
+                if archive.size() != size:
+                    raise ValueError(f"archive {name} has {archive.size()} bytes, but its manifest says {size}")
+                for count, (fields, block) in enumerate(records_in(archive), 1):
+                    yield *_row_of(fields, block), name
+            if count != records:
+                raise ValueError(f"archive {name} has {count} records, but its manifest says {records}")
 
-    names = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").select("name")
-    return map_partitions(names.repartition(task_count(spark), "name"), read, _RECORDS)
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
+    return map_partitions(manifest.repartition(task_count(spark), "name"), read, _RECORDS)
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:
@@ -132,16 +143,25 @@ def _revisits(listing: DataFrame, smallest_revisit: int) -> DataFrame:
     return copies.where("page_id < original.original_id").distinct()
 
 
-def _train_dictionary(captures: DataFrame, listing: DataFrame, date: str, sample_records: int, size: int) -> bytes:
-    is_small = F.col("size") <= _LARGEST_TRAINING_PAYLOAD
+def _sample(captures: DataFrame, count: int, sample_records: int, sample_bytes: int) -> list[Capture]:
+    """Repeated rows are drawn together, so a first try may find none; then all rows take part."""
+    half, payload = max(sample_bytes // sample_records // 2, 1), F.col("payload")
+    ends = F.concat(F.substring(payload, 1, half), F.substring(payload, -half, half))
     draw = uniform("page_id", "url")
-    share = sample_records / max(listing.where(is_small).count(), 1)
-    sample = captures.where((draw < share) & is_small).repartition("page_id").orderBy(draw).limit(sample_records)
-    records = [record_of(Capture(*row, None, None), date) for row in sample.collect()]
+    shortened = captures.withColumn("payload", F.when(F.col("size") > 2 * half, ends).otherwise(payload))
+    for share in (sample_records / max(count, 1), 1.0):
+        if rows := shortened.where(draw < share).repartition("page_id").orderBy(draw).limit(sample_records).collect():
+            break
+    return [Capture(*row, None, None) for row in rows]
+
+
+def build_dictionary(records: Sequence[bytes], size: int) -> bytes:
+    """A dictionary of at most ``size`` bytes. Where the trainer gives up, the records serve as raw content."""
+    samples = list(islice(cycle(records), max(len(records), _FEWEST_TRAINING_SAMPLES)))
     try:
-        return zstandard.train_dictionary(size, records, k=1024, d=8).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=1024, d=8).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        return b"".join(records)[:size]
 
 
 def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
@@ -154,7 +174,7 @@ def _write_archive(root: str, dictionary: bytes, frames: Iterator[bytes], archiv
     store.create_dir(path)
     name, count = f"{uuid.uuid4().hex}.warc.zst", 0
     with store.open_output_stream(f"{path}/{name}.open", compression=None, buffer_size=1 << 20) as archive:
-        size = archive.write(_FRAME_HEADER.pack(DICTIONARY_MAGIC, len(dictionary)) + dictionary) if dictionary else 0
+        size = archive.write(_FRAME_HEADER.pack(DICTIONARY_MAGIC, len(dictionary)) + dictionary)
         for count, frame in enumerate(frames, 1):
             size += archive.write(frame)
             if size >= archive_bytes:
@@ -202,16 +222,27 @@ def records_in(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     dictionary = archive.read(size) if magic == DICTIONARY_MAGIC else b""
     if not dictionary:
         archive.seek(0)
-    decompressor = zstandard.ZstdDecompressor(_loaded(dictionary))
-    stream = io.BufferedReader(decompressor.stream_reader(archive, read_across_frames=True, closefd=False))
-    while version := stream.readline():
-        fields = _fields_in(stream)
+    for stream in map(io.BytesIO, _frames_in(archive, zstandard.ZstdDecompressor(_loaded(dictionary)))):
+        version, fields = stream.readline(), _fields_in(stream)
         block = stream.read(int(fields.get("content-length", 0)))
-        if not version.startswith(b"WARC/") or stream.read(4) != b"\r\n\r\n":
+        if not version.startswith(b"WARC/") or stream.read() != b"\r\n\r\n":
             raise ValueError(f"damaged WARC record {fields.get('warc-record-id')}")
         yield fields, block
 
 
+def _frames_in(archive: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    """Frames are taken one by one, because a stream reader ends quietly where a file is cut off."""
+    pending = archive.read(_READ_BYTES)
+    while pending:
+        frame, parts = decompressor.decompressobj(), []
+        while not frame.eof:
+            if not pending:
+                raise ValueError("the WARC archive ends inside a record")
+            parts.append(frame.decompress(pending))
+            pending = frame.unused_data or archive.read(_READ_BYTES)
+        yield b"".join(parts)
+
+
 def _fields_in(stream: BinaryIO) -> dict[str, str]:
     fields = {}
     while line := stream.readline().strip():
