@@ -1,11 +1,20 @@
 from __future__ import annotations
 
+import math
+import re
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing
 from windfare.llm import language, queries
 
 SYLLABLES = {"north": "sk ør ve hj ul", "south": "ci ón ll ta ma", "east": "жа ко ви ль ты"}
 LAYOUT = "doc_id long, text string, lang string"
 
+pytestmark = pytest.mark.filterwarnings("ignore:.*cannot calibrate")
+
 
 def labelled(spark, count: int = 600):
     names = list(SYLLABLES)
@@ -28,13 +37,48 @@ def test_the_whole_text_counts_and_doubt_is_rejected(spark):
     north, south = (prose(1, 20_000, SYLLABLES[name]) for name in ("north", "south"))
     assert model.predict(f"{north[:20_000]} {south}".upper().encode())[::2] == ("south", False)
     assert model.predict("これは未知の言語です".encode())[2]
-    again = language.train_language_model(labelled(spark).union(labelled(spark).limit(0)).repartition(7))
+    again = language.train_language_model(labelled(spark).union(labelled(spark).where("doc_id % 2 = 0")).repartition(7))
     assert again.predict(north.encode()) == model.predict(north.encode())
 
 
+def brute_force(model: language.LanguageModel, text: str) -> tuple[str, float]:
+    padded = b" " + b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())) + b"   "
+    subwords = [padded[at : at + size] for at in range(len(padded) - 3) for size in (2, 3, 4)]
+    rows = [model.embeddings[int.from_bytes(part, "little") * 0x9E3779B1 % 2**32 >> 15].tolist() for part in subwords]
+    hidden = [math.fsum(column) / len(rows) for column in zip(*rows)]
+    odds = [math.exp(math.sumprod(hidden, column) / model.temperature) for column in model.weights.T.tolist()]
+    return model.languages[odds.index(max(odds))], max(odds) / sum(odds)
+
+
+def test_a_saved_model_scores_as_plain_python_does_and_ties_go_to_the_first_language(spark, small_tables, tmp_path):
+    docs = queries.read_table(spark, small_tables, "documents")
+    model = language.train_language_model(docs)
+    model.save(spark, str(tmp_path / "model"))
+    for row in language.identify_languages(docs, language.LanguageModel.load(spark, str(tmp_path / "model"))).collect():
+        name, score = brute_force(model, row.text)
+        assert (row.lang_pred, row.score) == (name, pytest.approx(score, abs=1e-4))
+        assert row.rejected == (row.score < model.threshold)
+    assert replace(model, weights=np.zeros_like(model.weights)).predict(b"word")[:2] == ("de", 0.25)
+
+
+@pytest.mark.parametrize(("rate", "least", "most"), [(0.002, 0, 0.006), (0.05, 0.03, 0.07)])
+def test_right_answers_are_rejected_at_the_rate_asked_for(spark, large_tables, rate, least, most):
+    docs = queries.read_table(spark, large_tables, "documents")
+    model = language.train_language_model(docs.where("hash(doc_id) % 3 <> 0"), false_rejections=rate)
+    right = language.identify_languages(docs.where("hash(doc_id) % 3 = 0"), model).where("lang = lang_pred")
+    assert least < right.selectExpr("avg(int(rejected))").first()[0] < most
+
+
+def test_too_few_texts_to_calibrate_are_reported(spark):
+    with pytest.warns(UserWarning, match="0 held-back"):
+        model = language.train_language_model(labelled(spark, 3))
+    assert (set(model.languages), model.calibration_rows, model.threshold) == (set(SYLLABLES), 0, 0)
+
+
 def test_the_sample_is_bounded_even_when_most_rows_are_one_text(spark):
     copies = spark.range(3000).selectExpr("id", "'skør hjul ve' AS text", "'north'")
-    names, subwords = language._sample(labelled(spark).union(copies), 90, 0)
+    training, _ = language._samples(labelled(spark).union(copies), 90, 0)
+    names, subwords = language._examples(training, 90, 0)
     assert len(names) == len(subwords) <= 90 and set(names) == set(SYLLABLES)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+import warnings
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windfare.llm.expressions import uniform, utf8
@@ -27,10 +29,8 @@ _SUBWORDS_PER_EXAMPLE = 64
 _BATCH = 16
 _FEWEST_STEPS = 2000
 _LEARNING_RATE = 0.3
-_CALIBRATION_EVERY = 5
-_FEWEST_TO_CALIBRATE = 50
-_TEMPERATURES = np.geomspace(0.2, 10, 60)
-_THRESHOLD_RANGE = (0.5, 0.75)
+_HELD_BACK_SHARE = 0.2
+_TEMPERATURES = np.geomspace(0.01, 100, 121)
 
 
 def subword_buckets(data: bytes) -> Iterator[np.ndarray]:
@@ -52,26 +52,47 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size is fixed: 8 MB of embeddings and 16 weights per language."""
+    """Its size is fixed: 8 MB of embeddings and 16 weights per language.
+
+    ``calibration_rows`` says how many held-back texts the ``temperature`` and the ``threshold`` rest on.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
-    threshold: float = _THRESHOLD_RANGE[0]
+    threshold: float = 0.0
+    calibration_rows: int = 0
 
-    def predict(self, data: bytes) -> tuple[str, float, bool]:
-        """The likeliest language, its calibrated probability, and whether that is too low to trust."""
+    def embed(self, data: bytes) -> np.ndarray | None:
+        """The mean embedding of all of a text's subwords; none without a letter."""
         total, count = np.zeros(_DIMENSIONS), 0
         for buckets in subword_buckets(data):
             total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
             count += len(buckets)
-        if not count or not self.languages:
-            return UNDETERMINED, 0.0, True
-        probabilities = _softmax(total / count @ self.weights / self.temperature)
+        return total / count if count else None
+
+    def predict(self, data: bytes) -> tuple[str, float, bool]:
+        """The likeliest language, its calibrated probability, and whether that is too low to trust."""
+        hidden = self.embed(data)
+        if hidden is None or not self.languages:
+            return UNDETERMINED, 0.0, hidden is None
+        probabilities = _softmax(hidden @ self.weights / self.temperature)
         best = int(probabilities.argmax())
         return self.languages[best], float(probabilities[best]), bool(probabilities[best] < self.threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, to judge corpora that have no labels of their own."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        spark.createDataFrame([(content.getvalue(),)], "model binary").coalesce(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        arrays = np.load(io.BytesIO(spark.read.parquet(folder).first().model))
+        fields = {name: value if value.ndim else value.item() for name, value in arrays.items()}
+        return cls(**fields | {"languages": tuple(fields["languages"].tolist())})
+
 
 def train_language_model(
     docs: DataFrame, sample_rows: int = 10_000, epochs: int = 5, false_rejections: float = 0.002, seed: int = 0
@@ -79,44 +100,69 @@ def train_language_model(
     """Fit a model to ``text`` and ``lang`` of at most ``sample_rows`` documents, shared equally by the languages.
 
     Rows without a language or a letter teach nothing, and equal rows count once. The sample is chosen by
-    a hash of the text, and each document gives 512 subwords drawn from its whole text. A fifth of the
-    sample is kept back to fit the softmax temperature and then the rejection threshold: the probability
-    that a share ``false_rejections`` of the right answers fall below, held within 0.5 and 0.75. With
-    nothing to learn from, the model calls every text undetermined.
+    a hash of the text, and the descent draws from 512 subwords taken from all over each text.
+
+    A fifth of the texts is held back. At most ``sample_rows`` of those, in the corpus's own mix of languages, are
+    judged whole, as in prediction. They fit the softmax temperature and then the rejection threshold: the probability
+    that a share ``false_rejections`` of right answers falls below. A warning says so if they are too few to show
+    that share; the threshold then lies between chance and the lowest right answer, and with none nothing is doubted.
     """
-    names, subwords = _sample(docs, sample_rows, seed)
+    if not 0 <= false_rejections < 1:
+        raise ValueError("false_rejections must be a share from 0 to below 1")
+    training, held_back = _samples(docs, sample_rows, seed)
+    names, subwords = _examples(training, sample_rows, seed)
     languages, labels = np.unique(names, return_inverse=True)
-    held_back = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        held_back[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
-    embeddings, weights = _descend(subwords[~held_back], labels[~held_back], len(languages), epochs, seed)
-    model = LanguageModel(tuple(map(str, languages)), embeddings, weights)
-    if held_back.sum() < _FEWEST_TO_CALIBRATE:
-        return model
-    return _calibrated(model, subwords[held_back], labels[held_back], false_rejections)
+    model = LanguageModel(tuple(map(str, languages)), *_descend(subwords, labels, len(languages), epochs, seed))
+    model = _calibrated(model, *_embedded(model, held_back, sample_rows), false_rejections)
+    if 0 < false_rejections * (model.calibration_rows + 1) < 1:
+        problem = f"{model.calibration_rows} held-back labelled texts cannot calibrate a rate of {false_rejections}"
+        warnings.warn(problem, stacklevel=2)
+    return model
 
 
-def _sample(docs: DataFrame, sample_rows: int, seed: int) -> tuple[list[str], np.ndarray]:
-    labelled = docs.select("lang", "text").dropna()
+def _samples(docs: DataFrame, sample_rows: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """About so many texts to learn from, and as many held back. Each language's first draw is always learnt from."""
+    drawn = docs.select("lang", "text").dropna().withColumn("draw", uniform(F.lit(seed), "text"))
     # Copies are drawn together, so it is the different texts that count.
-    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text", 0.02)).limit(sample_rows + 1).collect()
+    languages = drawn.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02), F.min("draw"))
+    counts = languages.limit(sample_rows + 1).collect()
     if len(counts) > sample_rows:
         raise ValueError(f"a sample of {sample_rows} rows cannot cover all languages")
-    quota = sample_rows // max(len(counts), 1)
-    rates = F.create_map(*(F.lit(item) for lang, count in counts for item in (lang, quota / count)))
-    drawn = labelled.withColumn("draw", uniform(F.lit(seed), "text"))
-    drawn = drawn.where(F.col("draw") < rates[F.col("lang")] if counts else F.lit(False))
+    if not counts:
+        return drawn, drawn
+    quota, total = sample_rows // len(counts), sum(count for _, count, _ in counts)
+    reaches = {lang: max(min(quota / count, 1 - _HELD_BACK_SHARE), first) for lang, count, first in counts}
+    reach = F.create_map(*(F.lit(item) for pair in reaches.items() for item in pair))[F.col("lang")]
+    held_from = F.greatest(reach, F.lit(1 - min(sample_rows / total, _HELD_BACK_SHARE)))
+    return drawn.where(F.col("draw") <= reach), drawn.where(F.col("draw") > held_from)
+
+
+def _collected(drawn: DataFrame, features: Callable[[bytes], np.ndarray | None], limit: int) -> tuple[list[str], bytes]:
+    """The languages and packed features of the first different texts that have any."""
+
+    def packed(data: bytes) -> tuple[bytes | None]:
+        values = features(data)
+        return (None if values is None else values.tobytes(),)
+
+    examples = with_computed(drawn, packed, [utf8("text")], "features binary").drop("text").dropna().distinct()
+    rows = examples.orderBy("draw", "lang").limit(limit).collect()
+    return [row.lang for row in rows], b"".join(row.features for row in rows)
 
-    def draw_subwords(data: bytes) -> tuple[bytes | None]:
-        stretches = list(subword_buckets(data))
-        if not stretches:
-            return (None,)
-        return (np.random.default_rng([seed, len(data)]).choice(np.concatenate(stretches), _DRAWN_SUBWORDS).tobytes(),)
 
-    examples = with_computed(drawn, draw_subwords, [utf8("text")], "subwords binary").drop("text").dropna().distinct()
-    rows = examples.orderBy("draw", "lang").limit(sample_rows).collect()
-    subwords = np.frombuffer(b"".join(row.subwords for row in rows), np.uint32).reshape(-1, _DRAWN_SUBWORDS)
-    return [row.lang for row in rows], subwords
+def _examples(drawn: DataFrame, limit: int, seed: int) -> tuple[list[str], np.ndarray]:
+    def draw_subwords(data: bytes) -> np.ndarray | None:
+        stretches, random = list(subword_buckets(data)), np.random.default_rng([seed, len(data)])
+        return random.choice(np.concatenate(stretches), _DRAWN_SUBWORDS) if stretches else None
+
+    names, subwords = _collected(drawn, draw_subwords, limit)
+    return names, np.frombuffer(subwords, np.uint32).reshape(-1, _DRAWN_SUBWORDS)
+
+
+def _embedded(model: LanguageModel, drawn: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    shared = drawn.sparkSession.sparkContext.broadcast(model)
+    known = drawn.where(F.col("lang").isin(list(model.languages)))
+    names, hidden = _collected(known, lambda data: shared.value.embed(data), limit)
+    return np.frombuffer(hidden).reshape(-1, _DIMENSIONS), np.array([model.languages.index(name) for name in names])
 
 
 def _descend(
@@ -141,18 +187,19 @@ def _descend(
     return embeddings, weights
 
 
-def _calibrated(
-    model: LanguageModel, subwords: np.ndarray, labels: np.ndarray, false_rejections: float
-) -> LanguageModel:
-    logits = np.array([model.embeddings[row].mean(axis=0) for row in subwords], np.float64) @ model.weights
+def _calibrated(model: LanguageModel, hidden: np.ndarray, labels: np.ndarray, false_rejections: float) -> LanguageModel:
+    if not len(labels):
+        return model
+    logits = hidden @ model.weights
     count, classes = logits.shape
     # Targets just short of certainty keep the temperature from collapsing when every answer is right.
     targets = (count * np.eye(classes)[labels] + 1) / (count + classes)
     losses = [-(targets * np.log(_softmax(logits / value) + 1e-300)).sum() for value in _TEMPERATURES]
     temperature = float(_TEMPERATURES[np.argmin(losses)])
     right = _softmax(logits / temperature).max(axis=1)[logits.argmax(axis=1) == labels]
-    threshold = np.quantile(right, false_rejections) if len(right) else 1.0
-    return replace(model, temperature=temperature, threshold=float(np.clip(threshold, *_THRESHOLD_RANGE)))
+    # A new right answer falls below the k-th lowest of n with chance k / (n + 1), and never below pure chance.
+    threshold = np.interp(false_rejections * (len(right) + 1), range(len(right) + 1), [1 / classes, *np.sort(right)])
+    return replace(model, temperature=temperature, threshold=float(threshold), calibration_rows=count)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -160,7 +207,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Each row is judged by its whole ``text`` alone, without a shuffle. A text that is null or has no
     letter is ``und`` with score 0 and is rejected; any other keeps its best guess even when rejected.
-    Ties go to the first language in alphabetical order.
+    Ties go to the first language in alphabetical order. A model that had nothing to learn from calls
+    every text ``und`` and rejects only those without a letter. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = "lang_pred string, score double, rejected boolean"
