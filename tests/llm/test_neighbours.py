@@ -40,12 +40,36 @@ def test_clustered_vectors_of_all_lengths_in_many_cells(spark):
     points *= random.uniform(0.5, 2, (3000, 1))
     vectors, ids = spark.createDataFrame(list(enumerate(points.tolist())), LAYOUT), np.arange(3000)
     index = neighbours.build_index(vectors, k=10, sample_rows=800, cell_rows=200)
-    assert index.layout.probes < len(index.layout.centroids) / 4 and index.rows.count() == 3000
+    assert index[96].layout.probes < len(index[96].layout.centroids) / 4 and index[96].rows.count() == 3000
     asked = vectors.where("vec_id % 20 = 0")
     recall = recall_of(neighbours.search(index, asked).collect(), ids, points, ids[::20], 10)
     assert recall >= 0.9 and neighbours.measure_recall(index, asked) == pytest.approx(recall)
 
 
+def test_every_query_is_answered_among_the_vectors_of_its_own_length(spark):
+    random = np.random.default_rng(2)
+    groups = [(np.arange(120), random.normal(size=(120, 8))), (np.arange(120, 200), random.normal(size=(80, 6)))]
+    rows = [row for ids, points in groups for row in zip(ids.tolist(), points.tolist())]
+    vectors = spark.createDataFrame(rows, LAYOUT)
+    found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")).collect()
+    for ids, points in groups:
+        assert recall_of([row for row in found if row.query_id in ids], ids, points, ids[::20], 20) >= 0.9
+
+
+def test_a_list_that_all_queries_ask_for_is_shared_by_many_tasks(spark, monkeypatch):
+    map_partitions, sizes = neighbours.map_partitions, []
+
+    def watched(cells, *rest):
+        sizes.extend(size for _, size in cells.groupBy("cell").count().collect())
+        return map_partitions(cells, *rest)
+
+    vectors = spark.createDataFrame([(n, [1.0, 2.0]) for n in range(600)], LAYOUT)
+    index = neighbours.build_index(vectors, k=1, cell_rows=100)
+    monkeypatch.setattr(neighbours, "map_partitions", watched)
+    assert neighbours.search(index, vectors).where("vec_id = 0").count() == 599
+    assert len(sizes) == 36 and max(sizes) < 260
+
+
 def test_the_tests_abandon_a_true_neighbour_as_rarely_as_stated():
     directions = np.random.default_rng(1).normal(size=(50_000, 64)) ** 2
     for seen, share in neighbours.passing_shares(64, 0.01)[:-1]:

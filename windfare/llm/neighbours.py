@@ -8,20 +8,25 @@ query's k-th best, and most candidates are abandoned early. Those that last are
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windfare.functions.values import constant_array
-from windfare.llm.expressions import uniform
-from windfare.llm.frames import map_partitions, map_sorted, stored
-
-_MOST_LISTS = 4096
+from windfare.llm.expressions import hashed_below, uniform
+from windfare.llm.frames import map_partitions, stored
+from windfare.operators.frames import stacked
+from windfare.session import task_count
+
+_USUAL_SAMPLE = 20_000
+_SAMPLE_PER_LIST = 16
+_ROWS_WORTH_A_CELL = 256
 _KMEANS_PASSES = 8
 _FIRST_BLOCK, _BLOCK = 32, 16
 _ROWS_PER_STEP = 512
@@ -31,11 +36,13 @@ _SCOUTED_SHARE = 0.1
 _ROUNDING_SLACK = 1e-9
 
 _FOUND = "query_id long, vec_id long, score double"
+_RANKED = "query_id long, rank int, vec_id long, score double"
+_ROUTED = "bundle int, id long, vector binary, lists array<int>, floor double"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """All that tasks need to know of an index. It holds at most 4,096 centroids, whatever the number of rows."""
+    """All that tasks need to know of an index. It has fewer centroids than the sample had rows."""
 
     centroids: np.ndarray
     rotation: np.ndarray
@@ -45,97 +52,119 @@ class Layout:
     significance: float
     cell_rows: int
 
-    @property
-    def list_starts(self) -> np.ndarray:
-        """Lists lie end to end and are cut into cells of equal size, so a crowded list spans many tasks."""
-        return np.cumsum(self.list_sizes) - self.list_sizes
+    @cached_property
+    def bundles(self) -> np.ndarray:
+        """Each list's bundle. Small lists are bundled to fill a cell; a crowded one is alone, and fills many."""
+        stretches = (np.cumsum(self.list_sizes) - self.list_sizes) // self.cell_rows
+        return np.cumsum([0, *((np.diff(stretches) > 0) | (self.list_sizes[1:] >= self.cell_rows))])
 
     def lists_by_nearness(self, queries: np.ndarray) -> np.ndarray:
         return np.argsort(-queries @ self.centroids.T, axis=1, kind="stable")
 
 
 @dataclass(frozen=True)
-class Index:
-    """``rows`` is a stored table of ``vec_id``, ``list`` and ``vector`` (packed doubles)."""
+class Lists:
+    """The vectors of one length. ``rows`` is a stored table of ``vec_id``, ``list`` and ``vector`` (packed doubles)."""
 
     rows: DataFrame
     layout: Layout
 
 
+# Vectors of different lengths have no inner product, so each length has lists of its own.
+type Index = Mapping[int, Lists]
+
+
 def build_index(
     vectors: DataFrame,
     k: int = 20,
     target_recall: float = 0.97,
-    sample_rows: int = 20_000,
+    sample_rows: int = 500_000,
     significance: float = 0.002,
     cell_rows: int = 8192,
     seed: int = 0,
 ) -> Index:
     """Index every usable row of (``vec_id``, ``embedding``) for searches of ``k`` neighbours.
 
-    Centroids are fitted to at most ``sample_rows`` rows, less up to 256. The true neighbours of those are
-    found by brute force over all rows, and the number of lists to probe is set to reach ``target_recall``
-    of them. ``significance`` is the chance that one test abandons a true neighbour.
+    The lists grow as the square root of the rows. Their centroids are fitted to 20,000 rows or 16 for each list,
+    but never more than ``sample_rows``, less up to 256. The true neighbours of those are found by brute force
+    over all rows, and the number of lists to probe is set to reach ``target_recall`` of them. ``significance``
+    is the chance that one test abandons a true neighbour. A task gets about ``cell_rows`` vectors and queries.
 
-    A row takes no part if its id or vector is null, or the vector is zero, has a null or non-finite
-    component or is not of the commonest length. Other columns are ignored.
+    A row takes no part if its id or vector is null, or the vector is zero or has a null or non-finite component.
+    Other columns are ignored, and no rows give an index in which nothing is found.
     """
-    usable = _usable(vectors)
-    commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimensions, count = commonest or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
-    draw = uniform(F.lit(seed), "vec_id", "embedding")
-    sample = usable.where(draw < sample_rows / max(count, 1)).orderBy(draw).limit(sample_rows).toArrow()
-    points = np.array(sample["embedding"].combine_chunks().flatten(), np.float64).reshape(-1, dimensions)
-
-    random = np.random.default_rng(seed)
-    # A query that helped to place the centroids would make the lists look better than they are.
-    held_back = min(_CALIBRATION_QUERIES, len(points) // 4)
-    centroids = _centroids(points[held_back:], min(math.isqrt(count), _MOST_LISTS))
-    rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-    assigned = map_partitions(usable, partial(_assigned, centroids), "vec_id long, list int, vector binary")
-    rows, list_sizes = stored(assigned, "vector-index"), np.zeros(len(centroids), np.int64)
-    for number, size in rows.groupBy("list").count().collect():
-        list_sizes[number] = size
-
-    index = Index(rows, Layout(centroids, rotation, list_sizes, k, len(centroids), significance, cell_rows))
-    ids, queries = sample["vec_id"].to_numpy()[:held_back], points[:held_back]
-    places = np.argsort(index.layout.lists_by_nearness(queries), axis=1)
-    needed = [places[row.query, row.list] + 1 for row in _brute_force(index, ids, queries).collect()]
-    probes = int(np.quantile(needed, target_recall, method="higher")) if needed else len(centroids)
-    return Index(rows, replace(index.layout, probes=probes))
+    usable, index = _usable(vectors), {}
+    for dimensions, count in usable.groupBy(F.size("embedding")).count().collect():
+        alike = usable.where(F.size("embedding") == dimensions)
+        wanted = min(max(_USUAL_SAMPLE, _SAMPLE_PER_LIST * math.isqrt(count)), sample_rows)
+        draw = uniform(F.lit(seed), "vec_id", "embedding")
+        ids, points = _arrays(alike.where(draw < wanted / count).orderBy(draw).limit(wanted), dimensions)
+
+        # A query that helped to place the centroids would make the lists look better than they are.
+        held_back = min(_CALIBRATION_QUERIES, len(points) // 4)
+        centroids = _centroids(points[held_back:], math.isqrt(count))
+        rows, sizes = _listed(alike, centroids)
+        rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
+        rows_per_cell = min(max(count // task_count(vectors.sparkSession), _ROWS_WORTH_A_CELL), cell_rows)
+        lists = Lists(rows, Layout(centroids, rotation, sizes, k, len(centroids), significance, rows_per_cell))
+        index[dimensions] = _calibrated(lists, ids[:held_back], points[:held_back], target_recall)
+    return index
 
 
 def search(index: Index, queries: DataFrame) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found for each usable query.
 
     The score is the inner product of the original vectors in double precision; ties go to the smaller
-    ``vec_id``. A row with the query's own id is no candidate, and with fewer than ``k`` others all are
-    returned. Of queries that share an id, the smallest vector is used; indexed rows that do each count.
+    ``vec_id``. The candidates are the rows of the query's length but not of its id, and with fewer than ``k``
+    all are returned. Of queries that share an id, the smallest vector is used; indexed rows that do each count.
 
     A query first scouts its nearest lists. The k-th score found there goes with it to the other lists, so
     that their tests are sharp from the start and little but true neighbours comes back.
     """
-    usable = _usable(queries).where(F.size("embedding") == index.layout.rotation.shape[0])
-    asked = usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
-    scouted = stored(_probe(index, asked.withColumn("floor", F.lit(-math.inf)), scouting=True), "scouted")
-    floors = scouted.where(F.col("rank") == index.layout.k).select("query_id", F.col("score").alias("floor"))
-    informed = asked.join(floors, "query_id", "left").fillna({"floor": -math.inf})
-    return _ranked(scouted.unionByName(_probe(index, informed, scouting=False)), index.layout.k)
+    distinct, answers = stored(_one_per_id(queries).toDF("query_id", "embedding"), "queries"), []
+    for dimensions, lists in index.items():
+        asked, k = distinct.where(F.size("embedding") == dimensions), lists.layout.k
+        scouted = stored(_probe(lists, asked.withColumn("floor", F.lit(-math.inf)), scouting=True), "scouted")
+        floors = scouted.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        informed = asked.join(floors, "query_id", "left").fillna({"floor": -math.inf})
+        answers.append(_ranked(scouted.unionByName(_probe(lists, informed, scouting=False)), k))
+    return stacked(answers) if answers else queries.sparkSession.createDataFrame([], _RANKED)
 
 
 def measure_recall(index: Index, queries: DataFrame, sample_rows: int = 1000) -> float:
     """The share of true neighbours, by brute force over all rows, found for at most ``sample_rows`` queries."""
-    dimensions = index.layout.rotation.shape[0]
-    usable = _usable(queries).where(F.size("embedding") == dimensions).dropDuplicates(["vec_id"])
-    sample = stored(usable.orderBy(uniform("vec_id")).limit(sample_rows), "recall-queries")
-    rows = sample.collect()
-    points = np.array([row.embedding for row in rows]).reshape(-1, dimensions)
-    true = _brute_force(index, np.array([row.vec_id for row in rows]), points).collect()
+    sample, true = stored(_one_per_id(queries).orderBy(uniform("vec_id")).limit(sample_rows), "recall-queries"), []
+    for dimensions, lists in index.items():
+        true += _brute_force(lists, *_arrays(sample.where(F.size("embedding") == dimensions), dimensions)).collect()
     found = {(row.query_id, row.vec_id) for row in search(index, sample).collect()}
     return sum((row.query_id, row.vec_id) in found for row in true) / len(true) if true else 1.0
 
 
+def _one_per_id(queries: DataFrame) -> DataFrame:
+    return _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _arrays(sample: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = sample.toArrow()
+    points = np.array(rows["embedding"].combine_chunks().flatten(), np.float64)
+    return rows["vec_id"].to_numpy(), points.reshape(-1, dimensions)
+
+
+def _listed(vectors: DataFrame, centroids: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    assigned = map_partitions(vectors, partial(_assigned, centroids), "vec_id long, list int, vector binary")
+    rows, sizes = stored(assigned, "vector-index"), np.zeros(len(centroids), np.int64)
+    for number, size in rows.groupBy("list").count().collect():
+        sizes[number] = size
+    return rows, sizes
+
+
+def _calibrated(lists: Lists, ids: np.ndarray, queries: np.ndarray, target_recall: float) -> Lists:
+    places = np.argsort(lists.layout.lists_by_nearness(queries), axis=1)
+    needed = [places[row.query, row.list] + 1 for row in _brute_force(lists, ids, queries).collect()]
+    probes = int(np.quantile(needed, target_recall, method="higher")) if needed else lists.layout.probes
+    return Lists(lists.rows, replace(lists.layout, probes=probes))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -178,7 +207,7 @@ def _ranked(found: DataFrame, k: int, query: str = "query_id") -> DataFrame:
     return found.select("query_id", rank.alias("rank"), *rest).where(F.col("rank") <= k)
 
 
-def _brute_force(index: Index, query_ids: np.ndarray, queries: np.ndarray) -> DataFrame:
+def _brute_force(index: Lists, query_ids: np.ndarray, queries: np.ndarray) -> DataFrame:
     """The true neighbours of a bounded set of queries, with the lists they lie in."""
     k = index.layout.k
 
@@ -198,36 +227,65 @@ def _brute_force(index: Index, query_ids: np.ndarray, queries: np.ndarray) -> Da
     return _ranked(map_partitions(index.rows, best_of, schema), k, "query")
 
 
-def _probe(index: Index, asked: DataFrame, scouting: bool) -> DataFrame:
-    """Send each query to the cells that hold its lists. A task keeps one cell and streams the queries past it."""
-    layout = index.layout
-    shared = asked.sparkSession.sparkContext.broadcast(layout)
-    starts, sizes = (constant_array(values.tolist(), "bigint") for values in (layout.list_starts, layout.list_sizes))
-    place = F.get(starts, "list") + F.pmod(F.xxhash64("vec_id", "vector"), F.get(sizes, "list"))
-    cell = F.floor(place / layout.cell_rows)
-    held = index.rows.select(cell, F.lit(False), "vec_id", "vector", F.array("list"), F.lit(None).cast("double"))
-
-    schema = "cell long, is_query boolean, id long, vector binary, lists array<int>, floor double"
-    routed = map_partitions(asked, lambda rows: _routed(shared.value, scouting, rows), schema)
-    found = map_sorted(routed.union(held), ["cell"], ["is_query"], lambda rows: _scan(shared.value, rows), _FOUND)
-    return _ranked(found, layout.k)
+def _probe(index: Lists, asked: DataFrame, scouting: bool) -> DataFrame:
+    """Send each query to the bundles that hold its lists. A task keeps one cell and streams the queries past it.
 
-
-def _routed(layout: Layout, scouting: bool, rows: Iterator[tuple]) -> Iterator[tuple]:
-    first_cells = (layout.list_starts // layout.cell_rows).tolist()
-    last_cells = ((layout.list_starts + layout.list_sizes - 1) // layout.cell_rows).tolist()
-    for step in batched(rows, _ROWS_PER_STEP):
-        ids, embeddings, floors = zip(*step)
-        points = np.array(embeddings)
-        for query_id, point, floor, lists in zip(ids, points, floors, layout.lists_by_nearness(points)):
-            enough = np.searchsorted(np.cumsum(layout.list_sizes[lists]), 2 * layout.k, "right") + 1
-            scouted = max(enough, math.ceil(_SCOUTED_SHARE * layout.probes))
-            chosen = lists[:scouted] if scouting else lists[scouted : layout.probes]
-            by_cell: dict[int, list[int]] = {}
-            for number in chosen[layout.list_sizes[chosen] > 0].tolist():
-                for cell in range(first_cells[number], last_cells[number] + 1):
-                    by_cell.setdefault(cell, []).append(number)
-            yield from ((cell, True, query_id, point.tobytes(), numbers, floor) for cell, numbers in by_cell.items())
+    A bundle's vectors are cut into slices and its queries into shares, and each slice meets each share in a cell.
+    So neither a crowded list nor one that most queries ask for makes a large task.
+    """
+    layout, spark = index.layout, asked.sparkSession
+    shared = spark.sparkContext.broadcast(layout)
+    routed = asked.mapInArrow(lambda batches: _routed(shared.value, scouting, batches), _ROUTED)
+    slices = np.maximum(np.bincount(layout.bundles, layout.list_sizes) / layout.cell_rows, 1).round().astype(int)
+    shares = np.zeros_like(slices)
+    for bundle, demand in routed.groupBy("bundle").count().collect():
+        shares[bundle] = math.ceil(demand / layout.cell_rows)
+
+    def looked_up(values: np.ndarray, key: str = "bundle") -> Column:
+        return F.get(constant_array(values.tolist(), "int"), key)
+
+    def each_below(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    first, width, height = map(looked_up, (np.cumsum(slices * shares) - slices * shares, shares, slices))
+    held = index.rows.withColumn("bundle", looked_up(layout.bundles, "list")).where(width > 0)
+    held = held.withColumn("share", each_below(width)).select(
+        (first + hashed_below(height, "vec_id", "vector") * width + F.col("share")).cast("int").alias("cell"),
+        F.lit(False).alias("is_query"),
+        "vec_id",
+        "vector",
+        F.array("list").alias("lists"),
+        F.lit(None).cast("double").alias("floor"),
+    )
+    cell = (first + F.col("slice") * width + hashed_below(width, "id")).cast("int")
+    asking = routed.withColumn("slice", each_below(height)).select(cell, F.lit(True), "id", "vector", "lists", "floor")
+    cells = held.union(asking).repartitionById(task_count(spark), "cell").sortWithinPartitions("cell", "is_query")
+    return _ranked(map_partitions(cells, lambda rows: _scan(shared.value, rows), _FOUND), layout.k)
+
+
+def _routed(layout: Layout, scouting: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each query and bundle, with the lists to probe there."""
+    steps = (batch.slice(at, _ROWS_PER_STEP) for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
+    for step in steps:
+        points = np.array(step["embedding"].flatten()).reshape(len(step), -1)
+        query, number = np.nonzero(_chosen(layout, scouting, points))
+        bundle = layout.bundles[number]
+        opens = np.flatnonzero(np.diff(query * len(layout.bundles) + bundle, prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(opens, len(number)).astype(np.int32), number.astype(np.int32))
+        columns = step["query_id"], pa.array([point.tobytes() for point in points]), step["floor"]
+        ids, vectors, floors = (column.take(query[opens]) for column in columns)
+        names = ["bundle", "id", "vector", "lists", "floor"]
+        yield pa.record_batch([bundle[opens].astype(np.int32), ids, vectors, lists, floors], names)
+
+
+def _chosen(layout: Layout, scouting: bool, points: np.ndarray) -> np.ndarray:
+    """Which lists each query probes. It scouts a tenth of them, and at least so many that they hold 2k rows."""
+    order, place = layout.lists_by_nearness(points), np.arange(len(layout.centroids))
+    enough = (np.cumsum(layout.list_sizes[order], axis=1) <= 2 * layout.k).sum(axis=1, keepdims=True) + 1
+    is_scouted = place < np.maximum(enough, math.ceil(_SCOUTED_SHARE * layout.probes))
+    chosen = np.empty(order.shape, bool)
+    np.put_along_axis(chosen, order, is_scouted if scouting else ~is_scouted & (place < layout.probes), axis=1)
+    return chosen & (layout.list_sizes > 0)
 
 
 def passing_shares(dimensions: int, significance: float) -> list[tuple[int, float]]:
