@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -64,6 +66,43 @@ def test_the_join_loses_no_link_and_lists_none_between_copies(spark, block_rows)
     assert sorted(map(tuple, members.collect())) == expected
 
 
+def test_counting_through_relays_gives_the_same_prefixes(spark, monkeypatch):
+    def prefixes() -> list:
+        sets = jaccard._Join(4, Fraction(85, 100), 2048).prefixed_sets(documents(spark, planted()))
+        return sorted(sets.select("doc_id", "prefix").collect())
+
+    direct = prefixes()
+    monkeypatch.setattr(jaccard, "_TEXT_BYTES_PER_BLOCK", 10_000)
+    monkeypatch.setattr(jaccard, "_MOST_DIRECT_BLOCKS", 1)
+    assert prefixes() == direct
+
+
+def test_twice_the_templated_pages_send_about_twice_the_rows(spark, monkeypatch):
+    def page(seed: int) -> str:
+        chance = random.Random(seed)
+        return " ".join(f"the field{n} is {chance.choice('ab')}{n}" for n in range(40))
+
+    def watched(rows, *rest):
+        sent[-1]["shingles" in rows.columns] += rows.count()
+        return map_sorted(rows, *rest)
+
+    map_sorted, sent = jaccard.map_sorted, []
+    monkeypatch.setattr(jaccard, "map_sorted", watched)
+    monkeypatch.setattr(jaccard, "task_count", lambda spark: 4)
+    for count in (500, 1000):
+        rows = [(n, page(n)) for n in range(count)] + [(count + n, page(n) + " more") for n in range(0, count, 50)]
+        sent.append(Counter())
+        groups = jaccard.similarity_groups(documents(spark, rows), 4, 0.85, block_rows=32)
+        assert sorted(map(tuple, groups.collect())) == brute_force(rows, 4, 85)
+    assert all(sent[1][with_arrays] < 2.5 * sent[0][with_arrays] for with_arrays in (False, True))
+
+
+def test_very_long_texts_are_compared_to_their_ends(spark):
+    long = prose(1, 120_000)
+    rows = [(1, long), (2, edited(long, 1000, 0)), (3, f"{long[: len(long) * 3 // 4]} {prose(2, 30_000)}")]
+    assert sorted(map(tuple, jaccard.similarity_groups(documents(spark, rows)).collect())) == brute_force(rows, 5, 80)
+
+
 def test_the_join_of_odd_rows(spark):
     one = prose(1, 40)
     rows = [(None, one), (5, one), (5, one), (5, "short"), (3, one), (8, None), (9, None)]

@@ -8,18 +8,21 @@
 3. In a tile, the bit count of two XORed bitmaps bounds the overlap from above. Only pairs that pass,
    and are not connected yet, have their sorted shingle arrays intersected.
 4. A tile too large for one task is dealt into blocks in two different ways, which connects a crowd of
-   near copies in linear time. Members left outside its largest group then meet every block.
+   near copies in linear time. Members left outside its largest group must still meet all others.
+   Only bitmaps travel for that, and a shingle array follows only to a block where it has a hopeful partner.
 
 ``similarity_groups`` stops at what connects the documents. ``similarity_join`` lists every link between
-different sets, so there all blocks of a tile meet each other.
+different sets, so there all members of a tile meet each other.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import compress, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -31,20 +34,25 @@ from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from windfare.llm.expressions import hashed_below, utf8
-from windfare.llm.frames import map_sorted, other_columns, prepare_python, stored
+from windfare.llm.frames import map_sorted, other_columns, prepare_python, stored, with_computed
 from windfare.operators.components import connected_components
 from windfare.operators.frames import top_row
 from windfare.operators.skew import salted_join
-from windfare.session import pinned
+from windfare.session import pinned, task_count
 
 _TEXT_BYTES_PER_BLOCK = 6 << 20
 _SHINGLES_PER_TILE = 1 << 21
+# Beyond this many blocks, a block's tally for one shard is too short to be worth a row of its own.
+_MOST_DIRECT_BLOCKS = 1 << 14
+# The bitmaps of a block take at most half a megabyte, a thirtieth of its shingles.
+_BLOCKS_PER_PANEL = 32
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _TALLIES = "shard long, block long, tokens binary, counts binary"
 _RARITIES = "block long, shard long, rarities binary"
 _SETS = "doc_id long, size long, digest binary, prefix array<long>, shingles binary"
 _PAIRS = "left_id long, right_id long, similarity double"
+_PLACED = "hub long, band int, row long, column long, doc_id long, label long, side int"
 _TILE = ["hub", "band"]
 
 
@@ -59,6 +67,15 @@ class Links(NamedTuple):
     members: DataFrame
 
 
+class _Member(NamedTuple):
+    block: int
+    doc_id: int
+    label: int
+    rank: int | None
+    size: int
+    bitmap: bytes
+
+
 def shingle_set(data: bytes, shingle_words: int) -> np.ndarray:
     """The sorted distinct 64-bit hashes of a text's shingles."""
     words = data.lower().split()
@@ -86,7 +103,8 @@ def similarity_groups(
 
     Null, empty and blank texts have an empty set and link with nothing. Rows that share an id are in one
     group, and a row without an id takes no part and has a null group. Other columns are ignored.
-    ``block_rows`` sizes the tasks and does not change the result.
+    Texts of any length are taken whole, and no rows give no rows. ``block_rows`` sizes the tasks and
+    does not change the result.
     """
     join = _Join(shingle_words, Fraction(str(threshold)), block_rows)
     sets = stored(join.prefixed_sets(docs), "shingle-sets")
@@ -121,8 +139,17 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the smallest ``doc_id`` of each of the ``similarity_groups``, and one of any rows equal in id and text."""
-    later = similarity_groups(docs, shingle_words, threshold).where("component_id < doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "anti").dropDuplicates(["doc_id", "text"]).select(*other_columns(docs, []))
+    key, is_later = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key"), F.expr("component_id < doc_id")
+    ids = similarity_groups(docs, shingle_words, threshold).groupBy(key)
+    marked = ids.agg((F.count_if(is_later) > 0).alias("is_later"), F.count("*").alias("rows"))
+    marked = stored(marked.where("is_later OR rows > 1"), "duplicates")
+    rows = docs.select(key, F.struct(*other_columns(docs, [])).alias("row"))
+    kept = rows.join(marked, "key", "anti")
+    # Only rows that share an id can be equal, so only their texts are compared.
+    if not (repeated := marked.where("NOT is_later")).isEmpty():
+        twins = rows.join(repeated, "key", "semi").withColumn("text", F.col("row.text"))
+        kept = kept.union(twins.dropDuplicates(["key", "text"]).drop("text"))
+    return kept.select("row.*")
 
 
 def _labelled(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
@@ -130,17 +157,57 @@ def _labelled(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataF
     return labelled.withColumn(name, F.coalesce("component", node)).drop("component")
 
 
-def _rarities(tallies: pa.Table) -> pa.Table:
-    """Answer each block's tokens, in their order, with the bit length of their count in the whole corpus."""
-    asked = tallies["tokens"].to_pylist()
-    _, token_of = np.unique(np.frombuffer(b"".join(asked), np.uint32), return_inverse=True)
-    totals = np.bincount(token_of, np.frombuffer(b"".join(tallies["counts"].to_pylist()), np.uint8))
-    rarities = np.frexp(totals)[1].astype(np.uint8)[token_of]
-    answers = np.split(rarities, np.cumsum([len(tokens) // 4 for tokens in asked])[:-1])
+def _tallies(block: int, distinct: np.ndarray, counts: np.ndarray, shards: int, token_type: type) -> pa.Table:
+    """Sorted shingles and their counts, packed into a row for each shard that their top bits choose."""
+    numbers, firsts = np.unique((distinct >> 32) * shards >> 32, return_index=True)
+    columns = (distinct.astype(token_type), np.minimum(counts, 255).astype(np.uint8))
+    parts = (pa.array([part.tobytes() for part in np.split(column, firsts)[1:]], pa.binary()) for column in columns)
+    names = ["shard", "block", "tokens", "counts"]
+    return pa.table([numbers.astype(np.int64), np.full(len(numbers), block), *parts], names)
+
+
+def _totals(tallies: pa.Table, token_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens of some tallies, their total counts, and which of them each tallied token is."""
+    tokens = np.frombuffer(b"".join(tallies["tokens"].to_pylist()), token_type)
+    distinct, token_of = np.unique(tokens, return_inverse=True)
+    return distinct, np.bincount(token_of, np.frombuffer(b"".join(tallies["counts"].to_pylist()), np.uint8)), token_of
+
+
+def _answers(tallies: pa.Table, rarities: np.ndarray) -> pa.Table:
+    answers = np.split(rarities, np.cumsum([len(counts) for counts in tallies["counts"].to_pylist()])[:-1])
     names = ["block", "shard", "rarities"]
     return pa.table([tallies["block"], tallies["shard"], [answer.tobytes() for answer in answers]], names)
 
 
+def _received(answers: pa.Table) -> np.ndarray:
+    """The rarities of all tokens that a block asked about, in their sorted order."""
+    return np.frombuffer(b"".join(answers.sort_by("shard")["rarities"].to_pylist()), np.uint8)
+
+
+def _answered(tallies: DataFrame) -> DataFrame:
+    """Answer each block's tokens, in their order, with the bit length of their count in the whole corpus."""
+
+    def answer(shard: pa.Table) -> pa.Table:
+        _, totals, token_of = _totals(shard, np.uint32)
+        return _answers(shard, np.frexp(totals)[1].astype(np.uint8)[token_of])
+
+    return tallies.groupBy("shard").applyInArrow(answer, _RARITIES)
+
+
+def _relayed(tallies: DataFrame, fan: int) -> DataFrame:
+    """As ``_answered``, in two hops. A relay merges one coarse shard of ``fan`` blocks and asks as one block would."""
+    relays = tallies.withColumn("relay", F.col("block") - F.col("block") % fan + F.col("shard")).groupBy("relay")
+
+    def merge(asked: pa.Table) -> pa.Table:
+        return _tallies(asked["relay"][0].as_py(), *_totals(asked, np.uint64)[:2], fan * fan, np.uint32)
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(asked, _received(answers)[_totals(asked, np.uint64)[2]])
+
+    answers = _answered(relays.applyInArrow(merge, _TALLIES))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _RARITIES)
+
+
 @dataclass(frozen=True)
 class _Join:
     shingle_words: int
@@ -166,24 +233,23 @@ class _Join:
         size = texts.agg(F.sum(F.length("data") + 64)).first()[0] or 0
         count = max(size // _TEXT_BYTES_PER_BLOCK, docs.sparkSession.sparkContext.defaultParallelism)
         blocks = texts.withColumn("block", hashed_below(count, "doc_id", "data")).groupBy("block")
-        tally_schema, set_schema = (to_arrow_schema(DataType.fromDDL(ddl)) for ddl in (_TALLIES, _SETS))
+        set_schema = to_arrow_schema(DataType.fromDDL(_SETS))
+        is_direct = count <= _MOST_DIRECT_BLOCKS
+        shards, token_type = (count, np.uint32) if is_direct else (math.isqrt(count) + 1, np.uint64)
 
         def tally(block: pa.Table) -> pa.Table:
             distinct, counts = np.unique(np.concatenate(self._sets_of(block)), return_counts=True, sorted=True)
-            shards, firsts = np.unique((distinct >> 32) * count >> 32, return_index=True)
-            columns = (distinct.astype(np.uint32), np.minimum(counts, 255).astype(np.uint8))
-            parts = ([part.tobytes() for part in np.split(column, firsts)[1:]] for column in columns)
-            return pa.table([shards.tolist(), [block["block"][0].as_py()] * len(shards), *parts], schema=tally_schema)
+            return _tallies(block["block"][0].as_py(), distinct, counts, shards, token_type)
 
         def prefixes(block: pa.Table, answers: pa.Table) -> pa.Table:
             sets = self._sets_of(block)
             _, distinct_of = np.unique(np.concatenate(sets), return_inverse=True)
-            rarities = np.frombuffer(b"".join(answers.sort_by("shard")["rarities"].to_pylist()), np.uint8)
-            per_set = np.split(rarities[distinct_of], np.cumsum([len(shingles) for shingles in sets])[:-1])
+            per_set = np.split(_received(answers)[distinct_of], np.cumsum([len(shingles) for shingles in sets])[:-1])
             columns = zip(*map(self._described, sets, per_set))
             return pa.table([block["doc_id"], *map(list, columns)], schema=set_schema)
 
-        answers = blocks.applyInArrow(tally, _TALLIES).groupBy("shard").applyInArrow(_rarities, _RARITIES)
+        tallies = blocks.applyInArrow(tally, _TALLIES)
+        answers = _answered(tallies) if is_direct else _relayed(tallies, shards)
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(prefixes, _SETS)
 
     def _sets_of(self, block: pa.Table) -> list[np.ndarray]:
@@ -205,12 +271,9 @@ class _Join:
         return distinct, salted_join(sets.select("digest", "doc_id"), originals, ["digest"], "doc_id").drop("digest")
 
     def pairs(self, distinct: DataFrame) -> DataFrame:
-        """All links. Each two blocks of a tile share a cell, and two sets may meet in more than one tile."""
-        own, met = hashed_below(F.col("blocks"), "doc_id"), F.col("met")
-        meetings = self._tile_members(distinct).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        cell = {"row": F.least(own, met), "column": F.greatest(own, met), "side": F.when(own != met, own > met)}
-        placed = meetings.withColumns({**cell, "label": F.col("doc_id")})
-        return self._in_cells(placed, distinct, self._similar, _PAIRS).distinct()
+        """All links. Two sets may meet in more than one tile."""
+        members = self._tile_members(distinct).selectExpr("*", "doc_id AS label", "doc_id AS rank", "blocks AS rows")
+        return self._in_cells(self._hopeful_places(members, distinct), distinct, self._similar, _PAIRS).distinct()
 
     def components(self, sets: DataFrame) -> DataFrame:
         """Each ``node`` that reaches a smaller id, with the smallest as its ``component``."""
@@ -225,7 +288,7 @@ class _Join:
         crowded = members.where("blocks > 1")
         if crowded.isEmpty():
             return groups
-        bridges = pinned(self._links(self._stragglers_against_all(crowded, groups), distinct))
+        bridges = pinned(self._links(self._hopeful_places(self._stragglers(crowded, groups), distinct), distinct))
         return groups if bridges.isEmpty() else connected_components(groups.union(bridges))
 
     def _tile_members(self, distinct: DataFrame) -> DataFrame:
@@ -247,22 +310,64 @@ class _Join:
         fitting = F.greatest(_SHINGLES_PER_TILE / F.pow(2, F.col("band") + 1), F.lit(2))
         return F.ceil(rows / F.least(fitting, F.lit(self.block_rows)))
 
-    def _stragglers_against_all(self, crowded: DataFrame, groups: DataFrame) -> DataFrame:
-        """A grid per tile: the members outside its largest group in rows (side 0), all members in columns (side 1)."""
+    def _stragglers(self, crowded: DataFrame, groups: DataFrame) -> DataFrame:
+        """The members of tiles that are not one group yet. Those outside the largest have a ``rank``."""
         members = pinned(_labelled(crowded, groups, "doc_id", "label"))
         shares = members.groupBy(*_TILE, "label").count().groupBy(*_TILE)
         outside = self._blocks_for(F.sum("count") - F.max("count")).alias("rows")
         tiles = shares.agg(F.max(F.struct("count", "label")).label.alias("largest"), outside).where("rows > 0")
-        members = salted_join(members, tiles, _TILE, "doc_id")
+        return salted_join(members, tiles, _TILE, "doc_id").withColumn("rank", F.nullif("label", "largest"))
 
-        def placed(rows: DataFrame, side: int, fixed: tuple[str, str], spread: tuple[str, str]) -> DataFrame:
-            every = F.explode(F.sequence(F.lit(0), F.col(spread[1]) - 1)).alias(spread[0])
-            own = hashed_below(F.col(fixed[1]), "doc_id").alias(fixed[0])
-            return rows.select(*_TILE, "doc_id", "label", F.lit(side).alias("side"), own, every)
+    def _hopeful_places(self, members: DataFrame, distinct: DataFrame) -> DataFrame:
+        """The cells in which a member has a partner that the bitmaps cannot rule out.
 
-        by_row, by_column = ("row", "rows"), ("column", "blocks")
-        stragglers = placed(members.where("label <> largest"), 0, by_row, by_column)
-        return stragglers.unionByName(placed(members, 1, by_column, by_row))
+        A tile is a grid: ranked members lie in its ``rows`` (side 0) and meet those of higher or no rank in its
+        ``blocks`` (side 1). Bitmaps are small, so a task takes a whole panel of the grid. Until panels are full,
+        a tile has only as many as keep the tasks busy, and a member is sent a fixed number of times.
+        """
+        side = math.isqrt(task_count(members.sparkSession) - 1) + 1
+
+        def panels(blocks: str) -> Column:
+            return F.greatest(F.ceil(F.col(blocks) / _BLOCKS_PER_PANEL), F.least(blocks, F.lit(side)))
+
+        def panel(down: Column, across: Column, side: int, block: Column) -> Column:
+            return F.struct(down.alias("down"), across.alias("across"), F.lit(side).alias("side"), block.alias("block"))
+
+        row, column = (hashed_below(F.col(blocks), "doc_id") for blocks in ("rows", "blocks"))
+        downs, acrosses = (F.sequence(F.lit(0), panels(blocks) - 1) for blocks in ("rows", "blocks"))
+        asking = F.transform(acrosses, lambda across: panel(row % panels("rows"), across, 0, row))
+        asked = F.transform(downs, lambda down: panel(down, column % panels("blocks"), 1, column))
+        places = F.inline(F.when(F.isnull("rank"), asked).otherwise(F.concat(asking, asked)))
+
+        def signature(shingles: bytes, band: int) -> tuple[bytes]:
+            return (_bitmap(np.frombuffer(shingles, np.uint64), band).tobytes(),)
+
+        loaded = members.join(distinct.select("doc_id", "size", "shingles"), "doc_id")
+        signed = with_computed(loaded, signature, [F.col("shingles"), F.col("band")], "bitmap binary")
+        spread = signed.select(*_TILE, places, "doc_id", "label", "rank", "size", "bitmap")
+        key, order = [*_TILE, "down", "across"], ["side", F.asc_nulls_last("rank")]
+        return map_sorted(spread, key, order, self._sieve, _PLACED, side * side)
+
+    def _sieve(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (hub, band, *_), members in groupby(rows, lambda row: row[:4]):
+            sides = [[_Member(*row[5:]) for row in side] for _, side in groupby(members, lambda row: row[4])]
+            if len(sides) == 2:
+                yield from ((hub, band, *place) for place in self._sieve_panel(*sides))
+
+    def _sieve_panel(self, asking: Sequence[_Member], asked: Sequence[_Member]) -> Iterator[tuple]:
+        ranks = np.array([member.rank for member in asked if member.rank is not None], np.int64)
+        columns, sizes = np.array([(member.block, member.size) for member in asked]).T
+        words = np.frombuffer(b"".join(member.bitmap for member in asked), np.uint64).reshape(len(asked), -1).T.copy()
+        wanted = defaultdict(lambda: np.zeros(len(asked), bool))
+        for member in asking:
+            first, own = ranks.searchsorted(member.rank, "right"), np.frombuffer(member.bitmap, np.uint64)
+            differing = np.bitwise_count(words[:, first:] ^ own[:, None]).sum(axis=0, dtype=np.int32)
+            hopeful = first + np.flatnonzero(self._may_link(member.size, sizes[first:], differing))
+            wanted[member.block][hopeful] = True
+            for column in np.unique(columns[hopeful]).tolist():
+                yield member.block, column, member.doc_id, member.label, 0
+        for row, is_wanted in wanted.items():
+            yield from ((row, member.block, member.doc_id, member.label, 1) for member in compress(asked, is_wanted))
 
     def _links(self, placed: DataFrame, distinct: DataFrame) -> DataFrame:
         return self._in_cells(placed, distinct, self._connecting, "node long, component long")
@@ -293,23 +398,24 @@ class _Join:
         return {(label, group) for label, group in zip(cell.labels, groups.tolist()) if label != group}
 
     def _similar(self, cell: _Cell) -> Iterator[tuple[int, int, float]]:
+        labels = np.array(cell.labels)
         for at, others in cell.meetings():
-            for other in self._hopeful(cell, at, others):
+            for other in self._hopeful(cell, at, others[labels[others] > labels[at]]):
                 overlap, total = cell.overlap(at, other), int(cell.sizes[at] + cell.sizes[other])
                 if self._is_enough(overlap, total):
-                    yield *sorted((cell.labels[at], cell.labels[other])), overlap / (total - overlap)
+                    yield cell.labels[at], cell.labels[other], overlap / (total - overlap)
 
     def _hopeful(self, cell: _Cell, at: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that the bitmaps cannot rule out, likeliest first.
-
-        A bit differs only if a shingle does, so the bit count bounds the overlap from above.
-        """
-        totals = cell.sizes[others] + cell.sizes[at]
+        """Those of ``others`` that the bitmaps cannot rule out, likeliest first."""
         differing = np.bitwise_count(cell.bitmaps[others] ^ cell.bitmaps[at]).sum(axis=1, dtype=np.int64)
-        ceilings = np.minimum((totals - differing) // 2, np.minimum(cell.sizes[others], cell.sizes[at]))
-        passes = self._is_enough(ceilings, totals)
+        passes = self._may_link(cell.sizes[at], cell.sizes[others], differing)
         return others[passes][np.argsort(differing[passes], kind="stable")]
 
+    def _may_link(self, size: int, sizes: np.ndarray, differing_bits: np.ndarray) -> np.ndarray:
+        """A bit differs only if a shingle does, so the bit count bounds the overlap from above."""
+        totals = sizes + size
+        return self._is_enough(np.minimum((totals - differing_bits) >> 1, np.minimum(sizes, size)), totals)
+
     def _is_enough(self, overlap: np.ndarray | int, total_size: np.ndarray | int) -> np.ndarray | bool:
         return overlap * self.threshold.denominator >= (total_size - overlap) * self.threshold.numerator
 
@@ -321,7 +427,7 @@ class _Cell:
         self.labels, self.sides = labels, sides
         self.sets = [np.frombuffer(shingles, np.uint64) for shingles in packed]
         self.sizes = np.array([len(shingles) for shingles in self.sets])
-        self.bitmaps = np.array([_bitmap(shingles, max(4 << band, 64)) for shingles in self.sets])
+        self.bitmaps = np.array([_bitmap(shingles, band) for shingles in self.sets])
 
     def meetings(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each set with those to compare it with: side 0 with side 1 or, without sides, each with those before it."""
@@ -333,7 +439,8 @@ class _Cell:
         return int(np.count_nonzero(right[np.minimum(right.searchsorted(left), len(right) - 1)] == left))
 
 
-def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+def _bitmap(shingles: np.ndarray, band: int) -> np.ndarray:
     """Each shingle flips the bit that it hashes to."""
+    bits = max(4 << band, 64)
     flips = np.bincount((shingles & (bits - 1)).view(np.int64), minlength=bits)
     return np.packbits(flips & 1).view(np.uint64)
