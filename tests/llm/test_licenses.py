@@ -1,16 +1,32 @@
+"""License scans. Holders and changes of wording are made up for the tests."""
+
 from __future__ import annotations
 
+import re
 import textwrap
+from importlib import metadata
 
 import pytest
 
 from tests.comparing import assert_same
 from tests.llm.corpus import ODD_TEXTS, answer, documents, prose, with_clashing
 from windfare.llm import duckdb_sql, queries
-from windfare.llm.license_texts import NOTICES
-from windfare.llm.licenses import LicenseScanner, scan_licenses
+from windfare.llm.license_texts import RESERVED, SPDX_TAG, standard_templates
+from windfare.llm.licenses import LicenseScanner, licenses_of, scan_licenses
+
+HOLDER = "Example Works and its successors"
+WHOLE_WORDS = {"break_long_words": False, "break_on_hyphens": False}
+
+
+def written(template: str, in_full: bool = True) -> str:
+    """The template with a holder in its slots, and with or without its optional parts."""
+    text = re.sub(r"\[\[(.*?)\]\]", r"\1" if in_full else "", template, flags=re.DOTALL)
+    return re.sub("<[^<>]*>", HOLDER, text).strip()
 
-TEMPLATES = [(name, text) for name, texts in NOTICES.items() for text in texts]
+
+TEMPLATES = [(name, text) for name, texts in standard_templates().items() for text in texts if name != SPDX_TAG]
+FULL = {name: written(text) for name, text in TEMPLATES}
+HEADER = "Copyright (c) 2024 Example Works.\nAll rights reserved.\n\n"
 
 
 @pytest.fixture(scope="module")
@@ -18,37 +34,96 @@ def scanner():
     return LicenseScanner()
 
 
-@pytest.mark.parametrize(("name", "template"), TEMPLATES)
+@pytest.mark.parametrize(("name", "template"), TEMPLATES, ids=[name for name, _ in TEMPLATES])
 def test_each_template_is_found_in_any_surroundings_and_layout(scanner, name, template):
-    commented = textwrap.fill(template.upper(), 40, initial_indent=" * ", subsequent_indent=" * ")
-    for seed in range(20):
-        wording = commented if seed % 2 else template
+    for seed in range(20 if len(template) < 2000 else 4):
+        plain = written(template, in_full=seed % 4 < 2)
+        commented = textwrap.fill(plain.upper(), 40, initial_indent=" * ", subsequent_indent=" * ", **WHOLE_WORDS)
+        wording = commented if seed % 2 else plain
         text = f"{prose(seed, seed * 9)}\n{wording}\n{prose(-seed, seed)}"
         (notice,) = scanner.scan(text)
         assert (notice.license, notice.exact, notice.differences) == (name, True, [])
-        assert text[notice.start : notice.end] == wording.strip(" *.")
+        margins = rf"(?i)\A\W*(the\W+)?|(\W+{r'\W+'.join(HOLDER.split())}|\W+a)?[^\w+]*\Z"
+        assert text[notice.start : notice.end] == re.sub(margins, "", wording)
 
 
 def test_neighbouring_notices_are_all_found(scanner):
-    notices = scanner.scan(" ".join(text for _, text in TEMPLATES * 2))
-    assert [(notice.license, notice.exact) for notice in notices] == [(name, True) for name, _ in TEMPLATES * 2]
+    short = [(name, written(text)) for name, text in TEMPLATES if len(text) < 2000] * 2
+    notices = scanner.scan(" ".join(text for _, text in short))
+    assert [(notice.license, notice.exact) for notice in notices] == [(name, True) for name, _ in short]
+
+
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [("pytest", "MIT"), ("xxhash", "BSD-2-Clause"), ("zstandard", "BSD-3-Clause"), ("hypothesis", "MPL-2.0")],
+)
+def test_the_license_files_of_installed_packages(scanner, package, name):
+    texts = (path.read_text() for path in metadata.files(package) if path.name.startswith("LICENSE"))
+    assert licenses_of(scanner.scan(next(texts))) == [name]
+
+
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        (HEADER + FULL["BSD-3-Clause"], "BSD-3-Clause"),
+        (HEADER + re.sub(r"(?m)^\d\.", "*", FULL["BSD-2-Clause"]), "BSD-2-Clause"),
+        (FULL["MPL-1.1"], "MPL-1.1"),
+        (HEADER, RESERVED),
+        ("This work is licensed under the GNU General Public License, version 2 or later.", "GPL-2.0-or-later"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+        ("Licensed under the MIT License.", "MIT"),
+        ("Example is distributed under the terms of the MIT licence; see the file for details.", "MIT"),
+        ("# It does not build\n# Released under the MIT License\nimport sys", "MIT"),
+        ("SPDX-License-Identifier: MIT", "MIT"),
+        ("/* SPDX-License-Identifier: (Apache-2.0 OR GPL-2.0+) */\nint x;", "(Apache-2.0 OR GPL-2.0+)"),
+    ],
+    ids=lambda text: text[-30:],
+)
+def test_notices_as_people_write_them(scanner, text, name):
+    notices = scanner.scan(text)
+    assert licenses_of(notices) == [name] and all(notice.exact for notice in notices)
+
+
+@pytest.mark.parametrize(
+    ("text", "differences"),
+    [
+        ("This code is not released under the MIT License.", ["-> this code is not"]),
+        ("THIS CODE IS NOT\nRELEASED UNDER THE MIT LICENSE.", ["-> this code is not"]),
+        ("Released under the MIT License, except for the icons.", ["-> except for the icons"]),
+        ("Released under the MIT License. Have fun. Resale is prohibited.", ["-> resale is prohibited"]),
+        (
+            FULL["MIT"] + "\n\nThe Software shall not be used for commercial purposes.",
+            ["-> software shall not be used for commercial purposes"],
+        ),
+        (
+            FULL["MIT"].replace("THE SOFTWARE IS", "It shall be used for good. THE SOFTWARE IS"),
+            ["-> it shall be used for good"],
+        ),
+        (
+            HEADER + FULL["MIT"].replace("free of charge", "for a fee").replace("sublicense, ", ""),
+            ["free of charge -> for a fee", "sublicense ->"],
+        ),
+    ],
+    ids=lambda value: value[0] if isinstance(value, list) else "",
+)
+def test_changed_wording_is_reported_and_not_confirmed(scanner, text, differences):
+    *_, notice = notices = scanner.scan(text)
+    assert (notice.license, notice.exact, notice.differences, licenses_of(notices)) == ("MIT", False, differences, [])
 
 
-def test_changed_wording_is_reported_and_not_confirmed(scanner):
-    # The change is made up for the test.
-    (notice,) = scanner.scan(NOTICES["MIT"][1].replace("free of charge", "for a fee").replace("sublicense, ", ""))
-    assert (notice.license, notice.exact) == ("MIT", False)
-    assert notice.differences == ["free of charge -> for a fee", "sublicense ->"]
+def test_a_changed_clause_is_not_taken_for_the_shorter_license_before_it(scanner):
+    (notice,) = scanner.scan(FULL["BSD-3-Clause"].replace("written", "spoken"))
+    assert (notice.license, notice.differences) == ("BSD-3-Clause", ["written -> spoken"])
 
 
-def test_a_changed_clause_is_not_taken_for_the_shorter_license_before_it(scanner):
-    # The holder is made up for the test.
-    (notice,) = scanner.scan(NOTICES["BSD-3-Clause"][1].replace("the copyright holder", "Example Works"))
-    assert (notice.license, notice.differences) == ("BSD-3-Clause", ["the copyright holder -> example works"])
+def test_templates_that_agree_equally_go_by_name():
+    scanner = LicenseScanner({day: [f"Use this software as you please on {day}."] for day in ("weekdays", "holidays")})
+    assert [notice.license for notice in scanner.scan("Use this software as you please on Mondays.")] == ["holidays"]
 
 
 def test_talk_of_licenses_is_no_notice(scanner):
     assert scanner.scan("My driving license ran out under the bridge, and all my rights with it. Software!") == []
+    assert scanner.scan("Give each file an SPDX-License-Identifier line.") == []
     with pytest.raises(ValueError, match="cues"):
         LicenseScanner({"Own": ["Do as you please."]})
 
@@ -59,8 +134,8 @@ def test_a_whole_table_agrees_with_a_plain_search(spark, large_tables):
 
 
 def test_odd_rows(spark):
-    texts = [*ODD_TEXTS, *[prose(1, 50_000) + " All rights reserved"] * 2]
+    texts = [*ODD_TEXTS, *[prose(1, 50_000) + " All rights reserved"] * 2, "Not released under the MIT License"]
     docs = with_clashing(documents(spark, [(None, text) for text in texts]), "licenses")
-    expected = [[]] * len(ODD_TEXTS) + [["LicenseRef-All-Rights-Reserved"]] * 2
-    assert [row.licenses for row in scan_licenses(docs).collect()] == expected
+    expected = [([], False)] * len(ODD_TEXTS) + [([RESERVED], False)] * 2 + [([], True)]
+    assert [(row.licenses, row.needs_review) for row in scan_licenses(docs).collect()] == expected
     assert scan_licenses(docs.limit(0)).count() == 0

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from windfare.llm.license_texts import NOTICES
+import re
+
+from windfare.llm.license_texts import NOTICES, RESERVED
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
@@ -14,11 +16,16 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
 FROM judged
 """
 
-_TEMPLATES = ", ".join(f"('{name}', '{text}')" for name, texts in NOTICES.items() for text in texts)
+_SHORTEST_FORMS = ", ".join(
+    f"('{name}', '{re.sub(r' ?\[\[.*?\]\]', '', text).lower()}')" for name, texts in NOTICES.items() for text in texts
+)
 
-# Holds where notices stand letter for letter; the scan also finds them in other cases and layouts.
+# Holds where notices stand letter for letter; the scan also finds them in other forms and layouts.
 DOCUMENT_LICENSES = f"""
-SELECT doc_id, coalesce(list_sort(list(DISTINCT name) FILTER (name IS NOT NULL)), []) AS licenses
-FROM documents LEFT JOIN (VALUES {_TEMPLATES}) AS templates(name, wording) ON contains(text, wording)
-GROUP BY doc_id
+WITH found AS (
+    SELECT doc_id, coalesce(list_sort(list(DISTINCT name) FILTER (name IS NOT NULL)), []) AS names
+    FROM (SELECT doc_id, lower(text) AS text FROM documents)
+    LEFT JOIN (VALUES {_SHORTEST_FORMS}) AS templates(name, wording) ON contains(text, wording)
+    GROUP BY doc_id)
+SELECT doc_id, list_filter(names, lambda name: len(names) = 1 OR name <> '{RESERVED}') AS licenses FROM found
 """

@@ -1,4 +1,15 @@
-"""The standard wording of common license notices, by SPDX identifier, and the words that give a notice away."""
+"""The standard wording of licenses and their notices, by SPDX identifier, and the words that give them away.
+
+In a template, ``<...>`` is a slot for a name, year or address, and ``[[...]]`` may be left out.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+RESERVED = "LicenseRef-All-Rights-Reserved"
+# This template stands for whatever expression follows it.
+SPDX_TAG = "SPDX-License-Identifier"
 
 CUES = (
     "licen",
@@ -12,78 +23,81 @@ CUES = (
     "domain",
 )
 
-_BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
-    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
-    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
-    "other materials provided with the distribution."
-)
-_BSD_NO_ENDORSEMENT = (
-    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-    "promote products derived from this software without specific prior written permission."
-)
+_UNDER = "under [[the terms of]] the"
 _CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_GNU_FAMILIES = {"AGPL": "Affero General", "GPL": "General", "LGPL": "Lesser General"}
+_APACHE_HEADER = (
+    'under the Apache License, Version 2.0 (the "License"); you may not use <this file> except in compliance with '
+    "the License."
+)
 
 
-def _creative_commons(terms: str) -> tuple[str, str]:
+def _creative_commons(terms: str, version: str) -> tuple[str, str]:
     spelled = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))
+    reach = "International" if version == "4.0" else "Unported"
     return (
-        f"Licensed under CC {terms} 4.0.",
-        f"This work is licensed under a Creative Commons {spelled} 4.0 International License.",
+        f"Licensed under CC {terms} {version}.",
+        f"Licensed under a Creative Commons {spelled} {version} [[{reach}]] License.",
     )
 
 
-def _gnu_header(work: str, family: str, version: str) -> tuple[str]:
-    return (
-        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        f"{family} Public License as published by the Free Software Foundation, either version {version} of the "
-        "License, or (at your option) any later version.",
-    )
+def _gnu(family: str, version: str) -> dict[str, tuple[str, ...]]:
+    title, number = f"GNU {_GNU_FAMILIES[family]} Public License", version.removesuffix(".0")
+    lines = f"Licensed {_UNDER} {title}, version {number}", f"Licensed {_UNDER} [[GNU]] {family} v{number}"
+    header = f"You can redistribute it and/or modify it under the terms of the {title}"
+    source = "as published by the Free Software Foundation"
+    return {
+        f"{family}-{version}-only": (
+            *(f"{line}[[ only]]." for line in lines),
+            f"{header} version {number} {source}.",
+            f"{header} {source}, version {number}[[ of the License]].",
+        ),
+        f"{family}-{version}-or-later": (
+            *(f"{line} or [[(at your option)]] [[any]] later." for line in lines),
+            f"{lines[-1]}+.",
+            f"{header} {source}, either version {number} [[of the License,]] or (at your option) any later version.",
+        ),
+    }
 
 
 NOTICES = {
-    "AGPL-3.0-or-later": _gnu_header("program", "Affero General", "3"),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License.",
+        f"Licensed {_UNDER} Apache License, Version 2.0.",
+        f"Licensed {_UNDER} Apache 2.0[[ License]].",
+        f"Licensed {_APACHE_HEADER}",
+        f"Licenses this file to you {_APACHE_HEADER}",
     ),
-    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", _BSD_CONDITIONS),
-    "BSD-3-Clause": ("Released under the BSD 3-Clause License.", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}"),
-    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
     **{
-        f"CC-{terms}-4.0": _creative_commons(terms)
+        f"BSD-{n}-Clause": (f"Released {_UNDER} BSD {n}-Clause License.", f"Released {_UNDER} {n}-Clause BSD License.")
+        for n in (2, 3)
+    },
+    "BSL-1.0": (f"Distributed {_UNDER} Boost Software License, Version 1.0.",),
+    **{
+        f"CC-{terms}-{version}": _creative_commons(terms, version)
         for terms in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+        for version in ("3.0", "4.0")
     },
-    "EPL-2.0": (
-        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
-        "License 2.0.",
-    ),
-    "GPL-2.0-only": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-2.0-or-later": _gnu_header("program", "General", "2"),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
-    "GPL-3.0-or-later": _gnu_header("program", "General", "3"),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "CC0-1.0": ("Licensed under CC0 1.0[[ Universal]].",),
+    "EPL-2.0": (f"Available {_UNDER} Eclipse Public License 2.0.",),
+    **_gnu("AGPL", "3.0"),
+    **_gnu("GPL", "2.0"),
+    **_gnu("GPL", "3.0"),
+    **_gnu("LGPL", "2.1"),
+    **_gnu("LGPL", "3.0"),
+    "ISC": (f"Released {_UNDER} ISC License.",),
+    "MIT": (f"Released {_UNDER} MIT License.",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        f"Licensed {_UNDER} Mozilla Public License 2.0.",
     ),
-    "LGPL-2.1-or-later": _gnu_header("library", "Lesser General", "2.1"),
-    "LGPL-3.0-or-later": _gnu_header("program", "Lesser General", "3"),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        "substantial portions of the Software.",
-    ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    "Zlib": (
-        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
-        "and to alter it and redistribute it freely, subject to the following restrictions.",
-    ),
+    RESERVED: ("All rights reserved.",),
+    SPDX_TAG: (SPDX_TAG,),
 }
+
+
+def standard_templates() -> dict[str, tuple[str, ...]]:
+    """The notices, and after them each full text that comes with the library."""
+    texts = files(__package__).joinpath("full_licenses").iterdir()
+    full = {path.name.removesuffix(".txt"): (path.read_text("utf-8"),) for path in texts}
+    return {name: NOTICES.get(name, ()) + full.get(name, ()) for name in sorted(NOTICES | full)}

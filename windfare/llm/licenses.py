@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import heapq
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from difflib import SequenceMatcher
 from functools import cached_property
-from itertools import takewhile
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import zstandard
@@ -14,20 +16,24 @@ from pyspark.sql import DataFrame
 
 from windfare.llm.expressions import utf8
 from windfare.llm.frames import with_computed
-from windfare.llm.license_texts import CUES, NOTICES
-
-_WORD = re.compile(r"\w+(?:\.\d+)*")
-_LEVEL = 12
-# A template wins a closer look if it saves this share of what it saves on its own wording.
-_LEAST_REDUCTION = 0.25
+from windfare.llm.license_texts import CUES, RESERVED, SPDX_TAG, standard_templates
+from windfare.llm.wording import Comparison, Wording, Words
+
+# Only a thorough search is sure to find the few words of a notice; a quick one finds a full text.
+_THOROUGH_LEVEL, _QUICK_LEVEL = 12, 5
+_LONGEST_THOROUGH_STRIDE = 128
+# A template wins a closer look if it saves this share of what it saves on its own required words.
+_LEAST_REDUCTION = 0.15
+_IDENTIFIER = r"\(*[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?\)*"
+_SPDX_EXPRESSION = re.compile(rf"[ \t]*:[ \t]*({_IDENTIFIER}(?:[ \t]+(?:OR|AND|WITH|or|and|with)[ \t]+{_IDENTIFIER})*)")
 _ADDED = (
-    "licenses array<string>, notices array<struct<"
+    "licenses array<string>, needs_review boolean, notices array<struct<"
     "license:string, start:int, end:int, reduction:double, exact:boolean, differences:array<string>>>"
 )
 
 
 class Notice(NamedTuple):
-    """A confirmed template, at ``start`` to ``end``: words inside the scanner, code points outside."""
+    """A confirmed template, from code point ``start`` to ``end``."""
 
     license: str
     start: int
@@ -37,125 +43,168 @@ class Notice(NamedTuple):
     differences: list[str]
 
 
-def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+def _joined(words: Sequence[str]) -> bytes:
+    return f" {' '.join(filter(None, words))} ".encode()
 
 
-def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
-    raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    parameters = zstandard.ZstdCompressionParameters.from_level(_LEVEL, source_size=4096, min_match=4)
+def _compressor(stride: int, dictionary: bytes = b"") -> zstandard.ZstdCompressor:
+    raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
+    level = _THOROUGH_LEVEL if stride <= _LONGEST_THOROUGH_STRIDE else _QUICK_LEVEL
+    parameters = zstandard.ZstdCompressionParameters.from_level(level, source_size=32 * stride, min_match=4)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
 
 
 class _Template:
-    def __init__(self, name: str, text: str, plain: zstandard.ZstdCompressor) -> None:
-        self.name, self.words = name, _words(text)
-        wording = f" {' '.join(self.words)} ".encode()
-        self.compressor = _compressor(wording)
-        self.best_saving = max(len(plain.compress(wording)) - len(self.compressor.compress(wording)), 1)
+    """Its blocks start every ``stride`` words and are twice as long, so one of them holds any copy of it whole."""
 
-    def compare(self, words: Sequence[str], block: range, reduction: float) -> tuple[int, Notice] | None:
-        """How many words differ where the block comes closest to the template, and the notice that lists them.
+    def __init__(self, name: str, text: str) -> None:
+        self.name, self.wording = name, Wording(text)
+        self.stride = 1 << (len(self.wording.words) * 5 // 4).bit_length()
+        own = _joined(self.wording.required)
+        # On a short notice, one more match to encode costs much of the saving, so both of its forms are offered.
+        self.compressor = _compressor(self.stride, _joined(self.wording.words) + (b"" if self.wording.is_long else own))
+        self.best_saving = max(len(_compressor(self.stride).compress(own)) - len(self.compressor.compress(own)), 1)
 
-        The notice may reach beyond the block.
-        """
-        size = len(self.words)
-        anchor = SequenceMatcher(None, self.words, words[block.start : block.stop], autojunk=False).find_longest_match()
-        aligned = block.start + anchor.b - anchor.a
-        first = max(aligned - size // 4, 0)
-        nearby = words[first : aligned + size + size // 4]
-        runs = SequenceMatcher(None, self.words, nearby, autojunk=False).get_matching_blocks()[:-1]
-        if not runs:
-            return None
-        start, end = first + runs[0].b, first + runs[-1].b + runs[-1].size
-        found = words[start:end]
-        steps = SequenceMatcher(None, self.words, found, autojunk=False).get_opcodes()
-        edits = [(self.words[a:b], found[c:d]) for kind, a, b, c, d in steps if kind != "equal"]
-        differences = [f"{' '.join(expected)} -> {' '.join(seen)}".strip() for expected, seen in edits]
-        distance = sum(max(len(expected), len(seen)) for expected, seen in edits)
-        return distance, Notice(self.name, start, end, reduction, not edits, differences)
+
+class _Candidate(NamedTuple):
+    reduction: float
+    template: _Template
+    block: range
 
 
 class LicenseScanner:
-    """Finds notices whose words equal a template's, or differ in at most a share ``tolerance`` of them.
+    """Finds stretches whose words equal a template's, or differ in at most a share ``tolerance`` of them.
 
-    Case, punctuation, line breaks and comment markers do not count. Every template must hold a cue.
+    Case, punctuation, articles, line breaks and comment markers do not count. ``templates`` are written as
+    ``license_texts`` describes, default to its own, and must each hold a cue.
     """
 
     def __init__(
-        self, notices: Mapping[str, Sequence[str]] = NOTICES, cues: Sequence[str] = CUES, tolerance: float = 0.2
+        self, templates: Mapping[str, Sequence[str]] | None = None, cues: Sequence[str] = CUES, tolerance: float = 0.2
     ) -> None:
-        self.texts = [(name, text) for name in sorted(notices) for text in notices[name]]
+        templates = standard_templates() if templates is None else templates
+        self.texts = [(name, text) for name in sorted(templates) for text in templates[name]]
         self.cues, self.tolerance = [cue.lower() for cue in cues], tolerance
         for name, text in self.texts:
-            if not any(map(self._is_cue, _words(text))):
+            if not self._has_cue(" ".join(Wording(text).required)):
                 raise ValueError(f"a template of {name} holds none of the cues, so it could never be found")
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name not in ("_plain", "_templates")}
 
     @cached_property
-    def _plain(self) -> zstandard.ZstdCompressor:
-        return _compressor()
+    def _templates(self) -> list[_Template]:
+        return sorted((_Template(name, text) for name, text in self.texts), key=attrgetter("stride"))
 
     @cached_property
-    def _templates(self) -> list[_Template]:
-        return [_Template(name, text, self._plain) for name, text in self.texts]
+    def _plain(self) -> dict[int, zstandard.ZstdCompressor]:
+        return {template.stride: _compressor(template.stride) for template in self._templates}
 
-    def _is_cue(self, lowered: str) -> bool:
+    def _has_cue(self, lowered: str) -> bool:
         return any(cue in lowered for cue in self.cues)
 
     def scan(self, text: str) -> list[Notice]:
-        """The notices of a whole text from first to last, none overlapping another."""
-        if not self._is_cue(text.lower()):
+        """The notices of a whole text from first to last. Full texts go first, as they quote shorter notices."""
+        if not self._has_cue(text.lower()):
             return []
-        matches = list(_WORD.finditer(text))
-        words = [match[0].lower() for match in matches]
-        return [
-            notice._replace(start=matches[notice.start].start(), end=matches[notice.end - 1].end())
-            for notice in sorted(self._notices_in(words), key=lambda notice: notice.start)
-        ]
-
-    def _notices_in(self, words: list[str]) -> Iterator[Notice]:
-        """Look around each cue that no notice explains yet. The words of a notice are blanked once it is found."""
-        for at in [at for at, word in enumerate(words) if self._is_cue(word)]:
-            while words[at] and (notice := self._best_around(words, at)):
-                words[notice.start : notice.end] = [""] * (notice.end - notice.start)
-                yield notice
-
-    def _best_around(self, words: list[str], cue_at: int) -> Notice | None:
-        """Rank the templates by the bytes they save on a block of their size around the cue; confirm the winners."""
-        ranked = []
-        for template in self._templates:
-            block = range(max(cue_at - len(template.words), 0), cue_at + len(template.words))
-            data = f" {' '.join(words[block.start : block.stop])} ".encode()
-            saving = len(self._plain.compress(data)) - len(template.compressor.compress(data))
-            ranked.append((saving / template.best_saving, template, block))
-        ranked.sort(key=lambda entry: -entry[0])
-
-        confirmed = []
-        for reduction, template, block in takewhile(lambda entry: entry[0] >= _LEAST_REDUCTION, ranked):
-            compared = template.compare(words, block, min(reduction, 1.0))
-            if compared and compared[0] <= self.tolerance * len(template.words):
-                distance, notice = compared
-                if notice.start <= cue_at < notice.end and all(words[notice.start : notice.end]):
-                    confirmed.append((2 * distance - len(template.words), distance, notice))
-        return min(confirmed)[-1] if confirmed else None
+        words, found = Words(text), []
+        cue_words = set(filter(self._has_cue, set(words.words)))
+        cues = [at for at, word in enumerate(words.words) if word in cue_words]
+        for is_long in (True, False):
+            templates = [template for template in self._templates if template.wording.is_long == is_long]
+            while claimed := list(self._claimed(words, self._ranked(words, cues, templates))):
+                found += claimed
+        notices = filter(None, (_notice(words, *match) for match in found))
+        return sorted(notices, key=attrgetter("start"))
+
+    def _ranked(self, text: Words, cues: Sequence[int], templates: Sequence[_Template]) -> list[_Candidate]:
+        """Compress each block with a cue that is not explained yet, and rank the templates by the bytes they save."""
+        candidates = []
+        for stride, (*alike,) in groupby(templates, attrgetter("stride")):
+            last = max((len(text.words) - 1) // stride - 1, 0)
+            numbers = {min(max(at // stride - back, 0), last) for at in cues if text.words[at] for back in (0, 1)}
+            for block in (range(number * stride, (number + 2) * stride) for number in sorted(numbers)):
+                words = text.words[block.start : block.stop]
+                fitting = [one for one in alike if (1 - self.tolerance) * len(one.wording.required) <= len(words)]
+                data = _joined(words) if fitting else b""
+                size = len(self._plain[stride].compress(data))
+                for template in fitting:
+                    reduction = (size - len(template.compressor.compress(data))) / template.best_saving
+                    if reduction >= _LEAST_REDUCTION:
+                        candidates.append(_Candidate(min(reduction, 1.0), template, block))
+        return sorted(candidates, key=lambda candidate: -candidate.reduction)
+
+    def _claimed(self, text: Words, ranked: Sequence[_Candidate]) -> Iterator[tuple[_Candidate, Comparison]]:
+        """Give each stretch to the winner that agrees with it best. A winner then looks again at what is left.
+
+        Winners may be busy with other stretches of their block, so all look at one before it is taken as changed.
+        """
+        queue, contested = [], set()
+
+        def confirm(rank: int, block: range) -> None:
+            template = ranked[rank].template
+            if comparison := self._confirmed(text, template.wording, block):
+                heapq.heappush(queue, (-comparison.score, comparison.distance, template.name, rank, comparison))
+
+        for rank, candidate in enumerate(ranked):
+            confirm(rank, candidate.block)
+        while queue:
+            *_, rank, comparison = queue[0]
+            stretch = range(comparison.start, comparison.end)
+            is_free = all(text.words[stretch.start : stretch.stop])
+            if is_free and comparison.differences and stretch not in contested:
+                contested.add(stretch)
+                for rival in (rival for rival, candidate in enumerate(ranked) if stretch.start in candidate.block):
+                    confirm(rival, stretch)
+                continue
+            heapq.heappop(queue)
+            if is_free:
+                text.claim(stretch.start, stretch.stop)
+                yield ranked[rank], comparison
+            confirm(rank, ranked[rank].block)
+
+    def _confirmed(self, text: Words, wording: Wording, block: range) -> Comparison | None:
+        allowed, present = self.tolerance * len(wording.required), set(text.words[block.start : block.stop])
+        if sum(word not in present for word in wording.required) > allowed:
+            return None
+        comparison = wording.compare(text, block)
+        return comparison if comparison and comparison.distance <= allowed else None
+
+
+def _notice(text: Words, candidate: _Candidate, comparison: Comparison) -> Notice | None:
+    name, last = candidate.template.name, comparison.end
+    start, end = text.spans[comparison.start][0], text.spans[last - 1][1]
+    if name == SPDX_TAG:
+        if not (expression := _SPDX_EXPRESSION.match(text.text, end)):
+            return None
+        name, end = " ".join(expression[1].split()), expression.end()
+        last = bisect_left(text.spans, (end, 0))
+    added = () if name == RESERVED else text.added_terms(comparison.start, last)
+    differences = [*comparison.differences, *(f"-> {words}" for words in added)]
+    return Notice(name, start, end, candidate.reduction, not differences, differences)
+
+
+def licenses_of(notices: Sequence[Notice]) -> list[str]:
+    """The sorted names of the exact notices. Reserving all rights is no license where a grant goes with it."""
+    grants = [notice for notice in notices if notice.license != RESERVED]
+    return sorted({notice.license for notice in grants or notices if notice.exact})
 
 
 def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:
-    """Add ``licenses``, the sorted names whose wording a text has exactly, and ``notices``, all that was found.
+    """Add each text's ``notices``, the ``licenses`` whose wording it has exactly, and whether it ``needs_review``.
+
+    A notice gives its code point range, the share of the template's possible size reduction it reached, and its
+    differences as ``template words -> text words``. Those include the rest of its sentence if that qualifies
+    the grant, and neighbouring sentences that restrict use. A notice with differences is not among ``licenses``
+    but calls for review. Where templates overlap, that with the most agreeing words wins, then the first by name.
 
-    A notice gives its code point range, the share of the template's possible size reduction it reached,
-    and its differences as ``template words -> text words``; one with differences is for a person to
-    judge and is not among ``licenses``. Where templates overlap, that with the most agreeing words wins,
-    then the first by name. Null and empty texts have neither. Columns of those names are replaced.
-    Each row is scanned on its own, without a shuffle.
+    Each row is scanned on its own and in full however long it is, without a shuffle. Null and empty texts have
+    no notices, columns of the three names are replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scanner or LicenseScanner())
 
-    def scan(data: bytes) -> tuple[list[str], list[Notice]]:
+    def scan(data: bytes) -> tuple[list[str], bool, list[Notice]]:
         notices = shared.value.scan(data.decode(errors="replace"))
-        return sorted({notice.license for notice in notices if notice.exact}), notices
+        return licenses_of(notices), not all(notice.exact for notice in notices), notices
 
     return with_computed(docs, scan, [utf8("text")], _ADDED)
