@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
 from windfare.llm.fingerprints import MinHash, with_fingerprints
@@ -37,6 +40,32 @@ def test_filled_bins_hold_the_low_bits_of_their_least_hash(spark):
         assert int(fingerprint[index + 128], 16) == min(value for value in hashes if value >> 56 == index) & 15
 
 
+def test_empty_bins_copy_the_first_filled_bin_of_their_own_probe_sequence(spark):
+    def hashed(layouts: str, *values: int) -> int:
+        """Spark's 64-bit hash: chained from the seed 42, and signed."""
+        state = 42
+        for layout, value in zip(layouts, values):
+            state = xxh64_intdigest(struct.pack(f"<{layout}", value), state)
+        return state - (state >> 63 << 64)
+
+    words = prose(1, 30).split()
+    runs = spark.createDataFrame([words[at : at + 5] for at in range(26)], list("abcde"))
+    hashes = [row[0] for row in runs.select(F.xxhash64(F.lit(0), *map(F.xxhash64, "abcde"))).collect()]
+    minima = {(value >> 56) + 128: value for value in sorted(hashes, reverse=True)}
+    probes = spark.range(256).select(*(F.pmod(F.hash(F.col("id").cast("int"), F.lit(n)), 256) for n in range(12)))
+    expected = ""
+    for index, sequence in enumerate(probes.collect()):
+        source = next((at for at in sequence if at in minima), min(minima, key=lambda at: hashed("ii", index, at)))
+        expected += f"{minima.get(index, hashed('qi', minima[source], index)) & 15:x}"
+    assert with_fingerprints(documents(spark, [(1, " ".join(words))])).first().fingerprint == expected
+
+
+def test_one_changed_character_hardly_changes_a_text_without_spaces(spark):
+    text, scheme = prose(1, 1000, "山 川 海 風 雨 船 港 波 空 雲 ふ ね").replace(" ", ""), MinHash()
+    prints = (scheme.fingerprint(F.lit(value)) for value in (text, f"{text[:1500]}火{text[1501:]}"))
+    assert spark.range(1).select(scheme.likeness(*prints)).first()[0] > 0.95
+
+
 def test_odd_rows_in_a_plan_without_python_or_shuffle(spark):
     texts = [*ODD_TEXTS, " WORD\n", prose(1, 100_000)]
     docs = with_clashing(documents(spark, [(None, text) for text in texts]), "fingerprint")

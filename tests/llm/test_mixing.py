@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import with_clashing
-from windfare.llm import mixing
+from windfare.llm import mixing, queries
 
 
 def corpus(spark, count: int = 6000):
@@ -37,6 +39,27 @@ def test_sources_reach_their_weights_in_one_shuffled_order(spark):
     assert {(row.doc_id, row.copy) for row in rows} == {(doc, n) for doc, count in copies.items() for n in range(count)}
 
 
+def test_a_whole_table_equals_a_poisson_inversion_in_plain_python(spark, medium_tables):
+    docs, sizes, expected = queries.read_table(spark, medium_tables, "documents").collect(), Counter(), []
+    for doc in docs:
+        sizes[doc.source] += len(doc.text.encode()) + 1
+    weights = {source: queries.SOURCE_WEIGHTS.get(source, 1) for source in sizes}
+    rates = {source: weights[source] / sum(weights.values()) * sizes.total() / sizes[source] for source in sizes}
+    for doc in docs:
+        # Spark chains its hash through the values, from the seed 42.
+        identity = 42
+        for value in (struct.pack("<i", 0), struct.pack("<q", doc.doc_id), doc.text.encode()):
+            identity = xxh64_intdigest(value, identity)
+        draw = (xxh64_intdigest(struct.pack("<Q", identity), 42) >> 11) / 2**53
+        count, probability = 0, math.exp(-rates[doc.source])
+        while (draw := draw - probability) >= 0:
+            expected.append((*doc, count))
+            count += 1
+            probability *= rates[doc.source] / count
+    assert max(rates.values()) > 20 * min(rates.values())
+    assert sorted(row[:-1] for row in queries.mixed_documents(spark, medium_tables).collect()) == sorted(expected)
+
+
 def test_rates_follow_the_temperature_and_unnamed_sources_get_nothing(spark):
     rates = {row.source: row.rate for row in mixing.repetition_rates(corpus(spark, 100)).collect()}
     total = sum(map(math.sqrt, (70, 20, 10)))

@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import edited, prose, with_clashing
-from windfare.llm import bpe
+from tests.llm.test_language import SYLLABLES, labelled
+from windfare.llm import bpe, language, mixing
 from windfare.llm.frames import stored
 
 LAYOUT = "doc_id long, text string, lang string, source string, n_chars long"
 
+pytestmark = pytest.mark.filterwarnings("ignore:.*cannot calibrate")
+
 
 def stage_by_stage(spark, docs) -> list[list]:
     results = []
@@ -47,6 +52,32 @@ def test_a_passage_of_short_words_is_cut_and_a_shared_line_stays(spark):
     assert [row.text for row in rows] == [texts[0], f"{prose(4, 99)}##{line}#"]
 
 
+def test_unlabelled_documents_are_judged_by_a_given_model_or_else_kept(spark):
+    texts = [prose(1, 30, SYLLABLES["north"]), "これは未知の言語です", "12 %"]
+    docs = spark.createDataFrame([(n, text, None, "web", len(text)) for n, text in enumerate(texts)], LAYOUT)
+    model = language.train_language_model(labelled(spark))
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused", model).collect()] == [0]
+    with pytest.warns(UserWarning, match="cannot calibrate"):
+        assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [0, 1]
+
+
+def test_later_stages_take_null_and_empty_texts_on_their_own(spark):
+    rows = [(n, text, None, None, None) for n, text in enumerate([None, "", " "] * 10)]
+    docs = with_clashing(spark.createDataFrame(rows, LAYOUT), "position", "component_id", "n_removed", "shuffle_key")
+    distinct, cut, mixed, encoded = (stage(spark, docs, "unused").collect() for _, stage in corpus_pipeline.STAGES[1:])
+    assert sorted(distinct) == sorted(cut) == docs.collect()
+    assert set(mixed) <= set(cut) and {row.text for row in mixed} == {None, "", " "}
+    assert [(row.position, row.n_tokens) for row in encoded] == list(enumerate([0, 0, 1] * 10))
+
+
+def test_positions_follow_the_shuffle_through_its_files(spark, hints_only):
+    docs = spark.createDataFrame([(n, prose(n, n % 40), "xx", "web", 0) for n in range(300)], LAYOUT)
+    mixed = stored(corpus_pipeline.mix_sources(spark, docs, "unused"), "mixed")
+    encoded = corpus_pipeline.encode_tokens(spark, mixed, "unused").select("position", "doc_id").collect()
+    assert len(mixed.inputFiles()) > 1
+    assert sorted(map(tuple, encoded)) == list(enumerate(row.doc_id for row in mixing.mix_sources(docs).collect()))
+
+
 def test_no_documents_give_no_tokens(spark):
     assert stage_by_stage(spark, spark.createDataFrame([], LAYOUT)) == [[]] * 5
 

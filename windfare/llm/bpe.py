@@ -146,6 +146,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
 
     Every row is encoded in full, repeated rows too, without a shuffle. Null and empty texts have no
     tokens, bytes that are not UTF-8 are read as U+FFFD, and the text of a special token is ordinary text.
+    No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

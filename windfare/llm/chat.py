@@ -147,7 +147,8 @@ def format_conversations(
 
     Null texts, roles and part lists are empty, null parts are skipped, a part without a type is text and
     one of an unknown type is a document. Rows without a ``conv_id`` form one conversation. A null turn
-    comes last, and rows with the same turn are all kept, ordered by role and content. Other columns are ignored.
+    comes last, and rows with the same turn are all kept, ordered by role and content. Other columns are ignored,
+    a text of any length stays whole, and no rows give no rows.
     """
     as_part = F.struct(F.lit("text"), F.col("text"), *[F.lit(None)] * 5)
     rows = turns.select(

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from windfare.functions.values import with_value
 
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces, so each of their characters is a word.
+# The first alternative only gets through plain ASCII words sooner.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+_WORD = rf"[!-~]++(?!\S)|[^\s{_UNSPACED}]+|\S"
 _PROBES = 12
 _HEX_PER_WORD = 8
 
@@ -18,7 +22,8 @@ class MinHash:
     """A fingerprint of ``2 ** bin_bits`` bins that keeps ``kept_bits`` low-order bits of each, as hex text.
 
     Texts are lower-cased and split at white space into shingles of ``shingle_words`` words. A text with
-    fewer words is one shingle, and so is one with none: null, empty and blank texts are all alike.
+    fewer words is one shingle, and so is one with none: null, empty and blank texts are all alike. In
+    scripts that are written without spaces, each character counts as a word.
     """
 
     shingle_words: int = 5
@@ -39,7 +44,7 @@ class MinHash:
         return 4 * _HEX_PER_WORD // self.kept_bits
 
     def fingerprint(self, text: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
+        words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
         hashes = with_value(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes)
         minima = with_value(F.sort_array(hashes), self._bin_minima)
         return with_value(with_value(minima, self._densified), self._packed)
@@ -123,5 +128,8 @@ class MinHash:
 def with_fingerprints(
     docs: DataFrame, scheme: MinHash = MinHash(), text: str = "text", name: str = "fingerprint"
 ) -> DataFrame:
-    """Add or replace the column ``name``: the fingerprint of each row's whole text, never null. No shuffle."""
+    """Add or replace the column ``name``: the fingerprint of each row's whole text, never null.
+
+    There is no shuffle: repeated rows all stay, and no rows give no rows.
+    """
     return docs.withColumn(name, scheme.fingerprint(F.col(text)))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from windfare.operators.keys import numbered
 from windfare.session import scratch_folder, ship_library
 
 BATCH_BYTES = 4 << 20
@@ -117,3 +119,22 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def with_position(rows: DataFrame, name: str = "position") -> DataFrame:
+    """Add or replace each row's place, from 0 without gaps, in the order in which the table was written.
+
+    Spark reads files in any order, but its file names and a row's index in its file tell that order without
+    a shuffle. Rows that do not come straight from Parquet files are numbered as they lie.
+    """
+    row = F.struct(*other_columns(rows, [name])).alias("row")
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = rows.select(row, origin.file_path.alias("file"), origin.row_index.alias("index"))
+    except AnalysisException:
+        return numbered(rows.select(row), name, after=-1).rows.select("row.*", name)
+    # Part numbers outgrow their five digits, so longer names come later. This window has one row per file.
+    first = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
+    files = placed.groupBy("file").agg((F.max("index") + 1).alias("count")).select("file", first.alias("first"))
+    joined = placed.join(stored(files, "file-order"), "file")
+    return joined.select("row.*", (F.col("first") + F.col("index")).alias(name))

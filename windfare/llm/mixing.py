@@ -36,29 +36,34 @@ def poisson_count(draw: Column, least: Column, distribution: Column) -> Column:
 
 
 def repetition_rates(
-    docs: DataFrame, weights: Mapping[str | None, float] | None = None, temperature: float = 2.0, epochs: float = 1.0
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | None = None,
+    temperature: float = 2.0,
+    epochs: float = 1.0,
+    other_weight: float = 0.0,
 ) -> DataFrame:
     """Per source: its ``size``, and the ``rate`` at which to repeat it so that it gets its share of the mix.
 
     A document's size is its UTF-8 bytes plus one for the separator. The mix is ``epochs`` times as
     large as the corpus. Shares follow ``weights``, taken over the sources that occur, and a source
-    that is not named gets none. Without weights they follow ``size ** (1 / temperature)``, which lifts
-    small sources. Null is a source like any other.
+    that is not named has ``other_weight``. Without weights they follow ``size ** (1 / temperature)``,
+    which lifts small sources. Null is a source like any other.
     """
-    if temperature <= 0 or epochs < 0 or any(not 0 <= weight < math.inf for weight in (weights or {}).values()):
+    amounts = epochs, other_weight, *(weights or {}).values()
+    if temperature <= 0 or not all(0 <= amount < math.inf for amount in amounts):
         raise ValueError("temperature must be positive, and epochs and weights must not be negative")
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-    weight = F.pow("size", 1 / temperature) if weights is None else _named_weight(weights)
+    weight = F.pow("size", 1 / temperature) if weights is None else _named_weight(weights, other_weight)
     sources = pinned(docs.groupBy("source").agg(size.alias("size")).withColumn("weight", weight))
     total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
     bytes_per_weight = epochs * total_size / total_weight if total_weight else 0.0
     return sources.select("source", "size", (F.col("weight") * bytes_per_weight / F.col("size")).alias("rate"))
 
 
-def _named_weight(weights: Mapping[str | None, float]) -> Column:
+def _named_weight(weights: Mapping[str | None, float], other: float) -> Column:
     pairs = [F.lit(item) for name, weight in weights.items() if name is not None for item in (name, float(weight))]
     named = F.try_element_at(F.create_map(*pairs), F.col("source")) if pairs else F.lit(None)
-    return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(F.coalesce(named, F.lit(0.0)))
+    return F.when(F.isnull("source"), float(weights.get(None, other))).otherwise(F.coalesce(named, F.lit(float(other))))
 
 
 def mix_sources(
@@ -67,15 +72,16 @@ def mix_sources(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    other_weight: float = 0.0,
 ) -> DataFrame:
     """Repeat each document a Poisson number of times and return all copies in one random order.
 
     The mean is its source's rate from ``repetition_rates``. The draw hashes the seed, ``doc_id`` and
-    text, so it does not depend on partitioning and rows equal in those get the same count. Null and
-    empty texts are mixed like any other. Every column is kept; ``copy`` (from 0) and ``shuffle_key``,
-    by which the result is sorted, replace columns of those names. No documents give no rows.
+    text, so it does not depend on partitioning and rows equal in those get the same count. Null, empty
+    and very long texts are mixed whole like any other. Every column is kept; ``copy`` (from 0) and
+    ``shuffle_key``, by which the result is sorted, replace columns of those names. No documents give no rows.
     """
-    rates = repetition_rates(docs, weights, temperature, epochs)
+    rates = repetition_rates(docs, weights, temperature, epochs, other_weight)
     tables = with_computed(rates, poisson_table, [F.col("rate")], "least int, distribution array<double>")
     # A struct equals another that holds the same nulls, so the null source finds its rate too.
     tables = pinned(tables.select(F.struct("source").alias("key"), "least", "distribution"))

@@ -9,14 +9,17 @@ from windfare.llm import bpe, jaccard, language, licenses, mixing, neighbours, r
 from windfare.llm.expressions import utf8
 from windfare.session import scratch_folder
 
+# The target weights of the sources that a mix favours or holds back; any other has 1.
+SOURCE_WEIGHTS = {"src0": 0.25, "src1": 8, "src2": 4, "src3": 2}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One shuffled epoch in which each source's share follows the square root of its size."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"))
+    """One shuffled epoch in which each source's share of the bytes follows ``SOURCE_WEIGHTS``."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, other_weight=1)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +70,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's licenses, and the notices they rest on."""
-    return licenses.scan_licenses(read_table(spark, folder, "documents")).select("doc_id", "licenses", "notices")
+    """Each document's licenses, whether a person should look at it, and the notices that both rest on."""
+    scanned = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    return scanned.select("doc_id", "licenses", "needs_review", "notices")
 
 
 def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
