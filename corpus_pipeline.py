@@ -3,29 +3,40 @@
 Each stage takes a session, the documents that the stage before it kept and the folder of tables. All but
 the last return the columns they were given. Every result is written to the shared folder before the next
 stage reads it, so a lost executor never costs more than part of one stage.
+
+In every stage, texts of any length are taken whole, further columns pass through whatever their names, and
+no documents give no rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windfare.llm import bpe, jaccard, language, mixing, repeats
-from windfare.llm.frames import applied_to, stored
+from windfare.llm.frames import applied_to, stored, with_position
 from windfare.llm.queries import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model rejects: those without letters, and those it is unsure of.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that the model rejects: those without letters, null ones too, and those it is unsure of.
 
-    The model learns from the labels of these documents; if none has one, all are rejected.
+    Without a trained ``model``, one learns from the labels of these documents. If none has a label, it warns
+    and keeps every document that has a letter.
     """
-    model = language.train_language_model(docs)
+    model = model or language.train_language_model(docs)
     return applied_to(docs, lambda rows: language.identify_languages(rows, model).where("NOT rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
+
+    Documents without words or without an id are like no other and stay. Of rows equal in id and text, one stays.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -46,13 +57,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One shuffled epoch in which each source's share follows the square root of its size. Ids may repeat."""
+    """One shuffled epoch in which each source's share follows the square root of its size. Ids may repeat.
+
+    Null is a source like any other, and null and empty texts count as one byte and are mixed too.
+    """
     return applied_to(docs, mixing.mix_sources, ["doc_id", "text", "source"])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``; null and empty texts have no tokens."""
-    return bpe.encode(docs, bpe.Tokenizer.from_file()).drop("text")
+    """Replace each text by its ``token_ids`` and ``n_tokens``; null and empty texts have no tokens.
+
+    ``position`` is the row's place in the shuffled mix; read the result in that order. The three new columns
+    replace any of the same names.
+    """
+    return bpe.encode(with_position(docs), bpe.Tokenizer.from_file()).drop("text")
 
 
 STAGES = [
@@ -64,9 +82,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; an empty table gives an empty result."""
+def run(spark: SparkSession, sf_dir: str, model: language.LanguageModel | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. With a trained language ``model``, they need no labels."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in (dict(STAGES) | {"language_id": partial(keep_known_languages, model=model)}).items():
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
