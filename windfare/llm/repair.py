@@ -124,14 +124,14 @@ def _with_faults(turns: DataFrame) -> DataFrame:
         firsts = keyed.groupBy("key").agg(F.min("chunk").alias("first_chunk"))
         rows = rows.unionByName(salted_join(keyed, firsts, ["key"], "chunk").drop("key"))
 
-    gathered = rows.repartition("conv_id", "chunk").withColumn("said", said)
-    repeat = F.row_number().over(Window.partitionBy("conv_id", "chunk", "said").orderBy("turn"))
+    copy = F.row_number().over(Window.partitionBy("conv_id", "chunk", "said").orderBy("turn"))
+    gathered = rows.repartition("conv_id", "chunk").withColumn("said", said).withColumn("copy", copy)
     fault = (
         F.when(~F.col("text").rlike(_VISIBLE), BLANK)
-        .when((repeat > 1) | (F.col("chunk") > F.col("first_chunk")), DUPLICATE)
+        .when((F.col("copy") > 1) | (F.col("chunk") > F.col("first_chunk")), DUPLICATE)
         .when(~F.col("text").rlike(_FINISHED), TRUNCATED)
     )
-    return gathered.withColumn("fault", fault).sortWithinPartitions("conv_id", "chunk", *_ORDER)
+    return gathered.withColumn("fault", fault).sortWithinPartitions("conv_id", "chunk", *_ORDER, "copy")
 
 
 class _Block:
