@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windfare import schemas
-from windfare.functions.dates import utc_date
 from windfare.operators.frames import top_row
 
 
@@ -50,8 +49,7 @@ class Dimension:
 
     def day(self) -> Column:
         """The calendar day a row belongs to, null if it is undated."""
-        column = self.table.dated_by or self.moment
-        return F.col(column) if self.table.types[column] == "date" else utc_date(column)
+        return self.table.day()
 
 
 WEATHER = Dimension("weather", schemas.DIM_WEATHER, "weather_key", "zone_id", "reading_time", ("avg_wind_speed",))

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windfare.costing import STANDARD, Costing
+from windfare.costing import STANDARD, Costing, Span
 from windfare.functions.dates import epoch_of_date, within
 from windfare.operators.changes import ACTION, UPDATED, row_changes
 from windfare.operators.dimensions import DIMENSIONS, PRICES, WEATHER, Dimension, Star, first_offered, unseen
@@ -89,8 +89,9 @@ def _plan(landing: Landing, store: Store, dimension: Dimension, run_date: date,
     ledger, stored = Ledger.read(store, dimension), store.read(dimension.table)
     ranges = (F.col(dimension.key).between(keys[0], keys[-1]) for keys in ledger.loads.get(run_date, ()))
     is_removed = reduce(or_, ranges, F.lit(False))
-    removed = pinned(stored.where(is_removed))
     reach = _RIVAL_DAYS.get(dimension)
+    own_day = None if reach is None else [Span(run_date, run_date)]
+    removed = pinned(store.read(dimension.table, own_day).where(is_removed))
     rivals = [day for day in ledger.loads if day != run_date and (reach is None or abs(day - run_date).days <= reach)]
     if not rivals or removed.isEmpty():
         return _Reversal(dimension, is_removed, removed, removed.limit(0))

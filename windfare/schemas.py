@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from windfare.costing import Span
+from windfare.functions.dates import during, utc_date, within
 
 # Numbers are declared as text and converted one by one, so a bad value costs only itself.
 WIND_DOCUMENT = "struct<hours: array<struct<time: string, windSpeed: map<string, string>>>>"
@@ -16,7 +24,7 @@ ANY_DOCUMENT = "map<string, variant>"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and column types. ``dated_by`` is the date column its folders follow."""
+    """A table's name and column types. ``dated_by`` is the date or instant that its folders follow."""
 
     name: str
     types: Mapping[str, str]
@@ -30,6 +38,20 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    @property
+    def is_dated_by_day(self) -> bool:
+        return self.types.get(self.dated_by) == "date"
+
+    def day(self) -> Column:
+        """The calendar day that a row belongs to, in UTC for an instant; null if it is undated."""
+        return F.col(self.dated_by) if self.is_dated_by_day else utc_date(self.dated_by)
+
+    def lies_in(self, spans: Sequence[Span]) -> Column:
+        """Whether that day lies in any of the spans, as comparisons that reach the scan."""
+        if self.is_dated_by_day:
+            return within(self.dated_by, spans)
+        return reduce(or_, (during(self.dated_by, span) for span in spans), F.lit(False))
+
     def without(self, column: str) -> Table:
         return replace(self, types={name: kind for name, kind in self.types.items() if name != column})
 
@@ -95,6 +117,7 @@ DIM_PRICES = table(
 )
 DIM_RATES = table(
     "dim_currency_rates",
+    dated_by="time_last_update_utc",
     currency_key="bigint",
     home_code="string",
     base_code="string",

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from windfare.costing import Span
-from windfare.functions.dates import within
 from windfare.operators.changes import ACTION, DELETED, INSERTED, UPDATED
 from windfare.operators.frames import having, stacked
 from windfare.schemas import Table
@@ -102,7 +101,7 @@ class DatabaseStore:
             others = (column for column in table.columns if column not in texts)
             typed = typed.select(*others, F.inline(F.array(F.struct(*texts)))).select(*table.columns)
         rows = having(typed, only)
-        return rows if spans is None else rows.where(within(table.dated_by, spans))
+        return rows if spans is None else rows.where(table.lies_in(spans))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Columns that the database's table has beyond those of ``table`` get its defaults, such as new keys."""

@@ -60,7 +60,7 @@ def costed_star(store: Store, costing: Costing, wind_spans: Sequence[Span] | Non
     return Star(
         store.read(WEATHER.table, [costing.span] if wind_spans is None else wind_spans),
         store.read(PRICES.table, [costing.span], {"series": costing.series}),
-        store.read(RATES.table, only={"home_code": costing.home_code}),
+        store.read(RATES.table, [costing.span], {"home_code": costing.home_code}),
     )
 
 
@@ -68,8 +68,8 @@ def costed_star(store: Store, costing: Costing, wind_spans: Sequence[Span] | Non
 class ParquetStore:
     """Plain Parquet tables under ``root``.
 
-    Dated tables get a folder per month, or per day with ``by_day``. ``opening`` names read-only
-    rows that a table starts with, so a store can continue from an export without copying it.
+    Dated tables get a folder per month, or with ``by_day`` one per value of their date column. ``opening``
+    names read-only rows that a table starts with, so a store can continue from an export without copying it.
     A rewrite goes to ``<table>_v1``, ``<table>_v2`` and so on, and takes effect once it is
     committed; earlier editions are never read again and may be expired. Single folders are
     replaced through a journal, so no write that stops halfway costs a stored row.
@@ -89,9 +89,9 @@ class ParquetStore:
     ) -> DataFrame:
         edition = self._edition(table)
         folder = self._edition_folder(table, edition)
-        paths = [self.opening[table.name]] if edition == 0 and table.name in self.opening else []
-        paths += [folder] if files.exists(self.spark, folder) else []
-        parts = [self._scan(table, path, spans) for path in paths]
+        scans = [self._files(table, self.opening[table.name])] if edition == 0 and table.name in self.opening else []
+        scans += [self._own_rows(table, folder)] if files.exists(self.spark, folder) else []
+        parts = [self._narrowed(table, rows, spans) for rows in scans]
         return having(stacked(parts), only) if parts else files.no_rows(self.spark, table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -133,10 +133,10 @@ class ParquetStore:
         elif not files.exists(self.spark, folder):
             self.append(table, added)
         else:
-            by_day, day = self._has_day_folders(table, folder), F.col(table.dated_by)
+            by_day, day = self._has_day_folders(table, folder), table.day()
             column, period = (table.dated_by, day) if by_day else (_MONTH, month_start(day))
-            periods = folder_values(removed.select(day).union(added.select(day)), period)
-            held = self._with_folder_column(table, folder)
+            periods = folder_values(removed.select(table.dated_by).union(added.select(table.dated_by)), period)
+            held = self._own_rows(table, folder)
             held = held.where(folder_value(F.col(column) if column in held.columns else period).isin(periods))
             Folders(self.spark, folder).replace(self._arranged(table, exchanged(held), by_day), column, periods)
 
@@ -150,18 +150,21 @@ class ParquetStore:
 
     def _has_day_folders(self, table: Table, folder: str) -> bool:
         """A table keeps the layout it was first written with."""
-        if table.dated_by is None or files.has_match(self.spark, f"{folder}/{_MONTH}=*"):
+        if not table.is_dated_by_day or files.has_match(self.spark, f"{folder}/{_MONTH}=*"):
             return False
         return self.by_day or files.has_match(self.spark, f"{folder}/{table.dated_by}=*")
 
-    def _with_folder_column(self, table: Table, path: str) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(path)
-        return Folders(self.spark, path).completed(rows) if table.dated_by else rows
+    def _files(self, table: Table, path: str) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(path)
 
-    def _scan(self, table: Table, path: str, spans: Sequence[Span] | None) -> DataFrame:
-        rows = self._with_folder_column(table, path)
+    def _own_rows(self, table: Table, folder: str) -> DataFrame:
+        rows = self._files(table, folder)
+        return Folders(self.spark, folder).completed(rows) if table.dated_by else rows
+
+    @staticmethod
+    def _narrowed(table: Table, rows: DataFrame, spans: Sequence[Span] | None) -> DataFrame:
         if spans is not None:
-            rows = rows.where(within(table.dated_by, spans))
+            rows = rows.where(table.lies_in(spans))
             if _MONTH in rows.columns:
                 rows = rows.where(within(_MONTH, [Span(first.replace(day=1), last) for first, last in spans]))
         return rows.select(*table.columns)
@@ -170,6 +173,7 @@ class ParquetStore:
         rows = rows.select(*table.columns)
         if table.dated_by is None:
             return rows.write
+        by_day = by_day and table.is_dated_by_day
         return self._arranged(table, rows, by_day).write.partitionBy(table.dated_by if by_day else _MONTH)
 
     @staticmethod
@@ -177,7 +181,7 @@ class ParquetStore:
         """Rebalancing gathers a month's rows into few files but still splits a large month."""
         if by_day:
             return files.in_runs_of_days(rows, table.dated_by, table.columns[0])
-        months = rows.withColumn(_MONTH, month_start(table.dated_by)).hint("rebalance", _MONTH)
+        months = rows.withColumn(_MONTH, month_start(table.day())).hint("rebalance", _MONTH)
         return months.sortWithinPartitions(_MONTH, table.dated_by)
 
 
