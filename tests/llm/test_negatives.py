@@ -85,7 +85,7 @@ def test_both_ends_of_the_band_count(spark):
 
 def test_odd_rows(spark):
     usable = [(0, [1.0, 2.0], 0), (1, [1.0, 1.0], 0), (2, [], 0), (3, [2.0], 1), (4, [0.0, 0.0], 1)]
-    usable += [(2**62, [1e6, 1.0, 1.0], 1), (2**62 + 1, [9e5], 1), (2**62 + 3, [8e5], 2)]
+    usable += [(2**62, [1e6, 1.0, 1.0], 1), (2**62 + 1, [9e5], 1), (2**62 + 3, [8e5], 2), (5, [0.0, 2e7], 2)]
     unusable = [(10, None, 0), (12, [1.0, None], 0), (14, [math.nan], 1), (16, [-math.inf], 1), (18, [2.0], None)]
     repeated = [usable[0], (3, [1.9], 1), (None, [2.5], 1)]
     vectors = with_clashing(spark.createDataFrame(usable + unusable + repeated, LAYOUT), "is_anchor", "pool", "score")

@@ -159,11 +159,12 @@ class _Code:
     @classmethod
     def fitting(cls, rows: DataFrame, scale: float) -> _Code:
         extent = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-        width, extreme = rows.agg(F.max(F.size("embedding")), F.max(extent)).first()
-        width, largest = width or 1, math.ceil(min((extreme or 0) * abs(scale), _SCORE_LIMIT)) + 1
-        if width * largest**2 >= _SCORE_LIMIT:
-            raise ValueError(f"with a component of size {extreme} scores could overflow; choose a smaller scale")
-        return cls(scale, width, np.min_scalar_type(-largest), np.min_scalar_type(-width * largest**2))
+        bounds = F.size("embedding"), extent, F.when(F.col("is_anchor"), extent)
+        width, *extremes = (bound or 1 for bound in rows.agg(*map(F.max, bounds)).first())
+        largest, largest_of_anchor = (math.ceil(min(extreme * abs(scale), _SCORE_LIMIT)) + 1 for extreme in extremes)
+        if (highest_score := width * largest * largest_of_anchor) >= _SCORE_LIMIT:
+            raise ValueError(f"with a component of size {extremes[0]} scores could overflow; choose a smaller scale")
+        return cls(scale, width, np.min_scalar_type(-largest), np.min_scalar_type(-highest_score))
 
     def pack(self, embedding: list[float]) -> tuple[bytes]:
         vector = np.zeros(self.width, self.stored_as)
