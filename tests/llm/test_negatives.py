@@ -63,14 +63,14 @@ def test_triples_equal_brute_force_with_ties_a_hot_label_and_a_crowd(spark, size
     assert len(expected) > 300 and mined(spark.createDataFrame(rows, LAYOUT), 10, **sizes) == expected
 
 
-def test_no_task_holds_a_whole_label_or_all_its_anchors(spark, monkeypatch):
-    map_sorted, largest = negatives.map_sorted, []
+def test_no_cell_holds_a_whole_label_or_all_its_anchors(spark, monkeypatch):
+    map_partitions, largest = negatives.map_partitions, []
 
-    def watched(cells, key, *rest):
-        largest.append(cells.groupBy(*key).count().agg(F.max("count")).first()[0])
-        return map_sorted(cells, key, *rest)
+    def watched(cells, *rest):
+        largest.append(cells.groupBy("pool", "block", "share").count().agg(F.max("count")).first()[0])
+        return map_partitions(cells, *rest)
 
-    monkeypatch.setattr(negatives, "map_sorted", watched)
+    monkeypatch.setattr(negatives, "map_partitions", watched)
     vectors = spark.range(1200).selectExpr("id AS vec_id", "array(1.0D, 1.0D) AS embedding", "'one' AS label")
     assert mined(vectors, 4, block_values=200, anchors_per_task=50) == []
     assert len(largest) == 2 and max(largest) < 220

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windfare.llm.expressions import hashed_below
-from windfare.llm.frames import map_sorted, stored, with_computed
+from windfare.llm.frames import map_partitions, stored, with_computed
 from windfare.operators.frames import top_row
 from windfare.operators.skew import salted_join
 from windfare.session import pinned, task_count
@@ -70,9 +70,9 @@ class SortedLists:
             scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), anchor).astype(np.int64)
             for number, floor in floors.items():
                 inside = (scores >= floor) & (scores <= windows[number][1])
-                best[number] = _highest(*map(np.concatenate, zip(best[number], (rows[inside], scores[inside]))), k)
-                if len(best[number][1]) == k:
-                    floors[number] = int(best[number][1][-1])
+                if inside.any():
+                    best[number] = _highest(*map(np.concatenate, zip(best[number], (rows[inside], scores[inside]))), k)
+                    floors[number] = int(best[number][1][-1]) if len(best[number][1]) == k else floor
             # A row not met yet may equal the threshold and win a tie, so a window stays open on equality.
             threshold = int(self.vectors[read[:, -1], dimensions] @ anchor[dimensions])
             floors = {number: floor for number, floor in floors.items() if floor <= threshold}
@@ -195,8 +195,12 @@ class _Grid:
 
         placed = sized.withColumn("block", places("blocks", ~F.col("is_anchor")))
         placed = placed.withColumn("share", places("shares", F.col("is_anchor")))
-        cells = placed.select(*_CELL, "is_anchor", "vec_id", "label", "vector", "pairs")
-        hits = map_sorted(cells, _CELL, ["is_anchor", "vec_id"], partial(self._scan, k, band), _HITS, self.tasks)
+        # A pool's cells take the tasks in turn; hashing them would give some tasks several and others none.
+        turn = hashed_below(self.tasks, "pool") + F.col("block") * F.col("shares") + F.col("share")
+        dealt = placed.repartitionById(self.tasks, (turn % self.tasks).cast("int"))
+        order = [*_CELL, "is_anchor", "vec_id"]
+        cells = dealt.select(*order, "label", "vector", "pairs").sortWithinPartitions(*order)
+        hits = map_partitions(cells, partial(self._scan, k, band), _HITS)
         rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id"))
         return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
