@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from dataclasses import dataclass
 from datetime import date
@@ -258,6 +259,14 @@ def test_a_merge_that_stopped_with_its_month_deleted_loses_no_row(spark, store):
         assert values(rows, "price") == [(62.0,), (63.0,), (64.0,)]
 
 
+def test_the_series_is_found_in_responses_to_other_requests_even_when_escaped(spark, store):
+    named, escaped = (json.dumps(price_list((f"2025-06-0{day}", day))) for day in (2, 3))
+    bodies = [named, escaped.replace("RBRTE", "\\u0052BRTE"), named.replace("RBRTE", "GAS")]
+    fetches = payloads(spark, PRICE_FEED, bodies).replace("RBRTE", "GAS", "series")
+    appended = loads.append_history(HandLanding(spark, {PRICE_FEED.name: fetches}), store, PRICES)
+    assert values(appended, "series", "price") == [("RBRTE", 2.0), ("RBRTE", 3.0)]
+
+
 def test_a_daily_load_knows_stored_hours_at_the_farthest_offsets(spark, zones, store):
     hours = [hour("2025-06-02T00:00:00+18:00", a=1), hour("2025-06-02T23:59:59-18:00", a=2)]
     landing = HandLanding(spark, {WIND_FEED.name: payloads(spark, WIND_FEED, [{"hours": hours}])})

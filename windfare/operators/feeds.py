@@ -64,6 +64,14 @@ def daily_prices(payloads: DataFrame) -> DataFrame:
     return price_records(payloads).dropna(subset=["price_date", "price"]).drop("period_text", "value_text")
 
 
+def may_quote(series: str) -> Column:
+    """Whether a price response can hold that series: it was asked for, is named, or might be under JSON escapes.
+
+    A search of the text is far cheaper than parsing the responses of all other series.
+    """
+    return (F.col("series") == series) | F.col("body").contains(series) | F.col("body").contains("\\")
+
+
 def prices_of(prices: DataFrame, series: str, span: Span) -> DataFrame:
     return prices.where((F.col("series") == series) & within("price_date", [span]))
 

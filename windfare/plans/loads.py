@@ -78,9 +78,9 @@ def run_transformation(landing: Landing, store: Store, costing: Costing = STANDA
 
 def append_history(landing: Landing, store: Store, dimension: Dimension, costing: Costing = STANDARD) -> DataFrame:
     """One dimension's part of the history load. Returns the rows it appended."""
-    records = clean(landing.payloads(FEED_OF[dimension]), dimension, costing)
+    records = _wanted_records(landing.payloads(FEED_OF[dimension]), dimension, costing)
     if dimension is PRICES:
-        records = feeds.prices_of(records, costing.series, Span(costing.start, date.max))
+        records = records.where(dimension.day() >= costing.start)
     keyed = _keyed(store, dimension, lambda: _new_offers(store, dimension, _parsed_once(records), costing))
     append_keyed(store, dimension, keyed)
     return keyed.rows
@@ -144,10 +144,15 @@ def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Cost
 
 def run_day_records(payloads: DataFrame, dimension: Dimension, costing: Costing) -> DataFrame:
     """The records a daily load takes: wind and prices dated their own run date, and any snapshot."""
-    if dimension is RATES:
+    records = _wanted_records(payloads, dimension, costing)
+    return records if dimension is RATES else records.where(dimension.day() == F.col("run_date"))
+
+
+def _wanted_records(payloads: DataFrame, dimension: Dimension, costing: Costing) -> DataFrame:
+    """The complete records; of the prices, only those of the costing's series."""
+    if dimension is not PRICES:
         return clean(payloads, dimension, costing)
-    records = clean(payloads, dimension, costing).where(dimension.day() == F.col("run_date"))
-    return records.where(F.col("series") == costing.series) if dimension is PRICES else records
+    return clean(payloads.where(feeds.may_quote(costing.series)), PRICES).where(F.col("series") == costing.series)
 
 
 def _write_dimensions[R](store: Store, costing: Costing, append: Callable[[Dimension], R]) -> list[R]:

@@ -23,7 +23,7 @@ from windfare.sources.folders import Folders
 from windfare.sources.tables import Tables
 
 # Compressed response text is slow to parse for its size: this much is worth a task of its own.
-_BYTES_WORTH_A_TASK = 512 << 10
+_BYTES_WORTH_A_TASK = 256 << 10
 _BYTES_PER_SPLIT = 128 << 20
 
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
