@@ -15,7 +15,7 @@ from windfare.operators.feeds import prices_of
 from windfare.operators.frames import stacked
 from windfare.schemas import table
 from windfare.streaming.job import StreamJob
-from windfare.streaming.tables import week_of
+from windfare.streaming.tables import summed_once, week_of
 
 QUOTES = table(
     "quotes",
@@ -33,6 +33,7 @@ LIVE_FACT = table(
     total_cost_usd="double",
     weather_impact_score="int",
     wind_hundredths="double",
+    last_batch="bigint",
 )
 
 
@@ -43,11 +44,12 @@ def _quote(*fields: str) -> Column:
 class LiveCostFact(StreamJob):
     """Costs per zone and observed day; a late row of any feed corrects the days it belongs to.
 
-    A fact row carries the count and sum of its readings, so it can be recosted without them. The
-    quotes have at most one row per day of the costing's calendar, so they are collected once a batch and broadcast.
+    A fact row carries the count and sum of its readings, so it can be recosted without them, and the job needs
+    no other state. The quotes have at most one row per calendar day; they are collected once a batch and broadcast.
     """
 
     inputs = (schemas.STORED_WEATHER, schemas.STORED_PRICES, schemas.STORED_RATES)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
@@ -70,9 +72,11 @@ class LiveCostFact(StreamJob):
         rate_rows = rates.where(wanted).select(
             utc_date("time_last_update_utc").alias("date"), "time_last_update_utc", "currency_key", "usd_rate"
         )
-        # One aggregation holds all three feeds. Only wind has a zone, and only rates have an instant.
-        groups = stacked([wind_rows, price_rows, rate_rows]).groupBy(*ZONE_DAY, "time_last_update_utc")
-        return groups.agg(
+        return stacked([wind_rows, price_rows, rate_rows])
+
+    def reduced(self, batch: DataFrame) -> DataFrame:
+        """One aggregation holds all three feeds. Only wind has a zone, and only rates have an instant."""
+        return batch.groupBy(*ZONE_DAY, "time_last_update_utc").agg(
             F.sum("readings").alias("readings"),
             F.sum("wind_hundredths").alias("wind_hundredths"),
             F.min("brent_key").alias("brent_key"),
@@ -86,8 +90,10 @@ class LiveCostFact(StreamJob):
         days = self.spark.createDataFrame(collected)
         weeks = sorted(set(collected["stale_week"].drop_null().to_pylist()))
         observed = batch.join(self.zones, "zone_id", "left_semi").select(*ZONE_DAY, "readings", "wind_hundredths")
+        known = stacked([self.fact.read(weeks), observed]).groupBy(*ZONE_DAY)
+        totals = known.agg(*summed_once(batch_id, "readings", "wind_hundredths"))
         # The fact goes first, so that a repeated batch still sees which quotes changed.
-        self.fact.replace(self._costed(self.fact.merged(observed, weeks), days), weeks)
+        self.fact.replace(self._costed(totals, days), weeks)
         if any(collected["is_requoted"].to_pylist()):
             self.quotes.replace(days)
 
@@ -122,4 +128,4 @@ class LiveCostFact(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.fact.read().drop("wind_hundredths")
+        return self.fact.read().drop("wind_hundredths", "last_batch")

@@ -16,10 +16,10 @@ from windfare.streaming.tables import SinkTable
 class StreamJob(ABC):
     """A stream and the tables it maintains, all under ``folder``.
 
-    Running totals live in Spark's state store, without a watermark, since every late row counts; a
-    batch then holds the new totals of the keys it touched. Spark replays a batch that was cut short with
-    the same rows, ``apply`` writes repeatably, and a table's folders are replaced all or nothing. So a
-    job started again on the same folder neither loses nor repeats a row.
+    Every late row counts, so there is no watermark. Running totals live in Spark's state store, unless the
+    job's table holds them anyway. Spark replays a batch that was cut short with the same rows, ``apply``
+    writes repeatably, and a table's folders are replaced all or nothing. So a job started again on the
+    same folder neither loses nor repeats a row.
     """
 
     inputs: tuple[Table, ...]

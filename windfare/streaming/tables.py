@@ -31,6 +31,19 @@ def zone_part() -> Column:
     return F.pmod(F.xxhash64("zone_id"), F.lit(ZONE_PARTS))
 
 
+def summed_once(batch_id: int, *names: str) -> list[Column]:
+    """Aggregates that add a batch's rows to stored ones, and note the batch in their ``last_batch``.
+
+    A stored row that has this batch noted already is left as it is, so a repeated batch counts nothing twice.
+    """
+
+    def total(name: str) -> Column:
+        stored = F.sum(F.when(F.isnotnull("last_batch"), F.col(name)))
+        return F.when(F.max("last_batch") == batch_id, stored).otherwise(F.sum(name)).alias(name)
+
+    return [*map(total, names), F.max(F.coalesce("last_batch", F.lit(batch_id))).alias("last_batch")]
+
+
 @dataclass(frozen=True, eq=False)
 class SinkTable:
     """A plain Parquet table with a folder per value of ``part``, of which a batch rewrites only those it touches.

@@ -19,7 +19,7 @@ from windfare.operators.zones import basin_or_unknown
 from windfare.schemas import table
 from windfare.sources.store import ParquetStore
 from windfare.streaming.job import StreamJob
-from windfare.streaming.tables import DistinctTable, IntervalTable, week_of
+from windfare.streaming.tables import DistinctTable, IntervalTable, summed_once, week_of
 
 READINGS = table(
     "readings",
@@ -225,17 +225,12 @@ class GaleEpisodes(StreamJob):
         return severe.select(*WEATHER.natural_key, "avg_wind_speed")
 
     def reduced(self, batch: DataFrame) -> DataFrame:
-        summaries = F.count("*").alias("arriving"), F.max("avg_wind_speed").alias("peak_wind")
+        summaries = F.count("*").alias("readings"), F.max("avg_wind_speed").alias("peak_wind")
         return short_intervals(batch, "reading_time", self.gap, *summaries)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         near = self.episodes.near(batch, self.gap)
-        uncounted = F.when(F.max("last_batch") == batch_id, 0).otherwise(F.zeroifnull(F.sum("arriving")))
-        merges = (
-            (F.zeroifnull(F.sum("readings")) + uncounted).alias("readings"),
-            F.max("peak_wind").alias("peak_wind"),
-            F.max(F.coalesce("last_batch", F.lit(batch_id))).alias("last_batch"),
-        )
+        merges = *summed_once(batch_id, "readings"), F.max("peak_wind").alias("peak_wind")
         self.episodes.revise(near, merged_intervals(stacked([near, batch]), self.gap, *merges))
 
     def result(self) -> DataFrame:
