@@ -37,7 +37,8 @@ def readings(spark, rows):
     return frame(spark, schemas.DIM_WEATHER, [(key, *row, row[1].date()) for key, row in enumerate(moments, 1)])
 
 
-def test_storms_equal_a_flood_fill_across_many_tiles(spark):
+@pytest.mark.parametrize(("tile_days", "tile_degrees"), [(1, 1), (4, 2), (64, 32)])
+def test_storms_equal_a_flood_fill_across_many_tiles(spark, tile_days, tile_degrees):
     chance = random.Random(6)
     cells = list(product(range(-2, 3), (-180, -1, 0, 1, 2, 179)))
     stormy = {(day, *cell) for day in range(30) for cell in cells if chance.random() < 0.1}
@@ -59,7 +60,7 @@ def test_storms_equal_a_flood_fill_across_many_tiles(spark):
     zones = frame(spark, schemas.SEA_ZONES, centres)
     gales = [(cells.index((lat, lng)), 24 * day, 20.01) for day, lat, lng in stormy]
     weather = readings(spark, [*gales, (0, 24 * 40, 20.0)])
-    assert values(storm_cells(weather, zones, tile_days=4, tile_degrees=2)) == sorted(expected)
+    assert values(storm_cells(weather, zones, tile_days=tile_days, tile_degrees=tile_degrees)) == sorted(expected)
 
 
 def test_weibull_fits_maximise_the_likelihood(spark):

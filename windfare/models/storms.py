@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,66 +38,62 @@ def _place(node: str, *names: str) -> list[Column]:
 
 
 def storm_cells(
-    weather: DataFrame, zones: DataFrame, costing: Costing = STANDARD, tile_days: int = 32, tile_degrees: int = 32
+    weather: DataFrame, zones: DataFrame, costing: Costing = STANDARD, tile_days: int = 64, tile_degrees: int = 32
 ) -> DataFrame:
     """Each stormy cell-day with the first member and the size of its storm.
 
-    Patches are joined within tiles of days, latitude and longitude, so a task never sees more than one
-    tile holds. The few links across seams then join the patches of different tiles, by connected components.
+    Patches are found within tiles of days, latitude and longitude, so a task never sees more than one tile holds.
+    A cell-day on a tile's lower edge is also a guest of the tiles before it, which puts any two that touch in one
+    tile without listing their links. The few guests then join the patches of different tiles, by connected components.
     """
-
-    def tile(node: str) -> Column:
-        lat, lng = (_coordinate(node, shift) for shift in (_BITS, 0))
-        return F.array(F.floor(_day(node) / tile_days), F.floor(lat / tile_degrees), F.floor(lng / tile_degrees))
-
     stormy = daily_wind(weather).where(F.col("wind") > costing.severe_wind).join(zone_cells(zones), "zone_id")
     node = (
         F.shiftleft(F.unix_date("date").cast("bigint"), 2 * _BITS)
         + F.shiftleft(F.col("cell_lat") + _MARGIN, _BITS)
         + (F.col("cell_lng") + _MARGIN)
     )
-    nodes = pinned(stormy.select(node.alias("node")).distinct())
-
-    forwards = F.explode(F.lit([step for step in _STEPS if step > 0]))
-    links = pinned(
-        nodes.select(F.col("node").alias("a"), forwards.alias("step"))
-        .select("a", (F.col("a") + F.col("step")).alias("b"))
-        .join(nodes.withColumnRenamed("node", "b"), "b", "left_semi")
-    )
-    inside = tile("a") == tile("b")
-    patches = pinned(_lowest_linked(links.where(inside).select(tile("a").alias("tile"), "a", "b")))
-    seams = _renamed(_renamed(links.where(~inside), "a", patches), "b", patches)
-    storms = connected_components(seams).toDF("member", "lowest")
-
-    # A patch is no larger than a tile, but a storm may be, so sizes are summed by patch and joined by patch.
-    members = pinned(_renamed(nodes.withColumn("patch", F.col("node")), "patch", patches))
-    counted = _renamed(members.groupBy("patch").count().withColumn("origin", F.col("patch")), "origin", storms)
+    patches = pinned(_patches(_tiled(stormy.select(node.alias("node")).distinct(), tile_days, tile_degrees)))
+    members, guests = patches.where("NOT is_guest").select("node", "patch"), patches.where("is_guest")
+    seams = guests.select("node", F.col("patch").alias("host")).join(members, "node").select("host", "patch")
+    origins = connected_components(seams).toDF("patch", "origin")
+
+    # A patch is no larger than a few tiles, but a storm may be, so sizes are summed by patch and joined by patch.
+    counted = members.groupBy("patch").count().join(origins, "patch", "left")
+    counted = counted.withColumn("origin", F.coalesce("origin", "patch"))
     sizes = counted.groupBy("origin").agg(F.sum("count").alias("storm_size"))
-    return members.join(salted_join(counted, sizes, ["origin"], "patch"), "patch").select(
+    return members.join(salted_join(counted, sizes, ["origin"], "patch", like=origins), "patch").select(
         *_place("node", "date", "cell_lat", "cell_lng"),
         *_place("origin", "origin_date", "origin_lat", "origin_lng"),
         "storm_size",
     )
 
 
-def _renamed(rows: DataFrame, column: str, joined: DataFrame) -> DataFrame:
-    lookup = joined.withColumnRenamed("member", column)
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("lowest", column)).drop("lowest")
+def _tiled(nodes: DataFrame, tile_days: int, tile_degrees: int) -> DataFrame:
+    """Each node in its own ``tile``, and as a guest in every other that lies one step back along some axes."""
+    axes = [(_day("node"), tile_days), *((_coordinate("node", shift), tile_degrees) for shift in (_BITS, 0))]
+    own = F.array(*(F.floor(value / size) for value, size in axes))
+    for number, (value, size) in enumerate(axes):
+        nodes = nodes.withColumn(f"axis_{number}", F.explode(F.sequence(F.floor((value - 1) / size), own[number])))
+    tile = F.array(*nodes.columns[1:])
+    return nodes.select(tile.alias("tile"), "node", (tile != own).alias("is_guest"))
 
 
-def _lowest_linked(links: DataFrame) -> DataFrame:
-    """Within each tile, the lowest node that every linked node is connected to."""
+def _patches(tiled: DataFrame) -> DataFrame:
+    """Each node's ``patch``: the lowest node that it is connected to within the tile."""
 
-    def connect(tile: pd.DataFrame) -> pd.DataFrame:
-        names, ends = np.unique(tile[["a", "b"]].to_numpy(), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(names))
+    def connect(tile: pa.Table) -> pa.Table:
+        tile = tile.select(["node", "is_guest"]).sort_by("node")
+        nodes = tile["node"].to_numpy()
+        ahead = nodes[:, None] + [step for step in _STEPS if step > 0]
+        places = np.searchsorted(nodes[:-1], ahead)
+        touch = nodes[places] == ahead
+        ends, root = np.column_stack([touch.nonzero()[0], places[touch]]), np.arange(len(nodes))
         while len(ends):
             np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
             while not np.array_equal(root, root[root]):
                 root = root[root]
             ends = root[ends]
             ends = ends[ends[:, 0] != ends[:, 1]]
-        return pd.DataFrame({"member": names, "lowest": names[root]})
+        return tile.append_column("patch", pa.array(nodes[root]))
 
-    return links.groupBy("tile").applyInPandas(connect, "member bigint, lowest bigint")
+    return tiled.groupBy("tile").applyInArrow(connect, "node bigint, is_guest boolean, patch bigint")
