@@ -15,6 +15,7 @@ from tests.comparing import answer, assert_same
 from tests.failures import stopping_between_delete_and_rename
 from tests.rows import arrow, at, frame, values
 from windfare import schemas
+from windfare.sources.folders import Folders
 from windfare.sources.tables import Tables
 from windfare.streaming import duckdb_sql as sql
 from windfare.streaming import queries
@@ -75,6 +76,34 @@ def deliver(folder, layout, part: str, rows: list[tuple]) -> str:
     return awkward.write(folder, {layout.name: arrow(layout, rows)}, part)
 
 
+@pytest.mark.parametrize("unwritten", ["fact", "quotes"])
+def test_late_quotes_reach_the_fact_whichever_table_a_stop_left_unwritten(
+    spark, awkward_tables, tmp_path, monkeypatch, unwritten
+):
+    def failing(folders, *arguments):
+        if folders.path.endswith(unwritten):
+            raise ConnectionError("lost")
+        replace(folders, *arguments)
+
+    def run():
+        return job.catch_up(*map(Tables(spark, str(tmp_path / "in")).stream, job.inputs))
+
+    job, replace = LiveCostFact(spark, str(tmp_path / "job"), Tables(spark, awkward_tables).zones), Folders.replace
+    quotes = {layout.name: awkward.tables()[layout.name] for layout in job.inputs}
+    wind = quotes.pop(schemas.STORED_WEATHER.name)
+    no_quotes = {name: rows[:0] for name, rows in quotes.items()}
+    zones = {schemas.SEA_ZONES.name: awkward.tables()[schemas.SEA_ZONES.name]}
+    awkward.write(tmp_path / "in", {**zones, **no_quotes, schemas.STORED_WEATHER.name: wind[::2]}, "wind")
+    run()
+    arrivals = awkward.write(tmp_path / "in", quotes, "quotes")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(Folders, "replace", failing)
+        run()
+    assert_same(run(), answer(sql.STREAM_COST_FACT, arrivals))
+    awkward.write(tmp_path / "in", {schemas.STORED_WEATHER.name: wind[1::2]}, "more-wind")
+    assert_same(run(), answer(sql.STREAM_COST_FACT, arrivals))
+
+
 def test_a_silence_opens_as_time_passes_and_is_withdrawn_by_a_late_fetch(spark, tmp_path):
     def arrive(fetch_id: int, zone: int, fetched: str, status: int):
         row = (fetch_id, zone, date(2025, 6, 1), at(fetched), status, None)

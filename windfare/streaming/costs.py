@@ -14,6 +14,7 @@ from windfare.operators.fact import ZONE_DAY
 from windfare.operators.feeds import prices_of
 from windfare.operators.frames import stacked
 from windfare.schemas import table
+from windfare.session import concurrently
 from windfare.streaming.job import StreamJob
 from windfare.streaming.tables import summed_once, week_of
 
@@ -22,6 +23,7 @@ QUOTES = table(
     date="date",
     price="struct<brent_key: bigint, price: double>",
     rate="struct<time_last_update_utc: timestamp, currency_key: bigint, usd_rate: double>",
+    requoted_in="bigint",
 )
 LIVE_FACT = table(
     "fact",
@@ -36,6 +38,8 @@ LIVE_FACT = table(
     last_batch="bigint",
 )
 
+_WIND = ("readings", "wind_hundredths")
+
 
 def _quote(*fields: str) -> Column:
     return F.when(F.col(fields[0]).isNotNull(), F.struct(*fields))
@@ -86,22 +90,28 @@ class LiveCostFact(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        collected = self._days(batch).toArrow()
+        collected = self._days(batch, batch_id).toArrow()
         days = self.spark.createDataFrame(collected)
         weeks = sorted(set(collected["stale_week"].drop_null().to_pylist()))
-        observed = batch.join(self.zones, "zone_id", "left_semi").select(*ZONE_DAY, "readings", "wind_hundredths")
-        known = stacked([self.fact.read(weeks), observed]).groupBy(*ZONE_DAY)
-        totals = known.agg(*summed_once(batch_id, "readings", "wind_hundredths"))
-        # The fact goes first, so that a repeated batch still sees which quotes changed.
-        self.fact.replace(self._costed(totals, days), weeks)
-        if any(collected["is_requoted"].to_pylist()):
-            self.quotes.replace(days)
 
-    def _days(self, batch: DataFrame) -> DataFrame:
-        """Per calendar day: its winning quotes, whether the batch changed them, and its week if that needs recosting.
+        def recost() -> None:
+            sums = summed_once(batch_id, *_WIND)
+            observed = batch.join(self.zones, "zone_id", "left_semi").select(*ZONE_DAY, *_WIND)
+            known = stacked([self.fact.read(weeks), observed])
+            self.fact.replace_combined(known, weeks, lambda rows: self._costed(rows.agg(*sums), days))
+
+        def requote() -> None:
+            if batch_id in collected["requoted_in"].to_pylist():
+                self.quotes.replace(days)
+
+        concurrently(self.spark, recost, requote)
+
+    def _days(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Per calendar day: its winning quotes, the last batch that changed them, and its week if that needs recosting.
 
         The first stored price and the latest rate win: each struct leads with what decides between them. Refetched
-        history repeats old quotes, which change nothing.
+        history repeats old quotes, which change nothing. A repeated batch knows its own changes by ``requoted_in``,
+        so it does not matter which of the two tables was written before a stop.
         """
         held = self.quotes.read().withColumns({"held": F.struct("price", "rate")})
         arrived = batch.select(
@@ -109,11 +119,12 @@ class LiveCostFact(StreamJob):
             _quote("brent_key", "price").alias("price"),
             _quote("time_last_update_utc", "currency_key", "usd_rate").alias("rate"),
         )
-        winners = F.min("price").alias("price"), *(F.max(name).alias(name) for name in ("rate", "held", "zone_id"))
-        days = stacked([held, arrived]).groupBy("date").agg(*winners)
-        is_requoted = F.expr("NOT (price <=> held.price AND rate <=> held.rate)")
-        stale_week = F.when(is_requoted | F.isnotnull("zone_id"), week_of("date"))
-        return days.select(*QUOTES.columns, is_requoted.alias("is_requoted"), stale_week.alias("stale_week"))
+        latest = (F.max(name).alias(name) for name in ("rate", "held", "requoted_in", "zone_id"))
+        days = stacked([held, arrived]).groupBy("date").agg(F.min("price").alias("price"), *latest)
+        is_unchanged = F.expr("price <=> held.price AND rate <=> held.rate")
+        requoted_in = F.when(is_unchanged, F.col("requoted_in")).otherwise(batch_id)
+        stale_week = F.when((requoted_in == batch_id) | F.isnotnull("zone_id"), week_of("date"))
+        return days.select("date", "price", "rate", requoted_in.alias("requoted_in"), stale_week.alias("stale_week"))
 
     def _costed(self, days: DataFrame, quotes: DataFrame) -> DataFrame:
         price, rate, wind = F.col("price"), F.col("rate"), F.col("wind_hundredths") / (F.col("readings") * 100.0)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from windfare.functions.dates import DAY, period_number
@@ -80,19 +80,32 @@ class SinkTable:
 
     def replace(self, rows: DataFrame, parts: Sequence[int] = (0,)) -> None:
         """Make ``rows`` the whole content of these parts, all at once. Few parts are each written by several tasks."""
-        if not parts:
-            return
-        tasks = task_count(self.spark)
-        share = F.pmod(F.xxhash64(*self.key), F.lit(max(2 * tasks // len(parts), 1)))
-        placed = rows.select(*self.table.columns, (F.lit(0) if self.part is None else self.part).alias("part"))
-        placed = placed.hint("rebalance") if self.part is None else placed.repartition(tasks, "part", share)
-        self.folders.replace(placed, "part", parts)
+        if parts:
+            self._write(self._placed(rows.select(*self.table.columns), parts), parts)
+
+    def replace_combined(
+        self, rows: DataFrame, parts: Sequence[int], combine: Callable[[GroupedData], DataFrame]
+    ) -> None:
+        """As ``replace``, for a few rows per key that ``combine`` makes into one. A single shuffle serves both."""
+        if parts:
+            self._write(combine(self._placed(rows, parts).groupBy("part", "share", *self.key)), parts)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store one row per key in place of the one held."""
         parts = self.parts_of(rows)
         self.replace(self.merged(rows.select(*self.table.columns), parts), parts)
 
+    def _placed(self, rows: DataFrame, parts: Sequence[int]) -> DataFrame:
+        """The rows with their ``part`` and their ``share`` of it, in the tasks that are to write them."""
+        if self.part is None:
+            return rows.withColumns({"part": F.lit(0), "share": F.lit(0)}).hint("rebalance")
+        tasks = task_count(self.spark)
+        share = F.pmod(F.xxhash64(*self.key), F.lit(max(2 * tasks // len(parts), 1)))
+        return rows.withColumns({"part": self.part, "share": share}).repartition(tasks, "part", "share")
+
+    def _write(self, placed: DataFrame, parts: Sequence[int]) -> None:
+        self.folders.replace(placed.select(*self.table.columns, "part"), "part", parts)
+
 
 @dataclass(frozen=True, eq=False)
 class IntervalTable(SinkTable):
