@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,17 +18,53 @@ from windfare.functions.values import constant_array, with_value
 from windfare.llm.expressions import uniform
 from windfare.llm.frames import other_columns, stored
 
-# A number of equal shards, counted from 0, or each shard's weight by its number.
-type Shards = int | Mapping[int, float]
+_ARRIVALS = 128
+
+
+@dataclass(frozen=True)
+class ManyShards:
+    """Thousands of ``shards`` at a few hashes a key, given bounds on their numbers and weights that never change.
+
+    The waits of all possible shards, numbered below ``capacity`` and weighing ``max_weight``, end one after another
+    in random order. So they can be drawn shortest first, and the first that belongs to a real shard's real weight
+    wins. Shares and moves are those of drawing every wait, though the assignment is another one. Leave room to
+    grow: a key costs as many hashes as the room is larger than the total weight, and from about twenty times on
+    more and more keys need one for each shard. Other bounds move nearly every key.
+    """
+
+    shards: int | Mapping[int, float]
+    capacity: int
+    max_weight: float = 1.0
+
+    def first_arrival(self, record: Column) -> Column:
+        """The shard that wins among the shortest waits, or null if none of these is a real shard's."""
+        filled = [0.0] * self.capacity
+        for entrant in _entrants(self.shards):
+            if not (0 <= entrant["shard"] < self.capacity and entrant["weight"] <= self.max_weight < math.inf):
+                raise ValueError("shards must be numbered from 0 to below the capacity, and weigh at most max_weight")
+            filled[entrant["shard"]] = entrant["weight"] / self.max_weight
+
+        def arrival(winner: Column, number: Column) -> Column:
+            spot = uniform(record, number) * self.capacity
+            shard = spot.cast("int")
+            return F.coalesce(winner, F.when(spot - shard < F.get(constant_array(filled, "double"), shard), shard))
+
+        # Arrivals have negative numbers, so that their draws are independent of the shards' own.
+        return F.aggregate(F.sequence(F.lit(-1), F.lit(-_ARRIVALS)), F.lit(None).cast("int"), arrival)
+
+
+# A number of equal shards, counted from 0, each shard's weight by its number, or either with room to grow.
+type Shards = int | Mapping[int, float] | ManyShards
 
 
 def shard_of(key: Column | str, shards: Shards, seed: int = 0) -> Column:
-    """The shard that wins a key, at the cost of one hash per shard.
+    """The shard that wins a key, at the cost of one hash per shard unless they are ``ManyShards``.
 
     Keys are hashed as text, so 7 and "7" agree and widening an id column moves nothing. Null is a key like
     any other. A shard of weight 0 gets nothing, and equal waits go to the smaller number.
     """
-    entrants = constant_array(_entrants(shards), "struct<shard: int, weight: double>")
+    are_many = isinstance(shards, ManyShards)
+    entrants = constant_array(_entrants(shards.shards if are_many else shards), "struct<shard: int, weight: double>")
     text = (F.col(key) if isinstance(key, str) else key).cast("string")
 
     def winner(record: Column) -> Column:
@@ -35,7 +72,9 @@ def shard_of(key: Column | str, shards: Shards, seed: int = 0) -> Column:
             wait = -F.log1p(-uniform(record, entrant.shard)) / entrant.weight
             return F.struct(wait.alias("wait"), entrant.shard.alias("shard"))
 
-        return F.array_min(F.transform(entrants, draw)).shard
+        shortest = F.array_min(F.transform(entrants, draw)).shard
+        # Exponential waits have no memory, so a race that is still open can go on with fresh ones.
+        return F.coalesce(shards.first_arrival(record), shortest) if are_many else shortest
 
     return with_value(F.xxhash64(F.lit(seed), text), winner)
 
@@ -83,7 +122,7 @@ def write_shards(
     return written.groupBy("shard").agg(F.count("*").alias("rows"))
 
 
-def _entrants(shards: Shards) -> list[dict]:
+def _entrants(shards: int | Mapping[int, float]) -> list[dict]:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else shards
     if not any(weights.values()) or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative, and at least one shard needs a positive one")
