@@ -45,6 +45,14 @@ def test_the_threshold_never_stops_a_search_too_soon(spread):
             assert (rows.tolist(), found.tolist()) == (expected, scores[expected].tolist())
 
 
+def test_overlapping_empty_and_absent_windows_are_kept_apart():
+    lists, nobody = SortedLists(np.array([[5], [9], [7], [7], [1]])), np.zeros(5, bool)
+    found = lists.search(np.array([1]), [(0, 9), (5, 7), (8, 2), (2, 4), (1, 1)], 2, nobody)
+    assert [rows.tolist() for rows, _ in found.best] == [[1, 2], [2, 3], [], [], [4]]
+    assert lists.search(np.array([1]), [], 2, nobody).best == []
+    assert lists.search(np.array([1]), [(0, 9)], 2, ~nobody).scored == 0
+
+
 def test_a_search_stops_early_where_dimensions_agree_whatever_their_signs():
     random, signs = np.random.default_rng(0), np.array([1, -1] * 8)
     vectors = ((random.normal(size=(20_000, 1)) * 100 + random.normal(size=(20_000, 16)) * 10) * signs).astype(int)

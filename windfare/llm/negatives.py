@@ -55,37 +55,56 @@ class SortedLists:
     def search(self, anchor: np.ndarray, windows: Sequence[tuple[int, int]], k: int, barred: np.ndarray) -> Found:
         """The ``k`` highest scores within each window, both ends included; ties go to the earlier row.
 
-        Rows marked in ``barred`` are passed over. The depth doubles between two looks at the threshold.
+        Rows marked in ``barred`` are passed over. The depth grows fourfold between two looks at the threshold.
+        Once scoring all rows not yet met costs less than the next read of the lists, that ends the search.
         """
         dimensions = np.flatnonzero(anchor) if anchor.any() else np.array([0])
         lists = dimensions + len(anchor) * (anchor[dimensions] < 0)
-        best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(windows)
-        floors = {number: low for number, (low, high) in enumerate(windows) if low <= high}
-        met, depth, scored = barred.copy(), 0, 0
-        while floors and not met.all():
-            read = self.lists[lists, depth : max(2 * depth, _FIRST_DEPTH)]
-            before = met.copy()
-            met[read] = True
-            rows = np.flatnonzero(met & ~before)
-            scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), anchor).astype(np.int64)
-            for number, floor in floors.items():
-                inside = (scores >= floor) & (scores <= windows[number][1])
-                if inside.any():
-                    best[number] = _highest(*map(np.concatenate, zip(best[number], (rows[inside], scores[inside]))), k)
-                    floors[number] = int(best[number][1][-1]) if len(best[number][1]) == k else floor
-            # A row not met yet may equal the threshold and win a tie, so a window stays open on equality.
-            threshold = int(self.vectors[read[:, -1], dimensions] @ anchor[dimensions])
-            floors = {number: floor for number, floor in floors.items() if floor <= threshold}
-            depth, scored = depth + read.shape[1], scored + len(rows)
-        return Found(best, scored)
-
-
-def _highest(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(scores) > k:
-        contending = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[contending], scores[contending]
-    order = np.lexsort([rows, -scores])[:k]
-    return rows[order], scores[order]
+        leaders, unmet, depth, scored = _Leaders(windows, k), ~barred, 0, 0
+        left, threshold = np.count_nonzero(unmet), math.inf
+        # A row not met yet may equal the threshold and win a tie, so a window stays open on equality.
+        while left and leaders.floor <= threshold:
+            deeper = max(4 * depth, _FIRST_DEPTH)
+            if depth and left <= deeper - depth:
+                rows = np.flatnonzero(unmet)
+            else:
+                read, before = self.lists[lists, depth:deeper].astype(np.intp), unmet.copy()
+                unmet[read.ravel()] = False
+                rows = np.flatnonzero(before ^ unmet)
+                threshold = int(self.vectors[read[:, -1], dimensions] @ anchor[dimensions])
+            leaders.offer(rows, np.einsum("ij,j->i", self.vectors.take(rows, axis=0), anchor))
+            depth, scored, left = deeper, scored + len(rows), left - len(rows)
+        return Found(leaders.best(), scored)
+
+
+class _Leaders:
+    """The best ``k`` rows so far of several score windows, in one ranking of which each window is a stretch.
+
+    ``floor`` is the lowest score that any window still takes: its k-th, or its lower end until it has that many.
+    """
+
+    def __init__(self, windows: Sequence[tuple[int, int]], k: int) -> None:
+        self.k, (self.lows, self.highs) = k, np.array(windows, np.int64).reshape(-1, 2).T
+        self._rank(np.empty(0, np.int64), np.empty(0, np.int64))
+
+    def offer(self, rows: np.ndarray, scores: np.ndarray) -> None:
+        if len(new := np.flatnonzero(scores >= self.floor)):
+            self._rank(np.concatenate([self.rows, rows[new]]), np.concatenate([self.scores, scores[new]]))
+
+    def best(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(self.rows[inside], self.scores[inside]) for inside in self.members]
+
+    def _rank(self, rows: np.ndarray, scores: np.ndarray) -> None:
+        order = np.lexsort([rows, -scores])
+        rising, place = -scores[order], np.arange(len(order))
+        starts = rising.searchsorted(-self.highs)
+        ends = np.minimum(rising.searchsorted(-self.lows, "right"), starts + self.k)
+        floors, is_full = self.lows.copy(), ends - starts == self.k
+        floors[is_full] = -rising[ends[is_full] - 1]
+        self.floor = int(floors.min(initial=_SCORE_LIMIT, where=self.lows <= self.highs))
+        members = (starts[:, None] <= place) & (place < ends[:, None])
+        leads = members.any(axis=0)
+        self.rows, self.scores, self.members = rows[order[leads]], -rising[leads], members[:, leads]
 
 
 def mine_hard_negatives(
