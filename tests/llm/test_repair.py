@@ -123,6 +123,25 @@ def test_a_giant_conversation_is_shared_by_many_tasks(spark, hints_only):
     assert shares.agg(F.max("count")).first()[0] < 750
 
 
+def test_a_crowd_of_equal_turns_is_shared_by_many_tasks_and_reported_in_a_few_rows(spark, hints_only, monkeypatch):
+    rows = [(1, 0, "user", "Anyone?"), *[(1, 1, "assistant", "Here.")] * 3000, (1, 5, "user", "Good")]
+    turns = spark.createDataFrame(rows, LAYOUT).repartition(12)
+    map_sorted, gathered = repair.map_sorted, []
+    monkeypatch.setattr(repair, "map_sorted", lambda rows, *rest: gathered.append(rows) or map_sorted(rows, *rest))
+    assert_repaired(turns, rows)
+    assert gathered[-1].count() < 50
+    shares = repair._with_faults(turns).groupBy("chunk").count()
+    assert shares.agg(F.max("count")).first()[0] < 600
+
+
+def test_a_report_takes_the_steps_in_any_order(spark):
+    chance = random.Random(3)
+    rows = [row for conv_id in range(60) for row in jumble(conv_id, chance.randint(1, 14), chance)]
+    steps = repair.plan_repairs(spark.createDataFrame(rows, LAYOUT))
+    scattered = steps.repartition(3, "step").sortWithinPartitions("conv_id", F.xxhash64("conv_id", "step"))
+    assert {row[0]: row[1:] for row in repair.repair_report(scattered).collect()} == brute_force(rows)[0]
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (1, None, "user", "Hello."), (1, None, "user", "Hello."), (1, None, "", "Hm.")]
     rows += [(2, -n, ("user", "assistant")[n % 2], text) for n, text in enumerate([*ODD_TEXTS, ". " * 3_000_000 + "x"])]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windfare.llm import turn_edits
-from windfare.llm.frames import BATCH_BYTES, in_batches, map_sorted, prepare_python, stored
+from windfare.llm.frames import BATCH_BYTES, in_batches, map_partitions, map_sorted, prepare_python, stored
 from windfare.llm.turn_edits import BLANK, DELETE, DUPLICATE, INSERT, START, STATES, TRUNCATED, Edit, EditCosts, Move
 from windfare.operators.skew import salted_join, split_hot_groups
 
@@ -44,6 +44,11 @@ _STEPS = (
 )
 _SCANNED = f"{_STEPS}, block long, backpointers binary, crossings string"
 _ROUTES = "conv_id string, block long, entry int, exit int, first_step long, first_turn long, is_last boolean"
+_FIGURES = ("gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost")
+_STRETCHES = (
+    "conv_id string, step long, audit string, lines binary, figures array<long>, "
+    "first_turn long, first_role string, last_turn long, last_role string"
+)
 _REPORT = (
     "conv_id string, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, "
     "audit string, repaired_sha256 string"
@@ -101,23 +106,28 @@ def repair_report(steps: DataFrame, conversations: DataFrame | None = None) -> D
     ``gaps`` counts the turn numbers missing between its first and last, ``blank``, ``duplicate`` and ``truncated``
     its faults, and ``illegal`` the neighbours whose roles may not follow each other. ``cost`` and ``audit`` are the
     sum and the letters of its edits. ``repaired_sha256`` digests the repaired turns as lines of ``role:text``; that
-    is sequential, so one task streams them. A ``conv_id`` that only ``conversations`` has is reported as empty.
+    is sequential, so one task streams those bytes. All else is summed up first where the steps lie, in whatever
+    order they come. A ``conv_id`` that only ``conversations`` has is reported as empty.
     """
     key = F.col("conv_id").cast("string").alias("conv_id")
-    rows = steps.select(key, "step", "edit", "cost", "role", "text", "source_turn", "source_role", "fault")
+    text = F.when(F.col("edit") != DELETE, F.col("text")).alias("text")
+    rows = steps.select(key, "step", "edit", "cost", "role", text, "source_turn", "source_role", "fault")
+    stretches = map_partitions(rows, _stretches, _STRETCHES)
     if conversations is not None:
-        rows = rows.unionByName(conversations.select(key).distinct(), allowMissingColumns=True)
-    report = map_sorted(rows, ["conv_id"], ["step"], _report, _REPORT)
+        stretches = stretches.unionByName(conversations.select(key).distinct(), allowMissingColumns=True)
+    report = map_sorted(stretches, ["conv_id"], ["step"], _report, _REPORT)
     return report.withColumn("conv_id", F.col("conv_id").cast(steps.schema["conv_id"].dataType))
 
 
 def _with_faults(turns: DataFrame) -> DataFrame:
     """The turns with their ``fault``, partitioned by conversation and ``chunk`` and sorted.
 
-    Spark's sort finds the duplicates, so no task keeps a set of the texts it has seen.
+    Spark's sort finds the duplicates, so no task keeps a set of the texts it has seen. Equal rows may stand in
+    any order, so a crowd of them is cut by the input partition that each came from.
     """
     said = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
-    ordinary, hot = split_hot_groups(turns, ["conv_id"], _ORDER)
+    traced = turns.withColumn("origin", F.spark_partition_id())
+    ordinary, hot = split_hot_groups(traced, ["conv_id"], [*_ORDER, "origin"])
     rows = ordinary.withColumns({"chunk": F.lit(_UNSPLIT), "first_chunk": F.lit(_UNSPLIT)})
     if hot is not None:
         keyed = hot.withColumn("key", F.struct("conv_id", said.alias("said")))
@@ -125,7 +135,7 @@ def _with_faults(turns: DataFrame) -> DataFrame:
         rows = rows.unionByName(salted_join(keyed, firsts, ["key"], "chunk").drop("key"))
 
     copy = F.row_number().over(Window.partitionBy("conv_id", "chunk", "said").orderBy("turn"))
-    gathered = rows.repartition("conv_id", "chunk").withColumn("said", said).withColumn("copy", copy)
+    gathered = rows.drop("origin").repartition("conv_id", "chunk").withColumn("said", said).withColumn("copy", copy)
     fault = (
         F.when(~F.col("text").rlike(_VISIBLE), BLANK)
         .when((F.col("copy") > 1) | (F.col("chunk") > F.col("first_chunk")), DUPLICATE)
@@ -240,22 +250,54 @@ def _routes(costs: EditCosts, summaries: Iterator[tuple]) -> Iterator[tuple]:
             step, turn = step + sizes[state][0], turn + sizes[state][1]
 
 
-def _report(steps: Iterator[tuple]) -> Iterator[tuple]:
-    for conv_id, members in groupby(steps, itemgetter(0)):
-        counts, audit, digest = Counter(), bytearray(), hashlib.sha256()
-        last_turn, last_role, separator = None, None, ""
-        for _, step, edit, cost, role, text, source_turn, source_role, fault in members:
+class _Tally:
+    """The figures of consecutive steps, with the number and role of their ``first`` and ``last`` source turn."""
+
+    def __init__(self) -> None:
+        self.counts, self.first, self.last = Counter(), (None, None), (None, None)
+
+    def extend(self, first: tuple, last: tuple) -> None:
+        """Go on with the source turns from ``first`` to ``last``, and count what is wrong at the seam."""
+        (before, role_before), (after, role_after) = self.last, first
+        if role_before is None:
+            self.first = first
+        else:
+            self.counts["gaps"] += 0 if before is None else max(after - before - 1, 0)
+            self.counts["illegal"] += (role_before[:1], role_after[:1]) not in _LEGAL_PAIRS
+        self.last = last
+
+    def figures(self) -> list[int]:
+        return [self.counts[name] for name in _FIGURES]
+
+
+def _stretches(steps: Iterator[tuple]) -> Iterator[tuple]:
+    """One row for each run of consecutive steps, or for each few megabytes of a long one."""
+    for (conv_id, _), run in groupby(enumerate(steps), lambda placed: (placed[1][0], placed[1][1] - placed[0])):
+        for stretch in in_batches(step for _, step in run):
+            tally, audit, lines = _Tally(), [], []
+            for _, _, edit, cost, role, text, source_turn, source_role, fault in stretch:
+                audit.append(edit)
+                tally.counts["cost"] += cost
+                if edit != DELETE:
+                    lines.append(f"{role}:{text}")
+                if edit != INSERT:
+                    tally.counts[fault] += 1
+                    tally.extend((source_turn, source_role), (source_turn, source_role))
+            repaired = "\n".join(lines).encode()
+            yield conv_id, stretch[0][1], "".join(audit), repaired, tally.figures(), *tally.first, *tally.last
+
+
+def _report(stretches: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, members in groupby(stretches, itemgetter(0)):
+        tally, audit, digest, separator = _Tally(), [], hashlib.sha256(), b""
+        for _, step, letters, lines, figures, first_turn, first_role, last_turn, last_role in members:
             if step is None:
                 continue
-            audit.append(ord(edit))
-            counts["cost"] += cost
-            if edit != DELETE:
-                digest.update(f"{separator}{role}:{text}".encode())
-                separator = "\n"
-            if edit != INSERT:
-                counts[fault] += 1
-                counts["gaps"] += 0 if last_turn is None else max(source_turn - last_turn - 1, 0)
-                counts["illegal"] += last_role is not None and (last_role[:1], source_role[:1]) not in _LEGAL_PAIRS
-                last_turn, last_role = source_turn, source_role
-        figures = (counts[name] for name in ("gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost"))
-        yield conv_id, *figures, audit.decode(), digest.hexdigest()
+            audit.append(letters)
+            tally.counts.update(dict(zip(_FIGURES, figures)))
+            if lines:
+                digest.update(separator + lines)
+                separator = b"\n"
+            if first_role is not None:
+                tally.extend((first_turn, first_role), (last_turn, last_role))
+        yield conv_id, *tally.figures(), "".join(audit), digest.hexdigest()
