@@ -20,7 +20,7 @@ from windfare.operators.frames import stacked, top_row
 from windfare.schemas import ANY_DOCUMENT
 from windfare.session import side_by_side
 from windfare.sources.folders import folder_values
-from windfare.sources.landing import FEEDS, PRICE_FEED, RATE_FEED, WIND_FEED, Feed, JsonLanding, Landing, LandingPart
+from windfare.sources.landing import FEEDS, PRICE_FEED, RATE_FEED, WIND_FEED, Feed, JsonLanding, Landing, of_run
 
 # List elements stay variants, so they are landed as they came, unknown fields and bad values included.
 _RAW_HOURS = "struct<hours: array<variant>>"
@@ -120,7 +120,6 @@ def land_run(
     Prices are kept from ``start`` to ``end``, which both default to the run date. A feed without a good fetch
     is left with nothing under that date. To land a refetch of some feeds and keep the others, name the ``feeds``.
     """
-    of_the_run = F.col("run_date") == run_date
     trims = {
         WIND_FEED: run_day_hours,
         PRICE_FEED: partial(prices_in_range, start=start or run_date, end=end or run_date),
@@ -128,10 +127,10 @@ def land_run(
     }
 
     def land_feed(feed: Feed) -> None:
-        _land(responses.payloads(feed).where(of_the_run), landing, feed, trims[feed], [run_date])
+        _land(of_run(responses, run_date).payloads(feed), landing, feed, trims[feed], [run_date])
 
     side_by_side(landing.spark, land_feed, feeds)
-    return run_manifest(LandingPart(landing, of_the_run))
+    return run_manifest(of_run(landing, run_date))
 
 
 def run_manifest(landed: Landing) -> DataFrame:

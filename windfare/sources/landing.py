@@ -7,7 +7,7 @@ Every landing gives the same payload frame per feed: ``fetch_id``, the source th
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
 
@@ -82,10 +82,15 @@ class TableLanding:
 
 @dataclass(frozen=True)
 class JsonLanding:
-    """JSON lines under ``<root>/<feed>/run_date=<date>``; each line nests a document as ``body``."""
+    """JSON lines under ``<root>/<feed>/run_date=<date>``; each line nests a document as ``body``.
+
+    Only whole documents are landed, so a line that cannot be read means a damaged file, and fails the job. With
+    ``only``, just that run date is read, and the files of the others are not even listed.
+    """
 
     spark: SparkSession
     root: str
+    only: date | None = None
 
     def folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}"
@@ -96,15 +101,23 @@ class JsonLanding:
         self._run_dates(feed).replace(rows, "run_date", run_dates)
 
     def payloads(self, feed: Feed) -> DataFrame:
-        if not files.exists(self.spark, self.folder(feed)):
-            return files.no_rows(self.spark, feed.table)
-        scanned = self.spark.read.json(self.folder(feed), feed.table.ddl)
-        return self._run_dates(feed).completed(scanned).select(*feed.table.columns)
+        path = f"{self.folder(feed)}/run_date={self.only}" if self.only else self.folder(feed)
+        reader = self.spark.read.schema(feed.table.ddl).options(basePath=self.folder(feed), mode="FAILFAST")
+        scanned = reader.json(path) if files.exists(self.spark, path) else files.no_rows(self.spark, feed.table)
+        landed = self._run_dates(feed).completed(scanned).select(*feed.table.columns)
+        return landed.where(F.col("run_date") == self.only) if self.only else landed
 
     def _run_dates(self, feed: Feed) -> Folders:
         return Folders(self.spark, self.folder(feed), _save_json)
 
 
+def of_run(landing: Landing, run_date: date) -> Landing:
+    """The responses of one run date. Of landed JSON, only that date's folder is opened."""
+    if isinstance(landing, JsonLanding) and not landing.only:
+        return replace(landing, only=run_date)
+    return LandingPart(landing, F.col("run_date") == run_date)
+
+
 def _save_json(writer: DataFrameWriter, path: str) -> None:
     writer.json(path, ignoreNullFields=False, timestampFormat=_INSTANT)
 
