@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from windfare.operators.dimensions import Dimension
 from windfare.operators.frames import stacked
 from windfare.operators.keys import Numbered, numbered
+from windfare.plans.fact_marks import FactMark
 from windfare.schemas import Table
 from windfare.sources.files import few_rows
 from windfare.sources.store import Store
@@ -60,6 +61,7 @@ def append_rows(store: Store, dimension: Dimension, rows: DataFrame, order_by: S
 def rewrite_dimension(store: Store, dimension: Dimension, rows: DataFrame, highest: int, by_day: bool = False) -> None:
     """Replace the dimension, first noting that keys up to ``highest`` are spent."""
     mark(store, dimension.marks, highest)
+    FactMark.read(store).withdraw()
     store.rewrite(dimension.table, rows, by_day)
 
 

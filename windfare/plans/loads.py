@@ -3,11 +3,15 @@
 ``run_transformation`` appends whatever it is given. The history load, the daily load and the
 backfill append only natural keys that are not stored yet. They go by the stored rows alone, so
 after a failure at any point the remedy is to run them again.
+
+Those three rebuild the zone fact from all history. With ``incremental`` they arrive at the same fact
+by costing only the days that have changed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -15,18 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windfare.costing import STANDARD, Costing, Span
-from windfare.functions.dates import during
+from windfare.functions.dates import during, within
 from windfare.operators import feeds
 from windfare.operators.calendar import calendar
 from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Dimension, first_offered, unseen
-from windfare.operators.fact import daily_fact, zone_fact
-from windfare.operators.frames import on_days_of, stacked
+from windfare.operators.fact import ZONE_DAY, daily_fact, zone_fact
+from windfare.operators.frames import on_days_of, spans_of, stacked
 from windfare.operators.keys import Numbered, numbered
 from windfare.plans.appends import append_keyed, append_rows, keyed_by_run_date, last_key
+from windfare.plans.fact_marks import FactMark, basis_of
 from windfare.plans.ledger import Ledger
 from windfare.schemas import DAILY_FACT, DIM_DATE, LOAD_LOG, ZONE_FACT
 from windfare.session import concurrently, pinned, task_count
-from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, Landing
+from windfare.sources.landing import PRICE_FEED, RATE_FEED, WIND_FEED, Landing, of_run
 from windfare.sources.store import Store, costed_star
 
 FEED_OF = {WEATHER: WIND_FEED, PRICES: PRICE_FEED, RATES: RATE_FEED}
@@ -55,10 +60,43 @@ def rebuild_daily_fact(store: Store, costing: Costing = STANDARD) -> DataFrame:
 
 def rebuild_zone_fact(store: Store, zones: DataFrame, costing: Costing = STANDARD) -> DataFrame:
     """Overwrite the fact per zone from the stored calendar and dimensions, and return it."""
+    FactMark.read(store).withdraw()
     store.overwrite(ZONE_FACT, zone_fact(store.read(DIM_DATE), zones, costed_star(store, costing), costing))
     return store.read(ZONE_FACT)
 
 
+def update_zone_fact(store: Store, zones: DataFrame, costing: Costing = STANDARD) -> DataFrame:
+    """As ``rebuild_zone_fact``, costing only the days of the rows that any job has appended since the last update.
+
+    The whole fact is rebuilt the first time, for other zones or another costing, and after a merge, a compaction
+    or a plain rebuild. Without new rows nothing is written.
+    """
+    asked = [partial(FactMark.read, store), partial(basis_of, zones, costing)]
+    mark, basis, *spent = concurrently(store.spark, *asked, *(partial(last_key, store, item) for item in DIMENSIONS))
+    keys = dict(zip(DIMENSIONS, spent))
+    if mark.basis != basis:
+        rebuild_zone_fact(store, zones, costing)
+        mark = FactMark.read(store)
+    elif grown := [item for item in DIMENSIONS if keys[item] > mark.keys[item]]:
+        star = costed_star(store, costing)
+        days = (star[item].where(F.col(item.key) > mark.keys[item]).select(item.day().alias("date")) for item in grown)
+        _recost(store, zones, spans_of(stacked(days), "date"), costing)
+    mark.move_to(basis, keys)
+    return store.read(ZONE_FACT)
+
+
+def write_zone_fact(store: Store, zones: DataFrame, costing: Costing, incremental: bool) -> DataFrame:
+    return (update_zone_fact if incremental else rebuild_zone_fact)(store, zones, costing)
+
+
+def _recost(store: Store, zones: DataFrame, spans: list[Span], costing: Costing) -> None:
+    if spans:
+        narrowed = replace(costing, start=spans[0].first, end=spans[-1].last)
+        days = store.read(DIM_DATE).where(within("date_key", spans))
+        recosted = zone_fact(days, zones, costed_star(store, narrowed, spans), narrowed)
+        store.replace_rows(ZONE_FACT, pinned(recosted), ZONE_DAY)
+
+
 def append_feed(
     landing: Landing, store: Store, dimension: Dimension, costing: Costing = STANDARD, in_fetch_order: bool = False
 ) -> DataFrame:
@@ -86,22 +124,29 @@ def append_history(landing: Landing, store: Store, dimension: Dimension, costing
     return keyed.rows
 
 
-def run_history_load(landing: Landing, store: Store, zones: DataFrame, costing: Costing = STANDARD) -> DataFrame:
+def run_history_load(
+    landing: Landing, store: Store, zones: DataFrame, costing: Costing = STANDARD, incremental: bool = False
+) -> DataFrame:
     """Add all that is landed and not stored, prices from the calendar's start on; rebuild the zone fact.
 
     What is stored wins over what is offered, so revised figures are ignored.
     """
     _write_dimensions(store, costing, lambda item: append_history(landing, store, item, costing))
-    return rebuild_zone_fact(store, zones, costing)
+    return write_zone_fact(store, zones, costing, incremental)
 
 
 def run_daily_load(
-    landing: Landing, store: Store, zones: DataFrame, run_date: date, costing: Costing = STANDARD
+    landing: Landing,
+    store: Store,
+    zones: DataFrame,
+    run_date: date,
+    costing: Costing = STANDARD,
+    incremental: bool = False,
 ) -> DataFrame:
     """Add what the run of one date fetched about that date, and rebuild the zone fact from all history."""
 
     def append_day(dimension: Dimension) -> None:
-        payloads = landing.payloads(FEED_OF[dimension]).where(F.col("run_date") == run_date)
+        payloads = of_run(landing, run_date).payloads(FEED_OF[dimension])
         records = run_day_records(payloads, dimension, costing)
         keyed = _keyed(store, dimension, lambda: _new_offers(store, dimension, records, costing, run_date))
         Ledger.read(store, dimension).note_loads({run_date: keyed.keys})
@@ -109,10 +154,12 @@ def run_daily_load(
             store.append(dimension.table, keyed.rows)
 
     _write_dimensions(store, costing, append_day)
-    return rebuild_zone_fact(store, zones, costing)
+    return write_zone_fact(store, zones, costing, incremental)
 
 
-def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Costing = STANDARD) -> DataFrame:
+def run_backfill(
+    landing: Landing, store: Store, zones: DataFrame, costing: Costing = STANDARD, incremental: bool = False
+) -> DataFrame:
     """Do the daily load of every landed run date, and return the entries it adds to the load log.
 
     Loading dates in ascending order gives each natural key to the earliest date that offers it,
@@ -138,7 +185,7 @@ def run_backfill(landing: Landing, store: Store, zones: DataFrame, costing: Cost
     counts = (F.count_if(F.col("stage") == stage).alias(stage) for stage in ("payloads", "candidates", "appended"))
     log = pinned(counted.groupBy("feed", "run_date").agg(*counts))
     store.append(LOAD_LOG, log)
-    rebuild_zone_fact(store, zones, costing)
+    write_zone_fact(store, zones, costing, incremental)
     return log
 
 

@@ -22,6 +22,7 @@ from windfare.plans.appends import (
     rewrite_dimension,
     with_new_keys,
 )
+from windfare.plans.fact_marks import FactMark
 from windfare.schemas import DIM_WEATHER, WEATHER_KEY_MAP, ZONE_FACT
 from windfare.session import pinned
 from windfare.sources.store import Store, costed_star
@@ -72,6 +73,7 @@ def _merge(store: Store, dimension: Dimension, source: DataFrame) -> DataFrame:
         rewrite_dimension(store, dimension, merged, highest)
     elif not (changed := merged.where("action != 'unchanged'")).isEmpty():
         mark(store, dimension.marks, highest)
+        FactMark.read(store).withdraw()
         store.replace_rows(dimension.table, changed, [dimension.key])
     mark(store, dimension.merge_marks, highest)
     untouched = store.read(dimension.table).where(~is_compared)

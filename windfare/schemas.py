@@ -162,4 +162,7 @@ SITE_RATES = table(
 LOAD_LOG = table("load_log", feed="string", run_date="date", payloads="bigint", candidates="bigint", appended="bigint")
 KEY_MARKS = table("key_marks", last_key="bigint")
 LEDGER = table("ledger", entry="bigint", run_date="date", action="string", first_key="bigint", last_key="bigint")
+FACT_MARKS = table(
+    "fact_marks", entry="bigint", basis="string", weather_key="bigint", brent_key="bigint", currency_key="bigint"
+)
 WEATHER_KEY_MAP = table("weather_key_map", removed_key="bigint", kept_key="bigint")
