@@ -107,7 +107,7 @@ def test_plans_worked_out_by_hand(spark):
 
 @pytest.mark.parametrize("block_bytes", [1, 900, 1 << 22])
 @pytest.mark.parametrize("costs", [EditCosts(), EditCosts(rerole=5, delete=1, insert=3, truncated=2)])
-def test_plans_equal_exhaustive_search_across_batches_and_spills(spark, tiny_batches, costs, block_bytes):
+def test_plans_equal_exhaustive_search_across_batches_and_spills(spark, hints_only, tiny_batches, costs, block_bytes):
     chance = random.Random(block_bytes)
     rows = [row for conv_id in range(250) for row in jumble(2**62 + conv_id, chance.randint(1, 14), chance)]
     assert_repaired(spark.createDataFrame(rows, LAYOUT), rows, costs, block_bytes=block_bytes)

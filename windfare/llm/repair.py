@@ -134,14 +134,16 @@ def _with_faults(turns: DataFrame) -> DataFrame:
         firsts = keyed.groupBy("key").agg(F.min("chunk").alias("first_chunk"))
         rows = rows.unionByName(salted_join(keyed, firsts, ["key"], "chunk").drop("key"))
 
-    copy = F.row_number().over(Window.partitionBy("conv_id", "chunk", "said").orderBy("turn"))
-    gathered = rows.drop("origin").repartition("conv_id", "chunk").withColumn("said", said).withColumn("copy", copy)
+    # The window has the key of the partitions: given a finer one, Spark may shuffle by that and scatter a conversation.
+    said_before = F.lag("said").over(Window.partitionBy("conv_id", "chunk").orderBy("said", "turn"))
+    gathered = rows.drop("origin").repartition("conv_id", "chunk").withColumn("said", said)
+    gathered = gathered.withColumn("is_copy", said_before.eqNullSafe(F.col("said")))
     fault = (
         F.when(~F.col("text").rlike(_VISIBLE), BLANK)
-        .when((F.col("copy") > 1) | (F.col("chunk") > F.col("first_chunk")), DUPLICATE)
+        .when(F.col("is_copy") | (F.col("chunk") > F.col("first_chunk")), DUPLICATE)
         .when(~F.col("text").rlike(_FINISHED), TRUNCATED)
     )
-    return gathered.withColumn("fault", fault).sortWithinPartitions("conv_id", "chunk", *_ORDER, "copy")
+    return gathered.withColumn("fault", fault).sortWithinPartitions("conv_id", "chunk", *_ORDER, "is_copy")
 
 
 class _Block:
