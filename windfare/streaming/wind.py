@@ -143,9 +143,11 @@ class BandChanges(StreamJob):
 
     The table holds every forecast's band beside that of the one before it; the alerts are the rows in
     which they differ. One hour may have any number of forecasts, so they are not gathered in one state row.
+    A message that comes again only takes its own place in the table, so the job needs no other state.
     """
 
     inputs = (schemas.WIND_HOURS,)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, costing: Costing = STANDARD) -> None:
         super().__init__(spark, folder)
@@ -154,7 +156,10 @@ class BandChanges(StreamJob):
 
     def plan(self, wind_hours: DataFrame) -> DataFrame:
         score = weather_impact_score(F.col("avg_wind_speed"), self.costing).alias("new_score")
-        return _messages(wind_hours).select("record_id", *WEATHER.natural_key, "fetched_at", score)
+        return usable_messages(wind_hours).select("record_id", *WEATHER.natural_key, "fetched_at", score)
+
+    def reduced(self, batch: DataFrame) -> DataFrame:
+        return batch.dropDuplicates(["record_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         weeks, order = self.bands.parts_of(batch), ["fetched_at", "record_id"]
