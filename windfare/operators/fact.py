@@ -32,9 +32,9 @@ def daily_wind(weather: DataFrame, *extra: Column, by: Sequence[str] = ("zone_id
     )
 
 
-def first_prices(prices: DataFrame) -> DataFrame:
+def first_prices(prices: DataFrame, few_keys: bool = False) -> DataFrame:
     """Per series and ``date``, the price that was stored first."""
-    return first_stored(prices, PRICES).withColumnRenamed("price_date", "date")
+    return first_stored(prices, PRICES, few_keys=few_keys).withColumnRenamed("price_date", "date")
 
 
 def closing_rates(rates: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def calendar_wind(weather: DataFrame, costing: Costing, by: Sequence[str] = ("zo
 
 def calendar_prices(prices: DataFrame, costing: Costing) -> DataFrame:
     """At most one row per calendar day: the costing's price."""
-    return first_prices(prices_of(prices, costing.series, costing.span)).drop("series")
+    return first_prices(prices_of(prices, costing.series, costing.span), few_keys=True).drop("series")
 
 
 def calendar_rates(rates: DataFrame, costing: Costing) -> DataFrame:

@@ -24,7 +24,7 @@ from windfare.plans.appends import (
 )
 from windfare.plans.fact_marks import FactMark
 from windfare.schemas import DIM_WEATHER, WEATHER_KEY_MAP, ZONE_FACT
-from windfare.session import pinned
+from windfare.session import pinned, tasks_for
 from windfare.sources.store import Store, costed_star
 
 _FETCH_ORDER = ["fetched_at", "record_id", "avg_wind_speed"]
@@ -107,7 +107,7 @@ def compact_weather(store: Store) -> DataFrame:
     kept = pinned(first_stored(weather, WEATHER, F.count("*").alias("copies"), conflicting))
     repeated = kept.where("copies > 1").select(*WEATHER.natural_key, F.col("weather_key").alias("kept_key"))
     removed = (
-        salted_join(weather, repeated, WEATHER.natural_key, "weather_key")
+        salted_join(weather, repeated, WEATHER.natural_key, "weather_key", tasks=tasks_for(weather))
         .where("weather_key != kept_key")
         .select(F.col("weather_key").alias("removed_key"), "kept_key")
     )

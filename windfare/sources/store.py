@@ -16,7 +16,7 @@ from windfare.functions.dates import month_start, within
 from windfare.operators.dimensions import DIMENSIONS, PRICES, RATES, WEATHER, Star
 from windfare.operators.frames import having, stacked
 from windfare.schemas import Table
-from windfare.session import scratch_folder
+from windfare.session import scratch_folder, tasks_for
 from windfare.sources import files
 from windfare.sources.folders import Folders, folder_value, folder_values
 from windfare.sources.tables import Tables
@@ -114,7 +114,8 @@ class ParquetStore:
     def rewrite(self, table: Table, rows: DataFrame, by_day: bool = False) -> None:
         edition = self._edition(table)
         by_day = by_day or self._has_day_folders(table, self._edition_folder(table, edition))
-        writer = self._writer(table, rows, by_day).option("partitionOverwriteMode", "static")
+        tasks = tasks_for(rows) if by_day else None
+        writer = self._writer(table, rows, by_day, tasks).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._edition_folder(table, edition + 1))
 
     def replace_rows(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -169,18 +170,18 @@ class ParquetStore:
                 rows = rows.where(within(_MONTH, [Span(first.replace(day=1), last) for first, last in spans]))
         return rows.select(*table.columns)
 
-    def _writer(self, table: Table, rows: DataFrame, by_day: bool) -> DataFrameWriter:
+    def _writer(self, table: Table, rows: DataFrame, by_day: bool, tasks: int | None = None) -> DataFrameWriter:
         rows = rows.select(*table.columns)
         if table.dated_by is None:
             return rows.write
         by_day = by_day and table.is_dated_by_day
-        return self._arranged(table, rows, by_day).write.partitionBy(table.dated_by if by_day else _MONTH)
+        return self._arranged(table, rows, by_day, tasks).write.partitionBy(table.dated_by if by_day else _MONTH)
 
     @staticmethod
-    def _arranged(table: Table, rows: DataFrame, by_day: bool) -> DataFrame:
+    def _arranged(table: Table, rows: DataFrame, by_day: bool, tasks: int | None = None) -> DataFrame:
         """Rebalancing gathers a month's rows into few files but still splits a large month."""
         if by_day:
-            return files.in_runs_of_days(rows, table.dated_by, table.columns[0])
+            return files.in_runs_of_days(rows, table.dated_by, table.columns[0], tasks)
         months = rows.withColumn(_MONTH, month_start(table.day())).hint("rebalance", _MONTH)
         return months.sortWithinPartitions(_MONTH, table.dated_by)
 
