@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.jobs import stages_of
 from tests.rows import at, frame, values
+from tests.test_queries import check
 from windfare import schemas, session
 from windfare.operators import skew
-from windfare.operators.dimensions import WEATHER, first_stored
-from windfare.plans import upkeep
+from windfare.operators.dimensions import WEATHER, Star, first_stored, unseen
+from windfare.plans import sync, upkeep
 from windfare.sources.store import ParquetStore
 
 ROWS_PER_TASK = 100
@@ -65,3 +66,30 @@ def test_a_compaction_groups_joins_and_writes_in_small_shares(spark, tmp_path, h
     assert values(store.read(schemas.DIM_WEATHER)) == sorted(readings(0)[:3000])
     assert max(stage.numTasks for stage in stages) >= len(readings(hot_copies)) / ROWS_PER_TASK
     assert len(store.read(schemas.DIM_WEATHER).inputFiles()) >= 3000 / ROWS_PER_TASK / 2
+
+
+@pytest.mark.parametrize("hot_copies", [0, 1500])
+def test_offers_meet_the_stored_keys_in_small_shares(spark, hints_only, hot_copies):
+    offers = frame(spark, schemas.DIM_WEATHER, readings(0)[:3000])
+    stored = frame(spark, schemas.DIM_WEATHER, readings(hot_copies)).where("zone_id % 2 = 0")
+    new = unseen(offers, stored, WEATHER)
+    assert values(new, "weather_key") == [(n,) for n in range(3000) if n // 24 % 2]
+    assert largest_share(new) < 1.5 * ROWS_PER_TASK
+
+
+def test_keys_are_counted_in_small_shares_with_their_repeats_and_nulls(spark):
+    prices, rates = frame(spark, schemas.DIM_PRICES, []), frame(spark, schemas.DIM_RATES, [])
+    weather = frame(spark, schemas.DIM_WEATHER, readings(1500))
+    key = F.col("weather_key")
+    spoilt = weather.withColumn("weather_key", F.when(key < 3500, key).when(key < 4900, 7))
+    lost = frame(spark, schemas.DIM_PRICES, [(1, "RBRTE", None, 1.0)])
+    with stages_of(spark) as stages:
+        growth = values(sync.growth_by_day(Star(weather.where(key < 10), lost, rates), Star(spoilt, prices, rates)))
+    assert growth == [("prices", None, 1, 0, 0), ("weather", DAY, 10, 5000, 3500)]
+    assert max(stage.numTasks for stage in stages) >= 5000 / ROWS_PER_TASK
+
+
+def test_a_resumed_load_gives_the_same_rows_when_its_tables_count_as_large(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 8)
+    monkeypatch.setattr(skew, "_FEWEST_HOT_ROWS", 2)
+    check(spark, "resume_failed_load", awkward_tables)
