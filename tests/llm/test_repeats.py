@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing
-from windfare.llm import queries, suffixes
+from windfare.llm import queries, repeats, suffixes
 from windfare.llm.repeats import remove_repeats
 
 two_letters = st.lists(st.sampled_from(b"\0ab"), min_size=1, max_size=150).map(bytes)
@@ -35,6 +35,27 @@ def brute_force(texts: list[str | None], size: int, keep_first: bool) -> list[tu
     return results
 
 
+def passage_bytes(texts: list[str]) -> list[int]:
+    """Per text in corpus order, the bytes of its stretches seen before that have 400 bytes or 51 whole words."""
+    letter, mark = rb"[0-9A-Za-z\x80-\xff]", rb"[!-/:-@\[-`{-~]"
+    seen, totals = set(), []
+    for text in map(str.encode, texts):
+        is_later, total = bytearray(len(text)), 0
+        for at in range(len(text) - 100):
+            if (window := hash(text[at : at + 101])) in seen:
+                is_later[at : at + 101] = b"x" * 101
+            seen.add(window)
+        for start, end in (run.span() for run in re.finditer(b"x+", is_later)):
+            whole = text[start:end]
+            if re.match(letter, text[:start][-1:]):
+                whole = re.sub(rb"\A%b*%b*" % (letter, mark), b"", whole)
+            if re.match(letter, text[end:]):
+                whole = re.sub(rb"%b*%b*\Z" % (mark, letter), b"", whole)
+            total += end - start if end - start >= 400 or len(whole.split()) >= 51 else 0
+        totals.append(total)
+    return totals
+
+
 @settings(deadline=None)
 @given(two_letters, st.integers(1, 40))
 def test_suffix_array_and_longest_previous_factors(data, depth):
@@ -50,6 +71,17 @@ def test_suffix_array_and_longest_previous_factors(data, depth):
     assert all(sources[at] < at and match(at, sources[at]) == lengths[at] for at in starts if lengths[at])
 
 
+@settings(deadline=None)
+@given(two_letters, st.integers(1, 40), st.integers(1, 3), st.booleans())
+def test_a_lane_of_equal_pieces_is_cut_as_by_brute_force(data, size, count, keep_first):
+    data = data.ljust(size, b"c")
+    rows = iter([(0, 0, place, 0, 0, data, False) for place in reversed(range(count))])
+    found = list(repeats._search_lanes(size, keep_first, 1, rows))
+    cuts = [repeats._merged(row[2:4] for row in found if row[0] == place) for place in range(count)]
+    left = [(len(data) - sum(end - start for start, end in spans), len(spans)) for spans in cuts]
+    assert left == [(len(kept), runs) for kept, runs in brute_force([data.decode()] * count, size, keep_first)]
+
+
 def planted() -> list[str | None]:
     passage, base = prose(1, 90), prose(2, 300)
     texts = [*ODD_TEXTS, base, base, "ab" * 900, "z" * 400, "y" * 401, passage[:399], prose(3, 12_000)]
@@ -99,13 +131,33 @@ def test_no_passage_of_over_fifty_words_is_left_twice_in_a_whole_table(spark, me
 
 def test_digests_of_a_whole_table(spark, medium_tables):
     docs = sorted(queries.read_table(spark, medium_tables, "documents").select("doc_id", "text").collect())
+    texts = [text for _, text in docs]
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), runs, hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (kept, runs) in zip(docs, brute_force([text for _, text in docs], 400, False))
+        (doc_id, len(text.encode()), len(text.encode()) - len(kept), runs, hashlib.sha256(kept).hexdigest(), passages)
+        for (doc_id, text), (kept, runs), passages in zip(docs, brute_force(texts, 400, False), passage_bytes(texts))
     ]
     assert sorted(map(tuple, queries.repeated_passages(spark, medium_tables).collect())) == expected
 
 
+def test_passages_of_over_fifty_words_are_counted_though_too_short_to_be_cut(spark, tmp_path):
+    short, fifty, long = prose(1, 51, "a e i o u"), prose(2, 50, "b c d f g"), prose(3, 120, "h j k l m")
+    assert len(short) < 400 and len(fifty) < 400 < len(long)
+    expected = [
+        (1, f"({short})", 0, 0),
+        (2, f"[{short}]", 0, len(short)),
+        (2, f"[{short}]", 0, len(short)),
+        (2, f"({fifty})", 0, 0),
+        (3, f"[{fifty}]", 0, 0),
+        (4, f"({long})", len(long), 0),
+        (5, f"[{long}]", len(long), len(long)),
+        (6, None, 0, 0),
+        (None, f"<{short}>", 0, len(short)),
+    ]
+    documents(spark, [row[:2] for row in expected]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed", "n_passage_bytes")
+    assert Counter(map(tuple, found.collect())) == Counter((n, len(text or ""), *cut) for n, text, *cut in expected)
+
+
 def test_odd_rows(spark):
     # The two letters share their first byte, so the match ends inside a character.
     rows = [(None, "abcdefgh"), (1, "abcdefghé"), (1, "abcdefghé"), (2, "abcdefghè!"), (3, None)]
